@@ -14,7 +14,7 @@ from barwright.arguments import Spans
 
 def date_literal(day: date) -> Column:
     """A constant date. Unlike ``lit``, it also takes the years before 1000 that a mistyped bar can have."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day}'")
 
 
 def month_start(day: Column | str = "trade_date") -> Column:
@@ -44,7 +44,7 @@ def on_days(days: Iterable[tuple[str, date | None]]) -> Column:
     """Whether a row's exchange and date are among ``days``, where None stands for a missing date."""
 
     def on_dates(dates: list[date | None]) -> Column:
-        known = ", ".join(f"DATE '{day.isoformat()}'" for day in dates if day) or "NULL"
+        known = ", ".join(f"DATE '{day}'" for day in dates if day) or "NULL"
         return F.expr(f"trade_date IN ({known})" + (" OR trade_date IS NULL" if None in dates else ""))
 
     tests = ((F.col("xchange") == exchange) & on_dates(dates) for exchange, dates in _by_exchange(days).items())

@@ -1,10 +1,8 @@
-"""Exact arithmetic on prices and volumes.
+"""Exact arithmetic on prices and volumes. Every argument is a column name or another SQL expression.
 
 Sums, means and ratios are taken over whole cents. That is exact, and much faster than wide decimals.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -15,45 +13,63 @@ from barwright.schemas import PERCENT, PRICE
 CENTS_LIMIT = 10**PRICE.precision
 
 
-def cents(price: Column | str) -> Column:
-    price = F.col(price) if isinstance(price, str) else price
-    return (price * 100).cast("long")
+def _cents(price: str) -> str:
+    # A double holds nine digits with room to spare, and is far cheaper to scale than a decimal.
+    return f"bigint(rint(double({price}) * 100))"
 
 
-def from_cents(amount: Column, data_type: DecimalType = PRICE) -> Column:
-    """A number of hundredths as a decimal; null if it does not fit."""
-    return (amount.cast("decimal(16,0)") * F.lit(Decimal("0.01"))).try_cast(data_type)
+def _from_cents(amount: str, data_type: DecimalType) -> str:
+    return f"try_cast(CAST({amount} AS decimal(16,0)) * 0.01 AS {data_type.simpleString()})"
 
 
-def _whole_quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+def _rounded_quotient(dividend: str, divisor: str) -> str:
+    """Integer division that rounds halves away from zero; null if the divisor is zero."""
+    a, b = f"({dividend})", f"({divisor})"
+    return f"if({b} = 0, NULL, {a} div {b} + {a} % {b} * 2 div {b})"
 
 
-def rounded_quotient(dividend: Column, divisor: Column) -> Column:
-    """Integer division that rounds halves away from zero; null if the divisor is zero."""
-    rounded = _whole_quotient(dividend, divisor) + _whole_quotient(dividend % divisor * 2, divisor)
-    return F.when(divisor != 0, rounded)
+def cents(price: str) -> Column:
+    return F.expr(_cents(price))
+
+
+def from_cents(amount: str) -> Column:
+    return F.expr(_from_cents(amount, PRICE))
+
+
+def mean_price(total_cents: str, count: str) -> Column:
+    """A mean rounded to cents, halves away from zero; null if ``count`` is zero."""
+    return from_cents(_rounded_quotient(total_cents, count))
+
+
+def mean_volume(total: str, count: str) -> Column:
+    """A mean rounded to whole shares, halves away from zero; null if ``count`` is zero."""
+    return F.expr(_rounded_quotient(total, count))
+
+
+def price_ratio(numerator: str, denominator: str) -> Column:
+    """The double that is nearest to a ratio of prices; null if the denominator is zero."""
+    return F.expr(f"try_divide({_cents(numerator)}, {_cents(denominator)})")
 
 
-def relative_change(start: Column | str, end: Column | str) -> Column:
-    """The change from one price to another as a fraction; null if ``start`` is zero."""
-    return F.try_divide(cents(end) - cents(start), cents(start))
+def relative_change(start: str, end: str, scale: int = 1) -> Column:
+    """The change from one price to another as a fraction, times ``scale``; null if ``start`` is zero."""
+    return F.expr(f"try_divide(({_cents(end)} - {_cents(start)}) * {scale}, {_cents(start)})")
 
 
-def percent_change(start: Column | str, end: Column | str) -> Column:
-    """The change from one price to another in percent; null if ``start`` is zero."""
-    return F.try_divide((cents(end) - cents(start)) * 100, cents(start))
+def percent_change(start: str, end: str) -> Column:
+    return relative_change(start, end, scale=100)
 
 
-def rounded_percent_change(start: Column | str, end: Column | str, data_type: DecimalType = PERCENT) -> Column:
-    """`percent_change` to two decimals; null if it does not fit ``data_type``."""
-    return from_cents(rounded_quotient((cents(end) - cents(start)) * 10_000, cents(start)), data_type)
+def rounded_percent_change(start: str, end: str, data_type: DecimalType = PERCENT) -> Column:
+    """`percent_change` to two decimals, halves away from zero; null if it does not fit ``data_type``."""
+    hundredths = _rounded_quotient(f"({_cents(end)} - {_cents(start)}) * 10000", _cents(start))
+    return F.expr(_from_cents(hundredths, data_type))
 
 
-def exact_change_order(start: Column | str, end: Column | str) -> list[Column]:
+def exact_change_order(start: str, end: str) -> list[Column]:
     """Two sort keys that order changes exactly, even those that are equal as doubles.
 
     They hold end/start to 18 decimals, and two different ratios of prices always differ within those.
     """
-    scaled, divisor = cents(end) * CENTS_LIMIT, F.nullifzero(cents(start))
-    return [_whole_quotient(scaled, divisor), _whole_quotient(scaled % divisor * CENTS_LIMIT, divisor)]
+    scaled, divisor = f"{_cents(end)} * {CENTS_LIMIT}", f"nullifzero({_cents(start)})"
+    return [F.expr(f"{scaled} div {divisor}"), F.expr(f"{scaled} % {divisor} * {CENTS_LIMIT} div {divisor}")]

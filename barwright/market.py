@@ -7,7 +7,13 @@ from pyspark.sql import SparkSession
 from barwright.sources.catalog import MarketCatalog
 from barwright.sources.dataset import EXCHANGES
 from barwright.sources.partitioned import PartitionedTable
-from barwright.sources.tables import HistoryTable, record_files, statistics_table, symbol_table
+from barwright.sources.tables import (
+    HistoryTable,
+    record_files,
+    rejected_record_table,
+    statistics_table,
+    symbol_table,
+)
 from barwright.sources.text import Folders, exchange_folders
 
 
@@ -19,6 +25,7 @@ class Market:
     root: str
     exchanges: tuple[str, ...] = EXCHANGES
     database: str = "market"
+    history_by_month: bool = False
 
     def path(self, *names: str) -> str:
         return "/".join([self.root.rstrip("/"), *names])
@@ -30,8 +37,8 @@ class Market:
     def checkpoint(self, *names: str) -> str:
         return self.path("checkpoints", *names)
 
-    def history(self, by_month: bool = False) -> HistoryTable:
-        return HistoryTable(self.spark, self.path("history"), by_month)
+    def history(self) -> HistoryTable:
+        return HistoryTable(self.spark, self.path("history"), self.history_by_month)
 
     def statistics(self) -> PartitionedTable:
         return statistics_table(self.spark, self.path("statistics"))
@@ -39,6 +46,9 @@ class Market:
     def records(self) -> PartitionedTable:
         return record_files(self.spark, self.path("records"))
 
+    def rejected_records(self) -> PartitionedTable:
+        return rejected_record_table(self.spark, self.path("rejected_records"))
+
     def symbols(self) -> PartitionedTable:
         return symbol_table(self.spark, self.path("symbols"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barwright.operators.bars import by_listing, in_date_order, traded_bars
 from barwright.operators.joins import lookup_table
-from barwright.operators.loading import has_bad_range, has_missing_value, newest_dates
+from barwright.operators.loading import has_bad_range, has_missing_value, has_sound_close, newest_dates
 from barwright.operators.sessions import HORIZON
 from barwright.schemas import BAR_KEY, PRICES, SESSION
 from barwright.session import materialize
@@ -21,6 +21,9 @@ from barwright.session import materialize
 _ERROR_RATE = 0.002
 # An error is equally likely to put a value anywhere from a thousandth to a thousand times the truth.
 _ERROR_DENSITY = 1 / (2 * math.log(1_000))
+# Degrees of freedom of real moves. Returns have very heavy tails, while log volumes are not far from normal.
+_PRICE_DEGREES = 3
+_VOLUME_DEGREES = 10
 # Returns are clipped to this size when measuring volatility, so that earlier errors do not hide new ones.
 _RETURN_LIMIT = 0.15
 # A listing's spreads are blended with typical ones as if those had been seen on this many bars.
@@ -37,7 +40,7 @@ def _timeline(history: DataFrame, landed_bars: DataFrame) -> DataFrame:
     recent = history.join(F.broadcast(newest_dates(history)), "xchange")
     recent = recent.where(F.datediff("newest_date", "trade_date") <= HORIZON)
     rows = recent.select(*history.columns).unionByName(landed_bars.select(*history.columns))
-    sound = rows.where((F.col("close") > 0) & ~has_bad_range().eqNullSafe(True))
+    sound = rows.where(has_sound_close())
     return (
         traded_bars(sound, ["close", "volume"])
         .select(*BAR_KEY, F.log("close").alias("log_close"), F.log("volume").alias("log_volume"))
@@ -88,9 +91,10 @@ def _expectations(history: DataFrame, landed_bars: DataFrame) -> DataFrame:
     return lookup_table(keys, BAR_KEY, F.first("expectation").alias("expectation")).select(*BAR_KEY, "expectation.*")
 
 
-def _error_probability(z: Column, spread: Column) -> Column:
-    """Bayes' rule between a real move, with Student's t of three degrees of freedom, and an error."""
-    real = (1 - _ERROR_RATE) * 2 / (math.pi * spread * (1 + z * z) ** 2)
+def _error_probability(z: Column, spread: Column, degrees: int) -> Column:
+    """Bayes' rule between an error and a real move, which follows Student's t with the given spread."""
+    peak = math.gamma((degrees + 1) / 2) / math.gamma(degrees / 2) / math.sqrt((degrees - 2) * math.pi)
+    real = (1 - _ERROR_RATE) * peak / spread * F.pow(1 + z * z / (degrees - 2), -(degrees + 1) / 2)
     wrong = _ERROR_RATE * _ERROR_DENSITY
     return F.coalesce(wrong / (real + wrong), F.lit(_ERROR_RATE))
 
@@ -128,8 +132,8 @@ def score_bars(landed_bars: DataFrame, history: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "price_risk": _error_probability(F.col("price_z"), F.col("price_spread")),
-                "volume_risk": _error_probability(F.greatest("volume_z", F.lit(0.0)), F.col("volume_spread")),
+                "price_risk": _error_probability(F.col("price_z"), F.col("price_spread"), _PRICE_DEGREES),
+                "volume_risk": _error_probability(F.greatest("volume_z", F.lit(0.0)), F.col("volume_spread"), _VOLUME_DEGREES),
             }
         )
         .withColumn("score", F.when(F.isnull("fault"), 1 - (1 - price_risk) * (1 - volume_risk)).otherwise(1.0))

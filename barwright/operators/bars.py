@@ -32,16 +32,16 @@ def in_date_order() -> WindowSpec:
 
 def keyed_rows(history: DataFrame) -> DataFrame:
     """The rows that have a symbol and a date."""
-    return history.where(F.col("symbol").isNotNull() & F.col("trade_date").isNotNull())
+    return history.where("symbol IS NOT NULL AND trade_date IS NOT NULL")
 
 
 def unkeyed_rows(history: DataFrame) -> DataFrame:
-    return history.where(F.col("symbol").isNull() | F.col("trade_date").isNull())
+    return history.where("symbol IS NULL OR trade_date IS NULL")
 
 
 def traded_rows(history: DataFrame) -> DataFrame:
     """The keyed rows with a positive volume."""
-    return keyed_rows(history).where(F.col("volume") > 0)
+    return keyed_rows(history).where("volume > 0")
 
 
 def daily_bars(history: DataFrame, values: Sequence[str] = tuple(BAR_VALUES)) -> DataFrame:
@@ -59,7 +59,7 @@ def daily_bars(history: DataFrame, values: Sequence[str] = tuple(BAR_VALUES)) ->
 
 def traded_bars(history: DataFrame, values: Sequence[str] = tuple(BAR_VALUES)) -> DataFrame:
     """One bar per key that has a positive volume."""
-    return daily_bars(history.where(F.col("volume") > 0), values)
+    return daily_bars(history.where("volume > 0"), values)
 
 
 def period_bars(history: DataFrame, periods: Sequence[str] = ("week", "month")) -> DataFrame:

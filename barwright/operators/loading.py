@@ -83,6 +83,11 @@ def has_bad_range() -> Column:
     return (F.least("open", "close") < F.col("low")) | (F.greatest("open", "close") > F.col("high"))
 
 
+def has_sound_close() -> Column:
+    """Whether the close is positive and nothing in the bar contradicts it."""
+    return (F.col("close") > 0) & ~has_bad_range().eqNullSafe(True)
+
+
 def with_verdicts(landed_rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """Add ``trade_date`` and a ``verdict``: the first fault of the row, or ``accepted``."""
     verdict = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from barwright.functions.dates import month_label, month_start
-from barwright.functions.prices import exact_change_order, percent_change, rounded_percent_change
+from barwright.functions.prices import exact_change_order, relative_change, rounded_percent_change
 from barwright.operators.bars import VERSION_ORDER, by_listing, daily_bars, keyed_rows, traded_bars
 from barwright.operators.ranking import top_movers, top_rows, with_standing
 from barwright.operators.sessions import sessions
@@ -79,7 +79,7 @@ def _closes(history: DataFrame) -> DataFrame:
 
 
 def _fall_pct() -> Column:
-    return F.lit(0) - percent_change("first_close", "last_close")
+    return relative_change("first_close", "last_close", scale=-100)
 
 
 def _volumes(bars: DataFrame) -> DataFrame:

@@ -54,16 +54,35 @@ def approx_column_stats(rows: DataFrame, group: str) -> DataFrame:
 def approx_active_symbols(history: DataFrame, window_days: Sequence[int] = (1, 30, 365)) -> DataFrame:
     """Estimate how many symbols traded in the given numbers of calendar days up to each session.
 
-    Only one sketch per session is shuffled, and the windows merge those.
+    Only one sketch per session is shuffled. To merge each a few times rather than once per window that holds
+    it, the calendar is cut into blocks as long as the window. A window is then the part of one block from its
+    first day on and the part of the next up to its last day, and both are running unions.
     """
-    by_day = Window.partitionBy("xchange").orderBy(F.unix_date("trade_date"))
+    daily = (
+        traded_rows(history)
+        .groupBy("trade_date", "xchange")
+        .agg(_sketch("symbol").alias("sketch"))
+        .repartition("xchange")
+        .withColumn("days", F.explode(F.lit(list(window_days))))
+    )
+    # Each session stands at its own day with its sketch, and at the first day of its window without one.
+    ends = daily.selectExpr(
+        *SESSION,
+        "days",
+        "stack(2, unix_date(trade_date), sketch, unix_date(trade_date) - days + 1, NULL) AS (day, sketch)",
+    )
+    block = Window.partitionBy("xchange", "days", F.floor(F.col("day") / F.col("days")))
+
+    def running_union(order: Column) -> Column:
+        frame = block.orderBy(order)
+        return F.when(F.count("sketch").over(frame) > 0, F.hll_union_agg("sketch").over(frame))
 
     def estimate(days: int) -> Column:
-        merged = F.hll_union_agg("sketch").over(by_day.rangeBetween(1 - days, Window.currentRow))
+        merged = F.hll_union_agg(F.when(F.col("days") == days, F.col("part")))
         return F.hll_sketch_estimate(merged).alias(f"symbols_{days}d")
 
-    daily = traded_rows(history).groupBy("trade_date", "xchange").agg(_sketch("symbol").alias("sketch"))
-    return daily.select(*SESSION, *map(estimate, window_days))
+    part = F.when(F.isnull("sketch"), running_union(F.desc("day"))).otherwise(running_union(F.asc("day")))
+    return ends.withColumn("part", part).groupBy(*SESSION).agg(*map(estimate, window_days))
 
 
 def approx_volume_quantiles(history: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:

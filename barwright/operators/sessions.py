@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.dates import date_literal
-from barwright.operators.bars import in_date_order, traded_bars, traded_rows
+from barwright.operators.bars import in_date_order, keyed_rows, traded_rows
 from barwright.schemas import SESSION
 
 # Look-backs in calendar days. A "10-day" window includes its last day, so it reaches back nine.
@@ -43,12 +43,8 @@ def trading_calendar(history: DataFrame) -> DataFrame:
     )
 
 
-def anchor(days: int) -> Column:
-    """The column that `with_anchors` and `bars_as_of` add for a look-back of ``days``."""
-    return F.col(anchor_name(days))
-
-
-def anchor_name(days: int) -> str:
+def anchor(days: int) -> str:
+    """The name of the column that holds the anchor of a look-back."""
     return f"anchor_{days}"
 
 
@@ -81,7 +77,7 @@ def session_anchors(history: DataFrame, lookbacks: Sequence[int] = LOOKBACKS) ->
 def with_anchors(calendar: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
     """Give every row of a result of `sessions` the anchors of its own date."""
     anchors = {
-        anchor_name(days): F.coalesce(_latest_session_before(days), F.date_sub("trade_date", days))
+        anchor(days): F.coalesce(_latest_session_before(days), F.date_sub("trade_date", days))
         for days in lookbacks
     }
     return calendar.withColumns(anchors)
@@ -93,30 +89,19 @@ def active_rows(history: DataFrame, trade_date: date) -> DataFrame:
     return history.where((F.col("volume") > 0) & (F.col("trade_date") >= oldest))
 
 
-def bars_as_of(
-    history: DataFrame, trade_date: date, lookbacks: Sequence[int], values: Sequence[str]
-) -> DataFrame:
-    """The traded bars in the longest of the look-backs from one date, each with that date's anchors.
-
-    Older rows are dropped before the shuffle that merges copies.
-    """
-    run_date = date_literal(trade_date)
-    rows = active_rows(history, trade_date).where(F.col("trade_date") <= run_date)
-    anchors = F.broadcast(anchors_as_of(history, trade_date, lookbacks))
-    in_reach = rows.join(anchors, "xchange").where(F.col("trade_date") >= anchor(max(lookbacks)))
-    return traded_bars(in_reach, values).join(anchors, "xchange")
+def rows_as_of(history: DataFrame, trade_date: date) -> DataFrame:
+    """The traded rows that a run on ``trade_date`` can see."""
+    return keyed_rows(active_rows(history, trade_date)).where(F.col("trade_date") <= date_literal(trade_date))
 
 
 def anchors_as_of(history: DataFrame, trade_date: date, lookbacks: Sequence[int]) -> DataFrame:
-    """One row per exchange with the anchors of one date, which need not be a session."""
+    """One row per exchange, ready to broadcast, with the anchors of one date that need not be a session."""
 
     def snapped(days: int) -> Column:
-        lookback = F.date_sub(date_literal(trade_date), days)
-        latest = F.max(F.when(F.col("trade_date") <= lookback, F.col("trade_date")))
-        return F.coalesce(latest, lookback).alias(anchor_name(days))
+        lookback = f"DATE '{trade_date}' - {days}"
+        return F.expr(f"nvl(max(trade_date) FILTER (WHERE trade_date <= {lookback}), {lookback}) AS {anchor(days)}")
 
-    rows = active_rows(history, trade_date).where(F.col("trade_date") <= date_literal(trade_date))
-    return traded_rows(rows).groupBy("xchange").agg(*map(snapped, lookbacks))
+    return F.broadcast(rows_as_of(history, trade_date).groupBy("xchange").agg(*map(snapped, lookbacks)))
 
 
 def following_previous_session(bars: DataFrame, history: DataFrame, carried: Sequence[str]) -> DataFrame:

@@ -1,94 +1,109 @@
 """Share splits: finding them in the bars, and restating earlier bars so that prices stay comparable."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.operators.bars import daily_bars, in_date_order, traded_bars
-from barwright.operators.loading import has_bad_range
+from barwright.operators.loading import has_sound_close
 from barwright.schemas import BAR_KEY, LISTING, PRICES
 
-# New shares and old shares of the forward splits that companies commonly make. Reverse splits swap them.
-_FORWARD_SPLITS = [(3, 2), (2, 1), (5, 2), *((new, 1) for new in (3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 50, 100))]
-SPLIT_TERMS = [*_FORWARD_SPLITS, *((old, new) for new, old in _FORWARD_SPLITS)]
+# The new shares and old shares of the splits and reverse splits that companies commonly make.
+_MULTIPLES = (2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 50, 100)
+SPLIT_TERMS = [(3, 2), (5, 2), *((new, 1) for new in _MULTIPLES), *((1, old) for old in _MULTIPLES)]
 
 ADJUSTED_PRICE = "decimal(20,4)"
 
-# Distances between prices are natural logarithms of their ratio.
+# Gaps and distances between prices are natural logarithms of their ratio.
 _SMALLEST_GAP = 0.3
-_GAP_TOLERANCE = 0.1
 _LEVEL_TOLERANCE = 0.3
+# How far a gap may miss the size of a split, as a share of that size: with and without support by the volume.
+_LOOSE_MATCH = 0.1
+_CLOSE_MATCH = 0.02
+# Volume is noisy, so it supports a split if it follows only this share of its size.
+_VOLUME_SHARE = 0.2
 # A move of a few cents is an ordinary tick for a penny stock, whatever its ratio.
 _SMALLEST_MOVE = 0.2
-# Volume is noisy, so it has to follow only this share of the split's size.
-_VOLUME_SHARE = 0.2
 # How many bars on either side show the lasting level of the price and of the volume.
 _PRICE_BARS = 3
 _VOLUME_BARS = 15
 
 
-def _nearest_terms(gap: Column) -> Column:
+def _overnight_gaps(history: DataFrame) -> DataFrame:
+    """The bars that open far from the previous close, with the closes and the volume shift around them."""
+    by_date = in_date_order()
+
+    def closes(offsets: range) -> Column:
+        return F.array(*(F.lead("price", offset).over(by_date) for offset in offsets))
+
+    def volumes_through(offset: int) -> Column:
+        frame = by_date.rowsBetween(Window.unboundedPreceding, offset)
+        total = F.coalesce(F.sum("log_volume").over(frame), F.lit(0.0))
+        return F.struct(total.alias("total"), F.count("*").over(frame).alias("bars"))
+
+    def mean_between(start: str, end: str) -> Column:
+        return F.expr(f"try_divide({end}.total - {start}.total, {end}.bars - {start}.bars)")
+
+    surroundings = {
+        "before": closes(range(-1, -_PRICE_BARS - 1, -1)),
+        "after": closes(range(_PRICE_BARS)),
+        "long_ago": volumes_through(-_VOLUME_BARS - 1),
+        "yesterday": volumes_through(-1),
+        "later": volumes_through(_VOLUME_BARS - 1),
+    }
+    return (
+        traded_bars(history)
+        .where(has_sound_close())
+        .selectExpr(
+            *BAR_KEY,
+            "double(close) AS price",
+            "double(if(open > 0, open, close)) AS opening",
+            "ln(volume) AS log_volume",
+        )
+        .withColumns(surroundings)
+        .withColumn("gap", F.expr("ln(before[0] / opening)"))
+        .where(f"abs(gap) >= {_SMALLEST_GAP} AND abs(before[0] - opening) >= {_SMALLEST_MOVE}")
+        .withColumn("volume_shift", mean_between("yesterday", "later") - mean_between("long_ago", "yesterday"))
+    )
+
+
+def _nearest_split() -> Column:
+    """The customary ``terms`` nearest to the gap, their ``size``, and by how much the gap misses that."""
     terms = ", ".join(f"named_struct('new_shares', {new}, 'old_shares', {old})" for new, old in SPLIT_TERMS)
 
-    def with_miss(term: Column) -> Column:
+    def compared(term: Column) -> Column:
         size = F.log(term.new_shares / term.old_shares)
-        return F.struct(F.abs(gap - size).alias("miss"), size.alias("size"), term.alias("terms"))
+        return F.struct(F.abs(F.col("gap") - size).alias("miss"), size.alias("size"), term.alias("terms"))
 
-    return F.array_min(F.transform(F.expr(f"array({terms})"), with_miss))
+    return F.array_min(F.transform(F.expr(f"array({terms})"), compared))
 
 
 def detect_splits(history: DataFrame) -> DataFrame:
     """One row per split, dated on the first bar at the new price, with its ``new_shares`` per ``old_shares``.
 
-    A split shows as an overnight gap close to a customary ratio. Three tests tell it from other jumps:
+    A split shows as an overnight gap of a customary ratio. Three tests tell it from other jumps:
 
     - a crash or rally mostly happens during the day, so the open and the close must both show the gap;
-    - a slipped decimal point lasts one bar, so the closes around the gap must stay on their own sides of it;
-    - the number of shares changes, so the volume must move against the price.
+    - a slipped decimal point lasts one bar, so most closes around the gap must stay on their own side of it;
+    - the number of shares changes, so the volume must move against the price, unless the ratio is all but exact.
 
     A gap on a listing's newest bar is therefore reported only once another bar confirms it.
     """
-    by_date = in_date_order()
 
-    def mean_volume(first: int, last: int) -> Column:
-        return F.avg("log_volume").over(by_date.rowsBetween(first, last))
+    def is_near(price: Column, level: Column) -> Column:
+        return F.abs(F.log(price / level)) <= _LEVEL_TOLERANCE
 
-    def closes(offsets: range) -> Column:
-        return F.array(*(F.lead("price", offset).over(by_date) for offset in offsets))
+    def mostly_near(prices: str, level: Column) -> Column:
+        return F.size(F.filter(prices, lambda price: is_near(price, level))) > _PRICE_BARS / 2
 
-    def stay_near(prices: str, level: Column) -> Column:
-        """Whether most of the prices, and at least two, are near the level."""
-        near = F.size(F.filter(prices, lambda price: F.abs(F.log(price / level)) <= _LEVEL_TOLERANCE))
-        return near >= _PRICE_BARS // 2 + 1
-
-    bars = (
-        traded_bars(history)
-        .where((F.col("close") > 0) & ~has_bad_range().eqNullSafe(True))
-        .select(
-            *BAR_KEY,
-            F.col("close").cast("double").alias("price"),
-            F.when(F.col("open") > 0, F.col("open")).otherwise(F.col("close")).cast("double").alias("opening"),
-            F.log("volume").alias("log_volume"),
-        )
-    )
-    previous = F.get("before", 0)
-    gaps = (
-        bars.withColumns(
-            {
-                "before": closes(range(-1, -_PRICE_BARS - 1, -1)),
-                "after": closes(range(_PRICE_BARS)),
-                "volume_shift": mean_volume(0, _VOLUME_BARS - 1) - mean_volume(-_VOLUME_BARS, -1),
-            }
-        )
-        .withColumn("gap", F.log(previous / F.col("opening")))
-        .where((F.abs("gap") >= _SMALLEST_GAP) & (F.abs(previous - F.col("opening")) >= _SMALLEST_MOVE))
-    )
+    opening, size = F.col("opening"), F.col("split.size")
+    tolerance = F.when(F.col("volume_shift") / size >= _VOLUME_SHARE, _LOOSE_MATCH).otherwise(_CLOSE_MATCH)
     return (
-        gaps.select("*", F.inline(F.array(_nearest_terms(F.col("gap")))))
-        .where(F.col("miss") <= _GAP_TOLERANCE)
-        .where(stay_near("before", previous) & stay_near("after", F.col("opening")))
-        .where(F.abs(F.log(F.col("price") / F.col("opening"))) <= _LEVEL_TOLERANCE)
-        .where(F.col("volume_shift") / F.col("size") >= _VOLUME_SHARE)
-        .select(*BAR_KEY, "terms.*", F.exp("gap").alias("observed_ratio"))
+        _overnight_gaps(history)
+        .where(is_near(F.col("price"), opening))
+        .where(mostly_near("before", F.get("before", 0)) & mostly_near("after", opening))
+        .withColumn("split", _nearest_split())
+        .where(F.col("split.miss") <= tolerance * F.abs(size))
+        .select(*BAR_KEY, "split.terms.*", F.exp("gap").alias("observed_ratio"))
     )
 
 
@@ -96,24 +111,32 @@ def adjust_for_splits(history: DataFrame, splits: DataFrame) -> DataFrame:
     """One bar per key, restated in today's shares.
 
     ``split_factor`` is the number of today's shares that one share of the bar's day has become; prices are
-    divided by it and the volume is multiplied. ``splits`` comes from `detect_splits` or from a record of
-    corporate actions with the same columns.
+    divided by it and the volume is multiplied. ``splits`` comes from `detect_splits`, or from a record of
+    corporate actions with the same columns and at most one row per key.
     """
-    ratio = (F.col("new_shares") / F.col("old_shares")).alias("ratio")
-    events = splits.groupBy(*LISTING).agg(F.sort_array(F.collect_set(F.struct("trade_date", ratio))).alias("splits"))
-    later = F.filter("splits", lambda split: split.trade_date > F.col("trade_date"))
-    factor = F.col("split_factor")
+    by_date = in_date_order()
+    from_now_on = by_date.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    periods = splits.select(
+        *(F.col(name).alias(f"split_{name}") for name in LISTING),
+        F.lag("trade_date").over(by_date).alias("since"),
+        F.col("trade_date").alias("until"),
+        F.product(F.col("new_shares") / F.col("old_shares")).over(from_now_on).alias("split_factor"),
+    )
+    in_period = F.expr(
+        "xchange = split_xchange AND symbol = split_symbol AND trade_date < until AND nvl(trade_date >= since, true)"
+    )
     return (
         daily_bars(history)
-        .join(events, LISTING, "left")
-        .withColumn("split_factor", F.aggregate(later, F.lit(1.0), lambda product, split: product * split.ratio))
-        .fillna({"split_factor": 1.0})
-        .select(
+        .join(periods, in_period, "left")
+        .selectExpr(
             *BAR_KEY,
-            *((F.col(price) / factor).try_cast(ADJUSTED_PRICE).alias(price) for price in PRICES),
-            F.when(factor == 1, F.col("volume"))
-            .otherwise(F.round(F.col("volume") * factor).try_cast("long"))
-            .alias("volume"),
-            factor,
+            *(f"{_restated(name, f'{name} / split_factor', ADJUSTED_PRICE)} AS {name}" for name in PRICES),
+            f"{_restated('volume', 'round(volume * split_factor)', 'bigint')} AS volume",
+            "nvl(split_factor, 1) AS split_factor",
         )
     )
+
+
+def _restated(name: str, adjusted: str, data_type: str) -> str:
+    """Bars after a listing's last split keep their exact values."""
+    return f"if(split_factor IS NULL, CAST({name} AS {data_type}), try_cast({adjusted} AS {data_type}))"

@@ -5,12 +5,13 @@ import hashlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.arguments import Exchanges, as_exchanges
 from barwright.functions.dates import spans_of, widen
 from barwright.operators.bars import daily_bars, keyed_rows, traded_rows, unkeyed_rows
 from barwright.operators.loading import first_deliveries, last_deliveries, newest_dates, unloaded
 from barwright.operators.sessions import HORIZON, sessions
 from barwright.operators.statistics import rolling_statistics, statistics_changes
-from barwright.operators.symbols import company_names, edition_changes, listings
+from barwright.operators.symbols import edition_changes, listings
 from barwright.schemas import BAR_KEY, LISTING
 from barwright.session import materialize
 from barwright.sources.partitioned import PartitionedTable
@@ -22,13 +23,14 @@ def merge_corrections(history: HistoryTable, landed_bars: DataFrame) -> None:
     history.upsert(materialize(last_deliveries(landed_bars)))
 
 
-def compact(history: HistoryTable, unkeyed_root: str) -> None:
+def compact(history: HistoryTable, exchanges: Exchanges, unkeyed_root: str) -> None:
     """Rewrite the history with one bar per key. Rows without a symbol or date move to ``unkeyed_root``."""
-    rows = history.read()
+    exchanges = as_exchanges(exchanges)
+    rows = history.read_exchanges(exchanges)
     # Filing them under the state of the history lets a rerun after a stop overwrite its own earlier copy.
     state = hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()[:16]
     unkeyed_table(history.spark, unkeyed_root).replace(unkeyed_rows(rows).withColumn("state", F.lit(state)))
-    history.rewrite(daily_bars(rows))
+    history.rewrite(daily_bars(rows), exchanges)
 
 
 def late_bars(history: HistoryTable, landed_bars: DataFrame) -> DataFrame:
@@ -72,8 +74,10 @@ def _changes_from(trades: DataFrame, history: HistoryTable, statistics: Partitio
     return statistics_changes(before, rolling_statistics(affected(bars), spans, sessions(bars)))
 
 
-def refresh_symbol_lists(symbols: PartitionedTable, edition: DataFrame) -> DataFrame:
-    """Store a new edition of all lists in place of the old, and return what became of each listing."""
-    changes = materialize(edition_changes(symbols.read(), edition))
-    symbols.rewrite(company_names(edition), symbols.partitions())
+def refresh_symbol_lists(symbols: PartitionedTable, exchanges: Exchanges, edition: DataFrame) -> DataFrame:
+    """Store a new edition of the exchanges' lists in place of the old, and return what became of each listing."""
+    lists = [(exchange,) for exchange in as_exchanges(exchanges)]
+    changes = materialize(edition_changes(symbols.read(lists), edition))
+    listed = changes.where(F.col("status") != "removed").withColumnRenamed("new_company", "company")
+    symbols.rewrite(listed, lists)
     return changes

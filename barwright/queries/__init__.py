@@ -6,3 +6,29 @@ new scratch market, run the job there, and return what it stored; the data set i
 Where SQL can say what a query returns, a ``..._SQL`` constant in DuckDB's dialect follows it. That is the plain
 statement of the result, free of the shortcuts that make the query scale, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from barwright.queries import (
+    analytics,
+    learning,
+    loading,
+    monthly,
+    publishing,
+    quality,
+    statistics,
+    streams,
+    symbols,
+)
+
+
+def by_name() -> dict[str, Callable]:
+    """Every query, under the name of its function."""
+    modules = [loading, statistics, publishing, monthly, symbols, quality, analytics, learning, streams]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+    }

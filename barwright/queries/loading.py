@@ -52,7 +52,7 @@ def active_exchange_bars(
 ) -> DataFrame:
     """One exchange's traded rows inside a run's horizon, read from only its partition of the stored history."""
     history = restore_history(scratch_market(spark), Dataset(spark, data_dir).history())
-    return active_rows(history.read().where(F.col("xchange") == as_exchange(exchange)), as_date(trade_date))
+    return active_rows(history.read_exchanges([as_exchange(exchange)]), as_date(trade_date))
 
 
 ACTIVE_EXCHANGE_BARS_SQL = f"""
@@ -85,7 +85,7 @@ QUARANTINE_LANDING_ROWS_SQL = f"""
 def merge_corrected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the landed rows so that the last delivery of each bar wins, and return the history."""
     data = Dataset(spark, data_dir)
-    history = restore_history(scratch_market(spark), data.history(), by_month=True)
+    history = restore_history(scratch_market(spark, history_by_month=True), data.history())
     maintenance.merge_corrections(history, to_bars(data.landed_rows()))
     return history.read()
 
@@ -99,7 +99,7 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history with one bar per exchange, symbol and date, and return it."""
     market = scratch_market(spark)
     history = restore_history(market, Dataset(spark, data_dir).history())
-    maintenance.compact(history, market.path("unkeyed"))
+    maintenance.compact(history, market.exchanges, market.path("unkeyed"))
     return history.read()
 
 

@@ -19,9 +19,10 @@ from barwright.sources.text import Folders
 JDBC_URL_SETTING = "spark.barwright.jdbc.url"
 
 
-def scratch_market(spark: SparkSession) -> Market:
+def scratch_market(spark: SparkSession, history_by_month: bool = False) -> Market:
     """An empty market in the shared folder, with a database name of its own."""
-    return Market(spark, scratch_folder(spark), database=f"market_{uuid.uuid4().hex[:12]}")
+    database = f"market_{uuid.uuid4().hex[:12]}"
+    return Market(spark, scratch_folder(spark), database=database, history_by_month=history_by_month)
 
 
 def scratch_database(market: Market) -> StatisticsDatabase:
@@ -36,8 +37,8 @@ def scratch_database(market: Market) -> StatisticsDatabase:
     return StatisticsDatabase(market.spark, url or in_process, table=f"{market.database}_statistics")
 
 
-def restore_history(market: Market, bars: DataFrame, by_month: bool = False) -> HistoryTable:
-    history = market.history(by_month)
+def restore_history(market: Market, bars: DataFrame) -> HistoryTable:
+    history = market.history()
     history.append(bars)
     return history
 

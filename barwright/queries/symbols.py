@@ -55,7 +55,7 @@ def refresh_symbol_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     data, market = Dataset(spark, data_dir), scratch_market(spark)
     market.symbols().append(data.symbols())
     edition = read_symbol_files(spark, restore_files(market, "symbol_lists", data.symbol_list_lines()))
-    return maintenance.refresh_symbol_lists(market.symbols(), edition)
+    return maintenance.refresh_symbol_lists(market.symbols(), EXCHANGES, edition)
 
 
 REFRESH_SYMBOL_LISTS_SQL = f"""

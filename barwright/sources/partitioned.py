@@ -116,6 +116,9 @@ class PartitionedTable:
         if not folders:
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.root)
+        if self.file_format == "text" and not rows.inputFiles():
+            # Without files Spark finds no partition columns, and would look for them inside the text.
+            return no_rows(self.spark, self.schema)
         return rows.select(*self.schema.names)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """The stored tables of a market: its history of bars, its statistics and its symbol lists."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barwright.arguments import Spans
@@ -44,12 +43,18 @@ class HistoryTable:
 
     def read(self, spans: Spans | None = None) -> DataFrame:
         """All rows, or those in each exchange's span of dates."""
-        rows = self.storage.read()
-        if spans is not None:
+        if spans is None:
+            return self.storage.read().select(*BARS.names)
+        rows = self.storage.read([(exchange,) for exchange in spans]).where(in_spans(spans))
+        if self.by_month:
             months = {exchange: (first.replace(day=1), last) for exchange, (first, last) in spans.items()}
-            rows = rows.where(in_spans(spans) & self._if_by_month(in_spans(months, "month")))
+            rows = rows.where(in_spans(months, "month"))
         return rows.select(*BARS.names)
 
+    def read_exchanges(self, exchanges: Iterable[str]) -> DataFrame:
+        """The rows of some exchanges. The folders of the others are not even listed."""
+        return self.storage.read([(exchange,) for exchange in exchanges]).select(*BARS.names)
+
     def read_days(self, days: Iterable[ExchangeDay]) -> DataFrame:
         """The rows of some exchange-days. A day of None selects the rows without a date."""
         days = list(days)
@@ -67,16 +72,14 @@ class HistoryTable:
         kept = stored.where(is_touched).join(bars, BAR_KEY, "left_anti")
         self.storage.rewrite(stored.where(~is_touched).unionByName(kept).unionByName(self._with_month(bars)))
 
-    def rewrite(self, bars: DataFrame) -> None:
-        """Replace the whole table by ``bars``, which may be computed from it."""
-        self.storage.rewrite(self._with_month(bars), self.storage.partitions())
+    def rewrite(self, bars: DataFrame, exchanges: Collection[str]) -> None:
+        """Replace all rows of some exchanges by ``bars``, which may be computed from them."""
+        partitions = [partition for partition in self.storage.partitions() if partition[0] in exchanges]
+        self.storage.rewrite(self._with_month(bars), partitions)
 
     def _with_month(self, bars: DataFrame) -> DataFrame:
         return bars.withColumn("month", month_start()).select(*self.storage.schema.names)
 
-    def _if_by_month(self, condition: Column) -> Column:
-        return condition if self.by_month else F.lit(True)
-
     def _partitions_of(self, days: Iterable[ExchangeDay]) -> set[tuple]:
         return {(exchange, day and day.replace(day=1)) if self.by_month else (exchange,) for exchange, day in days}
 
@@ -91,6 +94,11 @@ def record_files(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, root, RECORD_LINES, SESSION, file_format="text")
 
 
+def rejected_record_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The record lines that exports have refused, with the ``fault`` of each."""
+    return PartitionedTable(spark, root, StructType([*RECORD_LINES, *schema(fault=TEXT)]), SESSION)
+
+
 def symbol_table(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, root, SYMBOLS, ["xchange"])
 
