@@ -16,8 +16,14 @@ from barwright.plans.steps import StepFailed
 from barwright.schemas import LANDED_ROWS
 from barwright.session import get_session
 from barwright.sources.database import StatisticsDatabase
-from barwright.sources.text import parse_price_lines, read_deliveries, read_symbol_files
-from barwright.streaming.collect import LINES_PER_FILE, collect_spool
+from barwright.sources.text import (
+    exchange_folders,
+    parse_price_lines,
+    read_deliveries,
+    read_history_files,
+    read_symbol_files,
+)
+from barwright.streaming.collect import FILE_BYTES, collect_spool
 from barwright.streaming.load import load_continuously
 
 _log = logging.getLogger(__name__)
@@ -48,7 +54,7 @@ def _create_tables(market: Market, options: argparse.Namespace) -> None:
 def _collect(market: Market, options: argparse.Namespace) -> None:
     """Copy the lines of new spool files into the landing folders."""
     spool, landing = market.folders("spool"), market.folders("landing")
-    settings = {"lines_per_file": options.lines_per_file, "every": options.every}
+    settings = {"file_bytes": options.file_bytes, "every": options.every}
     streams = [
         collect_spool(market.spark, name, spool[name], landing[name], market.checkpoint("collect", name), **settings)
         for name in market.exchanges
@@ -71,6 +77,11 @@ def _append(market: Market, options: argparse.Namespace) -> None:
         load.append_landed_files(market.history(), exchange, folder)
 
 
+def _import_history(market: Market, options: argparse.Namespace) -> None:
+    """Take over a history that is kept as comma-separated text, with dates like 2017-02-01."""
+    market.history().append(read_history_files(market.spark, exchange_folders(options.source, market.exchanges)))
+
+
 def _daily(market: Market, options: argparse.Namespace) -> None:
     """Load the landing folders, then write, register and export one day's statistics."""
     publisher = _publisher(market, options)
@@ -131,7 +142,8 @@ _OPTIONS = {
     "--weekends": {"action": "store_true", "help": "publish Saturdays and Sundays too"},
     "--month": {"type": as_month, "required": True, "help": "the month, like 2017-01"},
     "--every": {"help": "keep running, and look for new files at this interval, like '1 minute'"},
-    "--lines-per-file": {"type": int, "default": LINES_PER_FILE, "help": "the most lines in a landing file"},
+    "--file-bytes": {"type": int, "default": FILE_BYTES, "help": "the greatest size of a landing file"},
+    "--source": {"required": True, "help": "the text history, with a folder like xchange=NYSE per exchange"},
     "--corrections": {"required": True, "help": "a Parquet table of landed rows"},
     "--jdbc-url": {"required": True, "help": "the address of the database"},
     "--jdbc-table": {"type": as_identifier, "default": "daily_statistics", "help": "the table to export to"},
@@ -140,9 +152,10 @@ _OPTIONS = {
 _JDBC = ["--jdbc-url", "--jdbc-table", "--jdbc-properties"]
 _JOBS: dict[str, tuple[Callable[[Market, argparse.Namespace], None], list[str]]] = {
     "create-tables": (_create_tables, []),
-    "collect": (_collect, ["--every", "--lines-per-file"]),
+    "collect": (_collect, ["--every", "--file-bytes"]),
     "load": (_load, ["--every"]),
     "append": (_append, []),
+    "import-history": (_import_history, ["--source"]),
     "daily": (_daily, ["--date", *_JDBC]),
     "backfill": (_backfill, ["--first", "--last", "--weekends", *_JDBC]),
     "records": (_records, ["--date"]),

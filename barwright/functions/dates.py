@@ -40,6 +40,16 @@ def in_spans(spans: Spans, column: str = "trade_date") -> Column:
     return reduce(or_, tests, F.lit(False))
 
 
+def span_ends(spans: Spans) -> dict[str, Column]:
+    """The columns ``first`` and ``last``, with the ends of the span of each row's exchange."""
+
+    def end(place: int) -> Column:
+        choices = (F.when(F.col("xchange") == name, date_literal(span[place])) for name, span in spans.items())
+        return F.coalesce(*choices)
+
+    return {"first": end(0), "last": end(1)}
+
+
 def on_days(days: Iterable[tuple[str, date | None]]) -> Column:
     """Whether a row's exchange and date are among ``days``, where None stands for a missing date."""
 

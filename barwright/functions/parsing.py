@@ -4,11 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from barwright.schemas import COUNT, NULL_MARKER, PRICE, TEXT
+from barwright.schemas import COUNT, DATE, NULL_MARKER, PRICE, TEXT
 
 # Casts alone would also accept padding, "NaN" and the like, so the form is checked first.
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Price files write dates like 06-Feb-2017, and may add a time of day after these eleven characters.
 _DATE_WIDTH = 11
@@ -43,8 +44,12 @@ def parse_price(field: Column) -> Column:
     return F.when(field.rlike(_DECIMAL_NUMBER), price)
 
 
+def parse_iso_date(field: Column) -> Column:
+    return F.when(field.rlike(_ISO_DATE), field.try_cast(DATE))
+
+
 def parse_field(field: Column, data_type: DataType) -> Column:
-    return {TEXT: parse_text, COUNT: parse_count, PRICE: parse_price}[data_type](field)
+    return {TEXT: parse_text, COUNT: parse_count, PRICE: parse_price, DATE: parse_iso_date}[data_type](field)
 
 
 def parse_trade_date(field: Column) -> Column:

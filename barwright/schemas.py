@@ -67,6 +67,7 @@ STATISTICS = schema(
 
 # The fields of one line in each text format.
 PRICE_FIELDS = schema(symbol=TEXT, tdate=TEXT, **_BAR_VALUES)
+HISTORY_FIELDS = schema(symbol=TEXT, trade_date=DATE, **_BAR_VALUES)
 SYMBOL_FIELDS = schema(symbol=TEXT, company=TEXT)
 # A record repeats its exchange and date after these. Despite its name, chg_52w_volume is the change in close.
 RECORD_FIELDS = schema(

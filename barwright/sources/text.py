@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from barwright.arguments import Exchanges, as_exchanges
 from barwright.functions.parsing import is_blank, parse_field, unquote
 from barwright.operators.symbols import tag_by_exchange
-from barwright.schemas import DELIVERED_LINES, PRICE_FIELDS, RECORD_FIELDS, SYMBOL_FIELDS
+from barwright.schemas import DELIVERED_LINES, HISTORY_FIELDS, PRICE_FIELDS, RECORD_FIELDS, SYMBOL_FIELDS
 
 # The folder of each exchange.
 Folders = Mapping[str, str]
@@ -71,6 +71,11 @@ def read_price_files(spark: SparkSession, folders: Folders) -> DataFrame:
     return parse_price_lines(read_lines(spark, folders))
 
 
+def read_history_files(spark: SparkSession, folders: Folders) -> DataFrame:
+    """A history that is kept as text: price lines whose dates are written like 2017-02-01."""
+    return _parse(read_lines(spark, folders), HISTORY_FIELDS, ",")
+
+
 def read_symbol_files(spark: SparkSession, folders: Folders) -> DataFrame:
     return parse_symbol_lines(read_lines(spark, folders))
 

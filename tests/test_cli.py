@@ -12,7 +12,9 @@ def test_from_the_spool_to_the_database(spark, market, database):
 
     spool = market.folders("spool")["NYSE"]
     write_lines(f"{market.folders('symbol_lists')['NYSE']}/list.txt", ["A\tAcme"])
-    write_lines(f"{spool}/first.txt", ["A,03-Jan-2017,9,9,9,9,100", "A,05-Jan-2017,10,10,10,10,100"])
+    write_lines(f"{spool}/first.txt", ["A,05-Jan-2017,10,10,10,10,100"])
+    write_lines(market.path("old", "xchange=NYSE", "000000_0"), ["A,2017-01-03,9,9,9,9,100", "Symbol,*,*,*,*,*,*"])
+    run("import-history", "--source", market.path("old"))
     run("collect")
     run("load")
     run("append")

@@ -64,9 +64,9 @@ def test_the_collector_copies_each_line_once_into_bounded_files(spark, market):
     for name in ("first.txt", "second.txt", None):
         if name:
             write_lines(f"{spool}/{name}", lines)
-        collect.collect_spool(spark, "NYSE", spool, landing, market.checkpoint(), lines_per_file=3).awaitTermination()
+        collect.collect_spool(spark, "NYSE", spool, landing, market.checkpoint(), file_bytes=12).awaitTermination()
     assert rows(read_lines(spark, {"NYSE": landing}), "line") == in_order((line,) for line in lines * 2)
-    assert max(path.read_text(encoding="utf-8").count("\n") for path in data_files(landing)) == 3
+    assert sorted(path.stat().st_size for path in data_files(landing)) == [2, 2, 8, 8, 12, 12, 54_001, 54_001]
 
 
 def test_the_manifest_counts_each_file_once(spark, market, stop_and_resume):
