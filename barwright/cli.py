@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright import queries
 from barwright.arguments import as_date, as_exchange, as_identifier, as_month
@@ -23,8 +24,10 @@ from barwright.sources.text import (
     read_history_files,
     read_symbol_files,
 )
-from barwright.streaming.collect import FILE_BYTES, collect_spool
-from barwright.streaming.load import load_continuously
+from barwright.streaming import monitors
+from barwright.streaming.collect import FILE_BYTES, collect_spool, keep_manifest
+from barwright.streaming.control import await_all
+from barwright.streaming.load import keep_statistics, load_continuously
 
 _log = logging.getLogger(__name__)
 
@@ -33,12 +36,20 @@ def _landed_bars(market: Market, stream: bool = False) -> DataFrame:
     return to_bars(parse_price_lines(read_deliveries(market.spark, market.folders("landing"), stream=stream)))
 
 
+def _inbox(market: Market, options: argparse.Namespace, stream: bool = False) -> DataFrame:
+    """The chosen exchanges' rows in a Parquet table of landed rows."""
+    reader = market.spark.readStream if stream else market.spark.read
+    return reader.schema(LANDED_ROWS).parquet(options.inbox).where(F.col("xchange").isin(*market.exchanges))
+
+
+def _checkpoint(market: Market, options: argparse.Namespace) -> str:
+    return market.checkpoint(options.command, "+".join(market.exchanges))
+
+
 def _database(market: Market, options: argparse.Namespace) -> StatisticsDatabase:
     lines = options.jdbc_properties.read_text().splitlines() if options.jdbc_properties else []
     properties = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
-    # Each set of exchanges stages on its own, so that their runs may overlap.
-    staging_table = "_".join([options.jdbc_table, "staging", *market.exchanges]).lower()
-    return StatisticsDatabase(market.spark, options.jdbc_url, options.jdbc_table, staging_table, properties)
+    return StatisticsDatabase(market.spark, options.jdbc_url, options.jdbc_table, properties=properties)
 
 
 def _publisher(market: Market, options: argparse.Namespace) -> publish.Publisher:
@@ -55,20 +66,22 @@ def _collect(market: Market, options: argparse.Namespace) -> None:
     """Copy the lines of new spool files into the landing folders."""
     spool, landing = market.folders("spool"), market.folders("landing")
     settings = {"file_bytes": options.file_bytes, "every": options.every}
-    streams = [
+    await_all(
         collect_spool(market.spark, name, spool[name], landing[name], market.checkpoint("collect", name), **settings)
         for name in market.exchanges
-    ]
-    # Polling in turn raises the error of any stream, not only that of the first.
-    while not all([stream.awaitTermination(1) for stream in streams]):
-        pass
+    )
+
+
+def _manifest(market: Market, options: argparse.Namespace) -> None:
+    """Record the lines and bytes that each new spool file delivered."""
+    deliveries = read_deliveries(market.spark, market.folders("spool"), stream=True)
+    keep_manifest(deliveries, market.path("manifest"), _checkpoint(market, options), options.every).awaitTermination()
 
 
 def _load(market: Market, options: argparse.Namespace) -> None:
     """Load each new landing file once, skipping bars that the history has."""
-    checkpoint = market.checkpoint("load", "+".join(market.exchanges))
     bars = _landed_bars(market, stream=True)
-    load_continuously(bars, market.history(), checkpoint, options.every).awaitTermination()
+    load_continuously(bars, market.history(), _checkpoint(market, options), options.every).awaitTermination()
 
 
 def _append(market: Market, options: argparse.Namespace) -> None:
@@ -111,10 +124,14 @@ def _reports(market: Market, options: argparse.Namespace) -> None:
     reports.write_monthly_reports(market.history().read(), market.path("reports"), market.exchanges, month)
 
 
+def _quarantine(market: Market, options: argparse.Namespace) -> None:
+    """Sort landed rows into accepted bars and a quarantine."""
+    load.quarantine(_inbox(market, options), market.symbols().read(), *map(market.path, ["accepted", "quarantine"]))
+
+
 def _merge(market: Market, options: argparse.Namespace) -> None:
     """Let corrected bars replace those in the history."""
-    rows = market.spark.read.schema(LANDED_ROWS).parquet(options.corrections)
-    maintenance.merge_corrections(market.history(), to_bars(rows.where(rows.xchange.isin(*market.exchanges))))
+    maintenance.merge_corrections(market.history(), to_bars(_inbox(market, options)))
 
 
 def _restate(market: Market, options: argparse.Namespace) -> None:
@@ -135,6 +152,35 @@ def _refresh_symbols(market: Market, options: argparse.Namespace) -> None:
     changes.groupBy("xchange", "status").count().show()
 
 
+def _watch_statistics(market: Market, options: argparse.Namespace) -> None:
+    """Load landed rows as they come, and keep the statistics from one date on current."""
+    bars, first_dates = to_bars(_inbox(market, options, stream=True)), dict.fromkeys(market.exchanges, options.first)
+    tables = market.history(), market.statistics()
+    keep_statistics(bars, *tables, first_dates, _checkpoint(market, options), options.every).awaitTermination()
+
+
+def _watch_quotes(market: Market, options: argparse.Namespace) -> None:
+    """Keep the latest quotes, the session totals and the monthly volume leaders current."""
+    bars, checkpoint = to_bars(_inbox(market, options, stream=True)), _checkpoint(market, options)
+    views = {
+        "quotes": (monitors.keep_latest_quotes, monitors.quote_table),
+        "totals": (monitors.keep_session_totals, monitors.totals_table),
+        "leaders": (monitors.keep_volume_leaders, monitors.leaders_table),
+    }
+    await_all(
+        keep(bars, table(market.spark, market.path(name)), f"{checkpoint}/{name}", every=options.every)
+        for name, (keep, table) in views.items()
+    )
+
+
+def _watch_breakouts(market: Market, options: argparse.Namespace) -> None:
+    """Raise alerts for landed bars that leave the 52-week ranges published for one date."""
+    bars = to_bars(_inbox(market, options, stream=True))
+    ranges = market.statistics().read([(exchange, options.date) for exchange in market.exchanges])
+    folders = market.path("alerts"), _checkpoint(market, options)
+    monitors.alert_on_breakouts(bars, ranges, options.date, *folders, options.every).awaitTermination()
+
+
 _OPTIONS = {
     "--date": {"type": as_date, "required": True, "help": "the trade date, like 2017-02-01"},
     "--first": {"type": as_date, "required": True, "help": "the first trade date"},
@@ -144,7 +190,7 @@ _OPTIONS = {
     "--every": {"help": "keep running, and look for new files at this interval, like '1 minute'"},
     "--file-bytes": {"type": int, "default": FILE_BYTES, "help": "the greatest size of a landing file"},
     "--source": {"required": True, "help": "the text history, with a folder like xchange=NYSE per exchange"},
-    "--corrections": {"required": True, "help": "a Parquet table of landed rows"},
+    "--inbox": {"required": True, "help": "a Parquet table of landed rows"},
     "--jdbc-url": {"required": True, "help": "the address of the database"},
     "--jdbc-table": {"type": as_identifier, "default": "daily_statistics", "help": "the table to export to"},
     "--jdbc-properties": {"type": Path, "help": "a file of key=value lines, such as user and password"},
@@ -153,6 +199,7 @@ _JDBC = ["--jdbc-url", "--jdbc-table", "--jdbc-properties"]
 _JOBS: dict[str, tuple[Callable[[Market, argparse.Namespace], None], list[str]]] = {
     "create-tables": (_create_tables, []),
     "collect": (_collect, ["--every", "--file-bytes"]),
+    "manifest": (_manifest, ["--every"]),
     "load": (_load, ["--every"]),
     "append": (_append, []),
     "import-history": (_import_history, ["--source"]),
@@ -161,10 +208,14 @@ _JOBS: dict[str, tuple[Callable[[Market, argparse.Namespace], None], list[str]]]
     "records": (_records, ["--date"]),
     "export": (_export, ["--date", *_JDBC]),
     "reports": (_reports, ["--month"]),
-    "merge": (_merge, ["--corrections"]),
+    "quarantine": (_quarantine, ["--inbox"]),
+    "merge": (_merge, ["--inbox"]),
     "restate": (_restate, []),
     "compact": (_compact, []),
     "refresh-symbols": (_refresh_symbols, []),
+    "watch-statistics": (_watch_statistics, ["--inbox", "--first", "--every"]),
+    "watch-quotes": (_watch_quotes, ["--inbox", "--every"]),
+    "watch-breakouts": (_watch_breakouts, ["--inbox", "--date", "--every"]),
 }
 
 

@@ -10,11 +10,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.operators.bars import by_listing, in_date_order, traded_bars
+from barwright.operators.bars import in_date_order, keyed_rows, traded_bars
 from barwright.operators.joins import lookup_table
 from barwright.operators.loading import has_bad_range, has_missing_value, has_sound_close, newest_dates
+from barwright.operators.ranking import exact_median
 from barwright.operators.sessions import HORIZON
-from barwright.schemas import BAR_KEY, PRICES, SESSION
+from barwright.schemas import BAR_KEY, BARS, PRICES, SESSION
 from barwright.session import materialize
 
 # The share of bars that are taken to be wrong before looking at them.
@@ -26,69 +27,88 @@ _PRICE_DEGREES = 3
 _VOLUME_DEGREES = 10
 # Returns are clipped to this size when measuring volatility, so that earlier errors do not hide new ones.
 _RETURN_LIMIT = 0.15
-# A listing's spreads are blended with typical ones as if those had been seen on this many bars.
+# A listing's spreads are blended with typical ones, as if those had been seen on this many bars.
 _PRIOR_BARS = 5
 _TYPICAL_VOLATILITY = 0.03
-_TYPICAL_LOG_VOLUME_SPREAD = 1.0
+_TYPICAL_VOLUME_SPREAD = 1.0
+# Fewer listings than this say nothing about how the market moved on a day.
+_FEWEST_PEERS = 5
 # The places, relative to a bar, of the closes that may vouch for it. Two look back, as one may be wrong too.
 _NEIGHBOURS = (-2, -1, 1)
 _TICK = 0.01
 
 
-def _timeline(history: DataFrame, landed_bars: DataFrame) -> DataFrame:
-    """One log close per listing and day, from the history's last year and the landed bars."""
+def _timeline(landed_bars: DataFrame, history: DataFrame) -> DataFrame:
+    """Each listing's log close, log volume and ``move`` per day, over the history's last year and what landed."""
     recent = history.join(F.broadcast(newest_dates(history)), "xchange")
     recent = recent.where(F.datediff("newest_date", "trade_date") <= HORIZON)
-    rows = recent.select(*history.columns).unionByName(landed_bars.select(*history.columns))
-    sound = rows.where(has_sound_close())
+    rows = recent.select(*BARS.names).unionByName(landed_bars.select(*BARS.names))
     return (
-        traded_bars(sound, ["close", "volume"])
-        .select(*BAR_KEY, F.log("close").alias("log_close"), F.log("volume").alias("log_volume"))
+        traded_bars(rows.where(has_sound_close()), ["close", "volume"])
+        .selectExpr(*BAR_KEY, "ln(close) AS log_close", "ln(volume) AS log_volume")
         .withColumn("move", F.col("log_close") - F.lag("log_close").over(in_date_order()))
     )
 
 
-def _expectations(history: DataFrame, landed_bars: DataFrame) -> DataFrame:
-    """For each landed key, the log closes that its neighbours suggest, and how much the listing varies."""
-    timeline = materialize(_timeline(history, landed_bars))
-    wanted = landed_bars.select(*BAR_KEY).dropna().distinct().withColumn("wanted", F.lit(True))
-    days = timeline.join(wanted, BAR_KEY, "full")
-
-    so_far = Window.partitionBy("xchange").orderBy("trade_date")
-    market = (
-        days.groupBy(*SESSION)
-        .agg(F.percentile_approx("move", 0.5, 1_000).alias("typical_move"), F.count("move").alias("peers"))
-        .withColumn("typical_move", F.when(F.col("peers") >= _PRIOR_BARS, F.col("typical_move")).otherwise(0.0))
-        .select(*SESSION, F.sum("typical_move").over(so_far).alias("market_level"))
+def _market_levels(timeline: DataFrame, landed_keys: DataFrame) -> DataFrame:
+    """The running sum of each exchange's median move, on every day that has a bar."""
+    moves = timeline.where(F.col("move").isNotNull())
+    peers = timeline.unionByName(landed_keys, allowMissingColumns=True).groupBy(*SESSION).agg(
+        F.count("move").alias("peers")
     )
+    move = F.when(F.col("peers") >= _FEWEST_PEERS, F.col("median")).otherwise(0.0)
+    level = F.sum(move).over(Window.partitionBy("xchange").orderBy("trade_date"))
+    days = peers.join(F.broadcast(exact_median(moves, SESSION, "move", resolution=0.01)), SESSION, "left")
+    return days.select(*SESSION, level.alias("market_level"))
+
 
-    def blended(variance: Column, bars: Column, typical: float) -> Column:
-        return F.sqrt((F.coalesce(variance * bars, F.lit(0.0)) + _PRIOR_BARS * typical**2) / (bars + _PRIOR_BARS))
+def _expectations(landed_bars: DataFrame, history: DataFrame) -> DataFrame:
+    """For each landed key, the log closes that its neighbours suggest, and how much its listing varies."""
+    by_date = in_date_order()
+    whole_listing = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def suggestion(place: int) -> Column:
-        shift = "lead" if place > 0 else "lag"
-        neighbour = F.expr(f"{shift}(own_level, {abs(place)}) IGNORE NULLS").over(in_date_order())
-        return neighbour + F.col("market_level")
-
-    listing = by_listing().orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    squared_move = F.when(F.col("move").isNotNull(), F.least(F.abs("move"), F.lit(_RETURN_LIMIT)) ** 2)
-    expectation = F.struct(
-        F.array_compact(F.array(*map(suggestion, _NEIGHBOURS))).alias("suggested"),
-        blended(F.avg(squared_move).over(listing), F.count("move").over(listing), _TYPICAL_VOLATILITY).alias(
-            "volatility"
-        ),
-        F.avg("log_volume").over(listing).alias("usual_log_volume"),
-        blended(
-            F.var_pop("log_volume").over(listing), F.count("log_volume").over(listing), _TYPICAL_LOG_VOLUME_SPREAD
-        ).alias("volume_spread"),
-    )
+        neighbour = F.expr(f"{'lead' if place > 0 else 'lag'}(log_close - market_level, {abs(place)}) IGNORE NULLS")
+        return neighbour.over(by_date) + F.col("market_level")
+
+    def spread(value: Column, typical: float) -> Column:
+        bars = F.count(value).over(whole_listing)
+        squares = F.zeroifnull(F.var_pop(value).over(whole_listing)) * bars
+        return F.sqrt((squares + _PRIOR_BARS * typical**2) / (bars + _PRIOR_BARS))
+
+    clipped_move = F.signum("move") * F.least(F.abs("move"), F.lit(_RETURN_LIMIT))
+    expected = {
+        "suggested": F.array(*map(suggestion, _NEIGHBOURS)),
+        "volatility": spread(clipped_move, _TYPICAL_VOLATILITY),
+        "usual_log_volume": F.avg("log_volume").over(whole_listing),
+        "volume_spread": spread(F.col("log_volume"), _TYPICAL_VOLUME_SPREAD),
+    }
+    timeline = materialize(_timeline(landed_bars, history))
+    landed_keys = keyed_rows(landed_bars).select(*BAR_KEY).distinct()
     keys = (
-        days.join(F.broadcast(market), SESSION)
-        .withColumn("own_level", F.col("log_close") - F.col("market_level"))
-        .withColumn("expectation", expectation)
-        .where("wanted")
+        timeline.join(landed_keys.withColumn("is_landed", F.lit(True)), BAR_KEY, "full")
+        .join(F.broadcast(_market_levels(timeline, landed_keys)), SESSION)
+        .withColumns(expected)
+        .where("is_landed")
+    )
+    return lookup_table(keys, BAR_KEY, *(F.first(name).alias(name) for name in expected))
+
+
+def _with_surprises(rows: DataFrame) -> DataFrame:
+    """Add ``expected_close``, the suggestion that fits the bar best, and the bar's distances in spreads."""
+    lowest, highest = F.log(F.least(*PRICES)), F.log(F.greatest(*PRICES))
+
+    def compared(level: Column) -> Column:
+        return F.struct(F.greatest(highest - level, level - lowest).alias("miss"), level.alias("level"))
+
+    return (
+        rows.withColumn("nearest", F.array_min(F.transform(F.array_compact("suggested"), compared)))
+        .withColumn("expected_close", F.exp("nearest.level"))
+        # One tick is a large move for a penny stock, but no surprise.
+        .withColumn("price_spread", F.hypot("volatility", _TICK / F.col("expected_close")))
+        .withColumn("price_z", F.expr("nearest.miss / price_spread"))
+        .withColumn("volume_z", F.expr("(ln(volume) - usual_log_volume) / volume_spread"))
     )
-    return lookup_table(keys, BAR_KEY, F.first("expectation").alias("expectation")).select(*BAR_KEY, "expectation.*")
 
 
 def _error_probability(z: Column, spread: Column, degrees: int) -> Column:
@@ -105,39 +125,19 @@ def score_bars(landed_bars: DataFrame, history: DataFrame) -> DataFrame:
     Rows that cannot be right score 1. ``price_z`` measures the bar's most distant price against
     ``expected_close``. ``volume_z`` counts only when high, since a running bar is sent with part of its volume.
     """
-    log_prices = F.array(*map(F.log, PRICES))
-
-    def distance(suggested: Column) -> Column:
-        return F.greatest(F.array_max(log_prices) - suggested, suggested - F.array_min(log_prices))
-
-    candidates = F.transform("suggested", lambda level: F.struct(distance(level).alias("miss"), level.alias("level")))
-    fault = (
-        F.when(F.isnull("symbol") | F.isnull("trade_date"), "unidentified")
+    evidence = {
+        "fault": F.when(F.isnull("symbol") | F.isnull("trade_date"), "unidentified")
         .when(has_missing_value(), "missing_value")
         .when((F.least(*PRICES) <= 0) | (F.col("volume") < 0), "impossible_value")
-        .when(has_bad_range(), "bad_range")
-    )
-    price_risk, volume_risk = F.col("price_risk"), F.col("volume_risk")
+        .when(has_bad_range(), "bad_range"),
+        "price_risk": _error_probability(F.col("price_z"), F.col("price_spread"), _PRICE_DEGREES),
+        "volume_risk": _error_probability(F.expr("greatest(volume_z, 0)"), F.col("volume_spread"), _VOLUME_DEGREES),
+    }
+    surprise = F.expr("if(price_risk >= volume_risk, 'price_jump', 'volume_jump')")
     return (
-        landed_bars.join(_expectations(history, landed_bars), BAR_KEY, "left")
-        .withColumns({"nearest": F.array_min(candidates), "fault": fault})
-        .withColumn("expected_close", F.exp("nearest.level"))
-        # One tick is a large move for a penny stock, but no surprise.
-        .withColumn("price_spread", F.hypot("volatility", _TICK / F.col("expected_close")))
-        .withColumns(
-            {
-                "price_z": F.col("nearest.miss") / F.col("price_spread"),
-                "volume_z": (F.log("volume") - F.col("usual_log_volume")) / F.col("volume_spread"),
-            }
-        )
-        .withColumns(
-            {
-                "price_risk": _error_probability(F.col("price_z"), F.col("price_spread"), _PRICE_DEGREES),
-                "volume_risk": _error_probability(F.greatest("volume_z", F.lit(0.0)), F.col("volume_spread"), _VOLUME_DEGREES),
-            }
-        )
-        .withColumn("score", F.when(F.isnull("fault"), 1 - (1 - price_risk) * (1 - volume_risk)).otherwise(1.0))
-        .withColumn("surprise", F.when(price_risk >= volume_risk, "price_jump").otherwise("volume_jump"))
-        .withColumn("reason", F.coalesce("fault", F.when(F.col("score") >= 0.5, F.col("surprise"))))
+        _with_surprises(landed_bars.join(_expectations(landed_bars, history), BAR_KEY, "left"))
+        .withColumns(evidence)
+        .withColumn("score", F.expr("if(fault IS NULL, 1 - (1 - price_risk) * (1 - volume_risk), 1)"))
+        .withColumn("reason", F.coalesce("fault", F.when(F.col("score") >= 0.5, surprise)))
         .select("file_id", "line_no", *BAR_KEY, "close", "expected_close", "price_z", "volume_z", "score", "reason")
     )

@@ -138,15 +138,13 @@ def gainers_and_losers(history: DataFrame, count: int = TOP) -> DataFrame:
 
 def volume_rollup(history: DataFrame) -> DataFrame:
     """Bars and volume per listing and month, with subtotals per exchange-month and exchange, and a total."""
-    counts = ["bar_count", "traded_bar_count"]
+    totals = ["bar_count", "traded_bar_count", "total_volume"]
     months = _per_month(
         daily_bars(history, ["volume"]),
         F.count("*").alias("bar_count"),
         F.count_if(F.col("volume") > 0).alias("traded_bar_count"),
         F.sum("volume").alias("total_volume"),
     )
-    # A rollup of no rows has no grand total. This row adds nothing to it, and its own subtotals are dropped.
-    nothing = history.sparkSession.range(1, numPartitions=1).select(*(F.lit(0).alias(name) for name in counts))
     level = (
         F.when(F.grouping("xchange") == 1, "all")
         .when(F.grouping("month") == 1, "exchange")
@@ -155,11 +153,9 @@ def volume_rollup(history: DataFrame) -> DataFrame:
     )
     return (
         _labelled(months)
-        .unionByName(nothing, allowMissingColumns=True)
         .rollup(*_EXCHANGE_MONTH, "symbol")
-        .agg(level.alias("level"), *(F.sum(name).alias(name) for name in [*counts, "total_volume"]))
-        .where((F.col("bar_count") > 0) | (F.col("level") == "all"))
-        .select("level", *_EXCHANGE_MONTH, "symbol", *counts, "total_volume")
+        .agg(level.alias("level"), *(F.sum(name).alias(name) for name in totals))
+        .select("level", *_EXCHANGE_MONTH, "symbol", *totals)
     )
 
 

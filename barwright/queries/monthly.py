@@ -121,7 +121,7 @@ MONTH_VOLUME_ROLLUP_SQL = f"""
         END AS level,
         xchange, month, symbol, count(*) AS bar_count, count(*) FILTER (volume > 0) AS traded_bar_count,
         CAST(sum(volume) AS BIGINT) AS total_volume
-    FROM {_MONTH_BARS} GROUP BY ROLLUP (xchange, month, symbol)"""
+    FROM {_MONTH_BARS} GROUP BY ROLLUP (xchange, month, symbol) HAVING count(*) > 0"""
 
 
 def month_volume_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:

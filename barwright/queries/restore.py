@@ -15,6 +15,7 @@ from barwright.sources.database import StatisticsDatabase
 from barwright.sources.partitioned import PartitionedTable
 from barwright.sources.tables import HistoryTable
 from barwright.sources.text import Folders
+from barwright.streaming.control import await_all
 
 JDBC_URL_SETTING = "spark.barwright.jdbc.url"
 
@@ -70,8 +71,7 @@ def replay(
     is_early = F.col("arrived_at") <= F.lit(halfway).cast("timestamp_ntz")
     for wave in (rows.where(is_early), rows.where(~is_early)):
         deliver(wave)
-        for query in list(start()):
-            query.awaitTermination()
+        await_all(start())
 
 
 def replay_landed(market: Market, landed_rows: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:

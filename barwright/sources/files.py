@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack. They work on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -15,12 +16,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if it does not exist."""
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the entries that Spark's readers would see in a folder; none if it does not exist.
+
+    They are fetched as they are asked for, so a look at the first is cheap however many there are.
+    """
     file_system, location = _open(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if name[0] not in "._":
+                yield name
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -6,10 +6,10 @@ A table takes one writer at a time.
 import dataclasses
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.sources import files
@@ -17,7 +17,9 @@ from barwright.sources import files
 # The values of a table's partition columns, or of the first few of them.
 Partition = Sequence[object]
 
+# How Spark names the folder of a null, and the characters that it escapes in other folder names.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_SPECIAL = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 # Spark's readers skip names that start with an underscore.
 _REWRITES, _READY, _DONE = "_rewrites", "_READY", "_DONE"
 
@@ -88,28 +90,27 @@ class PartitionedTable:
             files.make_folder(self.spark, staged._folder(emptied))
         files.make_marker(self.spark, f"{staged.root}/{_READY}")
         self._copy_in(staged)
+        # The marker goes first, so that a half-removed folder is never taken for a rewrite to finish.
         work.remove(_READY)
         work.remove()
 
     def _folder(self, partition: Partition) -> str:
-        values = [_NULL_FOLDER if value is None else value for value in _as_text(partition)]
-        if not all(re.fullmatch(r"[\w.-]+", value) for value in values):
-            raise ValueError(f"cannot name a partition folder after {values}")
-        return "/".join([self.root, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])
+        levels = (f"{name}={_escaped(value)}" for name, value in zip(self.partition_by, _as_text(partition)))
+        return "/".join([self.root, *levels])
 
     def _listed(self) -> list[tuple[str | None, ...]]:
         found: list[tuple[str | None, ...]] = [()]
         for column in self.partition_by:
             found = [
-                (*parent, None if value == _NULL_FOLDER else value)
+                (*parent, None if value == _NULL_FOLDER else unquote(value))
                 for parent in found
                 for name, _, value in (entry.partition("=") for entry in self._names_in(parent))
                 if name == column
             ]
         return found
 
-    def _names_in(self, partition: Partition) -> list[str]:
-        return [name for name in files.names_in(self.spark, self._folder(partition)) if name[0] not in "._"]
+    def _names_in(self, partition: Partition) -> Iterator[str]:
+        return files.names_in(self.spark, self._folder(partition))
 
     def _scan(self, partitions: Iterable[Partition]) -> DataFrame:
         folders = sorted({self._folder(partition) for partition in partitions if self.has(partition)})
@@ -130,11 +131,11 @@ class PartitionedTable:
         return ordered.write.format(self.file_format).partitionBy(*self.partition_by)
 
     def _overwrite(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
-        old_files = {_as_text(partition): self._names_in(partition) for partition in partitions}
+        old_files = {_as_text(partition): next(self._names_in(partition), None) for partition in partitions}
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.root, mode="overwrite")
         # A dynamic overwrite leaves alone the partitions that it has no rows for.
-        for partition, names in old_files.items():
-            if names and files.exists(self.spark, f"{self._folder(partition)}/{names[0]}"):
+        for partition, old_file in old_files.items():
+            if old_file and files.exists(self.spark, f"{self._folder(partition)}/{old_file}"):
                 nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
                 nothing.write.save(self._folder(partition), self.file_format, mode="overwrite")
 
@@ -144,8 +145,7 @@ class PartitionedTable:
     def _interrupted_rewrite(self) -> "PartitionedTable | None":
         for name in files.names_in(self.spark, f"{self.root}/{_REWRITES}"):
             folder = f"{self.root}/{_REWRITES}/{name}"
-            entries = files.names_in(self.spark, folder)
-            if _READY in entries and _DONE not in entries:
+            if files.exists(self.spark, f"{folder}/{_READY}") and not files.exists(self.spark, f"{folder}/{_DONE}"):
                 return dataclasses.replace(self, root=folder)
         return None
 
@@ -157,3 +157,7 @@ class PartitionedTable:
 
 def _as_text(partition: Partition) -> tuple[str | None, ...]:
     return tuple(None if value is None else str(value) for value in partition)
+
+
+def _escaped(value: str | None) -> str:
+    return _SPECIAL.sub(lambda match: f"%{ord(match[0]):02X}", value) if value else _NULL_FOLDER

@@ -29,13 +29,14 @@ class HistoryTable:
 
     def __init__(self, spark: SparkSession, root: str, by_month: bool = False) -> None:
         self.spark, self.root = spark, root
-        stored = [
+        entries = (
             name
             for folder in files.names_in(spark, root)
             if folder.startswith("xchange=")
             for name in files.names_in(spark, f"{root}/{folder}")
-        ]
-        self.by_month = any(name.startswith("month=") for name in stored) if stored else by_month
+        )
+        any_entry = next(entries, None)
+        self.by_month = any_entry.startswith("month=") if any_entry else by_month
         extra = schema(month=DATE) if self.by_month else schema()
         self.storage = PartitionedTable(
             spark, root, StructType([*BARS, *extra]), ["xchange", *extra.names], cluster_by=["trade_date"]

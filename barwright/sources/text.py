@@ -91,7 +91,8 @@ def read_deliveries(
 
     A file's arrival is its modification time and its id is its path. A feed can state either itself, or
     deliver one file in several parts, by writing to subfolders like ``arrived_at=.../file_id=7``; ``labels``
-    names those folder levels. With ``stream`` the result follows new files, oldest first.
+    names those folder levels. With ``stream`` the result follows new files, oldest first. ``files_per_batch``
+    cuts batches by modification time alone, so leave it unset where labels decide which delivery wins.
     """
     schema = StructType([DELIVERED_LINES[name] for name in ("line", *labels)])
     origin = {"arrived_at": "_metadata.file_modification_time", "file_id": "_metadata.file_path"}

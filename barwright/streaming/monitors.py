@@ -108,10 +108,9 @@ def _keep_monthly_report(
     def refresh(batch: DataFrame, number: int) -> None:
         is_late = F.col("arrived_at").cast("date") > F.col("trade_date")
         counted = keyed_rows(batch).withColumns({"row_count": F.lit(1), "late_row_count": is_late.cast("int")})
-        entries = current(counted).withColumns({"month": month_label("trade_date"), "batch": F.lit(number)})
-        ledger.replace(entries)
-        touched = {(exchange, month) for exchange, month, filed in ledger.partitions() if filed == str(number)}
-        table.replace(report(current(ledger.read(touched))))
+        entries = materialize(current(counted).withColumn("month", month_label("trade_date")))
+        ledger.replace(entries.withColumn("batch", F.lit(number)))
+        table.replace(report(current(ledger.read(table.partitions_of(entries)))))
 
     return for_each_batch(landed_bars, refresh, checkpoint, every)
 

@@ -92,9 +92,12 @@ def test_splits_are_told_from_crashes_and_errors_and_undone(spark):
         shares = 1 if n < 20 else 3 if n < 40 else 0.3
         return {"close": 90 / shares, "volume": int(1000 * shares)}
 
+    def crash(n: int) -> dict:
+        return {"close": 40 if n < 30 else 20, "open": 40 if n <= 30 else 20, "high": 40, "volume": 1 + n}
+
     history = [
         *series("SPLIT", split_twice),
-        *series("CRASH", lambda n: {"close": 40 if n < 30 else 20, "open": 40 if n <= 30 else 20, "high": 40, "volume": 1 + n}),
+        *series("CRASH", crash),
         *series("GAP", lambda n: {"close": 40 if n < 30 else 21}),
         *series("QUIET", lambda n: {"close": 40 if n < 30 else 20.1}),
         *series("SLIP", lambda n: {"close": 400 if n == 30 else 40, "volume": 1000 if n < 30 else 10}),

@@ -3,7 +3,8 @@
 import pytest
 
 from barwright.cli import main
-from tests.support import day, lines_in, rows, write_lines
+from barwright.schemas import LANDED_ROWS
+from tests.support import bar, day, landed, lines_in, rows, table, write_lines
 
 
 def test_from_the_spool_to_the_database(spark, market, database):
@@ -16,6 +17,7 @@ def test_from_the_spool_to_the_database(spark, market, database):
     write_lines(market.path("old", "xchange=NYSE", "000000_0"), ["A,2017-01-03,9,9,9,9,100", "Symbol,*,*,*,*,*,*"])
     run("import-history", "--source", market.path("old"))
     run("collect")
+    run("manifest")
     run("load")
     run("append")
     run("compact")
@@ -34,6 +36,30 @@ def test_from_the_spool_to_the_database(spark, market, database):
     assert rows(market.symbols().read()) == rows(market.catalog().read("symbols")) == [("NYSE", "A", "Acme")]
 
 
+def test_from_an_inbox_to_the_live_views(spark, market):
+    def run(command: str, *options: str) -> None:
+        assert main([command, market.root, "NYSE", "--inbox", market.path("inbox"), *options]) == 0
+
+    closes = {"03-Jan-2017": 10, "04-Jan-2017": 11, "05-Jan-2017": 15}
+    arrived = [landed(1, n, "2017-01-05 22:00", bar("A", None, close)) for n, close in enumerate(closes.values())]
+    inbox = table(spark, [(*row[:5], text, *row[6:]) for row, text in zip(arrived, closes)], LANDED_ROWS)
+    inbox.write.parquet(market.path("inbox"))
+    run("quarantine")
+    run("watch-statistics", "--first", "2017-01-01")
+    run("watch-quotes")
+    run("watch-breakouts", "--date", "2017-01-04")
+    run("merge")
+
+    def stored(name: str, column: str) -> list:
+        return [value for (value,) in rows(spark.read.parquet(market.path(name)), column)]
+
+    assert stored("quarantine", "verdict") == ["unlisted"] * 3
+    assert stored("history", "close") == [10, 11, 15]
+    assert stored("statistics", "prev_close") == [10, 11]
+    assert (stored("quotes", "close"), stored("leaders", "total_volume")) == ([15], [300])
+    assert stored("alerts", "threshold") == [11]
+
+
 def test_a_failed_step_is_reported_in_the_exit_code(spark, market, caplog):
     options = ["--first", "2017-01-05", "--last", "2017-01-06", "--jdbc-url", "jdbc:derby:memory:missing"]
     assert main(["backfill", market.root, "NYSE", "--database", market.database, *options]) == 1

@@ -86,7 +86,11 @@ def test_constant_volumes_are_forecast_as_they_are(spark):
 def test_listings_lie_nearest_to_their_own_cluster(spark):
     rng = np.random.default_rng(9)
     traits = zip(np.exp(rng.normal(3, 1, 300)), np.exp(rng.normal(9, 2, 300)), rng.integers(1, 20, 300))
-    history = [bar(f"S{n}", each, close, int(volume) + 1) for n, (close, volume, bars) in enumerate(traits) for each in DAYS[:bars]]
+    history = [
+        bar(f"S{number}", each, close, int(volume) + 1)
+        for number, (close, volume, bars) in enumerate(traits)
+        for each in DAYS[:bars]
+    ]
     clustered = rows(behavior_clusters(table(spark, history + ODD_ROWS)))
     points, labels = np.array([row[2:5] for row in clustered]), np.array([row[5] for row in clustered])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -106,7 +110,7 @@ def test_errors_score_high_and_real_moves_low(spark):
     rng = np.random.default_rng(10)
     past, (monday, tuesday, wednesday) = DAYS[:-3], DAYS[-3:]
     symbols = [f"S{number}" for number in range(20)]
-    history = [bar(symbol, each, 50 + rng.normal(0, 0.3), int(rng.normal(900, 90))) for symbol in symbols for each in past]
+    history = [bar(symbol, each, rng.normal(50, 0.3), int(rng.normal(900, 90))) for symbol in symbols for each in past]
     # The whole market falls by a quarter on the last day, which is no error although nothing confirms it yet.
     sound = [bar(symbol, each, 37.5 if each == wednesday else 50, 900) for symbol in symbols[3:] for each in DAYS[-3:]]
     sound += [bar("S0", monday, 25, 1800), bar("S0", tuesday, 25, 1800), bar("S1", tuesday, 50, 900)]
@@ -121,7 +125,8 @@ def test_errors_score_high_and_real_moves_low(spark):
         bar(None, tuesday): "unidentified",
     }
     arrived = [landed(1, number, "2017-02-01 22:00", row) for number, row in enumerate([*sound, *wrong])]
-    scores = rows(score_bars(landed_table(spark, arrived), table(spark, history + ODD_ROWS)), "line_no", "score", "reason")
+    scored = score_bars(landed_table(spark, arrived), table(spark, history + ODD_ROWS))
+    scores = rows(scored, "line_no", "score", "reason")
     assert [reason for _, _, reason in scores] == [None] * len(sound) + list(wrong.values())
     assert max(score for _, score, _ in scores[: len(sound)]) < 0.05
     assert min(score for _, score, _ in scores[len(sound) :]) > 0.9

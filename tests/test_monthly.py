@@ -41,7 +41,9 @@ def test_report_files_are_in_rank_order(spark, tmp_path):
     assert lines_in(tmp_path) == []
 
 
-@pytest.mark.parametrize("exchange, month", [("NYSE", "2017-13"), ("NYSE", "2017-1"), ("NYSE", None), ("a/b", "2017-01")])
+@pytest.mark.parametrize(
+    "exchange, month", [("NYSE", "2017-13"), ("NYSE", "2017-1"), ("NYSE", None), ("a/b", "2017-01")]
+)
 def test_bad_arguments_are_refused(spark, tmp_path, exchange, month):
     with pytest.raises(ValueError):
         write_monthly_reports(table(spark, JANUARY), str(tmp_path), exchange, month)
@@ -55,5 +57,6 @@ def test_changes_that_are_equal_as_doubles_are_ranked_exactly(spark):
     assert ranked[0][2] == ranked[1][2]
 
 
-def test_the_rollup_of_no_bars_is_a_grand_total_of_nothing(spark):
-    assert rows(monthly.volume_rollup(table(spark, []))) == [("all", None, None, None, 0, 0, None)]
+def test_every_level_of_the_rollup_adds_up_to_the_same_totals(spark):
+    levels = monthly.volume_rollup(table(spark, JANUARY * 2)).groupBy("level").sum()
+    assert rows(levels) == [(level, 9, 7, 1_004_904) for level in ("all", "exchange", "exchange_month", "symbol_month")]

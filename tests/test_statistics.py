@@ -111,7 +111,7 @@ def five_years() -> list[tuple]:
     rng = random.Random(5)
     days = [date(1967, 6, 1) + timedelta(n) for n in range(1900) if rng.random() < 0.3 and not 1100 < n < 1480]
     return [
-        bar(symbol, each, rng.randint(1, 999) / 4, rng.randint(1, 9), high=rng.randint(-9, 999), low=rng.randint(-9, 999))
+        bar(symbol, each, rng.randint(1, 999) / 4, rng.randint(1, 9), high=rng.gauss(9, 99), low=rng.gauss(9, 99))
         for each in days
         for symbol, regularity in (("A", 1), ("B", 0.6), ("C", 0.1))
         if rng.random() < regularity

@@ -135,7 +135,8 @@ def test_an_edition_replaces_the_lists_of_its_exchanges(spark, market):
     symbols.append(table(spark, [("NYSE", "A", "Old"), ("NASDAQ", "B", "Gone"), ("OTHER", "C", "Kept")], SYMBOLS))
     edition = table(spark, [("NYSE", "A", "New"), ("NYSE", "A", "Newer"), ("NYSE", None, "Nobody")], SYMBOLS)
     for statuses in ([("A", "renamed"), ("B", "removed")], [("A", "unchanged")]):
-        assert rows(maintenance.refresh_symbol_lists(symbols, market.exchanges, edition), "symbol", "status") == statuses
+        changes = maintenance.refresh_symbol_lists(symbols, market.exchanges, edition)
+        assert rows(changes, "symbol", "status") == statuses
         assert rows(symbols.read()) == [("NYSE", "A", "New"), ("OTHER", "C", "Kept")]
 
 
@@ -144,6 +145,7 @@ def test_a_rerun_of_the_quarantine_moves_rows_that_have_become_sound(spark, mark
     arrived = table(spark, [(*row[:5], "3-Jan-2017 16:00", *row[6:])], LANDED_ROWS)
     folders = market.path("accepted"), market.path("quarantine")
     accepted, rejected = load.quarantine(arrived, table(spark, [], SYMBOLS), *folders)
-    assert (rows(accepted.read()), rows(rejected.read(), "tdate", "verdict")) == ([], [("3-Jan-2017 16:00", "unlisted")])
+    assert rows(accepted.read()) == []
+    assert rows(rejected.read(), "tdate", "verdict") == [("3-Jan-2017 16:00", "unlisted")]
     accepted, rejected = load.quarantine(arrived, table(spark, [("NYSE", "A", None)], SYMBOLS), *folders)
     assert (rows(accepted.read(), *BARS.names), rows(rejected.read())) == ([bar("A", "2017-01-03")], [])
