@@ -96,9 +96,9 @@ def _import_history(market: Market, options: argparse.Namespace) -> None:
 
 
 def _daily(market: Market, options: argparse.Namespace) -> None:
-    """Load the landing folders, then write, register and export one day's statistics."""
-    publisher = _publisher(market, options)
-    publish.run_daily(market.history(), publisher, _landed_bars(market), market.exchanges, options.date)
+    """Load the new landing files, then write, register and export one day's statistics."""
+    publisher, bars = _publisher(market, options), _landed_bars(market, stream=True)
+    publish.run_daily(market.history(), publisher, bars, market.exchanges, options.date, _checkpoint(market, options))
 
 
 def _backfill(market: Market, options: argparse.Namespace) -> None:

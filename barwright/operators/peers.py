@@ -131,15 +131,17 @@ def _kernels(
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         _, matrix = unit_matrix(tile["days"], tile["returns"])
-        names = tile[["xchange", "symbol"]].to_numpy()
         seekers, offers = np.flatnonzero(tile["seeks"]), np.flatnonzero(tile["offers"])
         cosines = matrix[seekers] @ matrix[offers].T
-        pairs = []
-        for row in np.flatnonzero((cosines >= threshold).sum(axis=1) > tile["offers"].to_numpy()[seekers]):
-            seeker = tuple(names[seekers[row]])
-            closest = np.argsort(-cosines[row])[: top + 1]
-            peers = [(*names[offers[place]], cosines[row, place]) for place in closest]
-            pairs += [(*seeker, *peer) for peer in peers if peer[2] >= threshold and peer[:2] != seeker]
-        return pd.DataFrame(pairs, columns=["xchange", "symbol", "peer_xchange", "peer_symbol", "similarity"])
+        identity = tile.groupby(LISTING).ngroup().to_numpy()
+        cosines[identity[seekers, None] == identity[offers]] = -np.inf
+
+        rows = np.flatnonzero((cosines >= threshold).any(axis=1))
+        closest = np.argsort(-cosines[rows], axis=1)[:, :top]
+        rows, columns = np.repeat(rows, closest.shape[1]), closest.ravel()
+        names = tile[LISTING].to_numpy()
+        pairs = pd.DataFrame(np.hstack([names[seekers[rows]], names[offers[columns]]]), columns=_PAIR)
+        pairs["similarity"] = cosines[rows, columns]
+        return pairs[pairs["similarity"] >= threshold]
 
     return buckets("days", "returns"), compare

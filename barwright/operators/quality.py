@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from barwright.arguments import DateLike, as_date
 from barwright.functions.dates import date_literal
-from barwright.operators.bars import keyed_rows, traded_rows
+from barwright.operators.bars import daily_bars, keyed_rows, traded_rows
+from barwright.operators.loading import has_bad_range
 from barwright.operators.sessions import THIRTY_DAYS, trading_calendar
 from barwright.operators.symbols import listings
-from barwright.schemas import BAR_KEY, BARS, LISTING, SESSION
+from barwright.schemas import BAR_KEY, BARS, LISTING, PRICE, PRICES, SESSION
+
+# The factors that undo a decimal point which has slipped by one or two places.
+_POINT_SLIPS = ("0.01", "0.1", "10", "100")
 
 
 def unlisted_rows(history: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -107,3 +111,30 @@ def idle_listings(history: DataFrame, symbols: DataFrame, as_of: DateLike, days:
         .withColumn("idle_days", F.datediff(today, "last_traded"))
         .where(F.isnull("idle_days") | (F.col("idle_days") > days))
     )
+
+
+def bar_repairs(history: DataFrame) -> DataFrame:
+    """The bars that break their own range but become sound by one obvious edit, as they are after that edit.
+
+    The ``repair`` is ``swapped_range`` for a high and low that changed places, or ``slipped_open`` or
+    ``slipped_close`` for a misplaced decimal point. A bar that several edits would mend is left to a person.
+    The result can be passed to `HistoryTable.upsert`.
+    """
+
+    def edited(repair: str, **prices: str) -> str:
+        fields = (f"try_cast({prices.get(name, name)} AS {PRICE.simpleString()}) AS {name}" for name in PRICES)
+        return f"struct({', '.join(fields)}, '{repair}' AS repair)"
+
+    edits = [edited("swapped_range", high="low", low="high")]
+    for name in ("open", "close"):
+        edits += [edited(f"slipped_{name}", **{name: f"{name} * {factor}"}) for factor in _POINT_SLIPS]
+    mended = f"""filter(array({", ".join(edits)}), bar ->
+        bar.low > 0 AND bar.open BETWEEN bar.low AND bar.high AND bar.close BETWEEN bar.low AND bar.high)"""
+    return (
+        daily_bars(history)
+        .where(has_bad_range())
+        .selectExpr(*BAR_KEY, "volume", f"{mended} AS mended")
+        .where("size(mended) = 1")
+        .select(*BAR_KEY, "volume", F.inline("mended"))
+        .select(*BARS.names, "repair")
+    )

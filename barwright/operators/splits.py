@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.operators.bars import daily_bars, in_date_order, traded_bars
+from barwright.arguments import DateLike, Exchanges, as_date, as_exchanges
+from barwright.operators.bars import by_listing, daily_bars, in_date_order, traded_bars
 from barwright.operators.loading import has_sound_close
-from barwright.schemas import BAR_KEY, LISTING, PRICES
+from barwright.operators.sessions import rows_as_of
+from barwright.operators.statistics import daily_statistics
+from barwright.schemas import BAR_KEY, LISTING, PRICE, PRICES
+from barwright.session import materialize, store
 
 # The new shares and old shares of the splits and reverse splits that companies commonly make.
 _MULTIPLES = (2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 50, 100)
@@ -59,9 +63,14 @@ def _overnight_gaps(history: DataFrame) -> DataFrame:
             "double(if(open > 0, open, close)) AS opening",
             "ln(volume) AS log_volume",
         )
+        .withColumn("previous", F.lag("price").over(by_date))
+        .withColumn("gap", F.expr("ln(previous / opening)"))
+        .withColumn("is_gap", F.expr(f"abs(gap) >= {_SMALLEST_GAP} AND abs(previous - opening) >= {_SMALLEST_MOVE}"))
+        # Few listings ever gap, and only those need the many windows that follow.
+        .withColumn("ever_gaps", F.bool_or("is_gap").over(by_listing()))
+        .where("ever_gaps")
         .withColumns(surroundings)
-        .withColumn("gap", F.expr("ln(before[0] / opening)"))
-        .where(f"abs(gap) >= {_SMALLEST_GAP} AND abs(before[0] - opening) >= {_SMALLEST_MOVE}")
+        .where("is_gap")
         .withColumn("volume_shift", mean_between("yesterday", "later") - mean_between("long_ago", "yesterday"))
     )
 
@@ -100,7 +109,7 @@ def detect_splits(history: DataFrame) -> DataFrame:
     return (
         _overnight_gaps(history)
         .where(is_near(F.col("price"), opening))
-        .where(mostly_near("before", F.get("before", 0)) & mostly_near("after", opening))
+        .where(mostly_near("before", F.col("previous")) & mostly_near("after", opening))
         .withColumn("split", _nearest_split())
         .where(F.col("split.miss") <= tolerance * F.abs(size))
         .select(*BAR_KEY, "split.terms.*", F.exp("gap").alias("observed_ratio"))
@@ -140,3 +149,16 @@ def adjust_for_splits(history: DataFrame, splits: DataFrame) -> DataFrame:
 def _restated(name: str, adjusted: str, data_type: str) -> str:
     """Bars after a listing's last split keep their exact values."""
     return f"if(split_factor IS NULL, CAST({name} AS {data_type}), try_cast({adjusted} AS {data_type}))"
+
+
+def adjusted_history(history: DataFrame) -> DataFrame:
+    """The history adjusted for the splits that it reveals itself."""
+    # Once the splits are stored Spark knows their size, and can spare the bars a shuffle if they are few.
+    return adjust_for_splits(history, store(detect_splits(history)))
+
+
+def adjusted_statistics(history: DataFrame, exchanges: Exchanges, trade_date: DateLike) -> DataFrame:
+    """One date's statistics with all earlier bars restated in that date's shares. Later bars play no part."""
+    known = rows_as_of(history.where(F.col("xchange").isin(as_exchanges(exchanges))), as_date(trade_date))
+    in_cents = adjusted_history(known).withColumns({name: F.col(name).try_cast(PRICE) for name in PRICES})
+    return daily_statistics(materialize(in_cents), exchanges, trade_date)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.operators import peers, returns, signals, splits
 from barwright.queries import sql
+from barwright.queries.defaults import RUN_DATE
 from barwright.sources.dataset import EXCHANGES, Dataset
 
 
@@ -166,5 +167,9 @@ def share_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history restated in today's shares, so that ranges, changes and averages span splits."""
-    history = Dataset(spark, data_dir).history()
-    return splits.adjust_for_splits(history, splits.detect_splits(history))
+    return splits.adjusted_history(Dataset(spark, data_dir).history())
+
+
+def split_adjusted_statistics(spark: SparkSession, data_dir: str, trade_date: str = RUN_DATE) -> DataFrame:
+    """The daily statistics without the false crashes, rallies and ranges that splits put into them."""
+    return splits.adjusted_statistics(Dataset(spark, data_dir).history(), EXCHANGES, trade_date)

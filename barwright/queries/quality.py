@@ -40,6 +40,26 @@ DUPLICATE_SYMBOL_KEYS_SQL = f"""
     FROM {sql.SYMBOLS} WHERE symbol IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
 
 
+def repairable_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections for the bars with a swapped high and low or a slipped decimal point, ready to be merged."""
+    return quality.bar_repairs(Dataset(spark, data_dir).history())
+
+
+REPAIRABLE_BARS_SQL = f"""
+    WITH broken AS (
+        SELECT * FROM {sql.ALL_BARS} WHERE open NOT BETWEEN low AND high OR close NOT BETWEEN low AND high),
+    scaled AS (SELECT *, unnest([0.01, 0.1, 10, 100]) AS factor FROM broken),
+    edited AS (
+        SELECT * REPLACE (low AS high, high AS low), 'swapped_range' AS repair FROM broken
+        UNION ALL BY NAME
+        SELECT * REPLACE (TRY_CAST(open * factor AS DECIMAL(9,2)) AS open), 'slipped_open' AS repair FROM scaled
+        UNION ALL BY NAME
+        SELECT * REPLACE (TRY_CAST(close * factor AS DECIMAL(9,2)) AS close), 'slipped_close' AS repair FROM scaled)
+    SELECT {sql.BAR_COLUMNS}, repair FROM edited
+    WHERE low > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high
+    QUALIFY count(*) OVER (PARTITION BY xchange, symbol, trade_date) = 1"""
+
+
 def missing_session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of sessions that a listing missed, which drop it from the daily statistics."""
     return quality.session_gaps(Dataset(spark, data_dir).history())

@@ -58,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def store(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table, whose true size Spark then knows.
 
-    Loops of joins need this. A checkpoint keeps the estimated size, which every further join multiplies.
+    A checkpoint keeps the estimated size, which misleads the choice of joins and is multiplied by each one.
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)

@@ -10,9 +10,10 @@ import pytest
 
 from barwright.operators.peers import correlated_peers
 from barwright.operators.profiles import approx_active_symbols, approx_column_stats, approx_volume_quantiles
+from barwright.operators.quality import bar_repairs
 from barwright.operators.returns import clipped_outliers
 from barwright.operators.signals import exponential_averages
-from barwright.operators.splits import adjust_for_splits, detect_splits
+from barwright.operators.splits import adjust_for_splits, adjusted_statistics, detect_splits
 from barwright.schemas import BARS
 from tests.support import ODD_ROWS, assert_same_rows, bar, price, rows, table, walk, weekdays
 
@@ -115,6 +116,29 @@ def test_splits_are_told_from_crashes_and_errors_and_undone(spark):
     assert {row for row in history if row[1] not in ("SPLIT", "QUIET")} <= set(adjusted)
 
 
+def test_adjusted_statistics_use_the_shares_of_their_own_date(spark):
+    days = weekdays("2016-01-04", 300)
+    shares = [1] * 200 + [2] * 90 + [6] * 10
+    history = table(spark, [bar("A", each, 120 / count, 100 * count) for each, count in zip(days, shares)] + ODD_ROWS)
+    columns = ["close", "low_52w", "high_52w", "moving_avg_200d", "close_change_52w"]
+    assert rows(adjusted_statistics(history, "NYSE", days[285]), *columns) == [(60, 60, 60, 60, 0)]
+
+
+def test_only_unambiguous_repairs_are_proposed(spark):
+    # These corrupted bars are made up for the test.
+    history = [
+        bar("SWAP", "2017-01-03", 10, high=9, low=11),
+        bar("SLIP", "2017-01-03", 1050, open=10, high=11, low=9),
+        bar("WIDE", "2017-01-03", 1000, open=10, high=100, low=10),
+        bar("LOST", "2017-01-03", 37, open=10, high=11, low=9),
+        bar("GOOD", "2017-01-03"),
+    ]
+    assert rows(bar_repairs(table(spark, history * 2 + ODD_ROWS))) == [
+        (*bar("SLIP", "2017-01-03", 10.5, open=10, high=11, low=9), "slipped_close"),
+        (*bar("SWAP", "2017-01-03", 10, high=11, low=9), "swapped_range"),
+    ]
+
+
 @pytest.fixture(scope="module")
 def churning_market() -> list[tuple]:
     """Sessions at uneven distances, on which symbols come and go."""

@@ -19,7 +19,7 @@ ANALYSES = """
     month_endpoint_bars top_month_change_high top_month_volume_low top_intraday_change month_gainers_and_losers
     month_volume_rollup month_end_quotes weekly_and_monthly_bars previous_session_returns monthly_volatility
     market_breadth daily_top_movers dual_listed_spreads max_drawdown new_52w_highs_lows moving_average_crossovers
-    unusual_volume_days exponential_moving_averages split_adjusted_history unlisted_symbol_bars duplicate_bar_keys
+    unusual_volume_days exponential_moving_averages share_splits unlisted_symbol_bars duplicate_bar_keys
     missing_session_gaps session_completeness idle_listed_symbols reconcile_landing_with_history normalize_landing
     approx_active_symbols approx_volume_quantiles
 """.split()
