@@ -6,6 +6,8 @@ from datetime import date, datetime
 
 DateLike = date | str
 Exchanges = str | Iterable[str]
+# An exchange and a date, which is None for the bars that have none.
+ExchangeDay = tuple[str, date | None]
 # The first and last date, both included, for each exchange.
 Spans = Mapping[str, tuple[date, date]]
 

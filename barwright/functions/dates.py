@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barwright.arguments import Spans
+from barwright.arguments import ExchangeDay, Spans
 
 
 def date_literal(day: date) -> Column:
@@ -50,7 +50,7 @@ def span_ends(spans: Spans) -> dict[str, Column]:
     return {"first": end(0), "last": end(1)}
 
 
-def on_days(days: Iterable[tuple[str, date | None]]) -> Column:
+def on_days(days: Iterable[ExchangeDay]) -> Column:
     """Whether a row's exchange and date are among ``days``, where None stands for a missing date."""
 
     def on_dates(dates: list[date | None]) -> Column:
@@ -61,12 +61,12 @@ def on_days(days: Iterable[tuple[str, date | None]]) -> Column:
     return reduce(or_, tests, F.lit(False))
 
 
-def spans_of(days: Iterable[tuple[str, date]]) -> Spans:
+def spans_of(days: Iterable[ExchangeDay]) -> Spans:
     """Each exchange's span from its first to its last of ``days``."""
     return {exchange: (min(dates), max(dates)) for exchange, dates in _by_exchange(days).items()}
 
 
-def _by_exchange(days: Iterable[tuple[str, date | None]]) -> dict[str, list]:
+def _by_exchange(days: Iterable[ExchangeDay]) -> dict[str, list]:
     dates = defaultdict(list)
     for exchange, day in days:
         dates[exchange].append(day)
@@ -83,7 +83,7 @@ def widen(spans: Spans, before: int = 0, after: int = 0) -> Spans:
     return {name: (add_days(first, -before), add_days(last, after)) for name, (first, last) in spans.items()}
 
 
-def days_of(spans: Spans) -> list[tuple[str, date]]:
+def days_of(spans: Spans) -> list[ExchangeDay]:
     """Every exchange and calendar day that the spans cover."""
     return [
         (exchange, add_days(first, offset))

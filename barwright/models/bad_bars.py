@@ -10,11 +10,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.functions.dates import in_spans, spans_of, widen
 from barwright.operators.bars import in_date_order, keyed_rows, traded_bars
 from barwright.operators.joins import lookup_table
-from barwright.operators.loading import has_bad_range, has_missing_value, has_sound_close, newest_dates
+from barwright.operators.loading import has_bad_range, has_missing_value, has_sound_close
 from barwright.operators.ranking import exact_median
-from barwright.operators.sessions import HORIZON
+from barwright.operators.sessions import HORIZON, newest_dates
 from barwright.schemas import BAR_KEY, BARS, PRICES, SESSION
 from barwright.session import materialize
 
@@ -40,8 +41,7 @@ _TICK = 0.01
 
 def _timeline(landed_bars: DataFrame, history: DataFrame) -> DataFrame:
     """Each listing's log close, log volume and ``move`` per day, over the history's last year and what landed."""
-    recent = history.join(F.broadcast(newest_dates(history)), "xchange")
-    recent = recent.where(F.datediff("newest_date", "trade_date") <= HORIZON)
+    recent = history.where(in_spans(widen(spans_of(newest_dates(history).items()), before=HORIZON)))
     rows = recent.select(*BARS.names).unionByName(landed_bars.select(*BARS.names))
     return (
         traded_bars(rows.where(has_sound_close()), ["close", "volume"])
@@ -84,7 +84,7 @@ def _expectations(landed_bars: DataFrame, history: DataFrame) -> DataFrame:
         "volume_spread": spread(F.col("log_volume"), _TYPICAL_VOLUME_SPREAD),
     }
     timeline = materialize(_timeline(landed_bars, history))
-    landed_keys = keyed_rows(landed_bars).select(*BAR_KEY).distinct()
+    landed_keys = materialize(keyed_rows(landed_bars).select(*BAR_KEY).distinct())
     keys = (
         timeline.join(landed_keys.withColumn("is_landed", F.lit(True)), BAR_KEY, "full")
         .join(F.broadcast(_market_levels(timeline, landed_keys)), SESSION)

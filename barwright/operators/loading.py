@@ -7,9 +7,11 @@ and a correction keeps the last.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.dates import on_days
 from barwright.functions.parsing import parse_trade_date
 from barwright.operators.bars import VERSION_ORDER, keyed_rows
 from barwright.operators.ranking import first_row
+from barwright.operators.sessions import days_in
 from barwright.operators.symbols import listings
 from barwright.schemas import BAR_KEY, BAR_VALUES, BARS, DELIVERY_ORDER, LISTING, SESSION
 
@@ -18,7 +20,12 @@ ACCEPTED = "accepted"
 
 def to_bars(landed_rows: DataFrame) -> DataFrame:
     """Replace the text date ``tdate`` by ``trade_date``, null where it cannot be read. No row is dropped."""
-    return landed_rows.withColumn("tdate", parse_trade_date(F.col("tdate"))).withColumnRenamed("tdate", "trade_date")
+    return landed_rows.withColumn("tdate", _trade_date()).withColumnRenamed("tdate", "trade_date")
+
+
+def _trade_date() -> Column:
+    # Spark would copy a plain expression into every later filter on the date. A generator is evaluated once.
+    return F.explode(F.array(parse_trade_date(F.col("tdate"))))
 
 
 def first_deliveries(landed_bars: DataFrame) -> DataFrame:
@@ -39,20 +46,14 @@ def unloaded(bars: DataFrame, history: DataFrame) -> DataFrame:
     return bars.join(loaded, [F.equal_null(name, f"loaded_{name}") for name in BAR_KEY], "left_anti")
 
 
-def newest_dates(history: DataFrame) -> DataFrame:
-    """One row per exchange, with the ``newest_date`` of any of its rows."""
-    return history.groupBy("xchange").agg(F.max("trade_date").alias("newest_date"))
-
-
 def reconcile(landed_bars: DataFrame, history: DataFrame) -> DataFrame:
     """For each exchange-day that landed, count its keys that are new, the same, changed or only in the history.
 
-    Both sides shrink to distinct versions before they meet, and meet in an aggregate rather than a join, so
-    even a key with millions of versions is spread over the cluster.
+    Only those days of the history are read. The two sides meet in an aggregate by version rather than in a
+    join by key, so even a key with millions of versions is spread over the cluster.
     """
     landed = last_deliveries(landed_bars)
-    landed_days = keyed_rows(landed_bars).select(*SESSION).distinct()
-    stored = keyed_rows(history).join(F.broadcast(landed_days), SESSION, "left_semi").select(*BARS.names)
+    stored = keyed_rows(history).where(on_days(days_in(keyed_rows(landed_bars)))).select(*BARS.names)
     is_landed = F.col("is_landed")
     keys = (
         landed.withColumn("is_landed", F.lit(True))
@@ -101,6 +102,6 @@ def with_verdicts(landed_rows: DataFrame, symbols: DataFrame) -> DataFrame:
     )
     return (
         landed_rows.join(listings(symbols).withColumn("listed", F.lit(True)), LISTING, "left")
-        .withColumn("trade_date", parse_trade_date(F.col("tdate")))
+        .withColumn("trade_date", _trade_date())
         .select(*landed_rows.columns, "trade_date", verdict.alias("verdict"))
     )

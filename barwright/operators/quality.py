@@ -133,8 +133,7 @@ def bar_repairs(history: DataFrame) -> DataFrame:
     return (
         daily_bars(history)
         .where(has_bad_range())
-        .selectExpr(*BAR_KEY, "volume", f"{mended} AS mended")
-        .where("size(mended) = 1")
-        .select(*BAR_KEY, "volume", F.inline("mended"))
-        .select(*BARS.names, "repair")
+        .where(f"size({mended}) = 1")
+        .withColumn("mended", F.expr(f"{mended}[0]"))
+        .select(*BAR_KEY, *(f"mended.{name}" for name in PRICES), "volume", "mended.repair")
     )

@@ -157,28 +157,28 @@ def clipped_outliers(history: DataFrame, deviations: float = 4.0) -> DataFrame:
     return per day, so all its passes run in memory instead of as a Spark job each.
     """
 
-    def passes(returns: np.ndarray) -> np.ndarray:
-        removed_in = np.zeros(len(returns), dtype=np.int32)
+    def clip(returns: np.ndarray) -> list[dict]:
+        left, removed = np.argsort(returns), []
         for number in count(1):
-            left = returns[removed_in == 0]
-            if len(left) < 2:
+            values = returns[left]
+            if len(values) < 2:
                 break
-            extreme = (removed_in == 0) & (np.abs(returns - left.mean()) > deviations * left.std(ddof=1))
+            extreme = np.abs(values - values.mean()) > deviations * values.std(ddof=1)
             if not extreme.any():
                 break
-            removed_in[extreme] = number
-        return removed_in
+            removed += [{"place": place, "removed_in": number} for place in left[extreme]]
+            left = left[~extreme]
+        return removed
 
-    @F.pandas_udf("array<int>")
-    def clip(series: pd.Series) -> pd.Series:
-        return series.map(passes)
+    @F.pandas_udf("array<struct<place: int, removed_in: int>>")
+    def clip_each(series: pd.Series) -> pd.Series:
+        return series.map(clip)
 
     return (
         daily_returns(history)
         .groupBy("symbol", "xchange")
-        .agg(F.sort_array(F.collect_list(F.struct("trade_date", "daily_return"))).alias("series"))
-        .select(*LISTING, "series.trade_date", "series.daily_return")
-        .withColumn("removed_in", clip("daily_return"))
-        .select(*LISTING, F.inline(F.arrays_zip("trade_date", "daily_return", "removed_in")))
-        .where(F.col("removed_in") > 0)
+        .agg(F.collect_list(F.struct("trade_date", "daily_return")).alias("series"))
+        .select(*LISTING, "series", F.inline(clip_each("series.daily_return")))
+        .withColumn("outlier", F.get("series", "place"))
+        .select(*LISTING, "outlier.*", "removed_in")
     )

@@ -4,7 +4,7 @@ There is no holiday table: a session is a date on which any symbol of the exchan
 days from date D starts on its *anchor*, the exchange's latest session from D-370 through D-k. Without such a
 session it starts on D-k.
 
-A calendar has one row per exchange and day however many symbols trade, so it is always safe to broadcast.
+A calendar has one row per exchange and day however many symbols trade, so it is safe to broadcast or fetch.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.arguments import ExchangeDay
 from barwright.functions.dates import date_literal
 from barwright.operators.bars import in_date_order, keyed_rows, traded_rows
 from barwright.schemas import SESSION
@@ -29,6 +30,16 @@ LOOKBACKS = (PREVIOUS_DAY, TEN_DAYS, THIRTY_DAYS, FIFTY_DAYS, TWO_HUNDRED_DAYS,
 HORIZON = 370
 
 
+def days_in(bars: DataFrame) -> list[ExchangeDay]:
+    """The exchange-days that ``bars`` touch, fetched so that they can be pushed into other scans."""
+    return [tuple(day) for day in bars.select(*SESSION).distinct().collect()]
+
+
+def newest_dates(history: DataFrame) -> dict[str, date]:
+    """The greatest date of each exchange that has dated rows."""
+    return dict(history.where("trade_date IS NOT NULL").groupBy("xchange").agg(F.max("trade_date")).collect())
+
+
 def sessions(history: DataFrame) -> DataFrame:
     return traded_rows(history).select(*SESSION).distinct()
 

@@ -134,13 +134,15 @@ def adjust_for_splits(history: DataFrame, splits: DataFrame) -> DataFrame:
     in_period = F.expr(
         "xchange = split_xchange AND symbol = split_symbol AND trade_date < until AND nvl(trade_date >= since, true)"
     )
+    # A day with trades keeps at least one share, and a day without stays as it is.
+    volume = "if(volume > 0, greatest(round(volume * split_factor), 1), volume)"
     return (
         daily_bars(history)
         .join(periods, in_period, "left")
         .selectExpr(
             *BAR_KEY,
             *(f"{_restated(name, f'{name} / split_factor', ADJUSTED_PRICE)} AS {name}" for name in PRICES),
-            f"{_restated('volume', 'round(volume * split_factor)', 'bigint')} AS volume",
+            f"{_restated('volume', volume, 'bigint')} AS volume",
             "nvl(split_factor, 1) AS split_factor",
         )
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.dates import add_days
-from barwright.operators.loading import newest_dates, to_bars
+from barwright.operators.loading import to_bars
+from barwright.operators.sessions import newest_dates
 from barwright.queries import sql
 from barwright.queries.defaults import RUN_DATE
 from barwright.queries.restore import replay, replay_landed, restore_files, restore_history, scratch_market
@@ -73,7 +74,7 @@ def stream_daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the statistics of the sessions after the history's end current as rows land, and return them."""
     data, market = Dataset(spark, data_dir), scratch_market(spark)
     history, statistics = restore_history(market, data.history()), market.statistics()
-    first_dates = {exchange: add_days(day, 1) for exchange, day in newest_dates(data.history()).collect() if day}
+    first_dates = {exchange: add_days(day, 1) for exchange, day in newest_dates(data.history()).items()}
     replay_landed(
         market,
         data.landed_rows(),

@@ -1,24 +1,17 @@
 """The stored tables of a market: its history of bars, its statistics and its symbol lists."""
 
 from collections.abc import Collection, Iterable
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barwright.arguments import Spans
+from barwright.arguments import ExchangeDay, Spans
 from barwright.functions.dates import in_spans, month_start, on_days
+from barwright.operators.sessions import days_in
 from barwright.schemas import BAR_KEY, BARS, DATE, RECORD_LINES, SESSION, STATISTICS, SYMBOLS, TEXT, schema
 from barwright.sources import files
 from barwright.sources.partitioned import PartitionedTable
 
-ExchangeDay = tuple[str, date | None]
-
-
-def days_in(bars: DataFrame) -> list[ExchangeDay]:
-    """The exchange-days that ``bars`` touch. The calendar bounds their number."""
-    return [tuple(day) for day in bars.select(*SESSION).distinct().collect()]
-
 
 class HistoryTable:
     """All loaded bars, as Parquet partitioned by exchange and sorted by date. No key is enforced.
@@ -29,14 +22,10 @@ class HistoryTable:
 
     def __init__(self, spark: SparkSession, root: str, by_month: bool = False) -> None:
         self.spark, self.root = spark, root
-        entries = (
-            name
-            for folder in files.names_in(spark, root)
-            if folder.startswith("xchange=")
-            for name in files.names_in(spark, f"{root}/{folder}")
-        )
-        any_entry = next(entries, None)
-        self.by_month = any_entry.startswith("month=") if any_entry else by_month
+        marker = f"{root}/_BY_MONTH"
+        if by_month and not PartitionedTable(spark, root, BARS, ["xchange"]).partitions():
+            files.make_marker(spark, marker)
+        self.by_month = files.exists(spark, marker)
         extra = schema(month=DATE) if self.by_month else schema()
         self.storage = PartitionedTable(
             spark, root, StructType([*BARS, *extra]), ["xchange", *extra.names], cluster_by=["trade_date"]

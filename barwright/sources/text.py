@@ -27,15 +27,16 @@ def exchange_folders(root: str, exchanges: Exchanges) -> Folders:
 def _parse(lines: DataFrame, fields: StructType, separator: str, quoted: bool = False) -> DataFrame:
     """Replace the ``line`` column by its typed ``fields``."""
 
-    def typed(place: int) -> Column:
-        text = F.get("fields", place)
-        return parse_field(unquote(text) if quoted else text, fields[place].dataType).alias(fields[place].name)
+    def text(place: int) -> Column:
+        field = F.get("fields", place)
+        return unquote(field) if quoted else field
 
     others = [name for name in lines.columns if name != "line"]
     return (
         lines.where(~is_blank(F.col("line")))
         .withColumn("fields", F.split("line", separator, len(fields) + 1))
-        .select(*others, *map(typed, range(len(fields))))
+        .select(*others, *(text(place).alias(name) for place, name in enumerate(fields.names)))
+        .withColumns({field.name: parse_field(F.col(field.name), field.dataType) for field in fields})
     )
 
 

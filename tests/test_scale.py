@@ -13,7 +13,7 @@ from barwright.schemas import SYMBOLS
 from barwright.sources.tables import HistoryTable
 from tests.support import bar, day, table
 
-# The queries that only build a plan, without running anything first.
+# The queries whose work is all in the plan that they return.
 ANALYSES = """
     daily_statistics full_history_statistics session_anchors range_52w_with_dates trailing_volume_totals quote_sheet
     month_endpoint_bars top_month_change_high top_month_volume_low top_intraday_change month_gainers_and_losers
@@ -21,7 +21,7 @@ ANALYSES = """
     market_breadth daily_top_movers dual_listed_spreads max_drawdown new_52w_highs_lows moving_average_crossovers
     unusual_volume_days exponential_moving_averages share_splits unlisted_symbol_bars duplicate_bar_keys
     missing_session_gaps session_completeness idle_listed_symbols reconcile_landing_with_history normalize_landing
-    approx_active_symbols approx_volume_quantiles
+    approx_active_symbols approx_volume_quantiles repairable_bars scan_landing_csv scan_statistics_text
 """.split()
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8_000

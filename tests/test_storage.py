@@ -66,7 +66,7 @@ def test_a_merge_that_is_stopped_loses_nothing_and_is_completed(spark, history,
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(PartitionedTable, "_overwrite", stop_in_mid_commit)
         maintenance.merge_corrections(history, landed_table(spark, CORRECTIONS))
-    assert rows(history.read()) == MERGED
+    assert rows(HistoryTable(spark, history.root).read()) == MERGED
 
     maintenance.merge_corrections(history, landed_table(spark, CORRECTIONS))
     history.append(table(spark, [bar("D", "2017-01-03")]))
@@ -105,7 +105,8 @@ def test_a_plain_load_appends_everything_to_its_own_exchange(history, tmp_path):
     assert data_files(f"{history.root}/xchange=NYSE") == others
 
 
-def test_a_restatement_replaces_only_the_days_that_change(spark, market, monkeypatch):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_a_restatement_replaces_only_the_days_that_change(spark, market, monkeypatch, broadcast_limit):
     days = ["2017-01-03", "2017-01-04", "2017-01-06", "2017-01-09"]
     known = [bar(symbol, each, xchange=exchange) for exchange in market.exchanges for symbol in "AB" for each in days]
     late = [bar("A", "2017-01-05", 13), bar("C", days[2], xchange="NASDAQ"), bar("C", days[3], xchange="NASDAQ")]
@@ -118,8 +119,8 @@ def test_a_restatement_replaces_only_the_days_that_change(spark, market, monkeyp
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(HistoryTable, "append", stop)
-        maintenance.restate(history, statistics, deliveries)
-    maintenance.restate(history, statistics, deliveries)
+        maintenance.restate(history, statistics, deliveries, broadcast_limit)
+    maintenance.restate(history, statistics, deliveries, broadcast_limit)
 
     assert rows(history.read()) == in_order(known + late)
     assert rows(statistics.read()) == rows(rolling_statistics(history.read()))
