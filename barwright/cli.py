@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -177,22 +178,36 @@ def _watch_breakouts(market: Market, options: argparse.Namespace) -> None:
     """Raise alerts for landed bars that leave the 52-week ranges published for one date."""
     bars = to_bars(_inbox(market, options, stream=True))
     ranges = market.statistics().read([(exchange, options.date) for exchange in market.exchanges])
-    folders = market.path("alerts"), _checkpoint(market, options)
-    monitors.alert_on_breakouts(bars, ranges, options.date, *folders, options.every).awaitTermination()
+    alerts, checkpoint = monitors.alert_table(market.spark, market.path("alerts")), _checkpoint(market, options)
+    monitors.alert_on_breakouts(bars, ranges, options.date, alerts, checkpoint, options.every).awaitTermination()
+
+
+def _checked(convert: Callable[[str], object]) -> Callable[[str], object]:
+    """Let argparse show why a value is refused."""
+
+    def check(text: str) -> object:
+        try:
+            return convert(text)
+        except ValueError as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return check
 
 
 _OPTIONS = {
-    "--date": {"type": as_date, "required": True, "help": "the trade date, like 2017-02-01"},
-    "--first": {"type": as_date, "required": True, "help": "the first trade date"},
-    "--last": {"type": as_date, "required": True, "help": "the last trade date"},
+    "--database": {"type": _checked(as_identifier), "default": "market", "help": "the catalog's database"},
+    "--by-month": {"action": "store_true", "help": "divide a new history table by month"},
+    "--date": {"type": _checked(as_date), "required": True, "help": "the trade date, like 2017-02-01"},
+    "--first": {"type": _checked(as_date), "required": True, "help": "the first trade date"},
+    "--last": {"type": _checked(as_date), "required": True, "help": "the last trade date"},
     "--weekends": {"action": "store_true", "help": "publish Saturdays and Sundays too"},
-    "--month": {"type": as_month, "required": True, "help": "the month, like 2017-01"},
+    "--month": {"type": _checked(as_month), "required": True, "help": "the month, like 2017-01"},
     "--every": {"help": "keep running, and look for new files at this interval, like '1 minute'"},
     "--file-bytes": {"type": int, "default": FILE_BYTES, "help": "the greatest size of a landing file"},
     "--source": {"required": True, "help": "the text history, with a folder like xchange=NYSE per exchange"},
     "--inbox": {"required": True, "help": "a Parquet table of landed rows"},
     "--jdbc-url": {"required": True, "help": "the address of the database"},
-    "--jdbc-table": {"type": as_identifier, "default": "daily_statistics", "help": "the table to export to"},
+    "--jdbc-table": {"type": _checked(as_identifier), "default": "daily_statistics", "help": "the target table"},
     "--jdbc-properties": {"type": Path, "help": "a file of key=value lines, such as user and password"},
 }
 _JDBC = ["--jdbc-url", "--jdbc-table", "--jdbc-properties"]
@@ -225,10 +240,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, flags) in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("root", help="the market's folder")
-        command.add_argument("exchanges", type=as_exchange, nargs="+", metavar="exchange", help="like NYSE")
-        command.add_argument("--database", type=as_identifier, default="market", help="the catalog's database")
-        command.add_argument("--by-month", action="store_true", help="divide a new history table by month")
-        for flag in flags:
+        command.add_argument("exchanges", type=_checked(as_exchange), nargs="+", metavar="exchange", help="like NYSE")
+        for flag in [*flags, "--database", "--by-month"]:
             command.add_argument(flag, **_OPTIONS[flag])
 
     commands.add_parser("queries", help="List the ready-made queries.")
@@ -241,8 +254,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(options: argparse.Namespace) -> None:
     if options.command == "queries":
-        for name, query in queries.by_name().items():
-            print(f"{name}: {query.__doc__}")
+        sys.stdout.write("".join(f"{name}: {query.__doc__}\n" for name, query in queries.by_name().items()))
         return
     spark = get_session(f"barwright {options.command}")
     if options.command != "query":

@@ -11,7 +11,7 @@ from barwright.queries.defaults import RUN_DATE
 from barwright.queries.restore import replay, replay_landed, restore_files, restore_history, scratch_market
 from barwright.queries.statistics import DAILY_STATISTICS_SQL, daily_statistics
 from barwright.schemas import BARS
-from barwright.session import materialize
+from barwright.session import store
 from barwright.sources.dataset import Dataset
 from barwright.sources.text import parse_price_lines, read_deliveries, read_lines
 from barwright.streaming import collect, load, monitors
@@ -152,15 +152,14 @@ STREAM_MONTH_VOLUME_LEADERS_SQL = sql.top_ten(
 def stream_52w_breakouts(spark: SparkSession, data_dir: str, as_of: str = RUN_DATE) -> DataFrame:
     """Raise an alert when a landed bar leaves the 52-week range known from the history, and return them all."""
     market = scratch_market(spark)
-    known = materialize(daily_statistics(spark, data_dir, as_of).select("xchange", "symbol", "low_52w", "high_52w"))
+    alerts = monitors.alert_table(spark, market.path("alerts"))
+    known = store(daily_statistics(spark, data_dir, as_of).select("xchange", "symbol", "low_52w", "high_52w"))
     replay_landed(
         market,
         Dataset(spark, data_dir).landed_rows(),
-        lambda bars: monitors.alert_on_breakouts(
-            bars, known, as_of, market.path("alerts"), market.checkpoint("alerts")
-        ),
+        lambda bars: monitors.alert_on_breakouts(bars, known, as_of, alerts, market.checkpoint("alerts")),
     )
-    return monitors.read_alerts(spark, market.path("alerts"))
+    return alerts.read()
 
 
 STREAM_52W_BREAKOUTS_SQL = f"""

@@ -30,7 +30,7 @@ class MarketCatalog:
 
     def __init__(self, spark: SparkSession, database: str, location: str) -> None:
         self.spark, self.database = spark, as_identifier(database)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_literal(location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {self._location(location)}")
 
     def qualified(self, name: str) -> str:
         return f"{self.database}.{as_identifier(name)}"
@@ -113,4 +113,8 @@ class MarketCatalog:
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(partition_by)})")
         files.make_folder(self.spark, location)
-        self.spark.sql(" ".join([*clauses, f"LOCATION {_literal(location)}"]))
+        self.spark.sql(" ".join([*clauses, self._location(location)]))
+
+    def _location(self, path: str) -> str:
+        # The catalog would take a relative path as lying inside the warehouse.
+        return f"LOCATION {_literal(files.absolute(self.spark, path))}"

@@ -15,6 +15,7 @@ from barwright.arguments import Exchanges, as_exchanges
 from barwright.functions.parsing import is_blank, parse_field, unquote
 from barwright.operators.symbols import tag_by_exchange
 from barwright.schemas import DELIVERED_LINES, HISTORY_FIELDS, PRICE_FIELDS, RECORD_FIELDS, SYMBOL_FIELDS
+from barwright.sources import files
 
 # The folder of each exchange.
 Folders = Mapping[str, str]
@@ -100,6 +101,8 @@ def read_deliveries(
     origin |= {label: label for label in labels}
 
     def lines_in(folder: str) -> DataFrame:
+        # An exchange that has not delivered anything yet has no folder to follow.
+        files.make_folder(spark, folder)
         reader = spark.readStream if stream else spark.read
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

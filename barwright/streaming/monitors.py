@@ -1,7 +1,8 @@
 """Live views of the landed bars: latest quotes, session totals, volume leaders and breakout alerts.
 
 Deliveries are ordered by their own ``arrived_at``, ``file_id`` and ``line_no``, so the results do not depend on
-how files are batched or in which order they are read. There is no watermark, as no correction is too late.
+how files are batched or in which order they are read. No correction is too late, so no watermark could ever
+release stream state. These jobs remember in tables instead, of which a batch reads only what it touches.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructType
 
 from barwright.arguments import DateLike, as_date
-from barwright.functions.dates import date_literal, month_label
+from barwright.functions.dates import date_literal, month_label, on_days
 from barwright.operators.bars import keyed_rows, traded_rows
 from barwright.operators.monthly import TOP, top_volumes
+from barwright.operators.sessions import days_in
 from barwright.operators.signals import range_breaks
 from barwright.schemas import (
     BAR_KEY,
@@ -31,10 +33,9 @@ from barwright.schemas import (
 )
 from barwright.session import materialize
 from barwright.sources.partitioned import PartitionedTable
-from barwright.streaming.control import for_each_batch, start
+from barwright.streaming.control import for_each_batch
 
 _EXCHANGE_MONTH = ["xchange", "month"]
-_ALERTS = schema(xchange=TEXT, symbol=TEXT, trade_date=DATE, side=TEXT, threshold=PRICE)
 _ROW_COUNTS = schema(row_count=COUNT, late_row_count=COUNT)
 _LEDGER = StructType(
     [
@@ -60,8 +61,9 @@ def leaders_table(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, root, columns, _EXCHANGE_MONTH)
 
 
-def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(_ALERTS).parquet(root)
+def alert_table(spark: SparkSession, root: str) -> PartitionedTable:
+    columns = schema(xchange=TEXT, symbol=TEXT, trade_date=DATE, side=TEXT, threshold=PRICE)
+    return PartitionedTable(spark, root, columns, ["xchange"], cluster_by=["trade_date"])
 
 
 def _last_rows(
@@ -98,7 +100,7 @@ def _keep_monthly_report(
     """After each batch, recompute ``report`` from the current version of each bar in the months it touched.
 
     A correction can lower a total, so every key's version must be remembered. Each batch files its own summary
-    per key in a ledger beside the checkpoint. Unlike stream state, months that no batch touches cost nothing.
+    per key in a ledger beside the checkpoint, under its number, so that a repeated batch counts once.
     """
     ledger = PartitionedTable(table.spark, f"{checkpoint}/ledger", _LEDGER, [*_EXCHANGE_MONTH, "batch"])
 
@@ -144,20 +146,23 @@ def alert_on_breakouts(
     landed_bars: DataFrame,
     ranges: DataFrame,
     as_of: DateLike,
-    alerts_root: str,
+    alerts: PartitionedTable,
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append one alert per listing, later day and side on which a bar leaves its known 52-week range.
 
     ``ranges`` holds each listing's ``low_52w`` and ``high_52w`` as of the date ``as_of``. Every batch reads it,
-    so it should be stored rather than computed. The stream's state is one key per alert.
+    so it should be stored rather than computed. The alerts of the batch's days say what was raised before.
     """
+    ranges = ranges.select(*LISTING, "low_52w", "high_52w")
+
+    def raise_new(batch: DataFrame, _: int) -> None:
+        extremes = batch.groupBy(*BAR_KEY).agg(F.max("high").alias("high"), F.min("low").alias("low"))
+        breaks = range_breaks(extremes.join(ranges, LISTING)).withColumnRenamed("previous_extreme", "threshold")
+        breaks = materialize(breaks)
+        raised = alerts.read().where(on_days(days_in(breaks)))
+        alerts.append(breaks.join(raised, [*BAR_KEY, "side"], "left_anti"))
+
     later = traded_rows(landed_bars).where(F.col("trade_date") > date_literal(as_date(as_of)))
-    alerts = (
-        range_breaks(later.join(ranges.select(*LISTING, "low_52w", "high_52w"), LISTING))
-        .withColumnRenamed("previous_extreme", "threshold")
-        .select(*_ALERTS.names)
-        .dropDuplicates([*BAR_KEY, "side"])
-    )
-    return start(alerts.writeStream.format("parquet").option("path", alerts_root), checkpoint, every)
+    return for_each_batch(later, raise_new, checkpoint, every)

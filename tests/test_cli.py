@@ -1,5 +1,7 @@
 """A market's life, from spooled files to published statistics, through the command line."""
 
+import os
+
 import pytest
 
 from barwright.cli import main
@@ -60,6 +62,14 @@ def test_from_an_inbox_to_the_live_views(spark, market):
     assert stored("alerts", "threshold") == [11]
 
 
+def test_a_relative_root_and_an_exchange_without_files(spark, market):
+    write_lines(f"{market.folders('spool')['NYSE']}/prices.txt", ["A,05-Jan-2017,10,10,10,10,100"])
+    for command in ("collect", "load", "create-tables"):
+        assert main([command, os.path.relpath(market.root), "NYSE", "NASDAQ", "--database", market.database]) == 0
+    assert rows(market.catalog().read("history"), "xchange", "symbol") == [("NYSE", "A")]
+    assert rows(market.catalog().read("landing"), "symbol") == [("A",)]
+
+
 def test_a_failed_step_is_reported_in_the_exit_code(spark, market, caplog):
     options = ["--first", "2017-01-05", "--last", "2017-01-06", "--jdbc-url", "jdbc:derby:memory:missing"]
     assert main(["backfill", market.root, "NYSE", "--database", market.database, *options]) == 1

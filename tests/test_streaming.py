@@ -69,6 +69,19 @@ def test_the_collector_copies_each_line_once_into_bounded_files(spark, market):
     assert sorted(path.stat().st_size for path in data_files(landing)) == [2, 2, 8, 8, 12, 12, 54_001, 54_001]
 
 
+def test_a_running_collector_finds_labelled_files_in_a_spool_that_started_empty(spark, market):
+    spool, landing = market.folders("spool")["NYSE"], market.folders("landing")["NYSE"]
+    settings = {"labels": ["file_id"], "every": "1 second"}
+    stream = collect.collect_spool(spark, "NYSE", spool, landing, market.checkpoint(), **settings)
+    try:
+        write_lines(market.path("upload", "prices.txt"), ["A,1"])
+        os.rename(market.path("upload"), f"{spool}/file_id=7")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows(read_lines(spark, {"NYSE": landing})) == [("NYSE", "A,1")]
+
+
 def test_the_manifest_counts_each_file_once(spark, market, stop_and_resume):
     spool = {"NYSE": market.folders("spool")["NYSE"]}
     for name in ("one.txt", "two.txt"):
@@ -137,12 +150,14 @@ def test_a_correction_can_cost_the_lead(spark, market, deliver):
         assert rows(leaders.read(), "position", "symbol", "total_volume") == expected
 
 
-def test_an_alert_is_not_repeated_after_a_restart(spark, market, deliver):
+def test_an_alert_is_not_repeated_after_a_restart(spark, market, deliver, stop_and_resume):
     ranges = table(spark, [("NYSE", "A", 9, 10)], schema(xchange=TEXT, symbol=TEXT, low_52w=PRICE, high_52w=PRICE))
-    for bars in FILES:
-        alerts = market.path("alerts")
-        monitors.alert_on_breakouts(deliver(bars), ranges, "2017-02-06", alerts, market.checkpoint()).awaitTermination()
-    assert rows(monitors.read_alerts(spark, alerts), "trade_date", "side", "threshold") == [
+    alerts = monitors.alert_table(spark, market.path("alerts"))
+    stream = [deliver(bars) for bars in FILES][-1]
+    stop_and_resume(
+        lambda: monitors.alert_on_breakouts(stream, ranges, "2017-02-06", alerts, market.checkpoint()), "append"
+    )
+    assert rows(alerts.read(), "trade_date", "side", "threshold") == [
         (day("2017-02-07"), "low", 9),
         (day("2017-02-08"), "high", 10),
     ]
