@@ -15,9 +15,9 @@ from barwright.market import Market
 from barwright.operators.loading import to_bars
 from barwright.plans import declare, load, maintenance, publish, reports
 from barwright.plans.steps import StepFailed
-from barwright.schemas import LANDED_ROWS
 from barwright.session import get_session
 from barwright.sources.database import StatisticsDatabase
+from barwright.sources.inbox import read_landed_rows
 from barwright.sources.text import (
     exchange_folders,
     parse_price_lines,
@@ -39,8 +39,7 @@ def _landed_bars(market: Market, stream: bool = False) -> DataFrame:
 
 def _inbox(market: Market, options: argparse.Namespace, stream: bool = False) -> DataFrame:
     """The chosen exchanges' rows in a Parquet table of landed rows."""
-    reader = market.spark.readStream if stream else market.spark.read
-    return reader.schema(LANDED_ROWS).parquet(options.inbox).where(F.col("xchange").isin(*market.exchanges))
+    return read_landed_rows(market.spark, options.inbox, stream).where(F.col("xchange").isin(*market.exchanges))
 
 
 def _checkpoint(market: Market, options: argparse.Namespace) -> str:

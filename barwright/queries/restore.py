@@ -12,6 +12,7 @@ from barwright.operators.loading import to_bars
 from barwright.session import runs_in_one_process, scratch_folder
 from barwright.sources import files
 from barwright.sources.database import StatisticsDatabase
+from barwright.sources.inbox import read_landed_rows
 from barwright.sources.partitioned import PartitionedTable
 from barwright.sources.tables import HistoryTable
 from barwright.sources.text import Folders
@@ -77,9 +78,8 @@ def replay(
 def replay_landed(market: Market, landed_rows: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
     """`replay` landed rows as Parquet files, to a job that takes them as a stream of bars."""
     inbox = market.path("inbox")
-    reader = market.spark.readStream.schema(landed_rows.schema)
     replay(
         landed_rows,
         deliver=lambda wave: wave.write.parquet(inbox, mode="append"),
-        start=lambda: [start(to_bars(reader.parquet(inbox)))],
+        start=lambda: [start(to_bars(read_landed_rows(market.spark, inbox, stream=True)))],
     )

@@ -85,7 +85,11 @@ class PartitionedTable:
         self._finish_interrupted_rewrite()
         work = files.WorkFolder(self.spark, f"{self.root}/{_REWRITES}")
         staged = dataclasses.replace(self, root=work.path)
-        staged._writer(self._balanced(rows)).save(staged.root, mode="append")
+        try:
+            staged._writer(self._balanced(rows)).save(staged.root, mode="append")
+        except Exception:
+            work.remove()
+            raise
         for emptied in set(map(_as_text, partitions)).difference(staged._listed()):
             files.make_folder(self.spark, staged._folder(emptied))
         files.make_marker(self.spark, f"{staged.root}/{_READY}")

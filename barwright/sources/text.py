@@ -16,6 +16,7 @@ from barwright.functions.parsing import is_blank, parse_field, unquote
 from barwright.operators.symbols import tag_by_exchange
 from barwright.schemas import DELIVERED_LINES, HISTORY_FIELDS, PRICE_FIELDS, RECORD_FIELDS, SYMBOL_FIELDS
 from barwright.sources import files
+from barwright.sources.inbox import delivery_reader
 
 # The folder of each exchange.
 Folders = Mapping[str, str]
@@ -103,7 +104,7 @@ def read_deliveries(
     def lines_in(folder: str) -> DataFrame:
         # An exchange that has not delivered anything yet has no folder to follow.
         files.make_folder(spark, folder)
-        reader = spark.readStream if stream else spark.read
+        reader = delivery_reader(spark, stream)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         columns = (f"{source} AS {name}" for name, source in origin.items())

@@ -73,6 +73,13 @@ def test_a_merge_that_is_stopped_loses_nothing_and_is_completed(spark, history,
     assert rows(spark.read.parquet(history.root), *BARS.names) == in_order([*MERGED, bar("D", "2017-01-03")])
 
 
+def test_a_rewrite_that_cannot_be_computed_changes_nothing(history):
+    with pytest.raises(Exception, match="unreadable"):
+        history.rewrite(history.read().where("assert_true(volume < 0, 'unreadable') IS NULL"), ["NYSE"])
+    assert rows(history.read()) == in_order(STORED)
+    assert list((Path(history.root) / "_rewrites").iterdir()) == []
+
+
 def test_a_compaction_that_is_stopped_loses_nothing_and_is_completed(spark, history, tmp_path, monkeypatch):
     def compact() -> None:
         maintenance.compact(history, "NYSE", str(tmp_path / "unkeyed"))

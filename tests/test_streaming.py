@@ -69,6 +69,15 @@ def test_the_collector_copies_each_line_once_into_bounded_files(spark, market):
     assert sorted(path.stat().st_size for path in data_files(landing)) == [2, 2, 8, 8, 12, 12, 54_001, 54_001]
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_still_collected(spark, market):
+    spool, landing = market.folders("spool")["NYSE"], market.folders("landing")["NYSE"]
+    for name, modified in (("new", 1_486_000_000), ("old", 1_400_000_000)):
+        write_lines(f"{spool}/{name}.txt", [name])
+        os.utime(f"{spool}/{name}.txt", (modified, modified))
+        collect.collect_spool(spark, "NYSE", spool, landing, market.checkpoint()).awaitTermination()
+    assert rows(read_lines(spark, {"NYSE": landing}), "line") == [("new",), ("old",)]
+
+
 def test_a_running_collector_finds_labelled_files_in_a_spool_that_started_empty(spark, market):
     spool, landing = market.folders("spool")["NYSE"], market.folders("landing")["NYSE"]
     settings = {"labels": ["file_id"], "every": "1 second"}
