@@ -126,7 +126,8 @@ def _reports(market: Market, options: argparse.Namespace) -> None:
 
 def _quarantine(market: Market, options: argparse.Namespace) -> None:
     """Sort landed rows into accepted bars and a quarantine."""
-    load.quarantine(_inbox(market, options), market.symbols().read(), *map(market.path, ["accepted", "quarantine"]))
+    rows, symbols = _inbox(market, options), market.symbols().read()
+    load.quarantine(rows, symbols, market.exchanges, market.path("accepted"), market.path("quarantine"))
 
 
 def _merge(market: Market, options: argparse.Namespace) -> None:

@@ -64,7 +64,7 @@ def quarantine_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound landed rows as bars and the others in a quarantine, and return every row's verdict."""
     data, market = Dataset(spark, data_dir), scratch_market(spark)
     accepted, rejected = load.quarantine(
-        data.landed_rows(), data.symbols(), market.path("accepted"), market.path("quarantine")
+        data.landed_rows(), data.symbols(), market.exchanges, market.path("accepted"), market.path("quarantine")
     )
     stored = accepted.read().withColumn("verdict", F.lit(ACCEPTED)).unionByName(to_bars(rejected.read()))
     return stored.select("file_id", "line_no", *BAR_KEY, "verdict")

@@ -6,6 +6,7 @@ import pytest
 
 from barwright.cli import main
 from barwright.schemas import LANDED_ROWS
+from barwright.streaming.collect import read_manifest
 from tests.support import bar, day, landed, lines_in, rows, table, write_lines
 
 
@@ -70,6 +71,14 @@ def test_a_relative_root_and_an_exchange_without_files(spark, market):
     assert rows(market.catalog().read("landing"), "symbol") == [("A",)]
 
 
+def test_exchanges_share_a_manifest_whether_they_run_apart_or_together(spark, market):
+    for exchange, folder in market.folders("spool").items():
+        write_lines(f"{folder}/prices.txt", [exchange])
+    for exchanges in (["NYSE"], ["NASDAQ"], ["NYSE", "NASDAQ"]):
+        assert main(["manifest", market.root, *exchanges]) == 0
+        assert ("NYSE", 4) in rows(read_manifest(spark, market.path("manifest")), "xchange", "byte_count")
+
+
 def test_a_failed_step_is_reported_in_the_exit_code(spark, market, caplog):
     options = ["--first", "2017-01-05", "--last", "2017-01-06", "--jdbc-url", "jdbc:derby:memory:missing"]
     assert main(["backfill", market.root, "NYSE", "--database", market.database, *options]) == 1

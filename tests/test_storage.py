@@ -152,8 +152,10 @@ def test_a_rerun_of_the_quarantine_moves_rows_that_have_become_sound(spark, mark
     row = landed(1, 1, "2017-01-03 22:00", bar("A", None))
     arrived = table(spark, [(*row[:5], "3-Jan-2017 16:00", *row[6:])], LANDED_ROWS)
     folders = market.path("accepted"), market.path("quarantine")
-    accepted, rejected = load.quarantine(arrived, table(spark, [], SYMBOLS), *folders)
+    accepted, rejected = load.quarantine(arrived, table(spark, [], SYMBOLS), "NYSE", *folders)
     assert rows(accepted.read()) == []
     assert rows(rejected.read(), "tdate", "verdict") == [("3-Jan-2017 16:00", "unlisted")]
-    accepted, rejected = load.quarantine(arrived, table(spark, [("NYSE", "A", None)], SYMBOLS), *folders)
+    accepted, rejected = load.quarantine(arrived, table(spark, [("NYSE", "A", None)], SYMBOLS), "NYSE", *folders)
     assert (rows(accepted.read(), *BARS.names), rows(rejected.read())) == ([bar("A", "2017-01-03")], [])
+    load.quarantine(arrived, table(spark, [], SYMBOLS), "NASDAQ", *folders)
+    assert (len(rows(accepted.read())), rows(rejected.read())) == (1, [])
