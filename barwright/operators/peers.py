@@ -141,7 +141,7 @@ def _kernels(
         rows, columns = np.repeat(rows, closest.shape[1]), closest.ravel()
         names = tile[LISTING].to_numpy()
         pairs = pd.DataFrame(np.hstack([names[seekers[rows]], names[offers[columns]]]), columns=_PAIR)
-        pairs["similarity"] = cosines[rows, columns]
+        pairs["similarity"] = np.minimum(cosines[rows, columns], 1.0)
         return pairs[pairs["similarity"] >= threshold]
 
     return buckets("days", "returns"), compare
