@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright import queries
+from barwright.arguments import as_spans
 from barwright.operators.quality import unlisted_rows
-from barwright.operators.statistics import daily_statistics
+from barwright.operators.statistics import daily_statistics, rolling_statistics
 from barwright.schemas import SYMBOLS
+from barwright.sources.dataset import Dataset
 from barwright.sources.tables import HistoryTable
 from tests.support import bar, day, table
 
@@ -59,6 +61,15 @@ def test_analyses_are_spread_out_and_compiled(spark, sample_data, settings, plan
     assert max(map(int, method_sizes)) < LONGEST_COMPILED_METHOD
 
 
+def test_the_statistics_of_a_span_shuffle_each_listing_once_and_are_compiled(spark, sample_data, settings, plan_of):
+    settings("spark.sql.adaptive.enabled", False)
+    spans = as_spans({"NASDAQ": ("2017-01-16", "2018-01-30"), "NYSE": ("2017-01-09", "2017-01-30")})
+    result = rolling_statistics(Dataset(spark, sample_data).history(), spans)
+    assert len(re.findall(r"hashpartitioning\(symbol#\d+, xchange#\d+,", plan_of(result))) == 1
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
+    assert max(map(int, method_sizes)) < LONGEST_COMPILED_METHOD
+
+
 def test_copies_are_merged_and_reports_are_cut_before_the_shuffle(spark, sample_data, plan_of):
     plan = plan_of(queries.monthly.top_month_volume_high(spark, sample_data))
     assert "partial_max(volume" in plan
