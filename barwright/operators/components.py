@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.operators.joins import lookup_table
-from barwright.session import store
+from barwright.session import Scratch
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -40,14 +40,16 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where((F.col("least") < F.col("hub")) & (F.col("links") > 1)).isEmpty()
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Map each ``node`` to its ``root``, the least node connected to it. Roots themselves get no row.
 
-    ``edges`` has two columns of the same type, without nulls.
+    ``edges`` has two columns of the same type, without nulls. The result is a table in ``scratch``.
     """
+    scratch = scratch or Scratch(edges.sparkSession)
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = store(links.where(F.col("node") != F.col("root")).distinct())
+    links = scratch.store(links.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = store(_small_star(_large_star(links)))
+        earlier, links = links, scratch.store(_small_star(_large_star(links)))
+        scratch.release(earlier)
     return links

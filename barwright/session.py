@@ -3,10 +3,14 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.sources.files import WorkFolder
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -55,11 +59,53 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table, whose true size Spark then knows.
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a ``with`` block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
 
-    A checkpoint keeps the estimated size, which misleads the choice of joins and is multiplied by each one.
+class Scratch:
+    """A job's intermediate tables, in a new folder inside the shared folder.
+
+    They are Parquet tables, whose true size Spark knows. A checkpoint keeps the estimated size, which misleads the
+    choice of joins. The folder goes at the end of a ``with`` block, and otherwise when the application ends.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = WorkFolder(spark, shared_folder(spark))
+        self._folder.remove_on_exit()
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a table, and free the shuffle files that this needed."""
+        spark, name = rows.sparkSession, uuid.uuid4().hex
+        with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            rows.write.parquet(f"{self._folder.path}/{name}")
+        table = spark.read.schema(rows.schema).parquet(f"{self._folder.path}/{name}")
+        self._names[table] = name
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables from `store` that nothing will read again."""
+        for table in tables:
+            self._folder.remove(self._names.pop(table))
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table that lasts as long as the application."""
+    return Scratch(rows.sparkSession).store(rows)

@@ -46,6 +46,15 @@ def make_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system. Nothing may be there yet."""
+    file_system, origin = _open(spark, source)
+    destination = _open(spark, target)[1]
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 class WorkFolder:
     """A folder that this object creates under a new name, and is therefore free to remove again."""
 
@@ -58,3 +67,8 @@ class WorkFolder:
         """Remove one entry or, by default, the whole folder."""
         file_system, location = _open(self._spark, f"{self.path}/{entry}")
         file_system.delete(location, True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        file_system, location = _open(self._spark, self.path)
+        file_system.deleteOnExit(location)

@@ -1,10 +1,13 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from barwright.session import materialize, shared_folder, store
+from barwright.operators.components import component_roots
+from barwright.session import Scratch, materialize, shared_folder, store
 from tests.support import bar, rows, table
 
 
@@ -33,3 +36,13 @@ def test_kept_rows_outlive_the_table_that_they_came_from(spark, market, keep):
     kept = keep(history.read())
     history.rewrite(table(spark, []), ["NYSE"])
     assert (rows(history.read()), rows(kept)) == ([], [bar("A", "2017-01-03")])
+
+
+def test_rounds_of_an_iteration_are_removed_once_read(spark):
+    chain = spark.range(40).selectExpr("id", "id + 1 AS next")
+    with Scratch(spark) as scratch:
+        roots = component_roots(chain, scratch)
+        folder = Path(urlparse(roots.inputFiles()[0]).path).parent
+        assert rows(roots) == [(node, 0) for node in range(1, 41)]
+        assert list(folder.parent.iterdir()) == [folder]
+    assert not folder.parent.exists()
