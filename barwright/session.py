@@ -91,11 +91,11 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._folder.remove()
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` once into a table, and free the shuffle files that this needed."""
         spark, name = rows.sparkSession, uuid.uuid4().hex
         with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-            rows.write.parquet(f"{self._folder.path}/{name}")
+            rows.write.parquet(f"{self._folder.path}/{name}", partitionBy=list(partition_by))
         table = spark.read.schema(rows.schema).parquet(f"{self._folder.path}/{name}")
         self._names[table] = name
         return table
@@ -106,6 +106,6 @@ class Scratch:
             self._folder.remove(self._names.pop(table))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a table that lasts as long as the application."""
-    return Scratch(rows.sparkSession).store(rows)
+    return Scratch(rows.sparkSession).store(rows, *partition_by)

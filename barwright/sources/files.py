@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -40,10 +41,10 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def make_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     file_system, location = _open(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

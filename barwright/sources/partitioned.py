@@ -92,7 +92,7 @@ class PartitionedTable:
             raise
         for emptied in set(map(_as_text, partitions)).difference(staged._listed()):
             files.make_folder(self.spark, staged._folder(emptied))
-        files.make_marker(self.spark, f"{staged.root}/{_READY}")
+        files.make_file(self.spark, f"{staged.root}/{_READY}")
         self._copy_in(staged)
         # The marker goes first, so that a half-removed folder is never taken for a rewrite to finish.
         work.remove(_READY)
@@ -156,7 +156,7 @@ class PartitionedTable:
     def _finish_interrupted_rewrite(self) -> None:
         if staged := self._interrupted_rewrite():
             self._copy_in(staged)
-            files.make_marker(self.spark, f"{staged.root}/{_DONE}")
+            files.make_file(self.spark, f"{staged.root}/{_DONE}")
 
 
 def _as_text(partition: Partition) -> tuple[str | None, ...]:

@@ -24,7 +24,7 @@ class HistoryTable:
         self.spark, self.root = spark, root
         marker = f"{root}/_BY_MONTH"
         if by_month and not PartitionedTable(spark, root, BARS, ["xchange"]).partitions():
-            files.make_marker(spark, marker)
+            files.make_file(spark, marker)
         self.by_month = files.exists(spark, marker)
         extra = schema(month=DATE) if self.by_month else schema()
         self.storage = PartitionedTable(
