@@ -204,6 +204,13 @@ def _merged(matches: DataFrame) -> DataFrame:
     return runs.agg(*_extents(), F.lit(1.0).alias("similarity")).select(*_REPEAT_COLUMNS)
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie inside no other. Of equal ones, that with the earliest source stays."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_doc_id", "source_start")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reach", reach).where("reach IS NULL OR end > reach").drop("reach")
+
+
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """A row for each passage of a document that repeats one of a document with a lesser id.
 
@@ -227,7 +234,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 
         suspects = _unconfirmed(cells, confirmed).join(involved, "doc_id")
         exact = scratch.store(_repeated_cells(suspects, search.exact_cells, buckets))
-        return store(confirmed.union(_merged(_with_sources(exact))))
+        return store(_outermost(confirmed.union(_merged(_with_sources(exact)))))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

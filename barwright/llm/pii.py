@@ -75,17 +75,13 @@ def estimate_reliabilities(
 
 
 def _train(features: Sequence[list[int]], log_odds: np.ndarray, penalty: float = 0.3, steps: int = 200) -> np.ndarray:
-    """Logistic regression on soft labels, by AdaGrad.
-
-    Each example counts once with its votes and once with them hidden, where the features alone must explain its label.
-    """
+    """Logistic regression on soft labels, by AdaGrad. The votes are hidden, so the features must explain them."""
     weights, squares = np.zeros(_FEATURE_SLOTS), np.full(_FEATURE_SLOTS, 1e-2)
     if not features:
         return weights
     slots, rows, labels = np.concatenate(features), owners_of([len(each) for each in features]), _sigmoid(log_odds)
     for _ in range(steps):
-        evidence = np.bincount(rows, weights[slots])
-        errors = _sigmoid(log_odds + evidence) + _sigmoid(PRIOR_LOG_ODDS + evidence) - 2 * labels
+        errors = _sigmoid(PRIOR_LOG_ODDS + np.bincount(rows, weights[slots])) - labels
         gradient = np.bincount(slots, errors[rows], _FEATURE_SLOTS) + penalty * weights
         squares += gradient**2
         weights -= 0.5 * gradient / np.sqrt(squares)

@@ -119,7 +119,7 @@ LEARNED_KINDS = {
         cues=_PHONE_CUES,
     ),
     "spelled_email": SpanKind(
-        rf"(?i)\b[a-z0-9._-]{{1,64}}(?:{_DOT}[a-z0-9_-]{{1,64}})?{_AT}"
+        rf"(?i)(?<![\w.-])[a-z0-9._-]{{1,64}}+(?:{_DOT}[a-z0-9_-]{{1,64}}+)?{_AT}"
         rf"[a-z0-9-]{{1,63}}(?:(?:{_DOT}|\.)[a-z]{{2,24}}){{1,3}}\b",
         sign=r"(?i)[\[({]at[\])}]|[ \[({]dot[ \])}]",
         usual=r"(?i).*([\[({]at[\])}]|\bdot\b).*",
