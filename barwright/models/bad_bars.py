@@ -10,12 +10,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.dates import in_spans, spans_of, widen
 from barwright.operators.bars import in_date_order, keyed_rows, traded_bars
 from barwright.operators.joins import lookup_table
 from barwright.operators.loading import has_bad_range, has_missing_value, has_sound_close
 from barwright.operators.ranking import exact_median
-from barwright.operators.sessions import HORIZON, newest_dates
 from barwright.schemas import BAR_KEY, BARS, PRICES, SESSION
 from barwright.session import materialize
 
@@ -32,17 +30,16 @@ _RETURN_LIMIT = 0.15
 _PRIOR_BARS = 5
 _TYPICAL_VOLATILITY = 0.03
 _TYPICAL_VOLUME_SPREAD = 1.0
-# Fewer listings than this say nothing about how the market moved on a day.
-_FEWEST_PEERS = 5
+# A day's market move is blended with none, as if this many more listings had stood still.
+_PRIOR_PEERS = 2
 # The places, relative to a bar, of the closes that may vouch for it. Two look back, as one may be wrong too.
 _NEIGHBOURS = (-2, -1, 1)
 _TICK = 0.01
 
 
 def _timeline(landed_bars: DataFrame, history: DataFrame) -> DataFrame:
-    """Each listing's log close, log volume and ``move`` per day, over the history's last year and what landed."""
-    recent = history.where(in_spans(widen(spans_of(newest_dates(history).items()), before=HORIZON)))
-    rows = recent.select(*BARS.names).unionByName(landed_bars.select(*BARS.names))
+    """Each listing's log close, log volume and ``move`` per day, over the whole history and what landed."""
+    rows = history.select(*BARS.names).unionByName(landed_bars.select(*BARS.names))
     return (
         traded_bars(rows.where(has_sound_close()), ["close", "volume"])
         .selectExpr(*BAR_KEY, "ln(close) AS log_close", "ln(volume) AS log_volume")
@@ -56,7 +53,9 @@ def _market_levels(timeline: DataFrame, landed_keys: DataFrame) -> DataFrame:
     peers = timeline.unionByName(landed_keys, allowMissingColumns=True).groupBy(*SESSION).agg(
         F.count("move").alias("peers")
     )
-    move = F.when(F.col("peers") >= _FEWEST_PEERS, F.col("median")).otherwise(0.0)
+    # A listing is no witness of its own move, so one of them does not count.
+    others = F.greatest(F.col("peers") - 1, F.lit(0))
+    move = F.zeroifnull("median") * others / (others + _PRIOR_PEERS)
     level = F.sum(move).over(Window.partitionBy("xchange").orderBy("trade_date"))
     days = peers.join(F.broadcast(exact_median(moves, SESSION, "move", resolution=0.01)), SESSION, "left")
     return days.select(*SESSION, level.alias("market_level"))

@@ -130,3 +130,11 @@ def test_errors_score_high_and_real_moves_low(spark):
     assert [reason for _, _, reason in scores] == [None] * len(sound) + list(wrong.values())
     assert max(score for _, score, _ in scores[: len(sound)]) < 0.05
     assert min(score for _, score, _ in scores[len(sound) :]) > 0.9
+
+
+def test_a_mistyped_future_date_of_another_symbol_changes_no_score(spark):
+    history = [bar(symbol, each, 50) for symbol in "AB" for each in DAYS[:-1]]
+    arrived = landed_table(spark, [landed(1, 1, "2017-02-01 22:00", bar("A", DAYS[-1], 500))])
+    scores = rows(score_bars(arrived, table(spark, history)))
+    assert scores[0][-1] == "price_jump"
+    assert rows(score_bars(arrived, table(spark, [*history, bar("B", "2071-01-05", 50)]))) == scores
