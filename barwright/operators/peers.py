@@ -5,11 +5,13 @@ several times over, so that similar ones very likely share a bucket at least onc
 compared, by their true cosine, so no false peer can appear.
 
 No task compares more than a tile of a fixed size. A crowded bucket is cut into chunks that are first compared
-with themselves. Members that then still lack peers meet all the other chunks, so cutting loses nothing.
+with themselves. For the members that then still lack peers, further hyperplanes split the bucket, and they meet
+all chunks of the parts that they fall in.
 """
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -51,8 +53,14 @@ def correlated_peers(
     A pair right at the threshold is found with the probability ``recall``, and closer pairs more surely.
     """
     vectors = materialize(return_vectors(history))
-    bits, tables = _hashing_effort(vectors.count(), threshold, recall, tile_rows)
-    buckets, compare = _kernels(bits, tables, threshold, top)
+    # An average bucket is to fill a quarter of a tile.
+    bits = math.ceil(math.log2(max(4 * vectors.count() / tile_rows, 1)))
+    sides, compare = _kernels(threshold, top)
+
+    def split(rows: DataFrame, bits: int, seed: int) -> DataFrame:
+        """Give rows that have a vector and a ``bucket`` their smaller bucket in each of several tables."""
+        placed = rows.select("*", F.posexplode(sides(bits, _tables(bits, threshold, recall), seed)))
+        return placed.withColumn("bucket", F.xxhash64("bucket", "pos", "col")).drop("days", "returns", "pos", "col")
 
     def pairs_in(tiles: DataFrame) -> DataFrame:
         with_vectors = tiles.join(vectors, LISTING)
@@ -63,22 +71,28 @@ def correlated_peers(
         order = [F.desc("similarity"), "peer_xchange", "peer_symbol"]
         return top_rows(distinct, LISTING, order, top)
 
-    members = _chunked(materialize(vectors.select(*LISTING, F.explode(buckets).alias("bucket"))), tile_rows)
+    members = _chunked(materialize(split(vectors.withColumn("bucket", F.lit(0)), bits, seed=0)), tile_rows)
     found = best(pairs_in(_in_role(members, F.col("chunk"), seeks=True, offers=True)))
 
-    crowded = members.where(F.col("chunks") > 1)
-    if not crowded.isEmpty():
+    crowded = members.where(F.col("chunks") > 1).withColumn("more_bits", 2 * F.floor(F.log2("chunks"))).drop("chunks")
+    if depths := [row.more_bits for row in crowded.select("more_bits").distinct().collect()]:
         found = materialize(found)
-        lacking = crowded.join(found.where(F.col("position") == top), LISTING, "left_anti")
-        found = best(found.drop("position").unionByName(pairs_in(_visits(crowded, lacking, tile_rows))))
+        parts = []
+        for more_bits in depths:
+            own = crowded.where(F.col("more_bits") == more_bits)
+            # Each table copies every member, and so does each chunk that it would otherwise have to meet.
+            pays = _tables(more_bits, threshold, recall) < 2 ** (more_bits / 2)
+            parts.append(split(own.join(vectors, LISTING), more_bits, seed=1) if pays else own)
+        hosts = _chunked(materialize(reduce(DataFrame.unionByName, parts)), tile_rows)
+        lacking = hosts.join(found.where(F.col("position") == top), LISTING, "left_anti")
+        found = best(found.drop("position").unionByName(pairs_in(_visits(hosts, lacking, tile_rows))))
     return found.drop("position")
 
 
-def _hashing_effort(listings: int, threshold: float, recall: float, tile_rows: int) -> tuple[int, int]:
-    """Hyperplanes per table, so that an average bucket fills a quarter of a tile, and tables for the recall."""
-    bits = math.ceil(math.log2(max(4 * listings / tile_rows, 1)))
+def _tables(bits: int, threshold: float, recall: float) -> int:
+    """How many tables of ``bits`` hyperplanes bring a pair at the threshold together with probability ``recall``."""
     collision = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, 1 if collision == 1 else math.ceil(math.log(1 - recall) / math.log(1 - collision))
+    return 1 if collision == 1 else math.ceil(math.log(1 - recall) / math.log(1 - collision))
 
 
 def _chunked(members: DataFrame, tile_rows: int) -> DataFrame:
@@ -107,10 +121,8 @@ def _visits(hosts: DataFrame, visitors: DataFrame, tile_rows: int) -> DataFrame:
     return seeking.unionByName(offering)
 
 
-def _kernels(
-    bits: int, tables: int, threshold: float, top: int
-) -> tuple[Column, Callable[[pd.DataFrame], pd.DataFrame]]:
-    """The column of each vector's buckets, and the function that compares a tile.
+def _kernels(threshold: float, top: int) -> tuple[Callable[..., Column], Callable[[pd.DataFrame], pd.DataFrame]]:
+    """The functions that give each vector's sides of the hyperplanes in several tables, and that compare a tile.
 
     They are closures so that Spark ships them whole, and executors need not have this package.
     """
@@ -121,13 +133,16 @@ def _kernels(
         matrix[np.repeat(np.arange(len(days)), days.map(len)), columns] = np.concatenate(returns.to_numpy())
         return all_days, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
-    @F.pandas_udf("array<bigint>")
-    def buckets(days: pd.Series, returns: pd.Series) -> pd.Series:
-        all_days, matrix = unit_matrix(days, returns)
-        # Seeding by the day gives every task the same hyperplanes, whichever days it happens to see.
-        planes = [np.random.default_rng(day).standard_normal(tables * bits) for day in all_days.astype("uint32")]
-        sides = (matrix @ np.array(planes) > 0).reshape(len(days), tables, bits)
-        return pd.Series(list(sides @ (1 << np.arange(bits)) + (np.arange(tables) << bits)))
+    def sides(bits: int, tables: int, seed: int) -> Column:
+        @F.pandas_udf("array<bigint>")
+        def hashed(days: pd.Series, returns: pd.Series) -> pd.Series:
+            all_days, matrix = unit_matrix(days, returns)
+            # Seeding by the day gives every task the same hyperplanes, whichever days it happens to see.
+            generators = (np.random.default_rng([day, seed]) for day in all_days.astype("uint32"))
+            planes = np.array([generator.standard_normal(tables * bits) for generator in generators])
+            return pd.Series(list((matrix @ planes > 0).reshape(len(days), tables, bits) @ (1 << np.arange(bits))))
+
+        return hashed("days", "returns")
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         _, matrix = unit_matrix(tile["days"], tile["returns"])
@@ -144,4 +159,4 @@ def _kernels(
         pairs["similarity"] = np.minimum(cosines[rows, columns], 1.0)
         return pairs[pairs["similarity"] >= threshold]
 
-    return buckets("days", "returns"), compare
+    return sides, compare

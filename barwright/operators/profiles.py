@@ -11,8 +11,8 @@ from barwright.schemas import SESSION
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most the row count divided by this.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misses a quantile's rank by about 0.02% of the rows, and keeps whole numbers exact.
+_QUANTILE_SKETCH = 16_000
 
 
 def _sketch(name: str) -> Column:
@@ -87,7 +87,9 @@ def approx_active_symbols(history: DataFrame, window_days: Sequence[int] = (1, 3
 
 def approx_volume_quantiles(history: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Estimate quantiles of the traded bars' volumes for each exchange and month."""
-    quantiles = F.percentile_approx("volume", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    sketch = f"kll_sketch_agg_bigint(volume, {_QUANTILE_SKETCH})"
+    quantiles = F.expr(f"kll_sketch_get_quantile_bigint({sketch}, array({shares}))")
     return (
         traded_bars(history, ["volume"])
         .groupBy("xchange", month_start().alias("month"))

@@ -13,6 +13,9 @@ from barwright.schemas import BAR_KEY, BARS, LISTING, PRICE, PRICES, SESSION
 
 # The factors that undo a decimal point which has slipped by one or two places.
 _POINT_SLIPS = ("0.01", "0.1", "10", "100")
+# A high of this many times the low suggests a slip although the bar is in order, and a repair must leave less.
+_SUSPECT_RANGE = 8
+_WIDEST_MENDED_RANGE = 2
 
 
 def unlisted_rows(history: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -114,10 +117,10 @@ def idle_listings(history: DataFrame, symbols: DataFrame, as_of: DateLike, days:
 
 
 def bar_repairs(history: DataFrame) -> DataFrame:
-    """The bars that break their own range but become sound by one obvious edit, as they are after that edit.
+    """The bars with a broken or absurdly wide range that become sound by one obvious edit, as they are after it.
 
-    The ``repair`` is ``swapped_range`` for a high and low that changed places, or ``slipped_open`` or
-    ``slipped_close`` for a misplaced decimal point. A bar that several edits would mend is left to a person.
+    The ``repair`` is ``swapped_range`` for a high and low that changed places, or ``slipped_`` and the name of a
+    price for a misplaced decimal point. A bar that several edits would mend is left to a person.
     The result can be passed to `HistoryTable.upsert`.
     """
 
@@ -126,13 +129,14 @@ def bar_repairs(history: DataFrame) -> DataFrame:
         return f"struct({', '.join(fields)}, '{repair}' AS repair)"
 
     edits = [edited("swapped_range", high="low", low="high")]
-    for name in ("open", "close"):
+    for name in PRICES:
         edits += [edited(f"slipped_{name}", **{name: f"{name} * {factor}"}) for factor in _POINT_SLIPS]
     mended = f"""filter(array({", ".join(edits)}), bar ->
-        bar.low > 0 AND bar.open BETWEEN bar.low AND bar.high AND bar.close BETWEEN bar.low AND bar.high)"""
+        bar.low > 0 AND bar.high <= {_WIDEST_MENDED_RANGE} * bar.low
+        AND bar.open BETWEEN bar.low AND bar.high AND bar.close BETWEEN bar.low AND bar.high)"""
     return (
         daily_bars(history)
-        .where(has_bad_range())
+        .where(has_bad_range() | (F.col("high") >= _SUSPECT_RANGE * F.col("low")))
         .where(f"size({mended}) = 1")
         .withColumn("mended", F.expr(f"{mended}[0]"))
         .select(*BAR_KEY, *(f"mended.{name}" for name in PRICES), "volume", "mended.repair")

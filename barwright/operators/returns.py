@@ -3,7 +3,7 @@
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -157,28 +157,28 @@ def clipped_outliers(history: DataFrame, deviations: float = 4.0) -> DataFrame:
     return per day, so all its passes run in memory instead of as a Spark job each.
     """
 
-    def clip(returns: np.ndarray) -> list[dict]:
-        left, removed = np.argsort(returns), []
+    @F.arrow_udf("array<int>")
+    def passes(series: pa.Array) -> pa.Array:
+        """The pass that removes each return, or 0. All listings of a batch take each pass together."""
+        lengths, returns = series.value_lengths().to_numpy(), series.flatten().to_numpy()
+        listing, removed_in = np.repeat(np.arange(len(series)), lengths), np.zeros(len(returns), np.int32)
+        left = np.arange(len(returns))
         for number in count(1):
-            values = returns[left]
-            if len(values) < 2:
-                break
-            extreme = np.abs(values - values.mean()) > deviations * values.std(ddof=1)
+            owner = listing[left]
+            sizes = np.bincount(owner)[owner]
+            distance = returns[left] - np.bincount(owner, returns[left])[owner] / sizes
+            extreme = distance**2 * (sizes - 1) > deviations**2 * np.bincount(owner, distance**2)[owner]
             if not extreme.any():
-                break
-            removed += [{"place": place, "removed_in": number} for place in left[extreme]]
-            left = left[~extreme]
-        return removed
-
-    @F.pandas_udf("array<struct<place: int, removed_in: int>>")
-    def clip_each(series: pd.Series) -> pd.Series:
-        return series.map(clip)
+                return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), removed_in)
+            removed_in[left[extreme]] = number
+            left = left[~extreme & np.isin(owner, owner[extreme])]
 
     return (
         daily_returns(history)
         .groupBy("symbol", "xchange")
-        .agg(F.collect_list(F.struct("trade_date", "daily_return")).alias("series"))
-        .select(*LISTING, "series", F.inline(clip_each("series.daily_return")))
-        .withColumn("outlier", F.get("series", "place"))
-        .select(*LISTING, "outlier.*", "removed_in")
+        .agg(F.sort_array(F.collect_list(F.struct("trade_date", "daily_return"))).alias("series"))
+        .withColumn("removed_in", passes("series.daily_return"))
+        .select(*LISTING, F.inline(F.arrays_zip("series", "removed_in")))
+        .where("removed_in > 0")
+        .select(*LISTING, "series.*", "removed_in")
     )

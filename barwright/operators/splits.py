@@ -1,43 +1,53 @@
 """Share splits: finding them in the bars, and restating earlier bars so that prices stay comparable."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.arguments import DateLike, Exchanges, as_date, as_exchanges
+from barwright.functions.dates import date_literal
 from barwright.operators.bars import by_listing, daily_bars, in_date_order, traded_bars
-from barwright.operators.loading import has_sound_close
-from barwright.operators.sessions import rows_as_of
+from barwright.operators.sessions import rows_as_of, sessions
 from barwright.operators.statistics import daily_statistics
 from barwright.schemas import BAR_KEY, LISTING, PRICE, PRICES
-from barwright.session import materialize, store
-
-# The new shares and old shares of the splits and reverse splits that companies commonly make.
-_MULTIPLES = (2, 3, 4, 5, 6, 7, 8, 10, 15, 20, 25, 30, 50, 100)
-SPLIT_TERMS = [(3, 2), (5, 2), *((new, 1) for new in _MULTIPLES), *((1, old) for old in _MULTIPLES)]
+from barwright.session import store
 
 ADJUSTED_PRICE = "decimal(20,4)"
 
+# Any whole number of shares can replace one, or be replaced by one. These uneven terms occur too, in both directions.
+_FRACTIONS = [(3, 2), (5, 2), (7, 2), (4, 3), (5, 3), (5, 4), (7, 4)]
+# How much rarer such terms, and odd whole ones like 13, are than those like 2, 7 or 25, as logarithms.
+_FRACTION_RARITY = 3.0
+_ODD_RARITY = 1.0
+_GREATEST_TERM = 10_000
+
 # Gaps and distances between prices are natural logarithms of their ratio.
-_SMALLEST_GAP = 0.3
-_LEVEL_TOLERANCE = 0.3
-# How far a gap may miss the size of a split, as a share of that size: with and without support by the volume.
-_LOOSE_MATCH = 0.1
-_CLOSE_MATCH = 0.02
+_SMALLEST_GAP = 0.2
+# A listing's noise is the root mean square of its overnight gaps, clipped to this size, with the rounding to cents.
+_NOISE_LIMIT = 0.05
+_ROUNDING = 0.01 / math.sqrt(12)
+# In units of that noise: the least gap, and by how much more than `_CLOSE_MATCH` it may miss with the volume's support.
+_CLEAR_GAP = 5
+_LOOSE_MATCH = 3
+# How far a gap may miss its terms without that support. News often moves a price by about a fraction's size.
+_CLOSE_MATCH = 0.025
+_EXACT_MATCH = 0.001
+# The lasting shift of the closes may differ from the size of a split by this share.
+_SHIFT_TOLERANCE = 0.29
 # Volume is noisy, so it supports a split if it follows only this share of its size.
-_VOLUME_SHARE = 0.2
-# A move of a few cents is an ordinary tick for a penny stock, whatever its ratio.
-_SMALLEST_MOVE = 0.2
+_VOLUME_SHARE = 0.3
 # How many bars on either side show the lasting level of the price and of the volume.
-_PRICE_BARS = 3
+_PRICE_BARS = 5
 _VOLUME_BARS = 15
 
 
 def _overnight_gaps(history: DataFrame) -> DataFrame:
-    """The bars that open far from the previous close, with the closes and the volume shift around them."""
+    """The bars that open far from the previous close, with the closes, the volume shift and the noise around them."""
     by_date = in_date_order()
 
     def closes(offsets: range) -> Column:
-        return F.array(*(F.lead("price", offset).over(by_date) for offset in offsets))
+        return F.sort_array(F.array_compact(F.array(*(F.lead("price", offset).over(by_date) for offset in offsets))))
 
     def volumes_through(offset: int) -> Column:
         frame = by_date.rowsBetween(Window.unboundedPreceding, offset)
@@ -48,15 +58,17 @@ def _overnight_gaps(history: DataFrame) -> DataFrame:
         return F.expr(f"try_divide({end}.total - {start}.total, {end}.bars - {start}.bars)")
 
     surroundings = {
-        "before": closes(range(-1, -_PRICE_BARS - 1, -1)),
+        "before": closes(range(-_PRICE_BARS, 0)),
         "after": closes(range(_PRICE_BARS)),
         "long_ago": volumes_through(-_VOLUME_BARS - 1),
         "yesterday": volumes_through(-1),
         "later": volumes_through(_VOLUME_BARS - 1),
     }
+    usual_square = F.avg(F.expr(f"if(NOT is_gap, least(gap * gap, {_NOISE_LIMIT**2}D), NULL)")).over(by_listing())
+    rounding = _ROUNDING * F.hypot(1 / F.col("previous"), 1 / F.col("opening"))
     return (
         traded_bars(history)
-        .where(has_sound_close())
+        .where("close > 0")
         .selectExpr(
             *BAR_KEY,
             "double(close) AS price",
@@ -65,54 +77,76 @@ def _overnight_gaps(history: DataFrame) -> DataFrame:
         )
         .withColumn("previous", F.lag("price").over(by_date))
         .withColumn("gap", F.expr("ln(previous / opening)"))
-        .withColumn("is_gap", F.expr(f"abs(gap) >= {_SMALLEST_GAP} AND abs(previous - opening) >= {_SMALLEST_MOVE}"))
+        .withColumn("is_gap", F.abs("gap") >= _SMALLEST_GAP)
         # Few listings ever gap, and only those need the many windows that follow.
-        .withColumn("ever_gaps", F.bool_or("is_gap").over(by_listing()))
+        .withColumns({"ever_gaps": F.bool_or("is_gap").over(by_listing()), "usual_square": usual_square})
         .where("ever_gaps")
         .withColumns(surroundings)
         .where("is_gap")
         .withColumn("volume_shift", mean_between("yesterday", "later") - mean_between("long_ago", "yesterday"))
+        .withColumn("noise", F.hypot(F.sqrt(F.zeroifnull("usual_square")), rounding))
     )
 
 
-def _nearest_split() -> Column:
-    """The customary ``terms`` nearest to the gap, their ``size``, and by how much the gap misses that."""
-    terms = ", ".join(f"named_struct('new_shares', {new}, 'old_shares', {old})" for new, old in SPLIT_TERMS)
+def _likeliest_terms() -> Column:
+    """The ``more`` and ``fewer`` shares whose ratio best explains the gap, given the noise and how rare they are."""
+    ratio = F.least(F.exp(F.abs("gap")), F.lit(_GREATEST_TERM))
+
+    def weighed(more: Column, fewer: Column | int, rarity: Column | float) -> Column:
+        miss = F.abs(F.abs("gap") - F.log(more / fewer))
+        cost = F.pow(miss / F.col("noise"), 2) / 2 + rarity
+        return F.struct(cost.alias("cost"), miss.alias("miss"), more.alias("more"), F.lit(fewer).alias("fewer"))
 
-    def compared(term: Column) -> Column:
-        size = F.log(term.new_shares / term.old_shares)
-        return F.struct(F.abs(F.col("gap") - size).alias("miss"), size.alias("size"), term.alias("terms"))
+    def whole(step: Column) -> Column:
+        more = F.greatest(F.round(ratio / step) * step, F.lit(2)).cast("int")
+        is_round = (more <= 10) | (more % F.when(more <= 50, 5).otherwise(25) == 0)
+        return weighed(more, 1, F.when(is_round, 0.0).otherwise(_ODD_RARITY))
 
-    return F.array_min(F.transform(F.expr(f"array({terms})"), compared))
+    fractions = F.transform(F.lit([*map(list, _FRACTIONS)]), lambda terms: weighed(terms[0], terms[1], _FRACTION_RARITY))
+    return F.array_min(F.concat(F.transform(F.lit([1, 5, 25]), whole), fractions))
 
 
 def detect_splits(history: DataFrame) -> DataFrame:
     """One row per split, dated on the first bar at the new price, with its ``new_shares`` per ``old_shares``.
 
-    A split shows as an overnight gap of a customary ratio. Three tests tell it from other jumps:
+    A split shows as an overnight gap that is a ratio of small whole numbers, to within the listing's own overnight
+    noise. Two tests tell it from other jumps:
 
-    - a crash or rally mostly happens during the day, so the open and the close must both show the gap;
     - a slipped decimal point lasts one bar, so most closes around the gap must stay on their own side of it;
     - the number of shares changes, so the volume must move against the price, unless the ratio is all but exact.
 
-    A gap on a listing's newest bar is therefore reported only once another bar confirms it.
+    A split with only one bar on either side, such as one on a listing's newest bar, is not ``confirmed``. It could
+    be a slipped point if its ratio is a power of ten, and then needs the volume's support.
     """
 
-    def is_near(price: Column, level: Column) -> Column:
-        return F.abs(F.log(price / level)) <= _LEVEL_TOLERANCE
+    def mostly_near(prices: str, level: str) -> Column:
+        near = F.filter(prices, lambda price: 2 * F.abs(F.log(price / F.col(level))) < F.abs("gap"))
+        return 2 * F.size(near) > F.size(prices)
 
-    def mostly_near(prices: str, level: Column) -> Column:
-        return F.size(F.filter(prices, lambda price: is_near(price, level))) > _PRICE_BARS / 2
+    def median(prices: str) -> Column:
+        return F.expr(f"({prices}[int((size({prices}) - 1) div 2)] + {prices}[int(size({prices}) div 2)]) / 2")
 
-    opening, size = F.col("opening"), F.col("split.size")
-    tolerance = F.when(F.col("volume_shift") / size >= _VOLUME_SHARE, _LOOSE_MATCH).otherwise(_CLOSE_MATCH)
+    more, fewer, falls = F.col("terms.more"), F.col("terms.fewer"), F.col("gap") > 0
+    size = F.signum("gap") * F.log(more / fewer)
+    supported = (F.col("volume_shift") / size >= _VOLUME_SHARE).eqNullSafe(True)
+    leeway = F.when(supported, _LOOSE_MATCH * F.col("noise") / fewer).otherwise(0)
+    confirmed = F.least(F.size("before"), F.size("after")) > 1
     return (
         _overnight_gaps(history)
-        .where(is_near(F.col("price"), opening))
-        .where(mostly_near("before", F.col("previous")) & mostly_near("after", opening))
-        .withColumn("split", _nearest_split())
-        .where(F.col("split.miss") <= tolerance * F.abs(size))
-        .select(*BAR_KEY, "split.terms.*", F.exp("gap").alias("observed_ratio"))
+        .where(F.abs("gap") >= _CLEAR_GAP * F.col("noise"))
+        .where(mostly_near("before", "previous") & mostly_near("after", "opening"))
+        # Spark would copy a plain expression into each of the filters below. A generator is evaluated once.
+        .withColumn("terms", F.explode(F.array(_likeliest_terms())))
+        .where(F.col("terms.miss") <= F.when(fewer == 1, _CLOSE_MATCH).otherwise(_EXACT_MATCH) + leeway)
+        .where(F.abs(F.log(median("before") / median("after")) / size - 1) <= _SHIFT_TOLERANCE)
+        .where(confirmed | supported | ~more.isin(10, 100, 1_000, 10_000))
+        .select(
+            *BAR_KEY,
+            F.when(falls, more).otherwise(fewer).alias("new_shares"),
+            F.when(falls, fewer).otherwise(more).alias("old_shares"),
+            F.exp("gap").alias("observed_ratio"),
+            confirmed.alias("confirmed"),
+        )
     )
 
 
@@ -160,7 +194,14 @@ def adjusted_history(history: DataFrame) -> DataFrame:
 
 
 def adjusted_statistics(history: DataFrame, exchanges: Exchanges, trade_date: DateLike) -> DataFrame:
-    """One date's statistics with all earlier bars restated in that date's shares. Later bars play no part."""
-    known = rows_as_of(history.where(F.col("xchange").isin(as_exchanges(exchanges))), as_date(trade_date))
-    in_cents = adjusted_history(known).withColumns({name: F.col(name).try_cast(PRICE) for name in PRICES})
-    return daily_statistics(materialize(in_cents), exchanges, trade_date)
+    """One date's statistics with all earlier bars restated in that date's shares. Later bars play no part.
+
+    ``unconfirmed_split`` marks the listings that split on that very date, as far as one bar can tell.
+    """
+    trade_date = as_date(trade_date)
+    history = history.where(F.col("xchange").isin(as_exchanges(exchanges)))
+    splits = store(detect_splits(history.where(F.col("trade_date") <= date_literal(trade_date))))
+    year = rows_as_of(history, trade_date)
+    in_cents = adjust_for_splits(year, splits).withColumns({name: F.col(name).try_cast(PRICE) for name in PRICES})
+    flags = splits.select(*BAR_KEY, (~F.col("confirmed")).alias("unconfirmed_split"))
+    return daily_statistics(in_cents, exchanges, trade_date, sessions(year)).join(flags, BAR_KEY, "left").fillna(False)

@@ -69,7 +69,7 @@ def sector_market() -> dict[str, list[tuple]]:
     return market | {"YOUNG": walk("YOUNG", days[:25], index)}
 
 
-@pytest.mark.parametrize("tile_rows", [24, 2_000])
+@pytest.mark.parametrize("tile_rows", [3, 24, 2_000])
 def test_peers_are_true_and_nearly_complete(spark, sector_market, tile_rows):
     vectors = {symbol: np.clip([*returns_of(bars).values()], -0.1, 0.1) for symbol, bars in sector_market.items()}
     units = {symbol: each / np.linalg.norm(each) for symbol, each in vectors.items() if np.count_nonzero(each) >= 30}
@@ -124,6 +124,31 @@ def test_adjusted_statistics_use_the_shares_of_their_own_date(spark):
     assert rows(adjusted_statistics(history, "NYSE", days[285]), *columns) == [(60, 60, 60, 60, 0)]
 
 
+def test_unusual_terms_come_out_exactly(spark):
+    days, terms = weekdays("2016-01-04", 20), [(1, 12), (1, 40), (2, 3), (4, 3), (5, 4), (9, 1), (17, 1)]
+    history = [
+        bar(f"{new}:{old}", each, 36 * old / new if number >= 10 else 36)
+        for new, old in terms
+        for number, each in enumerate(days)
+    ]
+    found = rows(detect_splits(table(spark, history)), "new_shares", "old_shares", "trade_date", "confirmed")
+    assert found == [(*each, days[10], True) for each in terms]
+
+
+def test_splits_on_the_run_date_and_at_the_start_of_its_year_are_undone(spark):
+    days = weekdays("2016-01-04", 300)
+    run_date, year_ago = days[-1], days[-262]
+    history = [bar("TODAY", each, 18 if each == run_date else 36) for each in days]
+    history += [bar("SLIP", each, 360 if each == run_date else 36) for each in days]
+    history += [bar("EARLY", each, 36 if each <= year_ago else 18) for each in days[:20] + days[-262:]]
+    columns = ["symbol", "prev_close", "high_52w", "unconfirmed_split"]
+    assert rows(adjusted_statistics(table(spark, history), "NYSE", run_date), *columns) == [
+        ("EARLY", 18, 18, False),
+        ("SLIP", 36, 360, False),
+        ("TODAY", 18, 18, True),
+    ]
+
+
 def test_only_unambiguous_repairs_are_proposed(spark):
     # These corrupted bars are made up for the test.
     history = [
@@ -132,8 +157,14 @@ def test_only_unambiguous_repairs_are_proposed(spark):
         bar("WIDE", "2017-01-03", 1000, open=10, high=100, low=10),
         bar("LOST", "2017-01-03", 37, open=10, high=11, low=9),
         bar("GOOD", "2017-01-03"),
+        bar("HIGH", "2017-01-03", high=1.05),
+        bar("HIGH", "2017-01-04", high=105),
+        bar("LOW", "2017-01-03", low=95),
     ]
     assert rows(bar_repairs(table(spark, history * 2 + ODD_ROWS))) == [
+        (*bar("HIGH", "2017-01-03", high=10.5), "slipped_high"),
+        (*bar("HIGH", "2017-01-04", high=10.5), "slipped_high"),
+        (*bar("LOW", "2017-01-03", low=9.5), "slipped_low"),
         (*bar("SLIP", "2017-01-03", 10.5, open=10, high=11, low=9), "slipped_close"),
         (*bar("SWAP", "2017-01-03", 10, high=11, low=9), "swapped_range"),
     ]
@@ -184,3 +215,9 @@ def test_volume_quantiles_are_volumes_of_about_the_right_rank(spark, churning_ma
         ranked = list(enumerate(sorted(volumes[month]), 1))
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), quantiles):
             assert estimate in {volume for rank, volume in ranked if abs(rank - share * size) <= size / 1000 + 1}
+
+
+def test_a_quantile_of_huge_volumes_is_one_of_them(spark):
+    assert rows(approx_volume_quantiles(table(spark, [bar("A", "2017-01-03", volume=2**53 + 1)]), [50])) == [
+        ("NYSE", "2017-01", 1, 2**53 + 1)
+    ]
