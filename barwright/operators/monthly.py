@@ -6,7 +6,6 @@ the usual sign.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,19 +115,45 @@ def top_intraday_changes(history: DataFrame, count: int = TOP) -> DataFrame:
 
 
 def all_reports(history: DataFrame, count: int = TOP) -> DataFrame:
-    """The five reports in one table. A row is null in the columns of the other reports."""
-    reports = {
-        HIGH_VOLUME: top_volumes(history, True, count),
-        LOW_VOLUME: top_volumes(history, False, count),
-        HIGH_CHANGE: top_changes(history, True, count),
-        LOW_CHANGE: top_changes(history, False, count),
-        HIGH_INTRADAY_CHANGE: top_intraday_changes(history, count),
-    }
-    named = (
-        rows.select(*_EXCHANGE_MONTH, F.lit(name).alias("report"), "position", "symbol", *REPORT_COLUMNS[name])
-        for name, rows in reports.items()
+    """The five reports in one table, from one pass over the bars. A row is null in the columns of the other reports.
+
+    Each listing's month is summed up once and then enters all five, with a rank key that ascends in every report.
+    """
+
+    def rank_key(highest: bool, first: Column, *more: Column) -> Column:
+        keys = [F.bitwise_not(key) if highest else key for key in (first.cast("long"), *more)]
+        return F.array((first.isNull() == highest).cast("long"), *keys)
+
+    def entry(name: str, key: Column, **values: Column) -> Column:
+        columns = dict.fromkeys(column for own in REPORT_COLUMNS.values() for column in own)
+        fields = (values.get(column, F.lit(None)).alias(column) for column in columns)
+        return F.struct(F.lit(name).alias("report"), key.alias("rank_key"), *fields)
+
+    def intraday_entry(bar: Column) -> Column:
+        values = {column: bar[column] for column in REPORT_COLUMNS[HIGH_INTRADAY_CHANGE]}
+        return entry(HIGH_INTRADAY_CHANGE, bar["rank_key"], **values)
+
+    change = rounded_percent_change("open", "close", INTRADAY_PERCENT)
+    bar = F.struct(rank_key(True, F.col("prcchgpct") * 100).alias("rank_key"), *REPORT_COLUMNS[HIGH_INTRADAY_CHANGE])
+    months = _per_month(
+        daily_bars(history).withColumn("prcchgpct", change),
+        F.sum("volume").alias("volume"),
+        F.min_by("close", "trade_date").alias("first_close"),
+        F.max_by("close", "trade_date").alias("last_close"),
+        F.slice(F.sort_array(F.collect_list(bar)), 1, count).alias("best_bars"),
+    )
+    volume, falls = F.col("volume"), [-key for key in exact_change_order("first_close", "last_close")]
+    monthly = F.array(
+        entry(HIGH_VOLUME, rank_key(True, volume), total_volume=volume),
+        entry(LOW_VOLUME, rank_key(False, volume), total_volume=volume),
+        entry(HIGH_CHANGE, rank_key(True, *falls), change_pct=_fall_pct()),
+        entry(LOW_CHANGE, rank_key(False, *falls), change_pct=_fall_pct()),
     )
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+    entered = F.inline(F.concat(monthly, F.transform("best_bars", intraday_entry)))
+    entries = months.select(*_EXCHANGE_MONTH, "symbol", entered)
+    top = top_rows(entries, [*_EXCHANGE_MONTH, "report"], ["rank_key", "symbol", "trade_date"], count)
+    values = "total_volume", "change_pct", *REPORT_COLUMNS[HIGH_INTRADAY_CHANGE]
+    return _labelled(top).select(*_EXCHANGE_MONTH, "report", "position", "symbol", *values)
 
 
 def gainers_and_losers(history: DataFrame, count: int = TOP) -> DataFrame:

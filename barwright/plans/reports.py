@@ -1,5 +1,9 @@
 """Writing the monthly top-ten reports."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +26,15 @@ def write_monthly_reports(
     exchanges = as_exchanges(exchanges)
     rows = history.where(F.col("xchange").isin(exchanges) & in_month(as_month(month)))
     reports = materialize(all_reports(rows, count))
-    for exchange in exchanges:
-        for name, columns in REPORT_COLUMNS.items():
-            # A report has at most ``count`` rows, so one task writes it as one ordered file.
-            report = reports.where((F.col("xchange") == exchange) & (F.col("report") == name)).coalesce(1)
-            ordered = report.sortWithinPartitions("position").select("xchange", "month", "symbol", *columns)
-            ordered.write.csv(f"{root}/{exchange}/{month}/{name}", mode="overwrite", **_CSV)
+
+    @inheritable_thread_target(history.sparkSession)
+    def write(place: tuple[str, str]) -> None:
+        exchange, name = place
+        # A report has at most ``count`` rows, so one task writes it as one ordered file.
+        report = reports.where((F.col("xchange") == exchange) & (F.col("report") == name)).coalesce(1)
+        ordered = report.sortWithinPartitions("position").select("xchange", "month", "symbol", *REPORT_COLUMNS[name])
+        ordered.write.csv(f"{root}/{exchange}/{month}/{name}", mode="overwrite", **_CSV)
+
+    with ThreadPoolExecutor(len(REPORT_COLUMNS)) as pool:
+        list(pool.map(write, product(exchanges, REPORT_COLUMNS)))
     return reports
