@@ -13,18 +13,13 @@ from barwright import queries
 from barwright.arguments import as_date, as_exchange, as_identifier, as_month
 from barwright.market import Market
 from barwright.operators.loading import to_bars
-from barwright.plans import declare, load, maintenance, publish, reports
+from barwright.plans import declare, load, maintenance, publish, reports, restatement
 from barwright.plans.steps import StepFailed
 from barwright.session import get_session
 from barwright.sources.database import StatisticsDatabase
+from barwright.sources.deliveries import exchange_folders, read_deliveries
 from barwright.sources.inbox import read_landed_rows
-from barwright.sources.text import (
-    exchange_folders,
-    parse_price_lines,
-    read_deliveries,
-    read_history_files,
-    read_symbol_files,
-)
+from barwright.sources.text import PRICE_FORMAT, read_history_files, read_symbol_files
 from barwright.streaming import monitors
 from barwright.streaming.collect import FILE_BYTES, collect_spool, keep_manifest
 from barwright.streaming.control import await_all
@@ -33,10 +28,6 @@ from barwright.streaming.load import keep_statistics, load_continuously
 _log = logging.getLogger(__name__)
 
 
-def _landed_bars(market: Market, stream: bool = False) -> DataFrame:
-    return to_bars(parse_price_lines(read_deliveries(market.spark, market.folders("landing"), stream=stream)))
-
-
 def _inbox(market: Market, options: argparse.Namespace, stream: bool = False) -> DataFrame:
     """The chosen exchanges' rows in a Parquet table of landed rows."""
     return read_landed_rows(market.spark, options.inbox, stream).where(F.col("xchange").isin(*market.exchanges))
@@ -53,7 +44,7 @@ def _database(market: Market, options: argparse.Namespace) -> StatisticsDatabase
 
 
 def _publisher(market: Market, options: argparse.Namespace) -> publish.Publisher:
-    return publish.Publisher(market.statistics(), market.catalog(), _database(market, options))
+    return publish.Publisher.of(market, _database(market, options))
 
 
 def _create_tables(market: Market, options: argparse.Namespace) -> None:
@@ -74,14 +65,14 @@ def _collect(market: Market, options: argparse.Namespace) -> None:
 
 def _manifest(market: Market, options: argparse.Namespace) -> None:
     """Record the lines and bytes that each new spool file delivered."""
-    deliveries = read_deliveries(market.spark, market.folders("spool"), stream=True)
-    keep_manifest(deliveries, market.path("manifest"), _checkpoint(market, options), options.every).awaitTermination()
+    spool, checkpoint = market.folders("spool"), _checkpoint(market, options)
+    keep_manifest(market.spark, spool, market.path("manifest"), checkpoint, options.every).awaitTermination()
 
 
 def _load(market: Market, options: argparse.Namespace) -> None:
     """Load each new landing file once, skipping bars that the history has."""
-    bars = _landed_bars(market, stream=True)
-    load_continuously(bars, market.history(), _checkpoint(market, options), options.every).awaitTermination()
+    landing = market.folders("landing")
+    load_continuously(landing, market.history(), _checkpoint(market, options), options.every).awaitTermination()
 
 
 def _append(market: Market, options: argparse.Namespace) -> None:
@@ -97,8 +88,9 @@ def _import_history(market: Market, options: argparse.Namespace) -> None:
 
 def _daily(market: Market, options: argparse.Namespace) -> None:
     """Load the new landing files, then write, register and export one day's statistics."""
-    publisher, bars = _publisher(market, options), _landed_bars(market, stream=True)
-    publish.run_daily(market.history(), publisher, bars, market.exchanges, options.date, _checkpoint(market, options))
+    landing, checkpoint = market.folders("landing"), _checkpoint(market, options)
+    publisher = _publisher(market, options)
+    publish.run_daily(market.history(), publisher, landing, market.exchanges, options.date, checkpoint)
 
 
 def _backfill(market: Market, options: argparse.Namespace) -> None:
@@ -109,7 +101,7 @@ def _backfill(market: Market, options: argparse.Namespace) -> None:
 
 def _records(market: Market, options: argparse.Namespace) -> None:
     """Write one day's statistics as text records."""
-    publish.write_records(market.spark, market.history().root, market.records().root, market.exchanges, options.date)
+    publish.write_records(market.history(), market.records(), market.exchanges, options.date)
 
 
 def _export(market: Market, options: argparse.Namespace) -> None:
@@ -137,7 +129,8 @@ def _merge(market: Market, options: argparse.Namespace) -> None:
 
 def _restate(market: Market, options: argparse.Namespace) -> None:
     """Load the late bars in the landing folders, and repair the statistics that they affect."""
-    changes = maintenance.restate(market.history(), market.statistics(), _landed_bars(market))
+    landed_bars = to_bars(PRICE_FORMAT.parse(read_deliveries(market.spark, market.folders("landing"))))
+    changes = restatement.restate(market.history(), market.statistics(), landed_bars, market.path("restatements"))
     changes.groupBy("xchange", "change_type").count().show()
 
 
@@ -196,7 +189,7 @@ def _checked(convert: Callable[[str], object]) -> Callable[[str], object]:
 
 _OPTIONS = {
     "--database": {"type": _checked(as_identifier), "default": "market", "help": "the catalog's database"},
-    "--by-month": {"action": "store_true", "help": "divide a new history table by month"},
+    "--by-month": {"action": argparse.BooleanOptionalAction, "default": True, "help": "divide a new history by month"},
     "--date": {"type": _checked(as_date), "required": True, "help": "the trade date, like 2017-02-01"},
     "--first": {"type": _checked(as_date), "required": True, "help": "the first trade date"},
     "--last": {"type": _checked(as_date), "required": True, "help": "the last trade date"},

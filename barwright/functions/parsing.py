@@ -1,4 +1,7 @@
-"""Strict readers of single text fields. A bad field gives null and never raises."""
+"""Strict readers of single text fields. A bad field gives null and never raises.
+
+Those that take and return SQL text serve both the library's readers and the catalog's views.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,38 +20,40 @@ _FEED_DATE = r"^[0-9]{1,2}-[A-Za-z]{3}-(?!0000)[0-9]{4}\z"
 _MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
 
-def is_blank(line: Column) -> Column:
+def is_blank(line: str) -> str:
     """Whether a line is empty or holds only spaces."""
-    return F.trim(line) == ""
+    return f"(trim({line}) = '')"
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> str:
     """The field without a pair of enclosing single quotes."""
-    enclosed = field.like("'%'")
-    return F.when(enclosed, F.substring(field, 2, F.length(field) - 2)).otherwise(field)
+    return rf"if({field} LIKE '\'%\'', substring({field}, 2, length({field}) - 2), {field})"
+
+
+def _if_written_as(pattern: str, field: str, value: str) -> str:
+    return f"if({field} RLIKE r'{pattern}', {value}, NULL)"
 
 
-def parse_text(field: Column) -> Column:
-    return F.when(~field.isin("", NULL_MARKER), field)
+def parse_text(field: str) -> str:
+    return f"if({field} IN ('', '{NULL_MARKER}'), NULL, {field})"
 
 
-def parse_count(field: Column) -> Column:
-    return F.when(field.rlike(_WHOLE_NUMBER), field.try_cast(COUNT))
+def parse_count(field: str) -> str:
+    return _if_written_as(_WHOLE_NUMBER, field, f"try_cast({field} AS bigint)")
 
 
-def parse_price(field: Column) -> Column:
+def parse_price(field: str) -> str:
     """A decimal number rounded to cents, halves away from zero; null if it does not fit a price."""
     # Rounding 1e-999999999 as a decimal would take a billion digits, so tiny numbers are settled as doubles.
-    vanishes = F.abs(field.try_cast("double")) < 0.001
-    price = F.when(vanishes, F.lit(0).cast(PRICE)).otherwise(field.try_cast(PRICE))
-    return F.when(field.rlike(_DECIMAL_NUMBER), price)
+    number = f"if(abs(try_cast({field} AS double)) < 0.001, '0', {field})"
+    return _if_written_as(_DECIMAL_NUMBER, field, f"try_cast({number} AS {PRICE.simpleString()})")
 
 
-def parse_iso_date(field: Column) -> Column:
-    return F.when(field.rlike(_ISO_DATE), field.try_cast(DATE))
+def parse_iso_date(field: str) -> str:
+    return _if_written_as(_ISO_DATE, field, f"try_cast({field} AS date)")
 
 
-def parse_field(field: Column, data_type: DataType) -> Column:
+def parse_field(field: str, data_type: DataType) -> str:
     return {TEXT: parse_text, COUNT: parse_count, PRICE: parse_price, DATE: parse_iso_date}[data_type](field)
 
 

@@ -36,14 +36,26 @@ def from_cents(amount: str) -> Column:
     return F.expr(_from_cents(amount, PRICE))
 
 
-def mean_price(total_cents: str, count: str) -> Column:
-    """A mean rounded to cents, halves away from zero; null if ``count`` is zero."""
-    return from_cents(_rounded_quotient(total_cents, count))
+def summands(name: str) -> dict[str, str]:
+    """The whole numbers to add up for the mean of ``volume`` or of a price.
+
+    A volume is summed in two halves of 32 bits, so that no sum overflows however large the volumes are.
+    """
+    if name == "volume":
+        return {"upper": "shiftright(volume, 32)", "lower": f"volume & {2**32 - 1}"}
+    return {"cents": _cents(name)}
 
 
-def mean_volume(total: str, count: str) -> Column:
-    """A mean rounded to whole shares, halves away from zero; null if ``count`` is zero."""
-    return F.expr(_rounded_quotient(total, count))
+def mean_of(name: str, *totals: str) -> Column:
+    """The mean from the sums of the `summands` and their count, rounded to shares or cents with halves away from zero.
+
+    It is null if the count is zero.
+    """
+    if name != "volume":
+        return from_cents(_rounded_quotient(*totals))
+    upper, lower, count = (f"({total})" for total in totals)
+    rest = _rounded_quotient(f"shiftleft({upper} % {count}, 32) + {lower}", count)
+    return F.expr(f"if({count} = 0, NULL, shiftleft({upper} div {count}, 32) + {rest})")
 
 
 def price_ratio(numerator: str, denominator: str) -> Column:

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from barwright.sources.catalog import MarketCatalog
+from barwright.sources.catalog import MarketCatalog, lines_table
 from barwright.sources.dataset import EXCHANGES
+from barwright.sources.deliveries import Folders, exchange_folders
 from barwright.sources.partitioned import PartitionedTable
 from barwright.sources.tables import (
     HistoryTable,
@@ -14,7 +15,6 @@ from barwright.sources.tables import (
     statistics_table,
     symbol_table,
 )
-from barwright.sources.text import Folders, exchange_folders
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class Market:
     root: str
     exchanges: tuple[str, ...] = EXCHANGES
     database: str = "market"
-    history_by_month: bool = False
+    history_by_month: bool = True
 
     def path(self, *names: str) -> str:
         return "/".join([self.root.rstrip("/"), *names])
@@ -38,13 +38,13 @@ class Market:
         return self.path("checkpoints", *names)
 
     def history(self) -> HistoryTable:
-        return HistoryTable(self.spark, self.path("history"), self.history_by_month)
+        return HistoryTable(self.spark, self.path("history"), self.history_by_month, f"{self.database}.history")
 
     def statistics(self) -> PartitionedTable:
-        return statistics_table(self.spark, self.path("statistics"))
+        return statistics_table(self.spark, self.path("statistics"), f"{self.database}.daily_statistics")
 
     def records(self) -> PartitionedTable:
-        return record_files(self.spark, self.path("records"))
+        return record_files(self.spark, self.path("records"), f"{self.database}.{lines_table('statistics')}")
 
     def rejected_records(self) -> PartitionedTable:
         return rejected_record_table(self.spark, self.path("rejected_records"))

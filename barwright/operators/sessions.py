@@ -7,16 +7,17 @@ session it starts on D-k.
 A calendar has one row per exchange and day however many symbols trade, so it is safe to broadcast or fetch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwright.arguments import ExchangeDay
 from barwright.functions.dates import date_literal
 from barwright.operators.bars import in_date_order, keyed_rows, traded_rows
-from barwright.schemas import SESSION
+from barwright.schemas import DATE, SESSION, TEXT, schema
+from barwright.session import small_table
 
 # Look-backs in calendar days. A "10-day" window includes its last day, so it reaches back nine.
 PREVIOUS_DAY = 1
@@ -44,6 +45,11 @@ def sessions(history: DataFrame) -> DataFrame:
     return traded_rows(history).select(*SESSION).distinct()
 
 
+def calendar_of(spark: SparkSession, days: Iterable[ExchangeDay]) -> DataFrame:
+    """Sessions that are already known, as `sessions` would return them."""
+    return small_table(spark, days, schema(xchange=TEXT, trade_date=DATE))
+
+
 def trading_calendar(history: DataFrame) -> DataFrame:
     """Each session with its ``recency``, which is 1 for the newest, and its ``previous_session``."""
     newest_first = Window.partitionBy("xchange").orderBy(F.desc("trade_date"))
@@ -105,14 +111,21 @@ def rows_as_of(history: DataFrame, trade_date: date) -> DataFrame:
     return keyed_rows(active_rows(history, trade_date)).where(F.col("trade_date") <= date_literal(trade_date))
 
 
-def anchors_as_of(history: DataFrame, trade_date: date, lookbacks: Sequence[int]) -> DataFrame:
-    """One row per exchange, ready to broadcast, with the anchors of one date that need not be a session."""
+def anchors_as_of(
+    history: DataFrame, trade_date: date, lookbacks: Sequence[int], calendar: DataFrame | None = None
+) -> DataFrame:
+    """One row per exchange, ready to broadcast, with the anchors of one date that need not be a session.
+
+    Given the history's sessions as ``calendar``, the history is not read.
+    """
 
     def snapped(days: int) -> Column:
         lookback = f"DATE '{trade_date}' - {days}"
         return F.expr(f"nvl(max(trade_date) FILTER (WHERE trade_date <= {lookback}), {lookback}) AS {anchor(days)}")
 
-    return F.broadcast(rows_as_of(history, trade_date).groupBy("xchange").agg(*map(snapped, lookbacks)))
+    days = traded_rows(history) if calendar is None else calendar
+    visible = days.where(f"trade_date BETWEEN DATE '{trade_date}' - {HORIZON} AND DATE '{trade_date}'")
+    return F.broadcast(visible.groupBy("xchange").agg(*map(snapped, lookbacks)))
 
 
 def following_previous_session(bars: DataFrame, history: DataFrame, carried: Sequence[str]) -> DataFrame:

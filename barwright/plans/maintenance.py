@@ -1,22 +1,16 @@
 """Jobs that correct what is already stored. Each can be run again after a stop, or just for safety."""
 
-import hashlib
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.arguments import Exchanges, as_exchanges
-from barwright.functions.dates import in_spans, spans_of, widen
-from barwright.operators.bars import daily_bars, keyed_rows, traded_rows, unkeyed_rows
-from barwright.operators.loading import first_deliveries, last_deliveries, unloaded
-from barwright.operators.sessions import HORIZON, days_in, newest_dates, sessions
-from barwright.operators.statistics import rolling_statistics, statistics_changes
+from barwright.operators.bars import daily_bars, unkeyed_rows
+from barwright.operators.loading import last_deliveries
 from barwright.operators.symbols import edition_changes
-from barwright.schemas import BAR_KEY, LISTING
 from barwright.session import materialize
+from barwright.sources import files
 from barwright.sources.partitioned import PartitionedTable
-from barwright.sources.tables import HistoryTable, stored_days, unkeyed_table
+from barwright.sources.tables import HistoryTable, unkeyed_table
 
 
 def merge_corrections(history: HistoryTable, landed_bars: DataFrame) -> None:
@@ -27,60 +21,14 @@ def merge_corrections(history: HistoryTable, landed_bars: DataFrame) -> None:
 def compact(history: HistoryTable, exchanges: Exchanges, unkeyed_root: str) -> None:
     """Rewrite the history with one bar per key. Rows without a symbol or date move to ``unkeyed_root``."""
     exchanges = as_exchanges(exchanges)
+    history.storage.finish_interrupted_rewrite()
     rows = history.read_exchanges(exchanges)
     # Filing them under the state of the history lets a rerun after a stop overwrite its own earlier copy.
-    state = hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()[:16]
+    state = files.fingerprint(rows.inputFiles())
     unkeyed_table(history.spark, unkeyed_root).replace(unkeyed_rows(rows).withColumn("state", F.lit(state)))
     history.rewrite(daily_bars(rows), exchanges)
 
 
-def late_bars(history: HistoryTable, landed_bars: DataFrame) -> DataFrame:
-    """The first delivery of each bar that the history lacks, although it already reaches that bar's date."""
-    reached = {exchange: (date.min, newest) for exchange, newest in newest_dates(history.read()).items()}
-    candidates = materialize(first_deliveries(keyed_rows(landed_bars).where(in_spans(reached))))
-    return unloaded(candidates, history.read_days(days_in(candidates)))
-
-
-def restate(
-    history: HistoryTable, statistics: PartitionedTable, landed_bars: DataFrame, broadcast_limit: int = 500_000
-) -> DataFrame:
-    """Load the late bars, repair the stored statistics that they affect, and return the rows that changed.
-
-    If at most ``broadcast_limit`` listings have late bars, the others are not recomputed. The bars are appended
-    last. Until then a rerun still finds them late, and finishes the repair.
-    """
-    late = materialize(late_bars(history, landed_bars))
-    changes = materialize(_changes_from(traded_rows(late), history, statistics, broadcast_limit))
-    days = days_in(changes)
-    kept = statistics.read(days).join(changes, BAR_KEY, "left_anti")
-    statistics.rewrite(kept.unionByName(changes.where(F.col("change_type") != "removed").drop("change_type")), days)
-    history.append(late)
-    return changes
-
-
-def _changes_from(
-    trades: DataFrame, history: HistoryTable, statistics: PartitionedTable, broadcast_limit: int
-) -> DataFrame:
-    """How the stored statistics differ from those of the history with the extra ``trades``.
-
-    A bar affects only its own listing, and only for the length of the horizon. The exception is a bar on a date
-    that was no session before: it moves the anchors of its whole exchange.
-    """
-    days = days_in(trades)
-    spans = widen(spans_of(days), after=HORIZON)
-    bars = history.read(widen(spans, before=HORIZON)).unionByName(trades)
-    calendar = sessions(bars)
-    before = statistics.read(stored_days(statistics, spans))
-
-    late_listings = trades.select(*LISTING).distinct()
-    if late_listings.count() <= broadcast_limit:
-        new_sessions = set(days).difference(days_in(traded_rows(history.read_days(days))))
-        is_affected = F.col("is_late") | F.col("xchange").isin([exchange for exchange, _ in new_sessions])
-        flags = F.broadcast(late_listings.withColumn("is_late", F.lit(True)))
-        bars, before = (rows.join(flags, LISTING, "left").where(is_affected) for rows in (bars, before))
-    return statistics_changes(before, rolling_statistics(bars, spans, calendar))
-
-
 def refresh_symbol_lists(symbols: PartitionedTable, exchanges: Exchanges, edition: DataFrame) -> DataFrame:
     """Store a new edition of the exchanges' lists in place of the old, and return what became of each listing."""
     lists = [(exchange,) for exchange in as_exchanges(exchanges)]

@@ -7,7 +7,7 @@ from barwright.arguments import as_date, as_exchange
 from barwright.operators.loading import ACCEPTED, to_bars
 from barwright.operators.sessions import active_rows
 from barwright.operators.statistics import rolling_statistics
-from barwright.plans import load, maintenance
+from barwright.plans import load, maintenance, restatement
 from barwright.queries import sql
 from barwright.queries.defaults import RUN_DATE
 from barwright.queries.restore import restore_files, restore_history, scratch_market
@@ -85,7 +85,7 @@ QUARANTINE_LANDING_ROWS_SQL = f"""
 def merge_corrected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the landed rows so that the last delivery of each bar wins, and return the history."""
     data = Dataset(spark, data_dir)
-    history = restore_history(scratch_market(spark, history_by_month=True), data.history())
+    history = restore_history(scratch_market(spark), data.history())
     maintenance.merge_corrections(history, to_bars(data.landed_rows()))
     return history.read()
 
@@ -111,7 +111,7 @@ def restate_after_late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     data, market = Dataset(spark, data_dir), scratch_market(spark)
     history = restore_history(market, data.history())
     market.statistics().replace(rolling_statistics(history.read()))
-    return maintenance.restate(history, market.statistics(), to_bars(data.landed_rows()))
+    return restatement.restate(history, market.statistics(), to_bars(data.landed_rows()), market.path("restatements"))
 
 
 _LATE_BARS = f"""(SELECT * FROM {sql.LANDED_BARS} l WHERE symbol IS NOT NULL

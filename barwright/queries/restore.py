@@ -12,16 +12,16 @@ from barwright.operators.loading import to_bars
 from barwright.session import runs_in_one_process, scratch_folder
 from barwright.sources import files
 from barwright.sources.database import StatisticsDatabase
+from barwright.sources.deliveries import Folders
 from barwright.sources.inbox import read_landed_rows
 from barwright.sources.partitioned import PartitionedTable
 from barwright.sources.tables import HistoryTable
-from barwright.sources.text import Folders
 from barwright.streaming.control import await_all
 
 JDBC_URL_SETTING = "spark.barwright.jdbc.url"
 
 
-def scratch_market(spark: SparkSession, history_by_month: bool = False) -> Market:
+def scratch_market(spark: SparkSession, history_by_month: bool = True) -> Market:
     """An empty market in the shared folder, with a database name of its own."""
     database = f"market_{uuid.uuid4().hex[:12]}"
     return Market(spark, scratch_folder(spark), database=database, history_by_month=history_by_month)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.dates import add_days
-from barwright.operators.loading import to_bars
 from barwright.operators.sessions import newest_dates
 from barwright.queries import sql
 from barwright.queries.defaults import RUN_DATE
@@ -13,7 +12,7 @@ from barwright.queries.statistics import DAILY_STATISTICS_SQL, daily_statistics
 from barwright.schemas import BARS
 from barwright.session import store
 from barwright.sources.dataset import Dataset
-from barwright.sources.text import parse_price_lines, read_deliveries, read_lines
+from barwright.sources.text import read_lines
 from barwright.streaming import collect, load, monitors
 
 
@@ -25,7 +24,7 @@ def stream_spool_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
         Dataset(spark, data_dir).spool_lines(),
         deliver=lambda wave: restore_files(market, "spool", wave, labels),
         start=lambda: [
-            collect.collect_spool(spark, name, spool[name], landing[name], market.checkpoint(name), labels=labels)
+            collect.collect_spool(spark, name, spool[name], landing[name], market.checkpoint(name))
             for name in market.exchanges
         ],
     )
@@ -40,8 +39,7 @@ def stream_file_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     market, labels = scratch_market(spark), ["file_id"]
 
     def start():
-        deliveries = read_deliveries(spark, market.folders("spool"), labels, stream=True)
-        return [collect.keep_manifest(deliveries, market.path("manifest"), market.checkpoint("manifest"))]
+        return [collect.keep_manifest(spark, market.folders("spool"), market.path("manifest"), market.checkpoint())]
 
     replay(Dataset(spark, data_dir).spool_lines(), lambda wave: restore_files(market, "spool", wave, labels), start)
     manifest = collect.read_manifest(spark, market.path("manifest"))
@@ -60,8 +58,7 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     history = restore_history(market, data.history())
 
     def start():
-        bars = to_bars(parse_price_lines(read_deliveries(spark, market.folders("landing"), labels, stream=True)))
-        return [load.load_continuously(bars, history, market.checkpoint("load"))]
+        return [load.load_continuously(market.folders("landing"), history, market.checkpoint("load"))]
 
     replay(data.spool_lines(), lambda wave: restore_files(market, "landing", wave, labels), start)
     return history.read()

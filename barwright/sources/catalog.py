@@ -1,6 +1,7 @@
 """The market's tables in Spark's catalog, so that anyone can query them in SQL.
 
-All tables are external: declaring or dropping one never touches its files.
+All tables are external: declaring or dropping one never touches its files. Text files get a table of their
+lines and over it a typed view, which parses them exactly as the library does. Spark's CSV tables would not.
 """
 
 import json
@@ -11,18 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.arguments import as_exchange, as_identifier
-from barwright.schemas import NULL_MARKER, PRICE_FIELDS, RECORDS, SESSION, SYMBOL_FIELDS
+from barwright.operators.profiles import text_column_stats
+from barwright.schemas import SESSION, TEXT, schema
 from barwright.sources import files
+from barwright.sources.deliveries import Folders
 from barwright.sources.partitioned import PartitionedTable
-from barwright.sources.text import Folders
+from barwright.sources.text import PRICE_FORMAT, RECORD_FORMAT, SYMBOL_FORMAT, LineFormat
+
+_COLUMN_STATISTICS = "column_statistics"
 
 
 def _literal(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _delimited(separator: str) -> dict[str, str]:
-    return {"sep": separator, "nullValue": NULL_MARKER, "quote": ""}
+def lines_table(view: str) -> str:
+    """The name of the table of lines under a typed view."""
+    return f"{view}_lines"
 
 
 class MarketCatalog:
@@ -40,14 +46,14 @@ class MarketCatalog:
 
     def declare_landing(self, root: str) -> None:
         """``landing``: the price files of all exchanges, with their dates still as text."""
-        self._declare("landing", PRICE_FIELDS, "csv", root, options=_delimited(",") | {"recursiveFileLookup": "true"})
+        self._declare_text("landing", PRICE_FORMAT, root, options={"recursiveFileLookup": "true"})
 
     def declare_symbols(self, folders: Folders) -> None:
         """``symbols_<exchange>`` with column statistics for each list, and the view ``symbols`` over them."""
         tables = {exchange: f"symbols_{as_exchange(exchange).lower()}" for exchange in folders}
         for exchange, name in tables.items():
-            self._declare(name, SYMBOL_FIELDS, "csv", folders[exchange], options=_delimited("\t"))
-            self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
+            self._declare_text(name, SYMBOL_FORMAT, folders[exchange])
+            self._analyze(name)
         lists = " UNION ALL ".join(
             f"SELECT {_literal(exchange)} AS xchange, symbol, company FROM {self.qualified(name)}"
             for exchange, name in tables.items()
@@ -55,32 +61,41 @@ class MarketCatalog:
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified('symbols')} AS {lists}")
 
     def declare_records(self, root: str) -> None:
-        """``statistics``: the published text records, whose quoted fields keep their quotes."""
-        self._declare("statistics", RECORDS, "csv", root, SESSION, _delimited(","))
+        """``statistics``: the published text records."""
+        self._declare_text("statistics", RECORD_FORMAT, root, SESSION)
 
     def declare_table(self, name: str, table: PartitionedTable) -> None:
         self._declare(name, table.schema, table.file_format, table.root, table.partition_by)
 
     def drop(self, name: str) -> None:
         """Forget a table, for instance to declare it anew. Its files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        table = self._table_of(name)
+        if table != self.qualified(name):
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+    def column_statistics(self, name: str) -> dict[str, dict]:
+        """The counts and lengths of each column of a symbol list, as stored when it was last declared."""
+        stored = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ({_COLUMN_STATISTICS})")
+        return json.loads(stored.first()["value"])
 
     def register_all(self, name: str) -> None:
         """Make every partition folder of a table visible."""
-        self.spark.catalog.recoverPartitions(self.qualified(name))
+        self.spark.catalog.recoverPartitions(self._table_of(name))
 
     def register_days(self, name: str, days: Iterable[Sequence[object]]) -> None:
         """Make some exchange-day folders visible, without listing the rest of the table."""
         partitions = " ".join(
             f"PARTITION (xchange = {_literal(exchange)}, trade_date = {_literal(day)})" for exchange, day in days
         )
+        table = self._table_of(name)
         if partitions:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {partitions}")
-        self.spark.catalog.refreshTable(self.qualified(name))
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(table)
 
     def partitions(self, name: str) -> DataFrame:
         """The registered partitions of a partitioned table, with their values as text."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}")
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._table_of(name)}")
         values = F.str_to_map("partition", F.lit("/"), F.lit("="))
         return listed.select(*(values[column].alias(column) for column in self._partition_columns(name)))
 
@@ -94,19 +109,45 @@ class MarketCatalog:
         )
 
     def _partition_columns(self, name: str) -> list[str]:
-        description = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0]
+        description = self.spark.sql(f"DESCRIBE EXTENDED {self._table_of(name)} AS JSON").first()[0]
         return json.loads(description).get("partition_columns", [])
 
+    def _table_of(self, name: str) -> str:
+        """The table that holds an object's files."""
+        lines = self.qualified(lines_table(name))
+        return lines if self.spark.catalog.tableExists(lines) else self.qualified(name)
+
+    def _analyze(self, view: str) -> None:
+        """Store the size of a view's table for the optimizer, and the statistics of its columns as a property."""
+        self.spark.sql(f"ANALYZE TABLE {self._table_of(view)} COMPUTE STATISTICS NOSCAN")
+        self.spark.catalog.refreshTable(self._table_of(view))
+        columns = {row.column_name: row.asDict() for row in text_column_stats(self.read(view)).collect()}
+        stored = f"{_COLUMN_STATISTICS} = {_literal(json.dumps(columns))}"
+        self.spark.sql(f"ALTER VIEW {self.qualified(view)} SET TBLPROPERTIES ({stored})")
+
+    def _declare_text(
+        self,
+        name: str,
+        line_format: LineFormat,
+        location: str,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+    ) -> None:
+        columns = schema(line=TEXT, **dict.fromkeys(partition_by, TEXT))
+        self._declare(lines_table(name), columns, "text", location, partition_by, options)
+        query = line_format.query(self.qualified(lines_table(name)), list(partition_by))
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS {query}")
+
     def _declare(
         self,
         name: str,
-        schema: StructType,
+        fields: StructType,
         file_format: str,
         location: str,
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
     ) -> None:
-        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
         clauses = [f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) USING {file_format}"]
         if options:
             clauses.append(f"OPTIONS ({', '.join(f'{key} {_literal(value)}' for key, value in options.items())})")

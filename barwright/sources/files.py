@@ -1,15 +1,24 @@
 """The few file operations that Spark's readers and writers lack. They work on any Hadoop file system."""
 
+import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _open(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+    as_path, configuration = _hadoop(spark.sparkContext)
+    location = as_path(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -47,6 +56,17 @@ def make_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    file_system, location = _open(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def fingerprint(names: Iterable[str]) -> str:
+    """A short name for a set of files."""
+    return hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()[:16]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path on the same file system. Nothing may be there yet."""
     file_system, origin = _open(spark, source)

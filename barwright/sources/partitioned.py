@@ -21,7 +21,7 @@ Partition = Sequence[object]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SPECIAL = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 # Spark's readers skip names that start with an underscore.
-_REWRITES, _READY, _DONE = "_rewrites", "_READY", "_DONE"
+_REWRITES, _SUPERSEDED, _READY, _DONE = "_rewrites", "_superseded", "_READY", "_DONE"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -31,7 +31,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclasses.dataclass(frozen=True)
 class PartitionedTable:
-    """A table under ``root``. Its files are sorted by ``cluster_by``, so that scans can skip by those columns."""
+    """A table under ``root``. Its files are sorted by ``cluster_by``, so that scans can skip by those columns.
+
+    If the catalog has a table called ``catalog_name``, every write leaves all partitions registered in it. With
+    ``keeps_superseded``, `rewrite` writes each row only once and deletes nothing: it moves the old partitions to the
+    folder ``_superseded``, where they stay until someone prunes it, and moves the new ones in.
+    """
 
     spark: SparkSession
     root: str
@@ -39,6 +44,8 @@ class PartitionedTable:
     partition_by: Sequence[str]
     cluster_by: Sequence[str] = ()
     file_format: str = "parquet"
+    catalog_name: str | None = None
+    keeps_superseded: bool = False
 
     def partitions(self) -> list[tuple[str | None, ...]]:
         """The stored partitions, with their values as text."""
@@ -46,7 +53,7 @@ class PartitionedTable:
         return list(dict.fromkeys(self._listed() + (staged._listed() if staged else [])))
 
     def has(self, partition: Partition) -> bool:
-        return files.exists(self.spark, self._folder(partition))
+        return files.exists(self.spark, self.folder(partition))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong in."""
@@ -63,26 +70,28 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, without a shuffle."""
-        self._finish_interrupted_rewrite()
+        self.finish_interrupted_rewrite()
         # Under its own attempt number, this write cannot commit task output that a killed one left behind.
         attempt = random.SystemRandom().randrange(1, 2**31)
         self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).save(self.root, mode="append")
+        self._register()
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Overwrite the partitions that ``rows`` fall in, and empty those of ``partitions`` that get none.
 
         This suits rows that can be computed again after a stop. For rows read from this table, use `rewrite`.
         """
-        self._finish_interrupted_rewrite()
+        self.finish_interrupted_rewrite()
         self._overwrite(self._balanced(rows), partitions)
+        self._register()
 
     def rewrite(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Like `replace`, but the rows may come from this table, and no stop loses any of them.
 
         The new partitions are first written in full beside the table and marked as ready. From then on they
-        count: if the job stops while copying them in, `read` uses them and the next write finishes the copy.
+        count: if the job stops while bringing them in, `read` uses them and the next write finishes that.
         """
-        self._finish_interrupted_rewrite()
+        self.finish_interrupted_rewrite()
         work = files.WorkFolder(self.spark, f"{self.root}/{_REWRITES}")
         staged = dataclasses.replace(self, root=work.path)
         try:
@@ -91,17 +100,21 @@ class PartitionedTable:
             work.remove()
             raise
         for emptied in set(map(_as_text, partitions)).difference(staged._listed()):
-            files.make_folder(self.spark, staged._folder(emptied))
+            files.make_folder(self.spark, staged.folder(emptied))
         files.make_file(self.spark, f"{staged.root}/{_READY}")
-        self._copy_in(staged)
+        self._bring_in(staged)
         # The marker goes first, so that a half-removed folder is never taken for a rewrite to finish.
         work.remove(_READY)
         work.remove()
 
-    def _folder(self, partition: Partition) -> str:
+    def folder(self, partition: Partition) -> str:
         levels = (f"{name}={_escaped(value)}" for name, value in zip(self.partition_by, _as_text(partition)))
         return "/".join([self.root, *levels])
 
+    def state(self, partition: Partition) -> str:
+        """A value that changes with every write to a partition."""
+        return files.fingerprint(self._names_in(partition))
+
     def _listed(self) -> list[tuple[str | None, ...]]:
         found: list[tuple[str | None, ...]] = [()]
         for column in self.partition_by:
@@ -114,10 +127,10 @@ class PartitionedTable:
         return found
 
     def _names_in(self, partition: Partition) -> Iterator[str]:
-        return files.names_in(self.spark, self._folder(partition))
+        return files.names_in(self.spark, self.folder(partition))
 
     def _scan(self, partitions: Iterable[Partition]) -> DataFrame:
-        folders = sorted({self._folder(partition) for partition in partitions if self.has(partition)})
+        folders = sorted({self.folder(partition) for partition in partitions if self.has(partition)})
         if not folders:
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.root)
@@ -139,12 +152,24 @@ class PartitionedTable:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.root, mode="overwrite")
         # A dynamic overwrite leaves alone the partitions that it has no rows for.
         for partition, old_file in old_files.items():
-            if old_file and files.exists(self.spark, f"{self._folder(partition)}/{old_file}"):
+            if old_file and files.exists(self.spark, f"{self.folder(partition)}/{old_file}"):
                 nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-                nothing.write.save(self._folder(partition), self.file_format, mode="overwrite")
-
-    def _copy_in(self, staged: "PartitionedTable") -> None:
-        self._overwrite(staged._scan([()]), staged._listed())
+                nothing.write.save(self.folder(partition), self.file_format, mode="overwrite")
+
+    def _bring_in(self, staged: "PartitionedTable") -> None:
+        if self.keeps_superseded:
+            archive = dataclasses.replace(self, root=f"{self.root}/{_SUPERSEDED}/{staged.root.rpartition('/')[2]}")
+            for partition in staged._listed():
+                if self.has(partition):
+                    files.move(self.spark, self.folder(partition), archive.folder(partition))
+                files.move(self.spark, staged.folder(partition), self.folder(partition))
+        else:
+            self._overwrite(staged._scan([()]), staged._listed())
+        self._register()
+
+    def _register(self) -> None:
+        if self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
+            self.spark.catalog.recoverPartitions(self.catalog_name)
 
     def _interrupted_rewrite(self) -> "PartitionedTable | None":
         for name in files.names_in(self.spark, f"{self.root}/{_REWRITES}"):
@@ -153,9 +178,10 @@ class PartitionedTable:
                 return dataclasses.replace(self, root=folder)
         return None
 
-    def _finish_interrupted_rewrite(self) -> None:
+    def finish_interrupted_rewrite(self) -> None:
+        """Every write starts with this. It can move files, so a job that writes what it reads calls it first."""
         if staged := self._interrupted_rewrite():
-            self._copy_in(staged)
+            self._bring_in(staged)
             files.make_file(self.spark, f"{staged.root}/{_DONE}")
 
 

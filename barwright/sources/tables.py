@@ -1,34 +1,46 @@
 """The stored tables of a market: its history of bars, its statistics and its symbol lists."""
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barwright.arguments import ExchangeDay, Spans
 from barwright.functions.dates import in_spans, month_start, on_days
+from barwright.operators.bars import traded_rows
 from barwright.operators.sessions import days_in
 from barwright.schemas import BAR_KEY, BARS, DATE, RECORD_LINES, SESSION, STATISTICS, SYMBOLS, TEXT, schema
 from barwright.sources import files
 from barwright.sources.partitioned import PartitionedTable
 
+_CALENDAR_BYTES = 1 << 26
+
 
 class HistoryTable:
     """All loaded bars, as Parquet partitioned by exchange and sorted by date. No key is enforced.
 
-    With ``by_month`` each exchange's partition is divided by month, so that a correction rewrites only the
-    months it touches. That choice is made once: a table that has rows keeps the layout it has.
+    Each exchange's partition is divided by month, so that a correction rewrites only the months it touches. Switching
+    off ``by_month`` is a choice that is made once: a table that has rows keeps the layout it has.
     """
 
-    def __init__(self, spark: SparkSession, root: str, by_month: bool = False) -> None:
+    def __init__(self, spark: SparkSession, root: str, by_month: bool = True, catalog_name: str | None = None) -> None:
         self.spark, self.root = spark, root
-        marker = f"{root}/_BY_MONTH"
-        if by_month and not PartitionedTable(spark, root, BARS, ["xchange"]).partitions():
+        exchanges, marker = PartitionedTable(spark, root, BARS, ["xchange"]), f"{root}/_UNDIVIDED"
+        entries = [next(files.names_in(spark, exchanges.folder(each)), "month=") for each in exchanges.partitions()]
+        if not by_month and not entries:
             files.make_file(spark, marker)
-        self.by_month = files.exists(spark, marker)
+        self.by_month = all(name.startswith("month=") for name in entries) and not files.exists(spark, marker)
         extra = schema(month=DATE) if self.by_month else schema()
         self.storage = PartitionedTable(
-            spark, root, StructType([*BARS, *extra]), ["xchange", *extra.names], cluster_by=["trade_date"]
+            spark,
+            root,
+            StructType([*BARS, *extra]),
+            ["xchange", *extra.names],
+            cluster_by=["trade_date"],
+            catalog_name=catalog_name,
+            keeps_superseded=True,
         )
 
     def read(self, spans: Spans | None = None) -> DataFrame:
@@ -50,11 +62,40 @@ class HistoryTable:
         days = list(days)
         return self.storage.read(self._partitions_of(days)).where(on_days(days)).select(*BARS.names)
 
+    def sessions(self, spans: Spans) -> list[ExchangeDay]:
+        """The sessions in each exchange's span, from the stored calendar.
+
+        Every partition keeps its part of the calendar in a small file, along with the state of the files that it was
+        read from. Only partitions that were written since are scanned, so the calendar is never out of date.
+        """
+        self.storage.finish_interrupted_rewrite()
+        months = {exchange: (str(first.replace(day=1)), str(last)) for exchange, (first, last) in spans.items()}
+        found, stale = [], {}
+        for partition in self.storage.partitions():
+            exchange, *month = partition
+            if exchange in months and all(each and months[exchange][0] <= each <= months[exchange][1] for each in month):
+                state, path = self.storage.state(partition), self._calendar_file(partition)
+                known = files.exists(self.spark, path) and files.first_bytes(self.spark, path, _CALENDAR_BYTES).split()
+                if known and known[-1].decode() == state:
+                    found += [(exchange, date.fromisoformat(day.decode())) for day in known[:-1]]
+                else:
+                    stale[partition] = state
+
+        scanned = defaultdict(list)
+        for exchange, day in days_in(traded_rows(self.storage.read(stale))) if stale else []:
+            scanned[self._partition_of(exchange, day)].append(str(day))
+            found.append((exchange, day))
+        for partition, state in stale.items():
+            # The state comes last, so that a file that was cut short is never believed.
+            files.make_file(self.spark, self._calendar_file(partition), "\n".join([*scanned[partition], state]).encode())
+        return sorted((exchange, day) for exchange, day in found if spans[exchange][0] <= day <= spans[exchange][1])
+
     def append(self, bars: DataFrame) -> None:
         self.storage.append(self._with_month(bars))
 
     def upsert(self, bars: DataFrame) -> None:
         """Replace all rows of each bar's key by that bar, or add it. ``bars`` is read more than once."""
+        self.storage.finish_interrupted_rewrite()
         days = days_in(bars)
         stored = self.storage.read(self._partitions_of(days))
         # Only rows of the touched days can lose their place, so only those go through the join.
@@ -70,18 +111,24 @@ class HistoryTable:
     def _with_month(self, bars: DataFrame) -> DataFrame:
         return bars.withColumn("month", month_start()).select(*self.storage.schema.names)
 
+    def _partition_of(self, exchange: str, day: date | None) -> tuple:
+        return (exchange, day and str(day.replace(day=1))) if self.by_month else (exchange,)
+
     def _partitions_of(self, days: Iterable[ExchangeDay]) -> set[tuple]:
-        return {(exchange, day and day.replace(day=1)) if self.by_month else (exchange,) for exchange, day in days}
+        return {self._partition_of(exchange, day) for exchange, day in days}
+
+    def _calendar_file(self, partition: tuple) -> str:
+        return f"{self.storage.folder(partition)}/_sessions"
 
 
-def statistics_table(spark: SparkSession, root: str) -> PartitionedTable:
+def statistics_table(spark: SparkSession, root: str, catalog_name: str | None = None) -> PartitionedTable:
     """The typed daily statistics, in one partition per exchange-day."""
-    return PartitionedTable(spark, root, STATISTICS, SESSION)
+    return PartitionedTable(spark, root, STATISTICS, SESSION, catalog_name=catalog_name)
 
 
-def record_files(spark: SparkSession, root: str) -> PartitionedTable:
+def record_files(spark: SparkSession, root: str, catalog_name: str | None = None) -> PartitionedTable:
     """The daily statistics as lines of text, in one folder per exchange-day."""
-    return PartitionedTable(spark, root, RECORD_LINES, SESSION, file_format="text")
+    return PartitionedTable(spark, root, RECORD_LINES, SESSION, file_format="text", catalog_name=catalog_name)
 
 
 def rejected_record_table(spark: SparkSession, root: str) -> PartitionedTable:

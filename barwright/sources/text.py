@@ -5,109 +5,78 @@ other line gives one, in which a missing or malformed field is null and extra fi
 split by expressions because Spark's CSV reader is more lenient about numbers than these formats are.
 """
 
-from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.arguments import Exchanges, as_exchanges
 from barwright.functions.parsing import is_blank, parse_field, unquote
-from barwright.operators.symbols import tag_by_exchange
-from barwright.schemas import DELIVERED_LINES, HISTORY_FIELDS, PRICE_FIELDS, RECORD_FIELDS, SYMBOL_FIELDS
-from barwright.sources import files
-from barwright.sources.inbox import delivery_reader
+from barwright.schemas import HISTORY_FIELDS, PRICE_FIELDS, RECORD_FIELDS, SYMBOL_FIELDS
+from barwright.sources.deliveries import Folders, read_deliveries
 
-# The folder of each exchange.
-Folders = Mapping[str, str]
 
+@dataclass(frozen=True)
+class LineFormat:
+    """How a ``line`` holds typed ``fields``, which may be ``quoted``."""
 
-def exchange_folders(root: str, exchanges: Exchanges) -> Folders:
-    return {exchange: f"{root}/xchange={exchange}" for exchange in as_exchanges(exchanges)}
+    fields: StructType
+    separator: str = ","
+    quoted: bool = False
 
+    def parse(self, lines: DataFrame, skip_blank: bool = True) -> DataFrame:
+        """Replace the ``line`` column by the fields."""
+        rows = lines.where(f"NOT {is_blank('line')}") if skip_blank else lines
+        others = [name for name in lines.columns if name != "line"]
+        for columns in self._steps():
+            rows = rows.selectExpr(*others, *columns)
+        return rows
 
-def _parse(lines: DataFrame, fields: StructType, separator: str, quoted: bool = False) -> DataFrame:
-    """Replace the ``line`` column by its typed ``fields``."""
+    def query(self, table: str, others: list[str]) -> str:
+        """`parse` as SQL over a table of lines that also has the columns ``others``."""
+        query = f"SELECT * FROM {table} WHERE NOT {is_blank('line')}"
+        for columns in self._steps():
+            query = f"SELECT {', '.join([*columns, *others])} FROM ({query})"
+        return query
 
-    def text(place: int) -> Column:
-        field = F.get("fields", place)
-        return unquote(field) if quoted else field
-
-    others = [name for name in lines.columns if name != "line"]
-    return (
-        lines.where(~is_blank(F.col("line")))
-        .withColumn("fields", F.split("line", separator, len(fields) + 1))
-        .select(*others, *(text(place).alias(name) for place, name in enumerate(fields.names)))
-        .withColumns({field.name: parse_field(F.col(field.name), field.dataType) for field in fields})
-    )
-
-
-def parse_price_lines(lines: DataFrame) -> DataFrame:
-    return _parse(lines, PRICE_FIELDS, ",")
-
-
-def parse_symbol_lines(lines: DataFrame) -> DataFrame:
-    return _parse(lines, SYMBOL_FIELDS, "\t")
+    def _steps(self) -> list[list[str]]:
+        texts = [f"get(fields, {place})" for place in range(len(self.fields))]
+        return [
+            [f"split(line, '{self.separator}', {len(self.fields) + 1}) AS fields"],
+            [f"{unquote(text) if self.quoted else text} AS {name}" for text, name in zip(texts, self.fields.names)],
+            [f"{parse_field(field.name, field.dataType)} AS {field.name}" for field in self.fields],
+        ]
 
 
-def parse_record_lines(lines: DataFrame) -> DataFrame:
-    return _parse(lines, RECORD_FIELDS, ",", quoted=True)
+PRICE_FORMAT = LineFormat(PRICE_FIELDS)
+SYMBOL_FORMAT = LineFormat(SYMBOL_FIELDS, r"\t")
+RECORD_FORMAT = LineFormat(RECORD_FIELDS, quoted=True)
 
 
 def record_fault() -> Column:
     """Why a record ``line`` must not be exported from the folder of its ``xchange`` and ``trade_date``, if so."""
     size = len(RECORD_FIELDS)
-    fields = F.split("line", ",", size + 3)
+    fields = f"split(line, ',', {size + 3})"
     return (
-        F.when(F.size(fields) != size + 2, "field_count")
-        .when(unquote(F.get(fields, size)) != F.col("xchange"), "other_exchange")
-        .when(unquote(F.get(fields, size + 1)) != F.col("trade_date"), "other_date")
+        F.when(F.size(F.expr(fields)) != size + 2, "field_count")
+        .when(F.expr(unquote(f"get({fields}, {size})")) != F.col("xchange"), "other_exchange")
+        .when(F.expr(unquote(f"get({fields}, {size + 1})")) != F.col("trade_date"), "other_date")
     )
 
 
 def read_lines(spark: SparkSession, folders: Folders) -> DataFrame:
     """Every ``line`` of the files in each exchange's folder."""
-    return tag_by_exchange({exchange: spark.read.text(folder).toDF("line") for exchange, folder in folders.items()})
+    return read_deliveries(spark, folders).select("xchange", "line")
 
 
 def read_price_files(spark: SparkSession, folders: Folders) -> DataFrame:
-    return parse_price_lines(read_lines(spark, folders))
+    return PRICE_FORMAT.parse(read_lines(spark, folders))
 
 
 def read_history_files(spark: SparkSession, folders: Folders) -> DataFrame:
     """A history that is kept as text: price lines whose dates are written like 2017-02-01."""
-    return _parse(read_lines(spark, folders), HISTORY_FIELDS, ",")
+    return LineFormat(HISTORY_FIELDS).parse(read_lines(spark, folders))
 
 
 def read_symbol_files(spark: SparkSession, folders: Folders) -> DataFrame:
-    return parse_symbol_lines(read_lines(spark, folders))
-
-
-def read_deliveries(
-    spark: SparkSession,
-    folders: Folders,
-    labels: Sequence[str] = (),
-    stream: bool = False,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Every ``line`` in each exchange's folder, with its ``source_file``, ``arrived_at`` and ``file_id``.
-
-    A file's arrival is its modification time and its id is its path. A feed can state either itself, or
-    deliver one file in several parts, by writing to subfolders like ``arrived_at=.../file_id=7``; ``labels``
-    names those folder levels. With ``stream`` the result follows new files, oldest first. ``files_per_batch``
-    cuts batches by modification time alone, so leave it unset where labels decide which delivery wins.
-    """
-    schema = StructType([DELIVERED_LINES[name] for name in ("line", *labels)])
-    origin = {"arrived_at": "_metadata.file_modification_time", "file_id": "_metadata.file_path"}
-    origin |= {label: label for label in labels}
-
-    def lines_in(folder: str) -> DataFrame:
-        # An exchange that has not delivered anything yet has no folder to follow.
-        files.make_folder(spark, folder)
-        reader = delivery_reader(spark, stream)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        columns = (f"{source} AS {name}" for name, source in origin.items())
-        return reader.schema(schema).text(folder).selectExpr("_metadata.file_path AS source_file", *columns, "line")
-
-    return tag_by_exchange({exchange: lines_in(folder) for exchange, folder in folders.items()})
+    return SYMBOL_FORMAT.parse(read_lines(spark, folders))

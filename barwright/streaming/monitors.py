@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructType
 
-from barwright.arguments import DateLike, as_date
+from barwright.arguments import DateLike, ExchangeDay, as_date
 from barwright.functions.dates import date_literal, month_label, on_days
 from barwright.operators.bars import keyed_rows, traded_rows
-from barwright.operators.monthly import TOP, top_volumes
+from barwright.operators.monthly import TOP
+from barwright.operators.ranking import top_rows
 from barwright.operators.sessions import days_in
 from barwright.operators.signals import range_breaks
 from barwright.schemas import (
@@ -32,18 +33,15 @@ from barwright.schemas import (
     schema,
 )
 from barwright.session import materialize
-from barwright.sources.partitioned import PartitionedTable
+from barwright.sources.partitioned import Partition, PartitionedTable
 from barwright.streaming.control import for_each_batch
 
 _EXCHANGE_MONTH = ["xchange", "month"]
 _ROW_COUNTS = schema(row_count=COUNT, late_row_count=COUNT)
-_LEDGER = StructType(
-    [
-        *(LANDED_BARS[name] for name in (*BAR_KEY, *DELIVERY_ORDER, "volume")),
-        *_ROW_COUNTS,
-        *schema(month=TEXT, batch=COUNT),
-    ]
+_VERSIONS = StructType(
+    [*(LANDED_BARS[name] for name in (*BAR_KEY, *DELIVERY_ORDER, "volume")), *_ROW_COUNTS, *schema(batch=COUNT)]
 )
+_MONTH_VOLUMES = schema(xchange=TEXT, month=TEXT, symbol=TEXT, total_volume=COUNT, volume_count=COUNT, batch=COUNT)
 
 
 def quote_table(spark: SparkSession, root: str) -> PartitionedTable:
@@ -90,56 +88,93 @@ def keep_latest_quotes(
     return for_each_batch(landed_bars, upsert, checkpoint, every)
 
 
-def _keep_monthly_report(
-    landed_bars: DataFrame,
-    report: Callable[[DataFrame], DataFrame],
-    table: PartitionedTable,
-    checkpoint: str,
-    every: str | None,
-) -> StreamingQuery:
-    """After each batch, recompute ``report`` from the current version of each bar in the months it touched.
+def _update_once(
+    table: PartitionedTable, partitions: Sequence[Partition], number: int, update: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the rows of some partitions by their ``update``, unless the batch ``number`` has done so before."""
+    stored = table.read(partitions)
+    if partitions and stored.where(F.col("batch") == number).isEmpty():
+        table.rewrite(update(stored.drop("batch")).withColumn("batch", F.lit(number)))
+
+
+class _Ledger:
+    """The current version of every bar and how often it came, kept by exchange-day beside a stream's checkpoint.
 
-    A correction can lower a total, so every key's version must be remembered. Each batch files its own summary
-    per key in a ledger beside the checkpoint, under its number, so that a repeated batch counts once.
+    A correction can lower a total, so each version must be remembered.
     """
-    ledger = PartitionedTable(table.spark, f"{checkpoint}/ledger", _LEDGER, [*_EXCHANGE_MONTH, "batch"])
 
-    def current(rows: DataFrame) -> DataFrame:
-        return _last_rows(rows, ["symbol", *SESSION], DELIVERY_ORDER, ["volume"], _ROW_COUNTS.names)
+    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
+        self.table = PartitionedTable(spark, f"{checkpoint}/versions", _VERSIONS, SESSION)
 
-    def refresh(batch: DataFrame, number: int) -> None:
+    def entries(self, batch: DataFrame) -> DataFrame:
         is_late = F.col("arrived_at").cast("date") > F.col("trade_date")
         counted = keyed_rows(batch).withColumns({"row_count": F.lit(1), "late_row_count": is_late.cast("int")})
-        entries = materialize(current(counted).withColumn("month", month_label("trade_date")))
-        ledger.replace(entries.withColumn("batch", F.lit(number)))
-        table.replace(report(current(ledger.read(table.partitions_of(entries)))))
+        return materialize(self.merged(counted))
 
-    return for_each_batch(landed_bars, refresh, checkpoint, every)
+    def merged(self, rows: DataFrame) -> DataFrame:
+        return _last_rows(rows, ["symbol", *SESSION], DELIVERY_ORDER, ["volume"], _ROW_COUNTS.names)
+
+    def enter(self, entries: DataFrame, days: Sequence[ExchangeDay], number: int) -> None:
+        _update_once(self.table, days, number, lambda stored: self.merged(stored.unionByName(entries)))
+
+
+def _months_of(days: Sequence[ExchangeDay]) -> list[Partition]:
+    return sorted({(exchange, day.isoformat()[:7]) for exchange, day in days})
 
 
 def keep_session_totals(
     landed_bars: DataFrame, totals: PartitionedTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each exchange-day's rows, rows that came after that day, symbols and current volume."""
+    ledger = _Ledger(totals.spark, checkpoint)
 
-    def report(versions: DataFrame) -> DataFrame:
-        days = versions.groupBy(*SESSION).agg(
+    def refresh(batch: DataFrame, number: int) -> None:
+        entries = ledger.entries(batch)
+        days = days_in(entries)
+        ledger.enter(entries, days, number)
+        touched = ledger.table.read(days).groupBy(*SESSION, month_label("trade_date").alias("month")).agg(
             *(F.sum(name).alias(name) for name in _ROW_COUNTS.names),
             F.count("*").alias("symbol_count"),
             F.sum("volume").alias("total_volume"),
         )
-        return days.withColumn("month", month_label("trade_date"))
+        totals.rewrite(totals.read(_months_of(days)).where(~on_days(days)).unionByName(touched))
 
-    return _keep_monthly_report(landed_bars, report, totals, checkpoint, every)
+    return for_each_batch(landed_bars, refresh, checkpoint, every)
 
 
 def keep_volume_leaders(
     landed_bars: DataFrame, leaders: PartitionedTable, checkpoint: str, count: int = TOP, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each exchange-month's most traded listings."""
-    return _keep_monthly_report(
-        landed_bars, lambda versions: top_volumes(versions, True, count), leaders, checkpoint, every
-    )
+    """Keep each exchange-month's most traded listings, from running totals that each batch corrects."""
+    ledger = _Ledger(leaders.spark, checkpoint)
+    volumes = PartitionedTable(leaders.spark, f"{checkpoint}/volumes", _MONTH_VOLUMES, _EXCHANGE_MONTH)
+
+    def amounts(versions: DataFrame, sign: int) -> DataFrame:
+        return versions.select(
+            *LISTING,
+            month_label("trade_date").alias("month"),
+            (sign * F.col("volume")).alias("total_volume"),
+            (sign * F.col("volume").isNotNull().cast("long")).alias("volume_count"),
+        )
+
+    def refresh(batch: DataFrame, number: int) -> None:
+        entries = ledger.entries(batch)
+        days = days_in(entries)
+
+        def corrected(stored: DataFrame) -> DataFrame:
+            old = ledger.table.read(days).drop("batch")
+            rows = stored.unionByName(amounts(old, -1)).unionByName(amounts(ledger.merged(old.unionByName(entries)), 1))
+            sums = (F.sum(name).alias(name) for name in ("total_volume", "volume_count"))
+            return rows.groupBy("symbol", *_EXCHANGE_MONTH).agg(*sums)
+
+        # The totals go first, because their correction needs the versions from before this batch.
+        _update_once(volumes, _months_of(days), number, corrected)
+        ledger.enter(entries, days, number)
+        known = F.when(F.col("volume_count") > 0, F.col("total_volume"))
+        totals = volumes.read(_months_of(days)).withColumn("total_volume", known)
+        leaders.replace(top_rows(totals, _EXCHANGE_MONTH, [F.desc_nulls_last("total_volume"), "symbol"], count))
+
+    return for_each_batch(landed_bars, refresh, checkpoint, every)
 
 
 def alert_on_breakouts(

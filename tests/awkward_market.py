@@ -75,7 +75,7 @@ def _deliveries(rng: random.Random) -> list:
 def _spool_line(rng: random.Random, fields: tuple) -> str:
     texts = ["*" if field is None else str(field) for field in fields]
     texts[2:] = [rng.choice(_NUMBER_TEXTS) if rng.random() < 0.1 else text for text in texts[2:]]
-    shapes = [texts[:3], [*texts, "extra"], texts * 300, [""], ["   "], ["", "", ""], ["\xa0"]]
+    shapes = [texts[:3], [*texts, "extra"], texts * 300, [""], ["   "], ["", "", ""], ["\xa0"], ["\t"]]
     return ",".join(rng.choice(shapes) if rng.random() < 0.1 else texts)
 
 
@@ -87,7 +87,7 @@ def _symbol_list(rng: random.Random) -> list:
 
 
 def _record_lines(rng: random.Random) -> list:
-    found = [("NYSE", "2015-11-18", "  ")]
+    found = [("NYSE", "2015-11-18", "  "), ("NYSE", "2015-11-17", "\t\t")]
     for _ in range(120):
         exchange, folder = rng.choice(EXCHANGES), rng.choice(["2015-11-16", "2015-11-17"])
         line = "AAA,8.1,8.20,8.35,'8.00-8.40',900,'6.5-12.0',0000001200,-000000950,'-4.02',000009.14,000008.77"
@@ -109,13 +109,14 @@ def write_awkward_market(folder: Path, seed: int = 1) -> None:
     rng = random.Random(seed)
     edition = ["", "  ", "AAA", "AAA\tAcme", "AAA\t*", "*\tNobody", "\tNobody", 'EEE\t"Open', "NEW\tNew\tExtra"]
     edition += ["FFF\t", "GGG\t 𝐙 Corp ", "HHH\t" + "long, " * 2_000]
+    marked = [(50, line_no, "NYSE", datetime(2017, 2, 7), "\ufeffAAA,09-Feb-2017,1,1,1,1,1") for line_no in (1, 2)]
     write_tables(
         folder,
         bar_history=_history(rng),
         landing_bars=_deliveries(rng),
-        spool_lines=[(*row[:4], _spool_line(rng, row[4:])) for row in _deliveries(rng)],
+        spool_lines=[(*row[:4], _spool_line(rng, row[4:])) for row in _deliveries(rng)] + marked,
         nasdaq_symbols=_symbol_list(rng),
         nyse_symbols=_symbol_list(rng),
-        symbol_list_lines=[(rng.choice(EXCHANGES), rng.choice(edition)) for _ in range(40)],
+        symbol_list_lines=[(rng.choice(EXCHANGES), rng.choice(edition)) for _ in range(40)] + [("NYSE", "\t")],
         statistics_lines=_record_lines(rng),
     )

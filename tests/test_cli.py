@@ -39,6 +39,24 @@ def test_from_the_spool_to_the_database(spark, market, database):
     assert rows(market.symbols().read()) == rows(market.catalog().read("symbols")) == [("NYSE", "A", "Acme")]
 
 
+def test_tables_declared_first_show_everything_that_comes_later(spark, market, database):
+    def run(command: str, *options: str) -> None:
+        assert main([command, market.root, "NYSE", "--database", market.database, *options]) == 0
+
+    def dates_in(name: str) -> list[str]:
+        return [str(each) for (each,) in rows(spark.sql(f"SELECT trade_date FROM {market.database}.{name}"))]
+
+    run("create-tables")
+    assert dates_in("history") == dates_in("statistics") == []
+    lines = [f"A,{each}-2017,10,10,10,10,100" for each in ("30-Jan", "31-Jan", "01-Feb", "02-Feb")]
+    write_lines(f"{market.folders('spool')['NYSE']}/prices.txt", lines)
+    run("collect")
+    run("daily", "--date", "2017-02-02", "--jdbc-url", database.url)
+    run("backfill", "--first", "2017-01-30", "--last", "2017-02-01", "--jdbc-url", database.url)
+    assert dates_in("history") == ["2017-01-30", "2017-01-31", "2017-02-01", "2017-02-02"]
+    assert dates_in("statistics") == dates_in("daily_statistics") == ["2017-01-31", "2017-02-01", "2017-02-02"]
+
+
 def test_from_an_inbox_to_the_live_views(spark, market):
     def run(command: str, *options: str) -> None:
         assert main([command, market.root, "NYSE", "--inbox", market.path("inbox"), *options]) == 0

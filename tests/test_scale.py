@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from barwright import queries
 from barwright.arguments import as_spans
+from barwright.operators.monthly import all_reports
 from barwright.operators.quality import unlisted_rows
+from barwright.operators.sessions import days_in
 from barwright.operators.statistics import daily_statistics, rolling_statistics
+from barwright.plans.publish import statistics_of_day
 from barwright.schemas import SYMBOLS
+from barwright.sources import tables
 from barwright.sources.dataset import Dataset
 from barwright.sources.tables import HistoryTable
 from tests.support import bar, day, table
@@ -87,6 +91,25 @@ def test_a_run_reads_only_its_exchange_and_horizon(spark, tmp_path, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trade_date,2016-01-28\)", plan)
 
 
+def test_a_stored_calendar_spares_the_daily_run_a_scan(spark, market, plan_of, monkeypatch):
+    history, scanned = market.history(), []
+    history.append(table(spark, [bar("A", "2016-12-30"), bar("A", "2017-01-31")]))
+    statistics_of_day(history, "NYSE", "2017-01-31")
+    history.append(table(spark, [bar("A", "2017-02-01")]))
+    monkeypatch.setattr(tables, "days_in", lambda bars: scanned.extend(bars.inputFiles()) or days_in(bars))
+    assert plan_of(statistics_of_day(history, "NYSE", "2017-02-01"), "simple").count("FileScan") == 1
+    assert scanned and all("month=2017-02-01" in path for path in scanned)
+
+
+def test_trailing_volumes_push_their_first_day_into_the_scan(spark, sample_data, plan_of):
+    plan = plan_of(queries.statistics.trailing_volume_totals(spark, sample_data))
+    assert plan.count("PushedFilters") == 1 and "GreaterThanOrEqual(trade_date,2017-01-03)" in plan
+
+
+def test_all_monthly_reports_come_from_one_scan(spark, sample_data, plan_of):
+    assert plan_of(all_reports(Dataset(spark, sample_data).history()), "simple").count("FileScan") == 1
+
+
 def test_a_hot_symbol_is_split_when_the_lists_are_too_large_to_broadcast(spark, settings, plan_of):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

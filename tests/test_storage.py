@@ -4,10 +4,12 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from barwright.operators.statistics import rolling_statistics
-from barwright.plans import load, maintenance
+from barwright.plans import load, maintenance, restatement
 from barwright.schemas import BARS, LANDED_ROWS, SYMBOLS
+from barwright.sources import files
 from barwright.sources.partitioned import PartitionedTable
 from barwright.sources.tables import HistoryTable, unkeyed_table
 from tests.support import Stopped, bar, data_files, day, in_order, landed, landed_table, rows, stop, table, write_lines
@@ -35,7 +37,7 @@ MERGED = in_order([STORED[0], *STORED[3:], bar("A", "2017-01-03", None), bar("C"
 def stop_in_mid_commit(table: PartitionedTable, _, partitions) -> None:
     """The worst moment for a stop: Spark has dropped the old partitions and not yet moved in the new."""
     for partition in partitions:
-        shutil.rmtree(table._folder(partition), ignore_errors=True)
+        shutil.rmtree(table.folder(partition), ignore_errors=True)
     raise Stopped
 
 
@@ -62,9 +64,44 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, history):
     assert list((Path(history.root) / "_rewrites").iterdir()) == []
 
 
-def test_a_merge_that_is_stopped_loses_nothing_and_is_completed(spark, history, monkeypatch):
+def test_one_correction_rewrites_one_month_in_one_write(spark, market, monkeypatch):
+    history, save, writes = market.history(), DataFrameWriter.save, []
+    history.append(table(spark, STORED))
+    before = data_files(history.root)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda *given, **named: writes.append(save(*given, **named)))
+    maintenance.merge_corrections(history, landed_table(spark, CORRECTIONS[:1]))
+    assert len(writes) == 1
+    assert {path.parts[-3:-1] for path in before if not path.exists()} == {("xchange=NYSE", "month=2017-01-01")}
+    (superseded,) = Path(history.root, "_superseded").iterdir()
+    assert rows(spark.read.parquet(f"{superseded}/*/*"), "symbol") == in_order((row[1],) for row in STORED[1:6])
+
+
+def test_the_stored_calendar_follows_every_write(spark, history):
+    spans = {"NYSE": (day("2016-12-31"), day("2017-02-28"))}
+    for _ in range(2):
+        assert history.sessions(spans) == [("NYSE", day("2017-01-03"))]
+    history.append(table(spark, [bar("A", "2017-01-04"), bar("A", "2017-01-05", volume=0), bar("A", "2017-03-01")]))
+    assert history.sessions(spans) == [("NYSE", day("2017-01-03")), ("NYSE", day("2017-01-04"))]
+    history.upsert(table(spark, [bar("A", "2017-01-04", volume=0)]))
+    assert history.sessions(spans) == [("NYSE", day("2017-01-03"))]
+
+
+def test_a_rewrite_that_is_stopped_in_mid_commit_loses_nothing(spark, market, monkeypatch):
+    symbols, listed = market.symbols(), [("NYSE", "A", "Old"), ("NYSE", "B", "New")]
+    symbols.append(table(spark, listed[:1], SYMBOLS))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(PartitionedTable, "_overwrite", stop_in_mid_commit)
+        symbols.rewrite(symbols.read().union(table(spark, listed[1:], SYMBOLS)))
+    assert rows(symbols.read()) == listed
+    symbols.append(table(spark, [], SYMBOLS))
+    assert rows(spark.read.parquet(symbols.root), *SYMBOLS.names) == listed
+
+
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_merge_that_is_stopped_loses_nothing_and_is_completed(spark, history, monkeypatch, moves):
+    steps = iter([files.move] * moves + [stop])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move", lambda *given: next(steps)(*given))
         maintenance.merge_corrections(history, landed_table(spark, CORRECTIONS))
     assert rows(HistoryTable(spark, history.root).read()) == MERGED
 
@@ -112,8 +149,7 @@ def test_a_plain_load_appends_everything_to_its_own_exchange(history, tmp_path):
     assert data_files(f"{history.root}/xchange=NYSE") == others
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_a_restatement_replaces_only_the_days_that_change(spark, market, monkeypatch, broadcast_limit):
+def test_a_restatement_replaces_only_the_days_that_change(spark, market, monkeypatch):
     days = ["2017-01-03", "2017-01-04", "2017-01-06", "2017-01-09"]
     known = [bar(symbol, each, xchange=exchange) for exchange in market.exchanges for symbol in "AB" for each in days]
     late = [bar("A", "2017-01-05", 13), bar("C", days[2], xchange="NASDAQ"), bar("C", days[3], xchange="NASDAQ")]
@@ -126,9 +162,17 @@ def test_a_restatement_replaces_only_the_days_that_change(spark, market, monkeyp
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(HistoryTable, "append", stop)
-        maintenance.restate(history, statistics, deliveries, broadcast_limit)
-    maintenance.restate(history, statistics, deliveries, broadcast_limit)
-
+        restatement.restate(history, statistics, deliveries, market.path("log"))
+    changes = restatement.restate(history, statistics, deliveries, market.path("log"))
+
+    assert [(*row[:2], row[2].day, row[3]) for row in rows(changes)] == [
+        ("NASDAQ", "C", 9, "added"),
+        ("NYSE", "A", 5, "added"),
+        ("NYSE", "A", 6, "changed"),
+        ("NYSE", "A", 9, "changed"),
+        ("NYSE", "B", 6, "removed"),
+    ]
+    assert rows(restatement.restate(history, statistics, deliveries, market.path("log"))) == []
     assert rows(history.read()) == in_order(known + late)
     assert rows(statistics.read()) == rows(rolling_statistics(history.read()))
     assert {"/".join(path.parts[-3:-1]) for path in published if path.exists()} == {
@@ -138,6 +182,16 @@ def test_a_restatement_replaces_only_the_days_that_change(spark, market, monkeyp
     }
 
 
+def test_a_restatement_never_publishes_part_of_a_day(spark, market):
+    days = [day(f"2017-01-0{number}") for number in (3, 4, 5, 6)]
+    history, statistics = market.history(), market.statistics()
+    late, *known = [bar(symbol, each) for symbol in "ABC" for each in (days[1], days[0], *days[2:])]
+    history.append(table(spark, known))
+    statistics.replace(rolling_statistics(history.read(), {"NYSE": (days[3], days[3])}))
+    restatement.restate(history, statistics, landed_table(spark, [landed(1, 1, "2017-01-09", late)]), market.path("log"))
+    assert rows(statistics.read(), "trade_date", "symbol") == [(each, symbol) for each in days[1:] for symbol in "ABC"]
+
+
 def test_an_edition_replaces_the_lists_of_its_exchanges(spark, market):
     symbols = market.symbols()
     symbols.append(table(spark, [("NYSE", "A", "Old"), ("NASDAQ", "B", "Gone"), ("OTHER", "C", "Kept")], SYMBOLS))

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from barwright.operators.loading import to_bars
 from barwright.operators.statistics import rolling_statistics
+from barwright.plans import restatement
 from barwright.schemas import BARS, LANDED_BARS, PRICE, TEXT, schema
+from barwright.sources import files as file_operations
 from barwright.sources.partitioned import PartitionedTable
-from barwright.sources.text import parse_price_lines, read_deliveries, read_lines
+from barwright.sources.text import read_lines
 from barwright.streaming import collect, load, monitors
 from tests.support import Stopped, bar, data_files, day, in_order, landed, landed_table, rows, table, write_lines
 
@@ -42,15 +43,15 @@ def deliver(spark, market) -> Callable[[list], DataFrame]:
 def stop_and_resume(monkeypatch) -> Callable:
     """Run a stream that is stopped just after its first write of some kind, then run it to its end."""
 
-    def run(start: Callable, method: str) -> None:
-        write = getattr(PartitionedTable, method)
+    def run(start: Callable, method: str, owner: object = PartitionedTable) -> None:
+        write = getattr(owner, method)
 
         def write_and_stop(*arguments):
             write(*arguments)
             raise Stopped
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-            patch.setattr(PartitionedTable, method, write_and_stop)
+            patch.setattr(owner, method, write_and_stop)
             start().awaitTermination()
         start().awaitTermination()
 
@@ -80,8 +81,7 @@ def test_a_file_that_arrives_with_an_old_timestamp_is_still_collected(spark, mar
 
 def test_a_running_collector_finds_labelled_files_in_a_spool_that_started_empty(spark, market):
     spool, landing = market.folders("spool")["NYSE"], market.folders("landing")["NYSE"]
-    settings = {"labels": ["file_id"], "every": "1 second"}
-    stream = collect.collect_spool(spark, "NYSE", spool, landing, market.checkpoint(), **settings)
+    stream = collect.collect_spool(spark, "NYSE", spool, landing, market.checkpoint(), every="1 second")
     try:
         write_lines(market.path("upload", "prices.txt"), ["A,1"])
         os.rename(market.path("upload"), f"{spool}/file_id=7")
@@ -94,15 +94,39 @@ def test_a_running_collector_finds_labelled_files_in_a_spool_that_started_empty(
 def test_the_manifest_counts_each_file_once(spark, market, stop_and_resume):
     spool = {"NYSE": market.folders("spool")["NYSE"]}
     for name in ("one.txt", "two.txt"):
-        write_lines(f"{spool['NYSE']}/{name}", ["é,,,,,,", ""])
-    deliveries = read_deliveries(spark, spool, stream=True, files_per_batch=1)
-    stop_and_resume(lambda: collect.keep_manifest(deliveries, market.path("manifest"), market.checkpoint()), "replace")
+        write_lines(f"{spool['NYSE']}/{name}", ["\ufeffé,,,,,,", ""])
+    places = spool, market.path("manifest"), market.checkpoint()
+    stop_and_resume(lambda: collect.keep_manifest(spark, *places, files_per_step=1), "replace")
     manifest = rows(collect.read_manifest(spark, market.path("manifest")))
-    assert [(os.path.basename(row[1]), *row[2:]) for row in manifest] == [("one.txt", 2, 8, 1), ("two.txt", 2, 8, 1)]
+    assert [(os.path.basename(row[1]), *row[2:]) for row in manifest] == [("one.txt", 2, 11, 1), ("two.txt", 2, 11, 1)]
 
 
-@pytest.mark.parametrize("files_per_batch", [1, None])
-def test_the_oldest_file_wins_the_load(spark, market, stop_and_resume, files_per_batch):
+@pytest.mark.parametrize("files_per_step", [8, 1_000])
+def test_collected_files_load_as_the_spool_itself_would(spark, market, stop_and_resume, files_per_step):
+    spool, landing = market.folders("spool")["NYSE"], market.folders("landing")["NYSE"]
+    for age in range(20):
+        path = f"{spool}/[{99 - age}] é%.txt"
+        write_lines(path, [f"SHARED,06-Feb-2017,1,1,1,1,{age + 1}"])
+        os.utime(path, (1_486_000_000 + age,) * 2)
+    # The stated arrivals contradict the modification times, and the first of these files is cut in several.
+    running = [f"RUNNING,06-Feb-2017,1,1,1,1,{volume}" for volume in range(1, 10_001)]
+    write_lines(f"{spool}/arrived_at=2017-01-02 10%3A00/file_id=10/a.txt", ["RUNNING,06-Feb-2017,1,1,1,1,99999"])
+    write_lines(f"{spool}/arrived_at=2017-01-02 10%3A00/file_id=9/b.txt", running)
+
+    def start_collecting():
+        checkpoint = market.checkpoint("collect")
+        return collect.collect_spool(spark, "NYSE", spool, landing, checkpoint, 30_000, files_per_step=files_per_step)
+
+    stop_and_resume(start_collecting, "move", file_operations)
+    assert read_lines(spark, {"NYSE": landing}).count() == 10_021
+    assert max(path.stat().st_size for path in data_files(landing)) <= 30_000
+    history, checkpoint = market.history(), market.checkpoint("load")
+    load.load_continuously({"NYSE": landing}, history, checkpoint, files_per_step=files_per_step).awaitTermination()
+    assert rows(history.read(), "symbol", "volume") == [("RUNNING", 10_000), ("SHARED", 1)]
+
+
+@pytest.mark.parametrize("files_per_step", [1, 1_000])
+def test_the_oldest_file_wins_the_load(spark, market, stop_and_resume, files_per_step):
     landing, history = {"NYSE": market.folders("landing")["NYSE"]}, market.history()
     history.append(table(spark, [bar("A", "2017-02-06")] * 2))
     deliveries = {
@@ -112,8 +136,7 @@ def test_the_oldest_file_wins_the_load(spark, market, stop_and_resume, files_per
     for age, (name, lines) in enumerate(deliveries.items()):
         write_lines(f"{landing['NYSE']}/{name}", lines)
         os.utime(f"{landing['NYSE']}/{name}", (1_486_000_000 + age,) * 2)
-    bars = to_bars(parse_price_lines(read_deliveries(spark, landing, stream=True, files_per_batch=files_per_batch)))
-    stop_and_resume(lambda: load.load_continuously(bars, history, market.checkpoint()), "append")
+    stop_and_resume(lambda: load.load_continuously(landing, history, market.checkpoint(), None, files_per_step), "append")
     loaded = [bar("A", "2017-02-07", 2, 6), bar("B", "2017-02-07", 4, 7), bar(None, None, None, None)]
     assert rows(history.read()) == in_order([bar("A", "2017-02-06")] * 2 + loaded)
 
@@ -134,6 +157,23 @@ def test_a_late_session_revises_and_withdraws_statistics(spark, market, deliver,
     assert rows(statistics.read()) == rows(rolling_statistics(history.read()).where("trade_date > '2017-02-06'"))
 
 
+def test_only_listings_with_new_bars_are_recomputed(spark, market, deliver, monkeypatch):
+    history, statistics, recomputed = market.history(), market.statistics(), []
+    late, *known = [bar(symbol, f"2017-02-0{number}") for symbol in "ABC" for number in (7, 6, 8)]
+    history.append(table(spark, known))
+    statistics.replace(rolling_statistics(history.read()))
+
+    def observed(bars, *more):
+        recomputed.append(rows(bars.select("symbol").distinct()))
+        return rolling_statistics(bars, *more)
+
+    monkeypatch.setattr(restatement, "rolling_statistics", observed)
+    stream = [deliver([landed(1, 1, "2017-02-09", row)]) for row in (known[3], late)][-1]
+    load.keep_statistics(stream, history, statistics, {}, market.checkpoint()).awaitTermination()
+    assert recomputed == [[("A",)]]
+    assert rows(statistics.read()) == rows(rolling_statistics(history.read()))
+
+
 @pytest.mark.parametrize("files", [FILES, FILES[::-1]], ids=["in_order", "out_of_order"])
 def test_quotes_follow_corrections(spark, market, deliver, stop_and_resume, files):
     quotes = monitors.quote_table(spark, market.path("quotes"))
@@ -145,7 +185,7 @@ def test_quotes_follow_corrections(spark, market, deliver, stop_and_resume, file
 def test_totals_count_corrected_bars_once(spark, market, deliver, stop_and_resume):
     totals = monitors.totals_table(spark, market.path("totals"))
     stream = [deliver(bars) for bars in FILES[::-1]][-1]
-    stop_and_resume(lambda: monitors.keep_session_totals(stream, totals, market.checkpoint()), "replace")
+    stop_and_resume(lambda: monitors.keep_session_totals(stream, totals, market.checkpoint()), "rewrite")
     assert rows(totals.read().drop("xchange", "month")) == [
         (day("2017-02-07"), 1, 1, 1, 20),
         (day("2017-02-08"), 3, 1, 2, 350),
@@ -159,6 +199,18 @@ def test_a_correction_can_cost_the_lead(spark, market, deliver):
         assert rows(leaders.read(), "position", "symbol", "total_volume") == expected
 
 
+def test_leaders_count_a_repeated_batch_once_and_keep_one_row_per_bar(spark, market, deliver, stop_and_resume):
+    leaders = monitors.leaders_table(spark, market.path("leaders"))
+    stream = [deliver(bars) for bars in FILES][-1]
+    stop_and_resume(lambda: monitors.keep_volume_leaders(stream, leaders, market.checkpoint()), "rewrite")
+    other_day = data_files(market.checkpoint("versions", "xchange=NYSE", "trade_date=2017-02-07"))
+    deliver([landed(3, 1, "2017-02-10", bar("B", "2017-02-08", volume=None))])
+    monitors.keep_volume_leaders(stream, leaders, market.checkpoint()).awaitTermination()
+    assert rows(leaders.read(), "position", "symbol", "total_volume") == [(1, "A", 70), (2, "B", None)]
+    assert spark.read.parquet(market.checkpoint("versions")).count() == 3
+    assert other_day and all(path.exists() for path in other_day)
+
+
 def test_an_alert_is_not_repeated_after_a_restart(spark, market, deliver, stop_and_resume):
     ranges = table(spark, [("NYSE", "A", 9, 10)], schema(xchange=TEXT, symbol=TEXT, low_52w=PRICE, high_52w=PRICE))
     alerts = monitors.alert_table(spark, market.path("alerts"))
