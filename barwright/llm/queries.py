@@ -1,7 +1,4 @@
-"""Ready-made queries over a corpus: a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``.
-
-Where SQL can say what a query returns, a ``..._SQL`` constant in DuckDB's dialect follows it.
-"""
+"""Ready-made queries over a corpus: a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -31,7 +31,7 @@ def test_the_search_returns_exactly_the_entries_above_the_threshold(threshold):
         )
 
     full = [bm25(set(entry), entry) for entry in entries]
-    scores = {(q, e): bm25(query, entry) / full[e] for q, query in enumerate(queries) for e, entry in enumerate(entries)}
+    scores = {(q, e): bm25(queries[q], entries[e]) / full[e] for q in range(150) for e in range(150)}
     index = Bm25Index(np.concatenate(entries), np.array([*map(len, entries)]), threshold)
     asked, terms = np.array([(number, term) for number, query in enumerate(queries) for term in query & set(spread)]).T
     hits = index.search(asked, np.searchsorted(index.vocabulary, terms))
@@ -61,7 +61,10 @@ def test_planted_items_are_found_and_nothing_else(spark, index_chars):
         (42, [*items[42][0], "Answer:", "42"], "question_and_answer"),
     ]
     planted += [(6, whole[6], "question_and_answer")] * 70
-    texts = [" ".join(random_words(rng, 20 + n) + words + random_words(rng, n % 3 * 90)) for n, (_, words, _) in enumerate(planted)]
+    texts = [
+        " ".join(random_words(rng, 20 + number) + words + random_words(rng, number % 3 * 90))
+        for number, (_, words, _) in enumerate(planted)
+    ]
     texts += [" ".join(random_words(rng, 60_000) + whole[7]), *ODD_TEXTS]
     listed = [(number, " ".join(question), " ".join(answer)) for number, (question, answer) in enumerate(items)]
     benchmark = frame(spark, [*listed, listed[0], (90, None, None), (None, "", "?")], ITEMS)

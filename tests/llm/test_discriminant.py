@@ -22,7 +22,8 @@ def test_scores_equal_the_textbook_formula(spark):
     texts = [prose(rng, rng.randint(20, 120 + 100 * (number % 2))) for number in range(80)] + ODD_TEXTS
     known = [(number, number % 2) for number in range(80)]
     docs = documents(spark, texts)
-    model = fit_quality_model(measure(docs), labels(spark, [*known, *known[:9], (80, None), (None, 1), (81, 7)]), 0.2, 0.3)
+    ignored = [*known[:9], (80, None), (None, 1), (81, 7)]
+    model = fit_quality_model(measure(docs), labels(spark, known + ignored), pooling=0.2, shrinkage=0.3)
 
     points = features(measure_texts([text or "" for text in texts]))
     classes = [points[label:80:2] for label in (0, 1)]

@@ -25,7 +25,7 @@ def all_pairs_groups(texts: list, forest: Forest) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def corpus() -> list:
-    """A cloud of copies on both sides of the threshold, a drifting chain, pairs right at the threshold and odd texts."""
+    """A cloud of copies on both sides of the threshold, a drifting chain, pairs right on it and odd texts."""
     rng = random.Random(1)
     original, chain = random_words(rng, 120), [random_words(rng, 100)]
     for _ in range(25):
@@ -54,7 +54,8 @@ def test_pairs_at_the_threshold_stay_together_as_often_as_asked():
     forest, together = Forest(3, 80, recall=0.9), 0
     for trial in range(400):
         shingles = mix(np.arange(200) + 1_000 * trial)
-        tokens = np.array([np.frombuffer(forest.minwise_tokens(each), np.uint16) for each in (shingles[:180], shingles[20:])])
+        both = forest.minwise_tokens(shingles[:180]) + forest.minwise_tokens(shingles[20:])
+        tokens = np.frombuffer(both, np.uint16).reshape(2, -1)
         nodes, sets = np.tile(np.array(forest.roots()).view(np.uint64), 2), np.repeat([0, 1], forest.trees)
         for _ in range(STEPS):
             nodes, sets = forest.descend(nodes, sets, tokens)
