@@ -14,11 +14,14 @@ from barwright.arguments import as_date, as_exchange, as_identifier, as_month
 from barwright.market import Market
 from barwright.operators.loading import to_bars
 from barwright.plans import declare, load, maintenance, publish, reports, restatement
+from barwright.plans.migration import migrate_records
+from barwright.plans.revisions import RevisionTable
 from barwright.plans.steps import StepFailed
 from barwright.session import get_session
 from barwright.sources.database import StatisticsDatabase
 from barwright.sources.deliveries import exchange_folders, read_deliveries
 from barwright.sources.inbox import read_landed_rows
+from barwright.sources.tables import record_files
 from barwright.sources.text import PRICE_FORMAT, read_history_files, read_symbol_files
 from barwright.streaming import monitors
 from barwright.streaming.collect import FILE_BYTES, collect_spool, keep_manifest
@@ -49,8 +52,7 @@ def _publisher(market: Market, options: argparse.Namespace) -> publish.Publisher
 
 def _create_tables(market: Market, options: argparse.Namespace) -> None:
     """Declare the market's tables and view in the catalog."""
-    landing, symbol_lists = market.path("landing"), market.folders("symbol_lists")
-    declare.create_tables(market.catalog(), landing, symbol_lists, market.history(), market.records().root)
+    declare.create_standard_tables(market)
 
 
 def _collect(market: Market, options: argparse.Namespace) -> None:
@@ -110,6 +112,12 @@ def _export(market: Market, options: argparse.Namespace) -> None:
     publish.export_records(market.records(), _database(market, options), market.rejected_records(), days)
 
 
+def _migrate_records(market: Market, options: argparse.Namespace) -> None:
+    """Move an archive of text records into the typed statistics table."""
+    archive, left_out = record_files(market.spark, options.source), market.path("unmigrated_records")
+    migrate_records(archive, market.exchanges, market.statistics(), market.catalog(), left_out)
+
+
 def _reports(market: Market, options: argparse.Namespace) -> None:
     """Write one month's five top-ten reports."""
     month = f"{options.month:%Y-%m}"
@@ -127,6 +135,13 @@ def _merge(market: Market, options: argparse.Namespace) -> None:
     maintenance.merge_corrections(market.history(), to_bars(_inbox(market, options)))
 
 
+def _keep_revisions(market: Market, options: argparse.Namespace) -> None:
+    """Add landed rows to the table of bar versions, which the first run starts from the history."""
+    revisions = RevisionTable(market.spark, market.path("revisions"))
+    revisions.start(market.history().read())
+    revisions.add(to_bars(_inbox(market, options)))
+
+
 def _restate(market: Market, options: argparse.Namespace) -> None:
     """Load the late bars in the landing folders, and repair the statistics that they affect."""
     landed_bars = to_bars(PRICE_FORMAT.parse(read_deliveries(market.spark, market.folders("landing"))))
@@ -197,7 +212,7 @@ _OPTIONS = {
     "--month": {"type": _checked(as_month), "required": True, "help": "the month, like 2017-01"},
     "--every": {"help": "keep running, and look for new files at this interval, like '1 minute'"},
     "--file-bytes": {"type": int, "default": FILE_BYTES, "help": "the greatest size of a landing file"},
-    "--source": {"required": True, "help": "the text history, with a folder like xchange=NYSE per exchange"},
+    "--source": {"required": True, "help": "the text files, with a folder like xchange=NYSE per exchange"},
     "--inbox": {"required": True, "help": "a Parquet table of landed rows"},
     "--jdbc-url": {"required": True, "help": "the address of the database"},
     "--jdbc-table": {"type": _checked(as_identifier), "default": "daily_statistics", "help": "the target table"},
@@ -215,9 +230,11 @@ _JOBS: dict[str, tuple[Callable[[Market, argparse.Namespace], None], list[str]]]
     "backfill": (_backfill, ["--first", "--last", "--weekends", *_JDBC]),
     "records": (_records, ["--date"]),
     "export": (_export, ["--date", *_JDBC]),
+    "migrate-records": (_migrate_records, ["--source"]),
     "reports": (_reports, ["--month"]),
     "quarantine": (_quarantine, ["--inbox"]),
     "merge": (_merge, ["--inbox"]),
+    "keep-revisions": (_keep_revisions, ["--inbox"]),
     "restate": (_restate, []),
     "compact": (_compact, []),
     "refresh-symbols": (_refresh_symbols, []),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.prices import exact_change_order, percent_change
+from barwright.session import store
 
 
 def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -33,6 +34,23 @@ def top_movers(rows: DataFrame, group: Sequence[str], start: str, end: str, coun
     )
 
 
+def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0 and by an ``order`` without ties, and the ``group_rows``.
+
+    A range sort cuts the groups into slices. Each is numbered on its own and shifted by the sizes of those before it.
+    """
+    sliced = store(rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id()))
+    whole_group = Window.partitionBy(*group)
+    shifts = sliced.groupBy(*group, "slice").count().select(
+        *group,
+        "slice",
+        (F.sum("count").over(whole_group.orderBy("slice")) - F.col("count")).alias("shift"),
+        F.sum("count").over(whole_group).alias("group_rows"),
+    )
+    position = F.col("shift") + F.row_number().over(Window.partitionBy(*group, "slice").orderBy(*order)) - 1
+    return sliced.join(shifts, [*group, "slice"]).withColumn("position", position).drop("slice", "shift")
+
+
 def _value_range(value: str, resolution: float) -> Column:
     """Cut the number line into ranges about 1.5% wide, numbered in order.
 

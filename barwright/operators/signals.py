@@ -33,21 +33,27 @@ def new_highs_and_lows(history: DataFrame) -> DataFrame:
     return range_breaks(rolling.with_year_range(bars, include_own_bar=False))
 
 
-def average_crossovers(history: DataFrame) -> DataFrame:
-    """The days on which the 50-day average crossed the 200-day average. Days on which they are equal wait."""
+def with_crossovers(history: DataFrame, values: Sequence[str] = ("close",)) -> DataFrame:
+    """Every traded bar with its two moving averages and, if they crossed on that day, the ``direction``.
+
+    It is ``up`` or ``down`` as the 50-day average passed the 200-day average. Days on which they are equal wait.
+    """
     lookbacks = [FIFTY_DAYS, TWO_HUNDRED_DAYS]
-    bars = rolling.with_lookbacks(traded_bars(history, ["close"]), sessions(history), lookbacks)
-    fast, slow = F.col("moving_avg_50d"), F.col("moving_avg_200d")
+    bars = rolling.with_lookbacks(traded_bars(history, values), sessions(history), lookbacks)
+    fast, slow, side = F.col("moving_avg_50d"), F.col("moving_avg_200d"), F.col("side")
     return (
         rolling.with_means(bars, moving_avg_50d=("close", FIFTY_DAYS), moving_avg_200d=("close", TWO_HUNDRED_DAYS))
-        .where(fast != slow)
-        .withColumn("direction", F.when(fast > slow, "up").otherwise("down"))
-        .withColumn("crossed", F.col("direction") != F.lag("direction").over(in_date_order()))
-        .where("crossed")
-        .select(*BAR_KEY, "direction", fast, slow)
+        .withColumn("side", F.when(fast > slow, "up").when(fast < slow, "down"))
+        .withColumn("direction", F.when(side != F.expr("lag(side) IGNORE NULLS").over(in_date_order()), side))
     )
 
 
+def average_crossovers(history: DataFrame) -> DataFrame:
+    """The days on which the 50-day average crossed the 200-day average."""
+    crossings = with_crossovers(history).where("direction IS NOT NULL")
+    return crossings.select(*BAR_KEY, "direction", "moving_avg_50d", "moving_avg_200d")
+
+
 def unusual_volumes(history: DataFrame, multiple: int = 3) -> DataFrame:
     """The bars with at least ``multiple`` times the published 30-day average volume, which includes them."""
     bars = rolling.with_lookbacks(traded_bars(history, ["volume"]), sessions(history), [THIRTY_DAYS])

@@ -30,6 +30,8 @@ _ROUNDING = 0.01 / math.sqrt(12)
 # In units of that noise: the least gap, and by how much more than `_CLOSE_MATCH` it may miss with the volume's support.
 _CLEAR_GAP = 5
 _LOOSE_MATCH = 3
+# Fractions lie so close together that with more noise than this, every gap would match one.
+_FRACTION_NOISE = 0.02
 # How far a gap may miss its terms without that support. News often moves a price by about a fraction's size.
 _CLOSE_MATCH = 0.025
 _EXACT_MATCH = 0.001
@@ -102,7 +104,7 @@ def _likeliest_terms() -> Column:
         is_round = (more <= 10) | (more % F.when(more <= 50, 5).otherwise(25) == 0)
         return weighed(more, 1, F.when(is_round, 0.0).otherwise(_ODD_RARITY))
 
-    fractions = F.transform(F.lit([*map(list, _FRACTIONS)]), lambda terms: weighed(terms[0], terms[1], _FRACTION_RARITY))
+    fractions = F.transform(F.lit([*map(list, _FRACTIONS)]), lambda pair: weighed(pair[0], pair[1], _FRACTION_RARITY))
     return F.array_min(F.concat(F.transform(F.lit([1, 5, 25]), whole), fractions))
 
 
@@ -138,6 +140,7 @@ def detect_splits(history: DataFrame) -> DataFrame:
         # Spark would copy a plain expression into each of the filters below. A generator is evaluated once.
         .withColumn("terms", F.explode(F.array(_likeliest_terms())))
         .where(F.col("terms.miss") <= F.when(fewer == 1, _CLOSE_MATCH).otherwise(_EXACT_MATCH) + leeway)
+        .where((fewer == 1) | (F.col("noise") <= _FRACTION_NOISE))
         .where(F.abs(F.log(median("before") / median("after")) / size - 1) <= _SHIFT_TOLERANCE)
         .where(confirmed | supported | ~more.isin(10, 100, 1_000, 10_000))
         .select(
@@ -150,6 +153,45 @@ def detect_splits(history: DataFrame) -> DataFrame:
     )
 
 
+def announced_splits(history: DataFrame, notices: DataFrame) -> DataFrame:
+    """The splits that the ``notices`` stand by, each dated on its listing's first bar from the announced date on.
+
+    The last notice of each action counts, unless it withdraws the split or lacks positive terms, and so does the last
+    that falls on a bar. Splits before a listing's second bar or after its last are left out, as no bar could show them.
+    """
+
+    def last_by(rows: DataFrame, *key: str) -> DataFrame:
+        order = ["announced_at", "notice_id"]
+        others = [name for name in rows.columns if name not in (*order, *key)]
+        return rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("last")).select(*key, "last.*")
+
+    standing = last_by(notices, "action_id").where("NOT withdrawn AND new_shares > 0 AND old_shares > 0")
+    bars = traded_bars(history, ["close"]).where("close > 0")
+    days = bars.groupBy(*LISTING).agg(F.collect_list("trade_date").alias("days"))
+    marks = (
+        last_by(standing, *LISTING, "ex_date")
+        .join(days, LISTING)
+        .where("array_min(days) < ex_date AND ex_date <= array_max(days)")
+        .withColumn("trade_date", F.expr("array_min(filter(days, day -> day >= ex_date))"))
+    )
+    return last_by(marks.drop("days"), *BAR_KEY).select(*BAR_KEY, "new_shares", "old_shares")
+
+
+def compare_splits(announced: DataFrame, detected: DataFrame) -> DataFrame:
+    """Both sides' terms for each split of either, and a ``status`` that says whether they agree."""
+
+    def terms(splits: DataFrame, side: str) -> DataFrame:
+        return splits.selectExpr(*BAR_KEY, f"new_shares AS {side}_new", f"old_shares AS {side}_old")
+
+    status = (
+        F.when(F.isnull("detected_new"), "undetected")
+        .when(F.isnull("announced_new"), "unannounced")
+        .when(F.expr("bigint(announced_new) * detected_old = bigint(detected_new) * announced_old"), "matched")
+        .otherwise("other_terms")
+    )
+    return terms(announced, "announced").join(terms(detected, "detected"), BAR_KEY, "full").withColumn("status", status)
+
+
 def adjust_for_splits(history: DataFrame, splits: DataFrame) -> DataFrame:
     """One bar per key, restated in today's shares.
 

@@ -12,11 +12,13 @@ from collections.abc import Callable
 
 from barwright.queries import (
     analytics,
+    application,
     learning,
     loading,
     monthly,
     publishing,
     quality,
+    research,
     statistics,
     streams,
     symbols,
@@ -25,7 +27,8 @@ from barwright.queries import (
 
 def by_name() -> dict[str, Callable]:
     """Every query, under the name of its function."""
-    modules = [loading, statistics, publishing, monthly, symbols, quality, analytics, learning, streams]
+    modules = [loading, statistics, publishing, streams, application]
+    modules += [monthly, symbols, quality, analytics, research, learning]
     return {
         name: function
         for module in modules

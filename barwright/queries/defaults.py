@@ -5,3 +5,7 @@ LOAD_DATE = "2017-02-06"
 REPORT_MONTH = "2017-01"
 TRAINING_CUTOFF = "2017-01-01"
 BACKFILL_RANGES = {"NASDAQ": ("2017-01-16", "2017-01-30"), "NYSE": ("2017-01-09", "2017-01-30")}
+# The spool's files come in two waves around this time. The bulk run covers this range, and the daily run the next day.
+SECOND_WAVE = "2017-03-08 00:00:00"
+CATCH_UP_RANGE = ("2017-02-06", "2017-03-13")
+FINAL_DATE = "2017-03-14"

@@ -8,6 +8,7 @@ from barwright.operators.loading import ACCEPTED, to_bars
 from barwright.operators.sessions import active_rows
 from barwright.operators.statistics import rolling_statistics
 from barwright.plans import load, maintenance, restatement
+from barwright.plans.revisions import RevisionTable
 from barwright.queries import sql
 from barwright.queries.defaults import RUN_DATE
 from barwright.queries.restore import restore_files, restore_history, scratch_market
@@ -128,3 +129,26 @@ RESTATE_AFTER_LATE_BARS_SQL = f"""
         r.* EXCLUDE (xchange, symbol, trade_date, measures)
     FROM published p FULL JOIN restated r USING (xchange, symbol, trade_date)
     WHERE p.measures IS DISTINCT FROM r.measures"""
+
+
+def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a table of bar versions from the history, add the landed files, and return every version with its span."""
+    data, revisions = Dataset(spark, data_dir), RevisionTable(spark, scratch_market(spark).path("revisions"))
+    revisions.start(data.history())
+    revisions.add(to_bars(data.landed_rows()))
+    return revisions.read()
+
+
+BAR_REVISION_HISTORY_SQL = f"""
+    WITH deliveries AS (
+        SELECT {sql.BAR_COLUMNS}, CAST(NULL AS TIMESTAMP) AS known_from FROM {sql.ALL_BARS}
+        UNION ALL
+        (SELECT DISTINCT ON (xchange, symbol, trade_date, arrived_at) {sql.BAR_COLUMNS}, arrived_at
+        FROM {sql.LANDED_BARS} WHERE {sql.KEYED} ORDER BY {sql.LAST_DELIVERY})),
+    changes AS (
+        SELECT *, (open, high, low, close, volume) AS bar FROM deliveries
+        QUALIFY bar IS DISTINCT FROM
+            lag(bar) OVER (PARTITION BY xchange, symbol, trade_date ORDER BY known_from NULLS FIRST))
+    SELECT xchange, symbol, trade_date, CAST(row_number() OVER w AS INT) AS version, known_from,
+        lead(known_from) OVER w AS known_until, open, high, low, close, volume
+    FROM changes WINDOW w AS (PARTITION BY xchange, symbol, trade_date ORDER BY known_from NULLS FIRST)"""

@@ -47,16 +47,21 @@ def repairable_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPAIRABLE_BARS_SQL = f"""
     WITH broken AS (
-        SELECT * FROM {sql.ALL_BARS} WHERE open NOT BETWEEN low AND high OR close NOT BETWEEN low AND high),
+        SELECT * FROM {sql.ALL_BARS}
+        WHERE open NOT BETWEEN low AND high OR close NOT BETWEEN low AND high OR high >= 8 * low),
     scaled AS (SELECT *, unnest([0.01, 0.1, 10, 100]) AS factor FROM broken),
     edited AS (
         SELECT * REPLACE (low AS high, high AS low), 'swapped_range' AS repair FROM broken
         UNION ALL BY NAME
         SELECT * REPLACE (TRY_CAST(open * factor AS DECIMAL(9,2)) AS open), 'slipped_open' AS repair FROM scaled
         UNION ALL BY NAME
-        SELECT * REPLACE (TRY_CAST(close * factor AS DECIMAL(9,2)) AS close), 'slipped_close' AS repair FROM scaled)
+        SELECT * REPLACE (TRY_CAST(close * factor AS DECIMAL(9,2)) AS close), 'slipped_close' AS repair FROM scaled
+        UNION ALL BY NAME
+        SELECT * REPLACE (TRY_CAST(high * factor AS DECIMAL(9,2)) AS high), 'slipped_high' AS repair FROM scaled
+        UNION ALL BY NAME
+        SELECT * REPLACE (TRY_CAST(low * factor AS DECIMAL(9,2)) AS low), 'slipped_low' AS repair FROM scaled)
     SELECT {sql.BAR_COLUMNS}, repair FROM edited
-    WHERE low > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high
+    WHERE low > 0 AND high <= 2 * low AND open BETWEEN low AND high AND close BETWEEN low AND high
     QUALIFY count(*) OVER (PARTITION BY xchange, symbol, trade_date) = 1"""
 
 

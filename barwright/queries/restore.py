@@ -62,14 +62,17 @@ def restore_files(market: Market, area: str, lines: DataFrame, labels: Sequence[
 
 
 def replay(
-    rows: DataFrame, deliver: Callable[[DataFrame], object], start: Callable[[], Iterable[StreamingQuery]]
+    rows: DataFrame,
+    deliver: Callable[[DataFrame], object],
+    start: Callable[[], Iterable[StreamingQuery]],
+    second_wave: str | None = None,
 ) -> None:
     """Deliver all ``rows`` in two waves by arrival time, and run the streams of ``start`` after each.
 
-    The streams stop in between, so the second wave finds them resuming from their checkpoints.
+    The ``second_wave`` starts halfway unless its time is given. It finds the streams resuming from their checkpoints.
     """
-    halfway = rows.agg(F.percentile_approx("arrived_at", 0.5, 100).cast("string")).first()[0]
-    is_early = F.col("arrived_at") <= F.lit(halfway).cast("timestamp_ntz")
+    second_wave = second_wave or rows.agg(F.percentile_approx("arrived_at", 0.5, 100).cast("string")).first()[0]
+    is_early = F.col("arrived_at") < F.lit(second_wave).cast("timestamp_ntz")
     for wave in (rows.where(is_early), rows.where(~is_early)):
         deliver(wave)
         await_all(start())

@@ -131,14 +131,23 @@ def with_trade_date(rows: str) -> str:
     return f"(SELECT *, if({valid}, CAST(try_strptime({text}, '%d-%b-%Y') AS DATE), NULL) AS trade_date FROM {rows})"
 
 
-def history_with_first_loads(landed_bars: str, where: str = "true") -> str:
-    return f"""(SELECT {BAR_COLUMNS} FROM bar_history
+def history_with_first_loads(landed_bars: str, where: str = "true", history: str = "bar_history") -> str:
+    return f"""(SELECT {BAR_COLUMNS} FROM {history}
         UNION ALL
         SELECT {BAR_COLUMNS} FROM {one_per_key(landed_bars, FIRST_DELIVERY, where)} n
-        ANTI JOIN bar_history h ON h.xchange = n.xchange
+        ANTI JOIN {history} h ON h.xchange = n.xchange
             AND h.symbol IS NOT DISTINCT FROM n.symbol AND h.trade_date IS NOT DISTINCT FROM n.trade_date)"""
 
 
+def records(lines: str) -> str:
+    return f"""(SELECT xchange, trade_date, {_text(1)} AS symbol, {_price(2)} AS prev_close, {_price(3)} AS open,
+        {_price(4)} AS close, {_text(5)} AS day_range, {_count(6)} AS volume, {_text(7)} AS year_range,
+        {_count(8)} AS avg_30d_volume, {_count(9)} AS avg_10d_volume, {_text(10)} AS chg_52w_volume,
+        {_price(11)} AS moving_200d_avg, {_price(12)} AS moving_50d_avg, line, fields
+        FROM (SELECT * REPLACE ([if(field LIKE '''%''', field[2:-2], field) FOR field IN fields] AS fields)
+            FROM {_split(lines, "','")}))"""
+
+
 ALL_BARS = one_per_key("bar_history", GREATEST_VERSION, KEYED)
 TRADED_BARS = traded_bars()
 SESSIONS = sessions()
@@ -162,9 +171,14 @@ SPOOL_ROWS = f"""(SELECT xchange, arrived_at, file_id, {_text(1)} AS symbol, {_t
     FROM {_split("spool_lines", "','")})"""
 NEXT_SYMBOLS = f"""(SELECT xchange, {_text(1)} AS symbol, {_text(2)} AS company
     FROM {_split("symbol_list_lines", "chr(9)")})"""
-RECORDS = f"""(SELECT xchange, trade_date, {_text(1)} AS symbol, {_price(2)} AS prev_close, {_price(3)} AS open,
-    {_price(4)} AS close, {_text(5)} AS day_range, {_count(6)} AS volume, {_text(7)} AS year_range,
-    {_count(8)} AS avg_30d_volume, {_count(9)} AS avg_10d_volume, {_text(10)} AS chg_52w_volume,
-    {_price(11)} AS moving_200d_avg, {_price(12)} AS moving_50d_avg, line, fields
-    FROM (SELECT * REPLACE ([if(field LIKE '''%''', field[2:-2], field) FOR field IN fields] AS fields)
-        FROM {_split("statistics_lines", "','")}))"""
+RECORDS = records("statistics_lines")
+RECORD_LINE = """array_to_string([coalesce(field, '*') FOR field IN [
+        symbol, prev_close::VARCHAR, open::VARCHAR, close::VARCHAR,
+        '''' || day_low || '-' || day_high || '''',
+        volume::VARCHAR,
+        '''' || regexp_replace(low_52w::VARCHAR, '0$', '')
+            || '-' || regexp_replace(high_52w::VARCHAR, '0$', '') || '''',
+        printf('%010d', avg_volume_30d), printf('%010d', avg_volume_10d),
+        '''' || if(close_change_52w < 0, '', '+') || close_change_52w || '''',
+        printf('%09.2f', moving_avg_200d), printf('%09.2f', moving_avg_50d),
+        '''' || xchange || '''', '''' || trade_date || '''']], ',')"""

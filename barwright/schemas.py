@@ -1,6 +1,7 @@
 """The columns and types of everything that the library reads or stores."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -87,3 +88,16 @@ RECORD_FIELDS = schema(
 
 RECORD_LINES = schema(xchange=TEXT, trade_date=TEXT, line=TEXT)
 RECORDS = StructType([*schema(xchange=TEXT, trade_date=TEXT), *RECORD_FIELDS])
+
+# Announcements of splits. A later notice of an action replaces the earlier ones.
+SPLIT_NOTICES = schema(
+    notice_id=COUNT,
+    action_id=COUNT,
+    announced_at=TimestampNTZType(),
+    xchange=TEXT,
+    symbol=TEXT,
+    ex_date=DATE,
+    new_shares=IntegerType(),
+    old_shares=IntegerType(),
+    withdrawn=BooleanType(),
+)

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barwright.operators.symbols import tag_by_exchange
-from barwright.schemas import BARS, DELIVERED_LINES, LANDED_ROWS, RECORD_LINES, SYMBOL_FIELDS, TEXT, schema
+from barwright.schemas import (
+    BARS,
+    DELIVERED_LINES,
+    LANDED_ROWS,
+    RECORD_LINES,
+    SPLIT_NOTICES,
+    SYMBOL_FIELDS,
+    TEXT,
+    schema,
+)
 
 EXCHANGES = ("NASDAQ", "NYSE")
 
@@ -43,6 +52,10 @@ class Dataset:
         """The lines of statistics files that were published earlier."""
         return self._table("statistics_lines", RECORD_LINES)
 
+    def split_notices(self) -> DataFrame:
+        """The announcements of share splits, which need not have been carried out."""
+        return self._table("split_notices", SPLIT_NOTICES)
+
     def _table(self, name: str, columns: StructType) -> DataFrame:
         return self.spark.read.schema(columns).parquet(f"{self.folder}/{name}.parquet")
 

@@ -41,9 +41,9 @@ class DeliveredFile(NamedTuple):
     url: str
 
     @classmethod
-    def of(cls, xchange: str, path: str, url: str, modified_micros: int) -> "DeliveredFile":
+    def of(cls, xchange: str, path: str, url: str, micros: int) -> "DeliveredFile":
         labels = dict(re.findall(r"/(arrived_at|file_id)=([^/]+)(?=/)", path))
-        arrived_at = datetime(1970, 1, 1) + timedelta(microseconds=modified_micros)
+        arrived_at = datetime(1970, 1, 1) + timedelta(microseconds=micros)
         if "arrived_at" in labels:
             stated = datetime.fromisoformat(unquote(labels["arrived_at"]))
             arrived_at = stated.astimezone(UTC).replace(tzinfo=None) if stated.tzinfo else stated
@@ -62,7 +62,7 @@ def list_files(spark: SparkSession, folders: Folders, stream: bool = False) -> D
         # An exchange that has not delivered anything yet has no folder to follow.
         files.make_folder(spark, folder)
         listed = delivery_reader(spark, stream).load(folder, "binaryFile", _LISTING, recursiveFileLookup=True)
-        return listed.selectExpr("path", "_metadata.file_path AS url", "unix_micros(modificationTime) AS modified_micros")
+        return listed.selectExpr("path", "_metadata.file_path AS url", "unix_micros(modificationTime) AS micros")
 
     return tag_by_exchange({exchange: files_in(folder) for exchange, folder in folders.items()})
 
@@ -93,7 +93,7 @@ def in_line_order() -> WindowSpec:
 
 
 def lines_of(spark: SparkSession, ordered: Sequence[DeliveredFile], first_id: int = 0) -> DataFrame:
-    """Every ``line`` of the files, with its ``xchange``, ``arrived_at``, ``file_id``, ``file_name`` and ``source_file``.
+    """Every ``line`` of the files, with ``xchange``, ``arrived_at``, ``file_id``, ``file_name`` and ``source_file``.
 
     Deliveries that state no id are numbered in order from ``first_id``.
     """

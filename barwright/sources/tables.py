@@ -73,7 +73,8 @@ class HistoryTable:
         found, stale = [], {}
         for partition in self.storage.partitions():
             exchange, *month = partition
-            if exchange in months and all(each and months[exchange][0] <= each <= months[exchange][1] for each in month):
+            first, last = months.get(exchange, (None, None))
+            if first and all(each and first <= each <= last for each in month):
                 state, path = self.storage.state(partition), self._calendar_file(partition)
                 known = files.exists(self.spark, path) and files.first_bytes(self.spark, path, _CALENDAR_BYTES).split()
                 if known and known[-1].decode() == state:
@@ -87,7 +88,8 @@ class HistoryTable:
             found.append((exchange, day))
         for partition, state in stale.items():
             # The state comes last, so that a file that was cut short is never believed.
-            files.make_file(self.spark, self._calendar_file(partition), "\n".join([*scanned[partition], state]).encode())
+            content = "\n".join([*scanned[partition], state])
+            files.make_file(self.spark, self._calendar_file(partition), content.encode())
         return sorted((exchange, day) for exchange, day in found if spans[exchange][0] <= day <= spans[exchange][1])
 
     def append(self, bars: DataFrame) -> None:

@@ -9,7 +9,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from barwright.schemas import BARS, DELIVERED_LINES, LANDED_ROWS, RECORD_LINES, SYMBOL_FIELDS, TEXT, schema
+from barwright.schemas import (
+    BARS,
+    DELIVERED_LINES,
+    LANDED_ROWS,
+    RECORD_LINES,
+    SPLIT_NOTICES,
+    SYMBOL_FIELDS,
+    TEXT,
+    schema,
+)
 from tests.support import arrow_table, bar, price
 
 EXCHANGES = ["NASDAQ", "NYSE"]
@@ -23,6 +32,7 @@ SCHEMAS = {
     "nyse_symbols": SYMBOL_FIELDS,
     "symbol_list_lines": schema(xchange=TEXT, line=TEXT),
     "statistics_lines": RECORD_LINES,
+    "split_notices": SPLIT_NOTICES,
 }
 
 _PRICES = [None, 0, -1, 0.01, 9_999_999.99, 9_999_999.98, -9_999_999.99, 200, 199.99]

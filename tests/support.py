@@ -102,7 +102,8 @@ def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     expected = run_sql(statement, data_dir)
-    assert result.columns == [column[0] for column in expected.description]
+    types = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+    assert result.dtypes == [(name, types.get(str(kind), str(kind).lower())) for name, kind, *_ in expected.description]
     assert_same_rows(rows(result), expected.fetchall())
 
 

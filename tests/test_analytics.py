@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -13,9 +14,15 @@ from barwright.operators.profiles import approx_active_symbols, approx_column_st
 from barwright.operators.quality import bar_repairs
 from barwright.operators.returns import clipped_outliers
 from barwright.operators.signals import exponential_averages
-from barwright.operators.splits import adjust_for_splits, adjusted_statistics, detect_splits
-from barwright.schemas import BARS
-from tests.support import ODD_ROWS, assert_same_rows, bar, price, rows, table, walk, weekdays
+from barwright.operators.splits import (
+    adjust_for_splits,
+    adjusted_statistics,
+    announced_splits,
+    compare_splits,
+    detect_splits,
+)
+from barwright.schemas import BARS, SPLIT_NOTICES
+from tests.support import ODD_ROWS, assert_same_rows, bar, day, price, rows, table, walk, weekdays
 
 
 def returns_of(bars: list[tuple]) -> dict:
@@ -149,6 +156,31 @@ def test_splits_on_the_run_date_and_at_the_start_of_its_year_are_undone(spark):
     ]
 
 
+def test_detected_splits_are_compared_with_the_notices_that_stand(spark):
+    days = weekdays("2016-01-04", 20)
+    history = table(spark, [bar(name, each, 20 if each >= days[10] else 40) for name in "ABC" for each in days])
+    announced = [
+        (1, "A", days[3], 2, 1, False),
+        (1, "A", day("2016-01-16"), 200, 100, False),
+        (2, "B", days[10], 2, 1, False),
+        (3, "B", day("2016-01-17"), 1, 2, False),
+        (4, "C", days[10], 2, 1, False),
+        (4, "C", days[10], 2, 1, True),
+        (5, "C", days[15], 3, 1, False),
+        (6, "C", days[0], 3, 1, False),
+        (7, "C", days[5], 0, 1, False),
+        (8, "C", None, 2, 1, False),
+    ]
+    notices = [(n, action, datetime(2016, 1, 1), "NYSE", *rest) for n, (action, *rest) in enumerate(announced)]
+    scored = compare_splits(announced_splits(history, table(spark, notices, SPLIT_NOTICES)), detect_splits(history))
+    assert rows(scored.drop("xchange")) == [
+        ("A", days[10], 200, 100, 2, 1, "matched"),
+        ("B", days[10], 1, 2, 2, 1, "other_terms"),
+        ("C", days[10], None, None, 2, 1, "unannounced"),
+        ("C", days[15], 3, 1, None, None, "undetected"),
+    ]
+
+
 def test_only_unambiguous_repairs_are_proposed(spark):
     # These corrupted bars are made up for the test.
     history = [

@@ -7,7 +7,7 @@ import pytest
 from barwright.cli import main
 from barwright.schemas import LANDED_ROWS
 from barwright.streaming.collect import read_manifest
-from tests.support import bar, day, landed, lines_in, rows, table, write_lines
+from tests.support import bar, day, landed, lines_in, price, rows, table, write_lines
 
 
 def test_from_the_spool_to_the_database(spark, market, database):
@@ -70,17 +70,34 @@ def test_from_an_inbox_to_the_live_views(spark, market):
     run("watch-quotes")
     run("watch-breakouts", "--date", "2017-01-04")
     run("merge")
+    run("keep-revisions")
 
     def stored(name: str, column: str) -> list:
         return [value for (value,) in rows(spark.read.parquet(market.path(name)), column)]
 
     assert stored("quarantine", "verdict") == ["unlisted"] * 3
-    assert stored("history", "close") == [10, 11, 15]
+    assert stored("history", "close") == stored("revisions", "close") == [10, 11, 15]
     assert stored("statistics", "prev_close") == [10, 11]
     assert (stored("quotes", "close"), stored("leaders", "total_volume")) == ([15], [300])
     assert stored("alerts", "threshold") == [11]
 
 
+def test_a_migration_accounts_for_every_line_and_can_be_repeated(spark, market):
+    def record(symbol: str, volume: int, folder: str = "2015-11-16") -> str:
+        return f"{symbol},1,1,1,'-1.005--0.5',{volume},'1-99999999',1,1,'+2.5',1,1,'NYSE','{folder}'"
+
+    # The faulty lines are made up for the test.
+    archive, lines = market.path("archive"), [record("A", 9), record("A", 10), record("A", 10), record("*", 1), "A,1"]
+    write_lines(f"{archive}/xchange=NYSE/trade_date=2015-11-16/part-0", lines)
+    write_lines(f"{archive}/xchange=NYSE/trade_date=2015-11-31/part-0", [record("A", 1, "2015-11-31")])
+    for _ in range(2):
+        assert main(["migrate-records", market.root, "NYSE", "--database", market.database, "--source", archive]) == 0
+    columns = "volume", "day_low", "day_high", "low_52w", "high_52w", "close_change_52w"
+    assert rows(market.catalog().read("daily_statistics"), *columns) == [(10, price(-1.01), -0.5, 1, None, 2.5)]
+    faults = [fault for (fault,) in rows(spark.read.parquet(market.path("unmigrated_records")), "fault")]
+    assert faults == ["bad_date", "field_count", "missing_symbol", "superseded", "superseded"]
+
+
 def test_a_relative_root_and_an_exchange_without_files(spark, market):
     write_lines(f"{market.folders('spool')['NYSE']}/prices.txt", ["A,05-Jan-2017,10,10,10,10,100"])
     for command in ("collect", "load", "create-tables"):

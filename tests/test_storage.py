@@ -1,6 +1,7 @@
 """Stored tables and the jobs that correct them, above all when they are stopped halfway."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from barwright.operators.statistics import rolling_statistics
 from barwright.plans import load, maintenance, restatement
+from barwright.plans.revisions import RevisionTable
 from barwright.schemas import BARS, LANDED_ROWS, SYMBOLS
 from barwright.sources import files
 from barwright.sources.partitioned import PartitionedTable
@@ -188,7 +190,8 @@ def test_a_restatement_never_publishes_part_of_a_day(spark, market):
     late, *known = [bar(symbol, each) for symbol in "ABC" for each in (days[1], days[0], *days[2:])]
     history.append(table(spark, known))
     statistics.replace(rolling_statistics(history.read(), {"NYSE": (days[3], days[3])}))
-    restatement.restate(history, statistics, landed_table(spark, [landed(1, 1, "2017-01-09", late)]), market.path("log"))
+    delivery = landed_table(spark, [landed(1, 1, "2017-01-09", late)])
+    restatement.restate(history, statistics, delivery, market.path("log"))
     assert rows(statistics.read(), "trade_date", "symbol") == [(each, symbol) for each in days[1:] for symbol in "ABC"]
 
 
@@ -213,3 +216,20 @@ def test_a_rerun_of_the_quarantine_moves_rows_that_have_become_sound(spark, mark
     assert (rows(accepted.read(), *BARS.names), rows(rejected.read())) == ([bar("A", "2017-01-03")], [])
     load.quarantine(arrived, table(spark, [], SYMBOLS), "NASDAQ", *folders)
     assert (len(rows(accepted.read())), rows(rejected.read())) == (1, [])
+
+
+def test_revisions_do_not_depend_on_how_files_are_added(spark, market):
+    first, second, third = (datetime(2017, 1, number) for number in (4, 5, 6))
+    closes = [(first, 1, 2), (first, 2, 7), (second, 1, 8), (second, 2, 7), (third, 1, 2)]
+    deliveries = [landed(file_id, 1, str(moment), bar("A", "2017-01-03", close)) for moment, file_id, close in closes]
+    revisions = RevisionTable(spark, market.path("revisions"))
+    for run in (deliveries[:3], deliveries[3:], deliveries[2:3]):
+        revisions.start(table(spark, STORED[1:3]))
+        revisions.add(landed_table(spark, run))
+    assert rows(revisions.read(), "version", "known_from", "known_until", "close") == [
+        (1, None, first, 2),
+        (2, first, third, 7),
+        (3, third, None, 2),
+    ]
+    known = [rows(revisions.as_known_at(moment), "close") for moment in ("2000-01-01", first, third)]
+    assert known == [[(2,)], [(7,)], [(2,)]]

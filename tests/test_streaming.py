@@ -136,7 +136,8 @@ def test_the_oldest_file_wins_the_load(spark, market, stop_and_resume, files_per
     for age, (name, lines) in enumerate(deliveries.items()):
         write_lines(f"{landing['NYSE']}/{name}", lines)
         os.utime(f"{landing['NYSE']}/{name}", (1_486_000_000 + age,) * 2)
-    stop_and_resume(lambda: load.load_continuously(landing, history, market.checkpoint(), None, files_per_step), "append")
+    places = landing, history, market.checkpoint()
+    stop_and_resume(lambda: load.load_continuously(*places, files_per_step=files_per_step), "append")
     loaded = [bar("A", "2017-02-07", 2, 6), bar("B", "2017-02-07", 4, 7), bar(None, None, None, None)]
     assert rows(history.read()) == in_order([bar("A", "2017-02-06")] * 2 + loaded)
 

@@ -49,7 +49,7 @@ def test_trailing_volumes_snap_back_to_a_session(spark):
 
 def test_equal_year_changes_share_a_rank(spark):
     closes = {"A": (10, 15), "B": (20, 30), "C": (3, 2), "FREE": (0, 5)}
-    history = [bar(name, each, close) for name, ends in closes.items() for each, close in zip(("2016-02-01", RUN), ends)]
+    history = [bar(name, *end) for name, ends in closes.items() for end in zip(("2016-02-01", RUN), ends)]
     assert_report(
         statistics.year_change_ranking(table(spark, [*history, bar("NEW", RUN)]), RUN),
         "xchange string, symbol string, start_date date, start_close decimal(9,2), end_close decimal(9,2), "
