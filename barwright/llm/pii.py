@@ -8,7 +8,7 @@ which also sees a span's shape, words and context, and so can recognise spans on
 import math
 import re
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -107,7 +107,10 @@ class SpanClassifier:
     weights: np.ndarray
 
     def spans_in(self, text: str) -> list[Span]:
-        """The base spans, and the likeliest accepted candidates that overlap nothing, by kind and then by start."""
+        """The base spans and the accepted candidates, by kind and then by start.
+
+        Where candidates overlap, the likeliest counts. It may enclose base spans, but may not cut or repeat one.
+        """
         spans, accepted = [], []
         for span in candidates(text):
             if span.kind in BASE_KINDS:
@@ -118,9 +121,12 @@ class SpanClassifier:
                 accepted.append((*span[:3], float(_sigmoid(log_odds))))
         taken = _united(spans)
         for kind, start, end, probability in sorted(accepted, key=lambda span: (-span[3], span[1] - span[2])):
-            place = bisect_left(taken, [end])
-            if place == 0 or taken[place - 1][1] <= start:
-                taken.insert(place, [start, end, kind])
+            touched = slice(bisect_right(taken, start, key=lambda stretch: stretch[1]), bisect_left(taken, [end]))
+            if all(
+                other in BASE_KINDS and start <= first and last <= end and last - first < end - start
+                for first, last, other in taken[touched]
+            ):
+                taken[touched] = [[start, end, kind]]
                 spans.append((kind, start, end, probability))
         order = list(KINDS)
         return sorted(spans, key=lambda span: (order.index(span[0]), span[1]))

@@ -73,6 +73,7 @@ def _is_social_security_number(value: str) -> bool:
 _WORD = re.compile(r"[^\W\d_]+")
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,24}(?:['-]?\p{Lu}\p{Ll}{1,24})?\b"
 _AT, _DOT = r"(?: ?[\[({]at[\])}] ?| at )", r"(?: ?[\[({]dot[\])}] ?| dot )"
+_USUAL_PHONE = r"(\+?1[ .-])?(\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[1-9]([ .][0-9]{2}){4}"
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone whatsapp"
 _CARD_CUES = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
 _MAIL_CUES = "contact correo courriel email mail write"
@@ -112,9 +113,10 @@ LEARNED_KINDS = {
         cues="author dear dr frau herr mme mr mrs ms name named nombre patient prof regards signed sincerely sr sra",
     ),
     "local_phone": SpanKind(
-        r"(?<![\w+.(-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}"
+        rf"(?<![\w+.(-])(?:{_USUAL_PHONE})(?![\w-])"
+        r"|(?<![\w+.(-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}"
         r"(?<=[0-9 ./-]{8})(?![\w-])|\b[0-9]{10,11}\b",
-        usual=r"(\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[1-9]([ .][0-9]{2}){4}",
+        usual=_USUAL_PHONE,
         lookalike=r"(19|20)[0-9]{2}[ ./-].*|[0-9]{2}([./-])[0-9]{2}\2[0-9]{2,4}|[0-9]+\.[0-9]+",
         cues=_PHONE_CUES,
     ),
@@ -131,8 +133,9 @@ LEARNED_KINDS = {
         is_valid=_is_ipv6,
         cues=_HOST_CUES,
     ),
-    "short_card": SpanKind(
-        r"\b3[0-9]{3}[ -]?[0-9]{6}[ -]?[0-9]{4,5}\b",
+    # Cards of under 16 digits, and those that the base pattern loses because another number stands beside them.
+    "other_card": SpanKind(
+        r"\b(?:3[0-9]{3}[ -]?[0-9]{6}[ -]?[0-9]{4,5}|[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b",
         usual=r"3[47][0-9]{2}[ -].*",
         is_valid=lambda value: _passes_luhn(_digits(value)),
         cues=_CARD_CUES,

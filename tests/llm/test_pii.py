@@ -23,7 +23,7 @@ PERSONAL = {
     "Please call (212) 555-0142 soon.": ("local_phone", "(212) 555-0142"),
     "Mail jo [at] example [dot] org now.": ("spelled_email", "jo [at] example [dot] org"),
     "From host 2001:db8::8a2e:370 again.": ("ipv6", "2001:db8::8a2e:370"),
-    "Her amex 3782 822463 10005 expired.": ("short_card", "3782 822463 10005"),
+    "Her amex 3782 822463 10005 expired.": ("other_card", "3782 822463 10005"),
     "Pay to DE89 3704 0044 0532 0130 00 by May.": ("iban", "DE89 3704 0044 0532 0130 00"),
     "The SSN is 078-05-1120.": ("national_id", "078-05-1120"),
     "He lives at 12 Maple Grove Avenue now.": ("street_address", "12 Maple Grove Avenue"),
@@ -102,6 +102,15 @@ def test_the_classifier_learns_a_cue_that_no_labeler_knows(spark):
     assert classifier.spans_in("The batch 2125550142") == []
 
 
+def test_spans_beside_and_inside_each_other_are_all_redacted(spark):
+    texts = ["+1 (212) 555-0142 10.0.0.7 4111111111111111 and 4111111111111112", "token=ab4111111111111111cd"]
+    docs = documents(spark, texts)
+    assert rows(fit_span_classifier(docs).redact(docs), "doc_id", "text") == [
+        (0, "[LOCAL_PHONE] [IP] [OTHER_CARD] and 4111111111111112"),
+        (1, "token=[SECRET]"),
+    ]
+
+
 def test_redaction_changes_only_the_spans(spark):
     docs = documents(spark, ["𝐙 a@example.com, 10.0.0.1@example.org!", None, ""], (None, "+49 30 5550142"))
     redacted = fit_span_classifier(documents(spark, [])).redact(docs)
