@@ -36,7 +36,7 @@ def changes_from(
         for exchange, (first, last) in widen(spans_of(days), after=HORIZON).items()
         if (start := max(first, (first_dates or {}).get(exchange, first))) <= last
     }
-    published = stored_days(statistics, spans)
+    published = set(stored_days(statistics, spans))
     before = statistics.read(published)
     if not spans:
         return statistics_changes(before, before)
@@ -54,7 +54,10 @@ def changes_from(
         return rows.join(reach, LISTING, "left").where(by_own_bar | in_spans(widen(whole, before=lead)))
 
     bars = affected(history.read(horizon), lead=HORIZON).select(*trades.columns).union(trades)
-    after = rolling_statistics(bars, spans, calendar_of(history.spark, [*known, *new_sessions]))
+    calendar = [*known, *new_sessions]
+    # The shorter the spans, the more of the older bars can be merged before the windows.
+    up_to_newest = {name: (spans[name][0], last) for name, (_, last) in spans_of(calendar).items() if name in spans}
+    after = rolling_statistics(bars, up_to_newest, calendar_of(history.spark, calendar))
     return statistics_changes(affected(before), affected(after))
 
 

@@ -88,6 +88,7 @@ class WorkFolder:
         """Remove one entry or, by default, the whole folder."""
         file_system, location = _open(self._spark, f"{self.path}/{entry}")
         file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""

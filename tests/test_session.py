@@ -38,7 +38,7 @@ def test_kept_rows_outlive_the_table_that_they_came_from(spark, market, keep):
     assert (rows(history.read()), rows(kept)) == ([], [bar("A", "2017-01-03")])
 
 
-def test_rounds_of_an_iteration_are_removed_once_read(spark):
+def test_steps_of_an_iteration_are_removed_once_read(spark):
     chain = spark.range(40).selectExpr("id", "id + 1 AS next")
     with Scratch(spark) as scratch:
         roots = component_roots(chain, scratch)
