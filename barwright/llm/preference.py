@@ -1,13 +1,17 @@
 """Preference pairs for training: one prompt, and a chosen and a rejected completion with their loss masks."""
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.llm.arrays import bounds_of
 from barwright.llm.tasks import CHUNK_BYTES, Columns, broadcast_if_small, map_batches, plain_text, slices
 from barwright.llm.tokenizer import Tokenizer
 from barwright.operators.joins import lookup_table
@@ -31,17 +35,27 @@ class ChatTemplate:
     end: str = "<|im_end|>"
     trained_role: str = "assistant"
 
-    def render(self, turns: list[dict], tokenizer: Tokenizer) -> tuple[str, list[int], list[int]]:
-        """The turns as text and as tokens, and a mask that is 1 on the trained role's texts and end markers."""
-        text, ids, mask = [], [], []
+    def render(self, sections: pa.ListArray, tokenizer: Tokenizer) -> tuple[pa.Array, pa.Array, pa.Array]:
+        """Lists of turns as text and as tokens, and masks that are 1 on the trained role's texts and end markers."""
+        roles, texts = (sections.flatten().field(name).to_pylist() for name in ("role", "text"))
         line_feed = tokenizer.encode("\n")
-        for turn in turns:
-            header = [tokenizer.start_of_turn, *tokenizer.encode(turn["role"]), *line_feed]
-            body = [*tokenizer.encode(turn["text"]), tokenizer.end_of_turn]
-            text.append(f"{self.start}{turn['role']}\n{turn['text']}{self.end}\n")
-            ids += header + body + line_feed
-            mask += [0] * len(header) + [int(turn["role"] == self.trained_role)] * len(body) + [0] * len(line_feed)
-        return "".join(text), ids, mask
+        headers = {role: [tokenizer.start_of_turn, *tokenizer.encode(role), *line_feed] for role in set(roles)}
+        ids, lengths = array("i"), []
+        for role, text in zip(roles, texts):
+            for piece in (headers[role], [*tokenizer.encode(text), tokenizer.end_of_turn], line_feed):
+                ids.fromlist(piece)
+                lengths.append(len(piece))
+        trained = np.zeros((len(roles), 3), np.int8)
+        trained[:, 1] = [role == self.trained_role for role in roles]
+
+        turn_bounds = bounds_of(sections.value_lengths().to_numpy())
+        token_bounds = bounds_of(lengths)[3 * turn_bounds]
+        shown = pa.array([f"{self.start}{role}\n{text}{self.end}\n" for role, text in zip(roles, texts)], pa.string())
+        return (
+            pc.binary_join(pa.ListArray.from_arrays(turn_bounds, shown), ""),
+            pa.ListArray.from_arrays(token_bounds, np.asarray(ids)),
+            pa.ListArray.from_arrays(token_bounds, np.repeat(trained, lengths)),
+        )
 
 
 def _turns(conversations: DataFrame, side: int) -> DataFrame:
@@ -84,8 +98,7 @@ def _format(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, template: C
             result = {name: chunk[name] for name in [*_PART, "usable"]}
             result["n_prompt_turns"] = chunk["prompt"].value_lengths()
             for name in ("prompt", *_SIDES):
-                rendered = [template.render(turns, tokenizer) for turns in chunk[name].to_pylist()]
-                result |= zip([name, f"{name}_ids", f"{name}_mask"], zip(*rendered))
+                result |= zip([name, f"{name}_ids", f"{name}_mask"], template.render(chunk[name], tokenizer))
             yield result
 
 

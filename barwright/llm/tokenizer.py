@@ -4,7 +4,7 @@ import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, cached_property
 from pathlib import Path
 
 import regex
@@ -47,7 +47,10 @@ class Tokenizer:
         """Read a file of tiktoken ranks, by default `DEFAULT_VOCABULARY` in the folder that TOKENIZER_DIR names."""
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes(), pattern)
 
-    @property
+    def __reduce__(self) -> tuple:
+        return Tokenizer, (self.vocabulary, self.pattern)
+
+    @cached_property
     def encoding(self) -> tiktoken.Encoding:
         return _encoding(self.vocabulary, self.pattern)
 
