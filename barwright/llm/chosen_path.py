@@ -1,8 +1,11 @@
 """The parts of a Chosen Path similarity join (Christiani, Pagh and Sivertsen, 2018) that run inside a task."""
 
 import math
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 
 import numpy as np
 
@@ -96,22 +99,32 @@ def parity_bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount((shingles % width).astype(np.int64), minlength=width) & 1).tobytes()
 
 
-def similarity_bounds(sizes: np.ndarray, bitmaps: list[bytes]) -> np.ndarray:
-    """For every two sets of a node, a number that their Jaccard similarity cannot exceed; zero on the diagonal."""
-    words = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
-    widths = np.array([len(each) for each in words])
-    differing = np.zeros((len(sizes), len(sizes)), np.int64)
-    for width in distinct(widths):
-        own, wider = np.flatnonzero(widths == width), np.flatnonzero(widths >= width)
-        folded = np.zeros((len(sizes), width), np.uint64)
-        folded[wider] = [np.bitwise_xor.reduce(words[each].reshape(-1, width)) for each in wider]
-        others = folded[wider]
+def _by_width(bitmaps: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The places of the bitmaps of each width, and those bitmaps as rows of words."""
+    places = defaultdict(list)
+    for place, bitmap in enumerate(bitmaps):
+        places[len(bitmap)].append(place)
+    return [
+        (np.array(own), np.frombuffer(b"".join(bitmaps[place] for place in own), np.uint64).reshape(len(own), -1))
+        for own in places.values()
+    ]
+
+
+def _folded(words: np.ndarray, width: int) -> np.ndarray:
+    """The bitmaps that the same sets would have at a smaller width."""
+    return np.bitwise_xor.reduce(words.reshape(len(words), -1, width), axis=1)
+
+
+def similarity_bounds(sizes: np.ndarray, bitmaps: Sequence[bytes], chosen: np.ndarray) -> np.ndarray:
+    """For each ``chosen`` set of a node and each of all its sets, a number that their similarity cannot exceed."""
+    differing = np.empty((len(chosen), len(sizes)), np.int64)
+    for (rows, own), (columns, others) in product(_by_width([bitmaps[each] for each in chosen]), _by_width(bitmaps)):
+        width = min(own.shape[1], others.shape[1])
+        own, others = _folded(own, width), _folded(others, width)
         step = max(1, _COMPARED_WORDS // others.size)
-        for start in range(0, len(own), step):
-            rows = own[start : start + step, None]
-            differing[rows, wider] = np.bitwise_count(folded[rows] ^ others).sum(axis=2, dtype=np.uint32)
-    differing = np.maximum(np.maximum(differing, differing.T), np.abs(sizes[:, None] - sizes))
-    together = sizes[:, None] + sizes
-    bounds = (together - differing) / (together + differing)
-    np.fill_diagonal(bounds, 0)
-    return bounds
+        for start in range(0, len(rows), step):
+            bits = np.bitwise_count(own[start : start + step, None] ^ others)
+            differing[rows[start : start + step, None], columns] = bits.sum(axis=2, dtype=np.uint32)
+    differing = np.maximum(differing, np.abs(sizes[chosen, None] - sizes))
+    together = sizes[chosen, None] + sizes
+    return (together - differing) / (together + differing)

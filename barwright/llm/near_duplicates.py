@@ -26,6 +26,7 @@ from barwright.operators.components import component_roots
 from barwright.operators.joins import lookup_table
 from barwright.session import Scratch, store
 
+_FIRST_BLOCK = 96
 _LINKS_PER_TASK = 1_000_000
 
 
@@ -97,26 +98,30 @@ def _with_group(members: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _likeliest_partners(bounds: np.ndarray, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    rows = np.flatnonzero(possible.any(axis=1))
-    return np.tile(rows, 2), np.concatenate([possible[rows].argmax(axis=1), bounds[rows].argmax(axis=1)])
+def _block(members: Column, block_size: int) -> Column:
+    """A document's block, if this many ``members`` of its node are dealt into as few blocks as can hold them."""
+    return F.pmod(F.xxhash64("node", "doc_id"), F.ceil(members / block_size))
 
 
-def _all_partners(_: np.ndarray, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.nonzero(np.tril(possible))
+def _likeliest_partners(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row with a bound that is not zero, the first such column and the one with the greatest."""
+    rows = np.flatnonzero(bounds.any(axis=1))
+    return np.tile(rows, 2), np.concatenate([(bounds[rows] > 0).argmax(axis=1), bounds[rows].argmax(axis=1)])
 
 
 def _compare_leaves(batches: Iterator[pa.RecordBatch], similarity: float, choose: Callable) -> Iterator[Columns]:
-    """Compare all members of each leaf, and ``choose`` among the pairs of different groups that may be linked."""
+    """Compare all pairs of different groups in each leaf, and ``choose`` among those that may be linked."""
     for batch in batches:
         members, found = batch["members"].flatten(), []
         ids, groups, sizes = (members.field(name).to_numpy() for name in ("doc_id", "group", "n_shingles"))
         ends = np.cumsum(batch["members"].value_lengths().to_numpy())
         leaves = {ids[start:end].tobytes(): slice(start, end) for start, end in zip([0, *ends], ends)}
         for leaf in leaves.values():
-            bounds = similarity_bounds(sizes[leaf], members.field("bitmap")[leaf].to_pylist())
-            one, other = choose(bounds, (bounds >= similarity) & (groups[leaf, None] != groups[leaf]))
-            found.append((ids[leaf][one], ids[leaf][other], bounds[one, other]))
+            names, counts = np.unique(groups[leaf], return_counts=True)
+            outside = np.flatnonzero(groups[leaf] != names[counts.argmax()])
+            bounds = similarity_bounds(sizes[leaf], members.field("bitmap")[leaf].to_pylist(), outside)
+            one, other = choose(bounds * ((bounds >= similarity) & (groups[leaf][outside, None] != groups[leaf])))
+            found.append((ids[leaf][outside[one]], ids[leaf][other], bounds[one, other]))
         if found:
             yield dict(zip(["doc_id", "partner", "bound"], map(np.concatenate, zip(*found))))
 
@@ -157,17 +162,13 @@ class _Join:
         likeliest = likely.groupBy("doc_id").agg(F.explode(best).alias("partner"))
         roots = self._connect(self._confirmed(likeliest))
 
-        remaining = self._compare(self._leaves(_with_group(self.members, roots)), _all_partners)
+        remaining = self._compare(self._leaves(_with_group(self.members, roots)), np.nonzero)
         return self._connect(self._confirmed(remaining).union(roots))
 
-    def _block(self, size: Column) -> Column:
-        """A member's block, if ``size`` members of its node are dealt into as few leaves as can hold them."""
-        return F.pmod(F.xxhash64("node", "doc_id"), F.ceil(size / self.leaf_size))
-
     def _first_blocks(self) -> DataFrame:
-        """Each node in blocks, all of which get its first document, the likely original of the others."""
-        dealt = self.members.withColumn("leaf", F.xxhash64("node", self._block(F.col("size"))))
-        firsts = dealt.where(F.col("size") > self.leaf_size).select("leaf", F.col("first").alias("doc_id")).distinct()
+        """Each node in small blocks, all of which get its first document, the likely original of the others."""
+        dealt = self.members.withColumn("leaf", F.xxhash64("node", _block(F.col("size"), _FIRST_BLOCK)))
+        firsts = dealt.where(F.col("size") > _FIRST_BLOCK).select("leaf", F.col("first").alias("doc_id")).distinct()
         return dealt.select("leaf", "doc_id").union(firsts).withColumn("group", F.col("doc_id"))
 
     def _leaves(self, members: DataFrame) -> DataFrame:
@@ -200,7 +201,8 @@ class _Join:
         is_inside, inside = F.col("group") == F.col("largest.group"), F.col("largest.count")
         outside = F.col("size") - inside
         outer_blocks, inner_blocks = F.ceil(outside / self.leaf_size), F.ceil(inside / self.leaf_size)
-        block = F.when(is_inside, outer_blocks + self._block(inside)).otherwise(self._block(outside))
+        inner_block, outer_block = _block(inside, self.leaf_size), _block(outside, self.leaf_size)
+        block = F.when(is_inside, outer_blocks + inner_block).otherwise(outer_block)
         met = F.sequence(F.lit(0), outer_blocks + F.when(is_inside, 0).otherwise(inner_blocks) - 1)
         tile = F.xxhash64("node", F.least(block, "met"), F.greatest(block, "met"))
         dealt = members.join(largest, "node").withColumn("met", F.explode(met))
@@ -208,7 +210,9 @@ class _Join:
 
     def _compare(self, leaves: DataFrame, choose: Callable) -> DataFrame:
         member = F.struct("doc_id", "group", "n_shingles", "bitmap")
-        described = leaves.join(self.sets.drop("shingles"), "doc_id")
+        # Leaves are few bytes but much work, so adaptive execution must not merge their partitions by size.
+        partitions = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        described = leaves.join(self.sets.drop("shingles"), "doc_id").repartition(partitions, "leaf")
         gathered = described.groupBy("leaf").agg(F.sort_array(F.collect_list(member)).alias("members"))
         compare = partial(_compare_leaves, similarity=self.forest.similarity_percent / 100, choose=choose)
         return map_batches(gathered, compare, "doc_id long, partner long, bound double")
@@ -223,7 +227,7 @@ class _Join:
         return both.where((100 + percent) * shared >= percent * together).select("doc_id", "partner")
 
     def _connect(self, links: DataFrame) -> DataFrame:
-        """Connected components. Contracting a bounded share of the links in each task first saves most rounds."""
+        """Connected components. Contracting a bounded share of the links in each task first saves most steps."""
         links = self.scratch.store(links)
         shares = links.repartition(1 + links.count() // _LINKS_PER_TASK)
         return component_roots(map_batches(shares, _contract, "doc_id long, partner long"), self.scratch)

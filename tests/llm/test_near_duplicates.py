@@ -67,7 +67,7 @@ def test_bitmaps_never_understate_a_similarity_and_are_tight_near_the_threshold(
     spans = [(0, 80), (0, 90), (5, 90), (0, 1_300), (100, 1_400), (0, 1_400), (5_000, 5_090)]
     sets = [set(range(*span)) for span in spans]
     bitmaps = [parity_bitmap(mix(np.arange(*span))) for span in spans]
-    bounds = similarity_bounds(np.array([len(each) for each in sets]), bitmaps)
+    bounds = similarity_bounds(np.array([len(each) for each in sets]), bitmaps, np.arange(len(sets)))
     for (one, own), (other, others) in combinations(enumerate(sets), 2):
         true = len(own & others) / len(own | others)
         assert true <= bounds[one, other] == bounds[other, one] <= max(true + 0.03, 0.5)
