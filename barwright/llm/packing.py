@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.llm.arrays import owners_of
 from barwright.llm.tasks import Columns, map_batches, map_groups, map_texts, plain_text, text_chunks, texts_of
 from barwright.llm.tokenizer import Tokenizer
 from barwright.session import Scratch, store
@@ -57,6 +58,17 @@ def _hashed_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs, F.xxhash64(plain_text()).alias("text_hash"))
 
 
+def _lots(totals: DataFrame, longest: int, most_copies: int) -> DataFrame:
+    """The documents' pieces with their ``copies``. Those of a much repeated row are split, to go to several shards."""
+
+    def cut(rows: DataFrame, whole: str, step: int, start: str, size: str) -> DataFrame:
+        starts = rows.withColumn(start, F.explode(F.sequence(F.lit(0), F.col(whole) - 1, F.lit(step))))
+        return starts.withColumn(size, F.least(F.col(whole) - F.col(start), F.lit(step)).cast("int")).drop(whole)
+
+    pieces = cut(totals.groupBy(*totals.columns).count(), "total", longest, "token_start", "n_tokens")
+    return cut(pieces, "count", most_copies, "first_copy", "copies")
+
+
 def plan_sequences(
     docs: DataFrame, tokenizer: Tokenizer, costs: Mapping[int, float] = DEFAULT_COSTS, shard_pieces: int = 20_000
 ) -> DataFrame:
@@ -76,19 +88,19 @@ def plan_sequences(
 
     def pack(shard: pa.Table) -> Columns:
         ties = [(name, "ascending") for name in ("doc_id", "text_hash", "token_start")]
-        shard = shard.sort_by([("n_tokens", "descending"), *ties]).combine_chunks()
+        shard = shard.sort_by([("n_tokens", "descending"), *ties])
+        shard = shard.take(owners_of(shard["copies"].to_numpy())).combine_chunks()
         bins, offsets, capacities = map(np.array, best_fit(shard["n_tokens"].to_pylist(), costs))
         first_id = shard["shard"][0].as_py() << 32
         placed = {"sequence_id": first_id + bins, "capacity": capacities[bins], "offset": offsets}
         return dict(zip(shard.column_names, shard.columns)) | placed
 
     with Scratch(docs.sparkSession) as scratch:
-        starts = F.explode(F.sequence(F.lit(0), F.col("total") - 1, F.lit(longest)))
-        size = F.least(F.col("total") - F.col("token_start"), F.lit(longest)).cast("int")
-        counted = map_texts(_hashed_texts(docs), count, "total long")
-        pieces = scratch.store(counted.withColumn("token_start", starts).withColumn("n_tokens", size).drop("total"))
-        shard = F.pmod(F.xxhash64(*pieces.columns), 1 + pieces.count() // shard_pieces)
-        return store(map_groups(pieces.withColumn("shard", shard), "shard", pack, _PLAN))
+        totals = map_texts(_hashed_texts(docs), count, "total long")
+        lots = scratch.store(_lots(totals, longest, most_copies=1 + shard_pieces // 16))
+        pieces = lots.agg(F.sum("copies")).first()[0] or 0
+        shard = F.pmod(F.xxhash64(*lots.columns), 1 + pieces // shard_pieces)
+        return store(map_groups(lots.withColumn("shard", shard), "shard", pack, _PLAN))
 
 
 def build_sequences(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -1,7 +1,7 @@
 """Best fit against a plain scan of the bins, and an exact round trip from texts to sequences and back."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,6 +60,14 @@ def test_every_token_is_packed_exactly_once(spark, tokenizer):
     assert rows(plan_sequences(docs.repartition(2), tokenizer, COSTS, shard_pieces=120)) == rows(plan)
 
 
+def test_a_much_repeated_row_is_spread_over_the_shards(spark, tokenizer):
+    docs = documents(spark, ["one two"] * 2_000, *[(None, "again")] * 1_000)
+    plan = rows(plan_sequences(docs, tokenizer, COSTS, shard_pieces=100), "sequence_id", "offset", "doc_id")
+    assert len({row[:2] for row in plan}) == len(plan) == 3_000
+    assert sum(doc_id is None for *_, doc_id in plan) == 1_000
+    assert max(Counter(row[0] >> 32 for row in plan).values()) < 200
+
+
 def test_no_documents_give_no_sequences(spark, tokenizer):
     docs = documents(spark, [])
     assert rows(build_sequences(docs, plan_sequences(docs, tokenizer), tokenizer)) == []
