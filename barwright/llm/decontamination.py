@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from barwright.llm.arrays import bounds_of, covered, distinct, find, hash_spans, mix, owners_of, ranges
 from barwright.llm.bm25 import FULL_SCORE, Bm25Index
-from barwright.llm.tasks import Columns, map_batches, plain_text, text_chunks, texts_of
+from barwright.llm.tasks import Columns, map_batches, plain_text, text_chunks, text_column, texts_of
 from barwright.llm.text import Texts, Tokens
+from barwright.session import Scratch
+
+INDEX_CHARS = 4_000_000
 
 _LEAKS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, leaked string"
 _VERDICTS = np.array(["nothing", "question", "answer", "question_and_answer"])
@@ -126,13 +129,30 @@ class _ItemIndex:
         return np.bincount(owners_of(sizes)[found], minlength=len(parts))
 
 
+def _indexes(items: DataFrame, test: LeakTest, index_chars: int) -> Iterator[Broadcast]:
+    """Indexes that cover all items between them, each about ``index_chars`` characters."""
+    items = items.select(F.col("item_id").cast("long"), plain_text("question"), plain_text("answer")).distinct()
+    size = items.agg(F.sum(F.length("question") + F.length("answer") + 1)).first()[0] or 0
+    shards = -(-size // index_chars)
+    for shard in range(shards):
+        own = items.where(F.pmod(F.xxhash64(*items.columns), shards) == shard).collect()
+        parts = Texts([part for item in own for part in (item.question, item.answer)]).terms()
+        if len(parts.hashes):
+            yield items.sparkSession.sparkContext.broadcast(_ItemIndex([item.item_id for item in own], parts, test))
+
+
+def _are_clean(texts: list[str], index: Broadcast) -> np.ndarray:
+    numbers = np.arange(len(texts))
+    return ~np.isin(numbers, index.value.leaks(pa.array(numbers), Texts(texts).terms())["doc_id"])
+
+
 def _scan(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[Columns]:
     for chunk, texts in text_chunks(batches):
         yield index.value.leaks(chunk["doc_id"], Texts(texts).terms())
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, test: LeakTest = LeakTest(), index_chars: int = 4_000_000
+    docs: DataFrame, items: DataFrame, test: LeakTest = LeakTest(), index_chars: int = INDEX_CHARS
 ) -> DataFrame:
     """A row for each document and each of the ``items`` (``item_id``, ``question``, ``answer``) that it holds.
 
@@ -143,14 +163,23 @@ def find_leaks(
     a larger benchmark takes several indexes and a pass over the documents for each. Null texts count as empty, and
     items without words match nothing. Repeated items count once, and repeated documents are each reported.
     """
-    spark = docs.sparkSession
-    items = items.select(F.col("item_id").cast("long"), plain_text("question"), plain_text("answer")).distinct()
-    size = items.agg(F.sum(F.length("question") + F.length("answer") + 1)).first()[0] or 0
-    shards, found = -(-size // index_chars), []
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), shards) == shard).collect()
-        parts = Texts([part for item in own for part in (item.question, item.answer)]).terms()
-        if len(parts.hashes):
-            index = spark.sparkContext.broadcast(_ItemIndex([item.item_id for item in own], parts, test))
-            found.append(map_batches(texts_of(docs), partial(_scan, index=index), _LEAKS))
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _LEAKS)
+    indexes = _indexes(items, test, index_chars)
+    found = [map_batches(texts_of(docs), partial(_scan, index=index), _LEAKS) for index in indexes]
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], _LEAKS)
+
+
+def drop_leaks(
+    docs: DataFrame, items: DataFrame, test: LeakTest = LeakTest(), index_chars: int = INDEX_CHARS
+) -> DataFrame:
+    """The rows in which `find_leaks` finds nothing, with all their columns. Each is judged by its text alone.
+
+    With several indexes, what passes one is stored before the next, so that no task holds more than one.
+    """
+    scratch, stored = Scratch(docs.sparkSession), []
+    for number, index in enumerate(_indexes(items, test, index_chars)):
+        if number:
+            docs = scratch.store(docs)
+            scratch.release(*stored)
+            stored = [docs]
+        docs = docs.where(text_column(docs.sparkSession, partial(_are_clean, index=index), "boolean"))
+    return docs

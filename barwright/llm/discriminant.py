@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.measures import MEASURES, measure_texts
-from barwright.llm.tasks import Columns, map_batches, map_texts, texts_of
+from barwright.llm.tasks import Columns, map_batches, map_texts, text_column, texts_of
 
 # Each share is a count, what it is a share of, and its usual value in prose.
 _SHARES = [
@@ -82,6 +82,11 @@ class QualityModel:
 
         return map_batches(measured.select("doc_id", *MEASURES), score_batches, "doc_id long, score double")
 
+    def drop_poor(self, docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+        """The rows that score at least ``least_score``, with all their columns. Each is judged by its text alone."""
+        score = text_column(docs.sparkSession, lambda texts: self._scores(measure_texts(texts))["score"], "double")
+        return docs.where(score >= least_score)
+
     def _scores(self, counts: Columns) -> Columns:
         rows = features(counts)
         log_odds = self.prior_log_odds + self.good.log_density(rows) - self.poor.log_density(rows)

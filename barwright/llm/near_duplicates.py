@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from barwright.llm.arrays import owners_of
 from barwright.llm.chosen_path import MINWISE_TOKENS, STEPS, Forest, parity_bitmap, similarity_bounds
-from barwright.llm.tasks import Columns, broadcast_if_small, map_batches, map_texts, texts_of
+from barwright.llm.tasks import Columns, broadcast_if_small, map_batches, map_texts, plain_text, texts_of
 from barwright.operators.components import component_roots
 from barwright.operators.joins import lookup_table
 from barwright.session import Scratch, store
 
 _FIRST_BLOCK = 96
 _LINKS_PER_TASK = 1_000_000
+_FIRST_STAND_IN = 1 << 62
 
 
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest(), leaf_size: int = 1024) -> DataFrame:
@@ -56,6 +57,36 @@ def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest(), leaf_size:
         return store(rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")))
 
 
+def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
+    """One row of each of the `near_duplicate_groups`, that with the least id, with all its columns.
+
+    Repeated rows become one. Rows without an id, and different texts that share one, are each grouped by their own
+    text, so that none goes unless a near duplicate of it stays. Texts without words all stay, once for each id.
+    """
+    keyed = _with_own_ids(docs)
+    by_id = near_duplicate_groups(keyed, forest).groupBy("doc_id")
+    verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = store(verdicts.where("NOT kept OR rows > 1").drop("rows"))
+    rows, repeated = keyed.drop("text"), affected.where("kept")
+    kept = rows.join(broadcast_if_small(affected), "doc_id", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return kept.select("row.*")
+
+
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """Each whole ``row`` and its ``text``, under a ``doc_id`` that no other text has.
+
+    One of the texts that share an id keeps it. The others, and those without one, get a great number from their hash.
+    """
+    rows = texts_of(docs, F.xxhash64(plain_text()).alias("hash"), F.struct("*").alias("row"))
+    hashes = rows.groupBy("doc_id").agg(F.min("hash").alias("least"), F.max("hash").alias("greatest"))
+    shared = broadcast_if_small(store(hashes.where("least < greatest").drop("greatest")))
+    own_id = F.when(F.col("hash") == F.coalesce("least", "hash"), F.col("doc_id"))
+    stand_in = F.shiftrightunsigned("hash", 2) + _FIRST_STAND_IN
+    return rows.join(shared, "doc_id", "left").select(F.coalesce(own_id, stand_in).alias("doc_id"), "text", "row")
+
+
 def _sketches(texts: DataFrame, forest: Forest) -> DataFrame:
     def sketch(strings: list[str]) -> Columns:
         sets = forest.shingle_sets(strings)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm.arrays import owners_of
 from barwright.llm.pii_labelers import BASE_KINDS, KINDS, LABELERS, Candidate, candidates
-from barwright.llm.tasks import Columns, map_batches, map_texts, plain_text, text_chunks, text_function, texts_of
+from barwright.llm.tasks import Columns, map_batches, map_texts, plain_text, text_chunks, text_column, texts_of
 from barwright.session import Scratch
 
 # The log-odds that a candidate is personal data before anyone has voted.
@@ -140,8 +140,8 @@ class SpanClassifier:
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """The documents with all their columns, and a tag like ``[EMAIL]`` for each span. A null text stays null."""
-        redacted = text_function(docs.sparkSession, self._redacted)
-        return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted(plain_text())))
+        redacted = text_column(docs.sparkSession, lambda texts: list(map(self._redacted, texts)), "string")
+        return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
 
     def _redacted(self, text: str) -> str:
         pieces, position = [], 0

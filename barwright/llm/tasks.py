@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from barwright.llm.arrays import bounds_of, run_heads
 from barwright.session import shared_folder
@@ -42,6 +42,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def including(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the documents whose id is ``wanted``, without a shuffle: only those if the ids are few, or else all."""
+    ids = wanted.select("doc_id")
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi") if ids.count() <= BROADCAST_ROWS else docs
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Let executors import this library without having it installed. A zipped one was shipped with the job."""
@@ -107,12 +113,14 @@ def map_texts(rows: DataFrame, work: Callable[[list[str]], Columns], schema: str
     return map_batches(rows, extend, StructType([*kept, *StructType.fromDDL(schema)]))
 
 
-def text_function(spark: SparkSession, change: Callable[[str], str]) -> Callable[[Column], Column]:
-    """A function of a `plain_text` column, for rewriting it while a table's other columns stay in the JVM."""
+def text_column(spark: SparkSession, work: Callable[[list[str]], Sequence], data_type: str) -> Column:
+    """What ``work`` computes for lists of a table's `plain_text`, while the other columns stay in the JVM."""
     _ship_library(spark.sparkContext)
+    layout = to_arrow_type(DataType.fromDDL(data_type))
 
-    @F.arrow_udf("string")
-    def change_each(texts: pa.Array) -> pa.Array:
-        return pa.array((change(text.as_py()) for text in texts), pa.string(), size=len(texts))
+    @F.arrow_udf(data_type)
+    def compute(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})])
+        return pa.chunked_array([pa.array(work(strings), layout) for _, strings in chunks], layout).combine_chunks()
 
-    return change_each
+    return compute(plain_text())

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from barwright.llm.bm25 import FULL_SCORE, Bm25Index
-from barwright.llm.decontamination import find_leaks, split_items
+from barwright.llm.decontamination import drop_leaks, find_leaks, split_items
 from tests.llm.support import ODD_TEXTS, documents, edited, frame, random_words
-from tests.support import rows
+from tests.support import in_order, rows
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -75,6 +75,18 @@ def test_planted_items_are_found_and_nothing_else(spark, index_chars):
     assert rows(found, "doc_id", "item_id", "leaked") == [(None, 0, both), *expected, (len(planted), 7, both)]
 
 
+@pytest.mark.parametrize("index_chars", [4_000_000, 1_500])
+def test_rows_are_dropped_for_their_own_text_only(spark, index_chars):
+    rng = random.Random(3)
+    items = [(number, " ".join(random_words(rng, 30)), "42") for number in range(20)]
+    clean = [*enumerate(ODD_TEXTS), *[(None, " ".join(random_words(rng, 50)))] * 2]
+    leaking = [(number or None, f"Quiz: {question} {answer}") for number, question, answer in items]
+    docs = documents(spark, [], *clean, *leaking)
+    kept = drop_leaks(docs, frame(spark, items, ITEMS), index_chars=index_chars)
+    assert kept.dtypes == docs.dtypes
+    assert rows(kept, "doc_id", "text") == in_order(clean)
+
+
 def test_items_split_at_the_question_mark_or_before_the_last_quarter(spark):
     texts = ["Why? How? Because.", "one two three four five six seven", "word", None]
     assert rows(split_items(frame(spark, enumerate(texts), "item_id long, text string"))) == [

@@ -8,7 +8,7 @@ import pytest
 
 from barwright.llm.arrays import mix
 from barwright.llm.chosen_path import STEPS, Forest, parity_bitmap, similarity_bounds
-from barwright.llm.near_duplicates import near_duplicate_groups
+from barwright.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, documents, edited, random_words, shingle_set
 from tests.support import in_order, rows
 
@@ -46,6 +46,17 @@ def test_groups_equal_those_of_all_pairs(spark, corpus, forest, leaf_size):
     assert found == in_order([*expected, expected[7], (None, 1, None, True)])
 
 
+def test_only_copies_go_whatever_their_ids(spark):
+    rng = random.Random(2)
+    first, second, third, fourth, fifth = (" ".join(random_words(rng, 80)) for _ in range(5))
+    originals = [(1, first), (2, second), (2, third), (None, fourth), (7, fifth), (8, None), (9, None)]
+    copies = [(1, first), (3, f"{first} more"), (None, f"{first} again"), (None, fourth), (7, first), (8, None)]
+    docs = documents(spark, [], *originals, *copies)
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert rows(kept, "doc_id", "text") == in_order(originals)
+
+
 def test_no_documents_give_no_groups(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
 
