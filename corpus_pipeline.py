@@ -2,53 +2,39 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus, which holds the
 tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever
-those are. A null text counts as empty and stays null, and no documents give no rows. Stages pass on their decisions
-by ``doc_id``, so the filtering ones drop rows without an id, and drop all rows of an id that they reject.
+those are. A null text counts as empty and stays null, and no documents give no rows. Every row is judged by its own
+text, also if it has no ``doc_id`` or shares one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm.decontamination import find_leaks, split_items
+from barwright.llm.decontamination import drop_leaks, split_items
 from barwright.llm.discriminant import fit_quality_model
 from barwright.llm.measures import measure
-from barwright.llm.near_duplicates import near_duplicate_groups
+from barwright.llm.near_duplicates import drop_near_duplicates
 from barwright.llm.packing import plan_sequences
 from barwright.llm.pii import fit_span_classifier
 from barwright.llm.queries import read_table
-from barwright.llm.tasks import broadcast_if_small
+from barwright.llm.tasks import including
 from barwright.llm.tokenizer import Tokenizer
-from barwright.session import Scratch, store
-
-
-def _by_id(docs: DataFrame, decided: DataFrame, how: str) -> DataFrame:
-    """Join documents to the ids in ``decided``, without a shuffle of the texts if those are few."""
-    ids = broadcast_if_small(store(decided.select("doc_id")))
-    return docs.where(F.col("doc_id").isNotNull()).join(ids, docs["doc_id"] == ids["doc_id"], how)
+from barwright.session import Scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier of the ``labels`` finds more likely poor than good."""
-    with Scratch(spark) as scratch:
-        measured = scratch.store(measure(docs))
-        model = fit_quality_model(measured, read_table(spark, sf_dir, "labels"))
-        return _by_id(docs, model.score_measured(measured).where("score < 0.5"), "left_anti")
+    labels = read_table(spark, sf_dir, "labels")
+    return fit_quality_model(measure(including(docs, labels)), labels).drop_poor(docs)
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that shares 80% of its five-word shingles, and one row of a repeated id."""
-    by_id = near_duplicate_groups(docs).groupBy("doc_id")
-    verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    single = _by_id(docs, verdicts.where("NOT kept OR rows > 1"), "left_anti")
-    repeated = verdicts.where("kept AND rows > 1")
-    if repeated.isEmpty():
-        return single
-    return single.union(_by_id(docs, repeated, "left_semi").dropDuplicates(["doc_id"]))
+    """Keep one row, that with the least id, of each group that shares 80% of its five-word shingles."""
+    return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the ``benchmark``."""
-    return _by_id(docs, find_leaks(docs, split_items(read_table(spark, sf_dir, "benchmark"))), "left_anti")
+    return drop_leaks(docs, split_items(read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
