@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from barwright.session import store
 from tests.llm.support import documents, frame, prose
-from tests.support import rows
+from tests.support import in_order, rows
 
 
 def write_corpus(spark, folder, docs, labels, items) -> str:
@@ -32,7 +32,7 @@ def test_every_stage_removes_what_was_planted_for_it(spark, tmp_path):
         docs = store(stage(spark, docs, folder))
         assert docs.dtypes == columns
         kept.append([doc_id for (doc_id,) in rows(docs, "doc_id")])
-    assert kept[0] == sorted([*range(40), 5, *range(60, 65)])
+    assert kept[0] == [None, *sorted([*range(40), 5, *range(60, 65)])]
     assert kept[1] == [*range(40), 62, 63, 64]
     assert kept[2] == kept[3] == [*range(40), 63, 64]
     redacted = planted[3].replace("jo@example.com", "[EMAIL]")
@@ -40,5 +40,20 @@ def test_every_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert rows(corpus_pipeline.STAGES[-1][1](spark, docs, folder), "doc_id") == rows(docs, "doc_id")
 
 
+def test_the_filters_keep_clean_rows_with_any_id_and_join_no_texts(spark, tmp_path):
+    rng = random.Random(2)
+    item, clean = prose(rng, 30), [prose(rng, rng.randint(100, 300)) for _ in range(33)]
+    junk = [prose(rng, 150).replace(" ", "### ") for _ in range(10)]
+    odd = [(None, clean[30]), (50, clean[31]), (51, clean[32])]
+    docs = documents(spark, clean[:30] + junk, *odd, (None, junk[0]), (50, junk[1]), (51, f"{clean[0]} {item}"))
+    folder = write_corpus(spark, tmp_path, docs, [(number, int(number < 30)) for number in range(40)], [item])
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.keep_good_quality, corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, folder)
+    assert rows(docs, "doc_id", "text") == in_order([*enumerate(clean[:30]), *odd])
+    assert "Exchange" not in docs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents(spark, []), [], []))) == []
