@@ -1,6 +1,7 @@
 """Counts that describe a text, shared by the quality rules and the quality classifier."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -82,11 +83,16 @@ def _line_counts(lines: Tokens, words: Tokens) -> Columns:
     return {"n_lines": _tally(lines, worded), "n_dup_lines": _tally(lines, worded[~once_each])}
 
 
+@lru_cache(maxsize=1)
+def _blocked_hashes(blocklist: tuple[str, ...]) -> np.ndarray:
+    return distinct(Texts(blocklist).terms().hashes)
+
+
 def _blocked_counts(texts: Texts, blocklist: Sequence[str]) -> np.ndarray:
     if not blocklist:
         return np.zeros_like(texts.lengths)
     terms = texts.terms()
-    return _tally(terms, find(distinct(Texts(blocklist).terms().hashes), terms.hashes)[0])
+    return _tally(terms, find(_blocked_hashes(tuple(blocklist)), terms.hashes)[0])
 
 
 def measure_texts(strings: Sequence[str], blocklist: Sequence[str] = ()) -> Columns:

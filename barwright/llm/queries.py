@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm import decontamination, near_duplicates, passages, rules
+from barwright.llm.blocklist import learn_blocklist
 from barwright.llm.chosen_path import Forest
 from barwright.llm.discriminant import fit_quality_model
 from barwright.llm.language import fit_language_identifier
@@ -13,6 +14,7 @@ from barwright.llm.pii import fit_span_classifier
 from barwright.llm.pii_labelers import BASE_KINDS
 from barwright.llm.tokenizer import Tokenizer
 from barwright.session import store
+from barwright.sources import files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,8 +33,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main measurements and failure bits, and the verdicts of the minimal and the standard policy."""
-    judged = rules.apply_policy(rules.build_ledger(read_table(spark, data_dir, "documents")))
+    """Each document's main measurements and failure bits, and the verdicts of the minimal and the standard policy.
+
+    If the corpus has ``labels``, those that are not held out extend the blocklist.
+    """
+    docs, blocklist = read_table(spark, data_dir, "documents"), list(rules.INSULTS)
+    if files.exists(spark, f"{data_dir}/labels.parquet"):
+        blocklist += learn_blocklist(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+    judged = rules.apply_policy(rules.build_ledger(docs, blocklist=blocklist))
     base_failed = rules.fails_any(rules.MINIMAL.fatal).alias("base_failed")
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, base_failed, "kept", "failure_bits", "policy")

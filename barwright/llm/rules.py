@@ -32,7 +32,7 @@ RULES = {
     "abusive": "n_blocked_words >= 2 AND 500 * n_blocked_words > n_words",
 }
 
-# Common English insults, as a starting point for a blocklist of one's own.
+# Common English insults, as a starting point for a blocklist. `blocklist.learn_blocklist` finds more.
 INSULTS = tuple(
     "asshole bastard bitch clown cretin dimwit disgusting dumbass idiot idiots imbecile jackass jerk loser losers "
     "moron morons pathetic scum scumbag stupid trash worthless".split()
