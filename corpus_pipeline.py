@@ -24,7 +24,10 @@ from barwright.session import Scratch
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier of the ``labels`` finds more likely poor than good."""
     labels = read_table(spark, sf_dir, "labels")
-    return fit_quality_model(measure(including(docs, labels)), labels).drop_poor(docs)
+    with Scratch(spark) as scratch:
+        # Measuring and fitting in one task would take two Python workers for each core, which then stay alive.
+        measured = scratch.store(measure(including(docs, labels)))
+        return fit_quality_model(measured, labels).drop_poor(docs)
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
