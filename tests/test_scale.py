@@ -2,14 +2,17 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright import queries
 from barwright.arguments import as_spans
+from barwright.operators import peers
 from barwright.operators.monthly import all_reports
 from barwright.operators.quality import unlisted_rows
+from barwright.operators.returns import clipped_outliers
 from barwright.operators.sessions import days_in
 from barwright.operators.statistics import daily_statistics, rolling_statistics
 from barwright.plans.publish import statistics_of_day
@@ -17,7 +20,7 @@ from barwright.schemas import SYMBOLS
 from barwright.sources import tables
 from barwright.sources.dataset import Dataset
 from barwright.sources.tables import HistoryTable
-from tests.support import bar, day, table
+from tests.support import bar, day, rows, table, walk, weekdays
 
 # The queries whose work is all in the plan that they return.
 ANALYSES = """
@@ -110,6 +113,30 @@ def test_all_monthly_reports_come_from_one_scan(spark, sample_data, plan_of):
     assert plan_of(all_reports(Dataset(spark, sample_data).history()), "simple").count("FileScan") == 1
 
 
+def test_outliers_are_clipped_in_one_step_over_arrow_batches(spark, plan_of):
+    plan = plan_of(clipped_outliers(table(spark, walk("A", weekdays("2016-01-04", 5), [0.01] * 5))), "simple")
+    assert re.findall(r"\w*(?:Python|Pandas)\w*", plan) == ["ArrowEvalPython"]
+
+
+def test_crowded_peer_buckets_are_split_by_further_hyperplanes(spark, monkeypatch):
+    rng, days = np.random.default_rng(1), weekdays("2016-01-04", 45)
+    sector = rng.normal(0, 0.02, 45) + rng.normal(0, 0.009, (200, 45))
+    history = table(spark, [row for number, moves in enumerate(sector) for row in walk(f"S{number}", days, moves)])
+    chunked, sizes = peers._chunked, []
+
+    def measured(members: DataFrame, tile_rows: int) -> DataFrame:
+        sizes.append(dict(rows(members.groupBy("bucket").count())))
+        return chunked(members, tile_rows)
+
+    monkeypatch.setattr(peers, "_chunked", measured)
+    peers.correlated_peers(history, tile_rows=5)
+    before, after, _ = sizes
+    crowded = {bucket: size for bucket, size in before.items() if size >= 80}
+    parts = [size for bucket, size in after.items() if bucket not in before]
+    assert crowded and not crowded.keys() & after.keys()
+    assert np.average(parts, weights=parts) < np.mean([*crowded.values()]) / 2
+
+
 def test_a_hot_symbol_is_split_when_the_lists_are_too_large_to_broadcast(spark, settings, plan_of):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
