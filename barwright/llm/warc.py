@@ -21,6 +21,8 @@ from barwright.sources import files
 _GZIP = 16 + zlib.MAX_WBITS
 _RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)++)\r\n")
+_FOLD = re.compile(r"\r\n[ \t]+")
+_DIGEST = re.compile(r"(md5|sha-?(?:1|256|512)):([0-9a-z]+)=*")
 _RECORD_END = b"\r\n\r\n"
 _RECORDS = "file string, offset long, length long, intact boolean, type string, url string, payload binary"
 
@@ -44,7 +46,9 @@ class Record:
 
     @property
     def url(self) -> str | None:
-        return self.headers.get("warc-target-uri")
+        """The address, without the angle brackets that WARC 1.0 puts around it."""
+        address = self.headers.get("warc-target-uri")
+        return address[1:-1] if address and address[0] + address[-1] == "<>" else address
 
     @property
     def payload(self) -> bytes:
@@ -57,6 +61,16 @@ def _block_digest(block: bytes) -> str:
     return f"sha1:{b32encode(hashlib.sha1(block).digest()).decode()}"
 
 
+def _contradicts(digest: str, block: bytes) -> bool:
+    """Whether a digest in base 32 or 16 is not that of the block. One in an unknown form says nothing."""
+    stated = _DIGEST.fullmatch(digest.lower())
+    if not stated:
+        return False
+    actual = hashlib.new(stated[1].replace("-", ""), block, usedforsecurity=False).digest()
+    spellings = actual.hex(), b32encode(actual).decode().rstrip("=").lower()
+    return any(len(each) == len(stated[2]) and each != stated[2] for each in spellings)
+
+
 def _record(kind: str, name: str, captured_at: datetime, block: bytes, more: dict[str, str]) -> bytes:
     """An uncompressed record. Its id follows from its name and content, so a retried task writes the same bytes."""
     digest = _block_digest(block)
@@ -84,15 +98,16 @@ def _plain_record(data: bytes, offset: int) -> Record | None:
     header = _HEADER.match(data, offset)
     if not header:
         return None
-    lines = (line.partition(":") for line in header[1].decode(errors="replace").split("\r\n")[:-1])
+    unfolded = _FOLD.sub(" ", header[1].decode(errors="replace"))
+    lines = (line.partition(":") for line in unfolded.split("\r\n")[:-1])
     headers = {name.lower(): value.strip() for name, _, value in lines}
     if not re.fullmatch("[0-9]{1,10}", size := headers.get("content-length", "")):
         return None
     end = header.end() + int(size)
     if not data.startswith(_RECORD_END, end):
         return None
-    block, digest = data[header.end() : end], headers.get("warc-block-digest", "")
-    if re.fullmatch("sha1:[A-Z2-7]{32}", digest) and digest != _block_digest(block):
+    block = data[header.end() : end]
+    if _contradicts(headers.get("warc-block-digest", ""), block):
         return None
     return Record(offset, end + len(_RECORD_END) - offset, headers, block)
 

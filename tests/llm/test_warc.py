@@ -1,10 +1,14 @@
 """Archives read back exactly, and audits locate what went wrong. The pages and the damage are made up for the tests."""
 
 import gzip
+import hashlib
 import random
+from base64 import b32encode
 from datetime import UTC, datetime
 from itertools import accumulate
 
+import pytest
+
 from barwright.llm import fixity, warc
 from tests.llm.support import frame
 from tests.support import in_order, rows
@@ -90,3 +94,29 @@ def test_no_pages_give_sound_empty_replicas(spark, tmp_path):
     for folder in replicas.values():
         warc.write_warc(frame(spark, [], PAGES), folder, CAPTURED_AT)
     assert rows(warc.read_warc(spark, replicas["one"])) == rows(fixity.audit(spark, replicas)) == []
+
+
+def foreign_record(headers: str, block: bytes = b"page") -> bytes:
+    """An uncompressed record in the style of other archiving tools, made up for the tests."""
+    return f"WARC/1.0\r\n{headers}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("algorithm", ["md5", "sha1", "SHA-1", "sha256", "sha-512"])
+@pytest.mark.parametrize("spell", [bytes.hex, lambda digest: b32encode(digest).decode()])
+def test_digests_in_any_common_form_reveal_a_changed_block(algorithm, spell):
+    digest = hashlib.new(algorithm.replace("-", "").lower(), b"page").digest()
+    header = f"WARC-Block-Digest: {algorithm}:{spell(digest)}"
+    data = foreign_record(header) + foreign_record(header, b"cage") + foreign_record(header)
+    assert [record.intact for record in warc.split_records(data)] == [True, False, True]
+
+
+@pytest.mark.parametrize("digest", ["", "crc32:0a1b2c3d", "sha1:dnATzg7g9tesAHWHkS66MQTPqrw="])
+def test_a_digest_in_an_unknown_form_is_no_sign_of_damage(digest):
+    (record,) = warc.split_records(foreign_record(f"WARC-Block-Digest: {digest}"))
+    assert record.intact
+
+
+def test_folded_headers_and_bracketed_addresses_are_read():
+    headers = "WARC-Type:\r\n\tresource\r\nWARC-Target-URI:\r\n <http://a.example/b>"
+    (record,) = warc.split_records(foreign_record(headers))
+    assert (record.type, record.url) == ("resource", "http://a.example/b")
