@@ -63,6 +63,20 @@ def _closest_passage(passage: np.ndarray, source: np.ndarray) -> tuple[int, int,
     return start, end, shared / (len(own) + len(distinct(source[start:end])) - shared)
 
 
+def may_share_passage(shared: np.ndarray, fresh: np.ndarray, width: int, similarity: float) -> np.ndarray:
+    """Whether a text could have a passage with a token that is both ``shared`` and ``fresh``, by rows of ``shared``.
+
+    Where this is false, `similar_passages` finds no such passage in a source that holds these tokens or fewer.
+    """
+    places = np.arange(shared.shape[-1])
+    surplus = np.cumsum(shared, axis=-1) - similarity * places
+    least = np.minimum.accumulate(np.where(shared, surplus, np.inf), axis=-1)
+    last_fresh = np.maximum.accumulate(np.where(shared & fresh, places, -1), axis=-1)
+    last_start = np.minimum(places - width + 1, last_fresh)
+    gain = surplus - np.take_along_axis(least, np.maximum(last_start, 0), axis=-1) + 1 - similarity
+    return (shared & (last_start >= 0) & (gain > -1e-6)).any(axis=-1)
+
+
 def similar_passages(
     own: np.ndarray, source: np.ndarray, width: int, similarity: float
 ) -> Iterator[tuple[int, int, int, int, float]]:

@@ -6,6 +6,9 @@
    copy, however many documents share the passage.
 4. That first cell may hold only a part of the passage. So whatever is shared and still unconfirmed is compared
    again by hashes of whole passages, which leaves no exact repeat unfound.
+5. That first cell may also hold another version of the passage. So a cell that is still unconfirmed is verified against
+   every different earlier excerpt with its signature, in tiles, until it is confirmed. Only cells that could not match
+   even all earlier excerpts together are spared, which keeps a frequent short line from being compared pair by pair.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.llm.arrays import odd_factors, repeats, run_heads
-from barwright.llm.compact_windows import signature_cells, similar_passages
+from barwright.llm.arrays import distinct, find, odd_factors, owners_of, ranges, repeats, run_heads
+from barwright.llm.compact_windows import may_share_passage, signature_cells, similar_passages
 from barwright.llm.tasks import (
     Columns,
     broadcast_if_small,
@@ -35,7 +38,9 @@ _CELL = np.dtype([("signature", "i8"), ("doc_id", "i8"), ("start", "i4"), ("end"
 _CELLS = "signature long, doc_id long, start int, end int"
 _REPEAT_COLUMNS = ["doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "similarity"]
 _REPEATS = "doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, similarity double"
+_OPEN_CELLS = "signature long, doc_id long, start int, text string, fresh binary"
 _BUFFERED_CELLS = 1 << 19
+_COMPARED_SHINGLES = 1 << 14
 _TEXT_BYTES_PER_BUCKET = 1 << 22
 
 
@@ -52,6 +57,8 @@ class PassageSearch:
     bands: int = 4
     hashes_per_band: int = 2
     seed: int = 0
+    # A tile holds about this many characters of excerpts on each side. A larger signature takes more tiles.
+    tile_chars: int = 1 << 20
 
     @property
     def width(self) -> int:
@@ -81,6 +88,55 @@ class PassageSearch:
         columns = passages.owners, passages.hashes, passages.starts, passages.ends
         return _cells(chunk, texts, *(column[chosen] for column in columns))
 
+    def shingle_cells(self, chunk: pa.RecordBatch, texts: Texts) -> np.ndarray:
+        """A cell for each shingle that lies in a ``shared`` span."""
+        shingles = self.shingles(texts)
+        chosen = _inside(shingles, texts, chunk["shared"])
+        columns = shingles.owners, shingles.hashes, shingles.starts, shingles.ends
+        return _cells(chunk, texts, *(column[chosen] for column in columns))
+
+    def open_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The ``shared`` cells in which the shingles ``seen`` in earlier documents could make a further passage.
+
+        Each comes with its excerpt and a mask of the ``fresh`` shingles: those that are seen and not ``confirmed``.
+        """
+        for chunk, strings in text_chunks(batches):
+            texts, found = Texts(strings), []
+            shingles = self.shingles(texts)
+            unconfirmed = ~_inside(shingles, texts, chunk["confirmed"])
+            for number, doc_id in enumerate(chunk["doc_id"].to_pylist()):
+                own = shingles.of(number)
+                starts, ends = shingles.starts[own] - texts.bounds[number], shingles.ends[own] - texts.bounds[number]
+                seen, _ = find(chunk["seen"][number].values.to_numpy(), starts)
+                fresh = seen & unconfirmed[own]
+                if not (fresh.any() and may_share_passage(seen, fresh, self.width, self.similarity)):
+                    continue
+                for start, end, signature in map(dict.values, chunk["shared"][number].as_py()):
+                    cell = slice(np.searchsorted(starts, start), np.searchsorted(ends, end, "right"))
+                    if fresh[cell].any() and may_share_passage(seen[cell], fresh[cell], self.width, self.similarity):
+                        found.append((signature, doc_id, start, strings[number][start:end], fresh[cell].tobytes()))
+            if found:
+                yield dict(zip(("signature", "doc_id", "start", "text", "fresh"), zip(*found)))
+
+    def verify_tile(self, tile: pa.Table) -> Columns:
+        """The passages that confirm ``fresh`` shingles of open cells. The rows without that mask are the sources."""
+        rows = sorted(tile.to_pylist(), key=lambda row: (row["doc_id"], row["start"], row["text"]))
+        texts, found = Texts([row["text"] for row in rows]), []
+        shingles, doc_ids = self.shingles(texts), np.array([row["doc_id"] for row in rows])
+        shift = (np.array([row["start"] for row in rows]) - texts.bounds[:-1])[shingles.owners]
+        starts, ends = shingles.starts + shift, shingles.ends + shift
+        is_source = np.array([row["fresh"] is None for row in rows])
+        sources = _Sources(shingles, is_source, self)
+
+        def span(excerpt: int, start: int, end: int) -> tuple[int, int, int]:
+            return doc_ids[excerpt], starts[shingles.of(excerpt)][start], ends[shingles.of(excerpt)][end - 1]
+
+        for own in np.flatnonzero(~is_source):
+            fresh, earlier = np.frombuffer(rows[own]["fresh"], bool), np.searchsorted(doc_ids, doc_ids[own])
+            for source, start, end, source_start, source_end, score in sources.passages(own, fresh, earlier):
+                found.append((*span(own, start, end), *span(source, source_start, source_end), score))
+        return {name: [row[place] for row in found] for place, name in enumerate(_REPEAT_COLUMNS)}
+
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The passages that each excerpt shares with its source's excerpt."""
         for chunk, strings in text_chunks(batches):
@@ -102,6 +158,50 @@ class PassageSearch:
                 yield dict(zip(_REPEAT_COLUMNS, zip(*found)))
 
 
+class _Sources:
+    """The excerpts of a tile, with an index of the shingles of those that are sources."""
+
+    def __init__(self, shingles: Tokens, is_source: np.ndarray, search: PassageSearch) -> None:
+        self.shingles, self.limits = shingles, (search.width, search.similarity)
+        listed = np.flatnonzero(is_source[shingles.owners])
+        listed = listed[np.argsort(shingles.hashes[listed])]
+        self.hashes, self.holders = shingles.hashes[listed], shingles.owners[listed]
+
+    def passages(self, excerpt: int, fresh: np.ndarray, earlier: int) -> Iterator[tuple]:
+        """Try the sources before number ``earlier`` in order, for as long as one of them holds a fresh shingle."""
+        own, fresh = self.shingles.hashes[self.shingles.of(excerpt)], fresh.copy()
+        width, similarity = self.limits
+        alike = np.flatnonzero(self._matches(own)[:earlier] >= similarity * width)
+        pending, at_once = alike, max(1, _COMPARED_SHINGLES // len(own))
+        while len(pending):
+            block, pending = pending[:at_once], pending[at_once:]
+            shared = self._shared(own, block)
+            for row in np.flatnonzero(may_share_passage(shared, fresh, *self.limits)):
+                source, wanted = block[row], fresh & shared[row]
+                passages = similar_passages(own, self.shingles.hashes[self.shingles.of(source)], *self.limits)
+                if added := [passage for passage in passages if wanted[passage[0] : passage[1]].any()]:
+                    for passage in added:
+                        fresh[passage[0] : passage[1]] = False
+                        yield source, *passage
+                    pending = alike[(alike > source) & (self._matches(own[fresh])[alike] > 0)]
+                    break
+
+    def _matches(self, hashes: np.ndarray) -> np.ndarray:
+        """For each excerpt that is a source, how many pairs of one of its shingles and one of these are equal."""
+        different, times = np.unique(hashes, return_counts=True)
+        starts = np.searchsorted(self.hashes, different)
+        counts = np.searchsorted(self.hashes, different, "right") - starts
+        return np.bincount(self.holders[ranges(starts, counts)], np.repeat(times, counts), len(self.shingles.counts))
+
+    def _shared(self, own: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """A row for each of the sources, which tells whether it holds each of the ``own`` shingles."""
+        different, counts = distinct(own), self.shingles.counts[sources]
+        held, places = find(different, self.shingles.hashes[ranges(self.shingles.bounds[sources], counts)])
+        shared = np.zeros((len(sources), len(different)), bool)
+        shared[owners_of(counts)[held], places] = True
+        return shared[:, np.searchsorted(different, own)]
+
+
 def _cells(
     chunk: pa.RecordBatch, texts: Texts, owners: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:
@@ -204,9 +304,59 @@ def _merged(matches: DataFrame) -> DataFrame:
     return runs.agg(*_extents(), F.lit(1.0).alias("similarity")).select(*_REPEAT_COLUMNS)
 
 
+def _contested(cells: DataFrame, found: DataFrame) -> DataFrame:
+    """Each document's ``confirmed`` spans, and as ``shared`` its cells of the signatures that are not settled.
+
+    A signature is settled if it has only two cells, which have been compared, or if all later cells are confirmed.
+    """
+    spans = lookup_table(found, ["doc_id"], F.sort_array(F.collect_set(F.struct("start", "end"))).alias("confirmed"))
+    inside = F.exists("confirmed", lambda span: (span["start"] <= F.col("start")) & (F.col("end") <= span["end"]))
+    last_open = F.max(F.when(~F.coalesce(inside, F.lit(False)), F.col("doc_id"))).alias("last_open")
+    totals = F.count("*").alias("cells"), F.min("doc_id").alias("first"), last_open
+    signatures = lookup_table(cells.join(spans, "doc_id", "left"), ["signature"], *totals)
+    held = cells.join(signatures.where("cells > 2 AND last_open > first"), "signature").where("doc_id <= last_open")
+    shared = F.sort_array(F.collect_set(F.struct("start", "end", "signature"))).alias("shared")
+    listed = held.groupBy("doc_id").agg(shared).join(spans, "doc_id", "left")
+    return listed.withColumn("confirmed", F.coalesce("confirmed", F.array()))
+
+
+def _different_excerpts(holders: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The first of each set of equal excerpts that have one of the signatures."""
+    excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("text")
+    cells = holders.select("doc_id", "text", F.inline("shared")).select("signature", "doc_id", "start", excerpt)
+    equal = cells.join(signatures, "signature", "left_semi").groupBy("signature", "text")
+    return equal.agg(F.min(F.struct("doc_id", "start")).alias("first")).select("signature", "first.*", "text")
+
+
+def _tiles(open_cells: DataFrame, sources: DataFrame, tile_chars: int) -> DataFrame:
+    """Both kinds of excerpts by ``tile``, so that each open cell meets each source with its signature once."""
+    excerpts, is_open = open_cells.unionByName(sources, allowMissingColumns=True), F.col("fresh").isNotNull()
+    sides = {"row": is_open, "column": ~is_open}
+    sizes = [F.ceil(F.sum(F.when(own, F.length("text"))) / tile_chars).alias(side) for side, own in sides.items()]
+    tiled = excerpts.join(lookup_table(excerpts, ["signature"], *sizes), "signature")
+    for side, own in sides.items():
+        one, every = F.array(F.pmod(F.xxhash64("doc_id", "start"), side)), F.sequence(F.lit(0), F.col(side) - 1)
+        tiled = tiled.withColumn(side, F.explode(F.when(own, one).otherwise(every)))
+    return tiled.select(F.xxhash64("signature", *sides).alias("tile"), "doc_id", "start", "text", "fresh")
+
+
+def _from_other_versions(holders: DataFrame, search: PassageSearch, buckets: int, scratch: Scratch) -> DataFrame:
+    """The passages that the `_contested` cells of these texts share with any earlier cell of their signature."""
+    shingles = _with_sources(scratch.store(_repeated_cells(holders, search.shingle_cells, buckets)))
+    seen = shingles.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("seen"))
+    open_cells = scratch.store(map_batches(holders.join(seen, "doc_id"), search.open_cells, _OPEN_CELLS))
+    sources = scratch.store(_different_excerpts(holders, broadcast_if_small(open_cells.select("signature"))))
+    tiles = _tiles(open_cells, sources, search.tile_chars)
+    pieces = scratch.store(map_groups(tiles, "tile", search.verify_tile, _REPEATS))
+    # A passage that is longer than a cell is found in pieces, and whole when their extent is verified.
+    pairs = pieces.groupBy("doc_id", "source_doc_id").agg(*_extents())
+    return pieces.union(map_batches(_excerpts(pairs, holders.select("doc_id", "text")), search.verify, _REPEATS))
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """The passages that lie inside no other. Of equal ones, that with the earliest source stays."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_doc_id", "source_start")
+    source = "source_doc_id", "source_start", "source_end"
+    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *source)
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return passages.withColumn("reach", reach).where("reach IS NULL OR end > reach").drop("reach")
 
@@ -234,7 +384,11 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
 
         suspects = _unconfirmed(cells, confirmed).join(involved, "doc_id")
         exact = scratch.store(_repeated_cells(suspects, search.exact_cells, buckets))
-        return store(_outermost(confirmed.union(_merged(_with_sources(exact)))))
+        found = scratch.store(confirmed.union(_merged(_with_sources(exact))))
+
+        holders = scratch.store(_contested(cells, found).join(involved, "doc_id"))
+        scratch.release(cells, exact)
+        return store(_outermost(found.union(_from_other_versions(holders, search, buckets, scratch))))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

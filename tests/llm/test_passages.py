@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from barwright.llm.arrays import bounds_of, mix
 from barwright.llm.compact_windows import compact_windows
 from barwright.llm.passages import PassageSearch, remove_passages, repeated_passages
+from barwright.llm.text import Texts
 from tests.llm.support import ODD_TEXTS, documents, random_words, shingle_set, windows, words_of
 from tests.support import rows
 
@@ -81,6 +83,26 @@ def test_earlier_fragments_do_not_hide_an_exact_repeat(spark):
     assert_sound_and_complete(docs, texts, found)
 
 
+@pytest.mark.parametrize("options", [{}, {"tile_chars": 300}])
+def test_an_earlier_version_does_not_hide_a_near_repeat(spark, options):
+    # Made-up chains of versions, in which the third is similar to the second but not to the first.
+    rng, texts = random.Random(3), []
+    for _ in range(100):
+        words = random_words(rng, 70)
+        for place in (10, 25, 45):
+            words[place] = f"changed{len(texts)}"
+            texts.append(" ".join(words))
+    docs = documents(spark, texts)
+    found = repeated_passages(docs, PassageSearch(**options))
+    # Min-hashes can miss a pair by chance. Every pair that shares a signature must be found.
+    cells = PassageSearch().band_cells(pa.record_batch({"doc_id": range(300)}), Texts(texts))
+    signatures = [set(cells["signature"][cells["doc_id"] == number]) for number in range(300)]
+    expected = [(n, n - 1, 0, len(texts[n])) for n in range(300) if n % 3 and signatures[n] & signatures[n - 1]]
+    assert len(expected) == 199
+    assert rows(found, "doc_id", "source_doc_id", "start", "end") == expected
+    assert_sound_and_complete(docs, texts, found)
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_empty_and_short_documents_have_no_passages(spark, texts):
     assert rows(repeated_passages(documents(spark, texts))) == []
