@@ -2,11 +2,12 @@
 
 The items go into a BM25 index that every executor gets. Each passage of each document queries it, and whatever
 scores above the threshold is verified by how much of its question and of its answer the passages hold in order.
+A long verbatim run is a leak whatever share of the item it is, so every such run is also looked up by its hash.
 The documents are read in place and never shuffled.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -40,6 +41,8 @@ class LeakTest:
     run_words: int = 3
     # A question or an answer without the other needs this many words found, as less could be chance.
     lone_words: int = 8
+    # So many consecutive words of an item are a leak by themselves, of the part in which most of them lie.
+    verbatim_words: int = 13
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -62,15 +65,17 @@ class _ItemIndex:
     def __init__(self, item_ids: list[int | None], parts: Tokens, test: LeakTest) -> None:
         self.item_ids, self.test, self.part_words = pa.array(item_ids, pa.int64()), test, parts.counts
 
-        # A question beside a long answer is also indexed alone, as it could not reach the whole item's threshold.
-        starts, question, whole = parts.bounds[:-1:2], parts.counts[::2], np.diff(parts.bounds[::2])
-        alone = np.flatnonzero((question >= test.lone_words) & (3 * question < 2 * whole))
-        items, lengths = np.concatenate([np.arange(len(whole)), alone]), np.concatenate([whole, question[alone]])
+        # Questions and answers are also indexed alone, as one of them may not reach the whole item's threshold.
+        whole = replace(parts, bounds=parts.bounds[::2])
+        alone = np.flatnonzero((parts.counts >= test.lone_words) & (parts.counts < np.repeat(whole.counts, 2)))
+        items = np.concatenate([np.arange(len(item_ids)), alone // 2])
+        starts = np.concatenate([whole.bounds[:-1], parts.bounds[alone]])
+        lengths = np.concatenate([whole.counts, parts.counts[alone]])
         pieces = -(-lengths // test.piece_words)
         of, number = owners_of(pieces), ranges(np.zeros_like(pieces), pieces)
         begin, end = (lengths[of] * edge // pieces[of] for edge in (number, number + 1))
         self.item_of_entry = items[of]
-        self.index = Bm25Index(parts.hashes[ranges(starts[items[of]] + begin, end - begin)], end - begin, test.score)
+        self.index = Bm25Index(parts.hashes[ranges(starts[of] + begin, end - begin)], end - begin, test.score)
 
         self.run_words = np.clip(parts.counts, 1, test.run_words)
         self.run_counts = parts.counts - self.run_words + 1
@@ -78,14 +83,25 @@ class _ItemIndex:
         first = ranges(parts.bounds[:-1], self.run_counts)
         self.runs = hash_spans(parts.hashes, first, first + np.repeat(self.run_words, self.run_counts))
 
+        verbatim = whole.shingles(test.verbatim_words)
+        part = parts.owners[ranges(whole.bounds[:-1], verbatim.counts) + test.verbatim_words // 2]
+        self.verbatim, run = np.unique(verbatim.hashes, return_inverse=True)
+        run, self.verbatim_parts = np.divmod(distinct(run * len(self.part_words) + part), len(self.part_words))
+        self.verbatim_bounds = bounds_of(np.bincount(run))
+
     def leaks(self, doc_ids: pa.Array, words: Tokens) -> Columns:
-        texts, items, scores, retrieved_words = self._retrieve(words)
+        quoting, quoted, near_quotes = self._quotations(words)
+        texts, items, scores, retrieved = self._retrieve(words, quoting, quoted // 2)
+        retrieved_words = np.flatnonzero(retrieved | near_quotes)
         parts = (2 * items[:, None] + [0, 1]).ravel()
         found = self._words_found(words, retrieved_words, np.repeat(texts, 2), parts).reshape(-1, 2)
         sizes = self.part_words[parts].reshape(-1, 2)
         overlap = found / np.maximum(sizes, 1)
-        leaked = overlap >= self.test.overlap
+        wanted = np.repeat(texts, 2) * len(self.part_words) + parts
+        verbatim = find(quoting * len(self.part_words) + quoted, wanted)[0].reshape(-1, 2)
+        leaked = (overlap >= self.test.overlap) | verbatim
         sure = (leaked | (sizes == 0)).all(axis=1) | ((found * leaked).sum(axis=1) >= self.test.lone_words)
+        sure |= verbatim.any(axis=1)
         return {
             "doc_id": doc_ids.take(texts[sure]),
             "item_id": self.item_ids.take(items[sure]),
@@ -95,8 +111,27 @@ class _ItemIndex:
             "leaked": _VERDICTS[leaked[sure] @ [1, 2]],
         }
 
-    def _retrieve(self, words: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs of a text and an item that the index returns, their best scores, and their passages' words."""
+    def _quotations(self, words: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs of a text and a part that share a verbatim run, in order, and a mask of the words around those."""
+        runs = words.shingles(self.test.verbatim_words)
+        held, run = find(self.verbatim, runs.hashes)
+        text, first = runs.owners[held], ranges(words.bounds[:-1], runs.counts)[held]
+        start = np.maximum(first - self.test.piece_words, words.bounds[text])
+        end = np.minimum(first + self.test.verbatim_words + self.test.piece_words, words.bounds[text + 1])
+
+        text, run = np.divmod(distinct(text * len(self.verbatim) + run), len(self.verbatim))
+        counts = self.verbatim_bounds[run + 1] - self.verbatim_bounds[run]
+        parts = self.verbatim_parts[ranges(self.verbatim_bounds[run], counts)]
+        pairs = distinct(np.repeat(text, counts) * len(self.part_words) + parts)
+        return *np.divmod(pairs, len(self.part_words)), covered(start, end, len(words.hashes))
+
+    def _retrieve(
+        self, words: Tokens, quoting: np.ndarray, quoted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs of a text and an item that the index returns, their best scores, and a mask of their passages.
+
+        The pairs of a ``quoting`` text and a ``quoted`` item join them with the full score.
+        """
         stride = self.test.piece_words
         passages = np.maximum((words.counts - 1) // stride, 1)
         first_passage = bounds_of(passages)
@@ -109,10 +144,11 @@ class _ItemIndex:
         text = owners_of(passages)[passage]
         start = words.bounds[text] + (passage - first_passage[text]) * stride
         retrieved = covered(start, np.minimum(start + 2 * stride, words.bounds[text + 1]), len(words.hashes))
-        pairs, pair_of = np.unique(text * len(self.item_ids) + self.item_of_entry[entry], return_inverse=True)
+        text, item = np.append(text, quoting), np.append(self.item_of_entry[entry], quoted)
+        pairs, pair_of = np.unique(text * len(self.item_ids) + item, return_inverse=True)
         best = np.zeros(len(pairs), np.int64)
-        np.maximum.at(best, pair_of, score)
-        return *np.divmod(pairs, len(self.item_ids)), best, np.flatnonzero(retrieved)
+        np.maximum.at(best, pair_of, np.append(score, np.full(len(quoted), FULL_SCORE)))
+        return *np.divmod(pairs, len(self.item_ids)), best, retrieved
 
     def _words_found(self, words: Tokens, retrieved: np.ndarray, texts: np.ndarray, parts: np.ndarray) -> np.ndarray:
         """For each pair of a text and a part, how many of the part's words lie in runs that the text holds."""
@@ -157,7 +193,8 @@ def find_leaks(
     """A row for each document and each of the ``items`` (``item_id``, ``question``, ``answer``) that it holds.
 
     It has the best ``score`` of any passage, the shares ``question_overlap`` and ``answer_overlap``, and what has
-    ``leaked``: ``question``, ``answer`` or ``question_and_answer``. Clean documents get no row.
+    ``leaked``: ``question``, ``answer`` or ``question_and_answer``. Clean documents get no row. A run of
+    ``test.verbatim_words`` words of an item always gives a row, and scores 1.
 
     An index covers about ``index_chars`` characters of items, which bounds what is collected and broadcast at once;
     a larger benchmark takes several indexes and a pass over the documents for each. Null texts count as empty, and

@@ -75,6 +75,27 @@ def test_planted_items_are_found_and_nothing_else(spark, index_chars):
     assert rows(found, "doc_id", "item_id", "leaked") == [(None, 0, both), *expected, (len(planted), 7, both)]
 
 
+def test_every_run_of_thirteen_words_is_a_leak_however_long_the_item(spark):
+    words = [f"term{number}" for number in range(500)]
+    item = " ".join(words[:400]), " ".join(words[400:])
+    quotes = [words[start : start + 13] for start in range(488)] + [words[100:300], words[:12], words[394:406]]
+    docs = documents(spark, [" ".join(["filler"] * number + quote) for number, quote in enumerate(quotes)])
+    found = find_leaks(docs, frame(spark, [(1, *item), (2, *item)], ITEMS))
+    leaked = ["question"] * 394 + ["answer"] * 94 + ["question"]
+    expected = [(number, item_id, part) for number, part in enumerate(leaked) for item_id in (1, 2)]
+    assert rows(found, "doc_id", "item_id", "leaked") == expected
+    assert rows(found.where("doc_id = 488"), "question_overlap", "answer_overlap") == [(0.5, 0)] * 2
+
+
+def test_a_short_answer_is_found_without_its_long_question(spark):
+    rng = random.Random(4)
+    items = [(random_words(rng, 50), random_words(rng, 8 + number % 5)) for number in range(20)]
+    texts = [" ".join(random_words(rng, 70) + answer + random_words(rng, 70)) for _, answer in items]
+    listed = [(number, " ".join(question), " ".join(answer)) for number, (question, answer) in enumerate(items)]
+    found = find_leaks(documents(spark, texts), frame(spark, listed, ITEMS))
+    assert rows(found, "doc_id", "item_id", "leaked") == [(number, number, "answer") for number in range(20)]
+
+
 @pytest.mark.parametrize("index_chars", [4_000_000, 1_500])
 def test_rows_are_dropped_for_their_own_text_only(spark, index_chars):
     rng = random.Random(3)
