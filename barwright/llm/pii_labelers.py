@@ -108,7 +108,8 @@ LEARNED_KINDS = {
     "name": SpanKind(
         rf"\b(?:(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? \K{_CAPITALISED}(?: {_CAPITALISED})?"
         rf"|{_CAPITALISED} (?:\p{{Lu}}\. )?{_CAPITALISED})",
-        sign=r" [A-ZÀ-ÞĀ-ԯ](?:(?<=\w..)|(?<=[A-Z]\...)|(?<=[MDS][rs]\...)|(?<=(?:Mrs|rof|Mme|Sra)\...))",
+        sign=r" [A-ZÀ-ÞĀ-\U0010ffff]"
+        r"(?:(?<=[a-zª-\U0010ffff]..)|(?<=[MDS][rs]\...)|(?<=(?:Mrs|rof|err|rau|Mme|Sra)\...))",
         lookalike=r"(\w+) \1",
         cues="author dear dr frau herr mme mr mrs ms name named nombre patient prof regards signed sincerely sr sra",
     ),
@@ -123,13 +124,13 @@ LEARNED_KINDS = {
     "spelled_email": SpanKind(
         rf"(?i)(?<![\w.-])[a-z0-9._-]{{1,64}}+(?:{_DOT}[a-z0-9_-]{{1,64}}+)?{_AT}"
         rf"[a-z0-9-]{{1,63}}(?:(?:{_DOT}|\.)[a-z]{{2,24}}){{1,3}}\b",
-        sign=r"(?i)[\[({]at[\])}]|[ \[({]dot[ \])}]",
+        sign=r"(?i)[\[({]at[\])}]| at [\w-]+(?:\.\w| ?[ \[({]dot)",
         usual=r"(?i).*([\[({]at[\])}]|\bdot\b).*",
         cues=_MAIL_CUES,
     ),
     "ipv6": SpanKind(
         r"(?i)(?<![\w:])[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}(?![\w:])",
-        sign=":[0-9]",
+        sign=":[0-9A-Fa-f]",
         is_valid=_is_ipv6,
         cues=_HOST_CUES,
     ),
@@ -162,7 +163,7 @@ LEARNED_KINDS = {
         cues="birth birthday born dob geboren nacida nacido née",
     ),
     "secret": SpanKind(
-        r"(?<![\w+/-])(?=[\w+/-]{0,199}[0-9])(?=[\w+/-]{0,199}[A-Za-z])[A-Za-z0-9_+/-]{16,200}+={0,2}(?![\w+/-])",
+        r"(?<![\w+/-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[A-Za-z])[A-Za-z0-9_+/-]{16,}+={0,2}(?![\w+/-])",
         usual=r"(AKIA|AIza|gh[pousr]_|sk[_-]|xox[abp]-).*",
         lookalike=r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|.*/[a-z]{3,}/.*",
         cues="apikey bearer key passwd password secret token",

@@ -7,12 +7,13 @@ import time
 
 import numpy as np
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barwright.llm import queries
 from barwright.llm.pii import estimate_reliabilities, fit_span_classifier
-from barwright.llm.pii_labelers import BASE_KINDS, candidates
+from barwright.llm.pii_labelers import BASE_KINDS, LEARNED_KINDS, candidates
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import rows
 
@@ -68,6 +69,34 @@ def test_base_spans_equal_those_of_the_plain_patterns(text):
     assert [span[:3] for span in candidates(text) if span.kind in BASE_KINDS] == plain_base_spans(text)
 
 
+def assert_signs_lose_nothing(text: str) -> None:
+    assert [span[:3] for span in candidates(text) if span.kind in LEARNED_KINDS] == [
+        (name, *match.span())
+        for name, kind in LEARNED_KINDS.items()
+        for match in regex.finditer(kind.pattern, text, overlapped=name == "name")
+    ]
+
+
+RARE_FORMS = ["fe80::a6db:e0ff:fe98:e946", "2001:db8::FF00:abcd", "john at example.com", "Frau. Zyxel", "Արամ Պետրոս"]
+FORM_PIECES = [*" .:-1ſİK", "::", "fe", "Ab", "Ẩn", "𐐀𐐨", "Herr", "Dr", "Ms", " at ", "(AT)", " dot ", "[dot]", "org"]
+
+
+@pytest.mark.parametrize("text", [*RARE_FORMS, *(value for _, value in PERSONAL.values())])
+def test_signs_pass_every_written_form(text):
+    assert_signs_lose_nothing(text)
+
+
+@settings(max_examples=1_500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(FORM_PIECES), max_size=8).map("".join))
+def test_candidates_are_the_same_without_the_signs(text):
+    assert_signs_lose_nothing(text)
+
+
+def test_secrets_of_any_length_are_redacted(spark):
+    docs = documents(spark, [f"token=ghp_{'x' * (length - 5)}7 ends" for length in (200, 201, 50_000)])
+    assert rows(fit_span_classifier(docs).redact(docs), "text") == [("token=[SECRET] ends",)] * 3
+
+
 @pytest.mark.parametrize("piece", ["a", "1", "1.", "1 ", "a.", "A", "Aa", "+1", "a-", "1:"])
 def test_long_runs_take_no_quadratic_time(piece):
     started = time.process_time()
