@@ -21,6 +21,8 @@ DISCOUNT = 0.75
 _BITS = 16
 _SPACE = ord(" ")
 
+SYMBOLS = range(1 << _BITS)
+
 
 def character_grams(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The gram that ends at each symbol of the texts, and how many each text has; none without a letter.
@@ -50,6 +52,11 @@ def _last_symbols(count: int) -> Column:
     return F.col("gram") if count == ORDER else F.col("gram").bitwiseAND((1 << _BITS * count) - 1)
 
 
+def previous_symbol() -> Column:
+    """The symbol before the predicted one in ``gram``, or zero if there is none."""
+    return F.shiftrightunsigned(_last_symbols(2), _BITS)
+
+
 def discounted_shares(counts: DataFrame) -> DataFrame:
     """From the ``count`` of each ``lang`` and full ``gram`` to the discounted ``share`` of each gram of every order.
 
@@ -110,12 +117,21 @@ def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> np.nda
     return result
 
 
-def cross_entropies(models: Sequence[CharacterModel], strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A row for each text with its bits per symbol under each model, and each text's number of symbols."""
+def cross_entropies(
+    models: Sequence[CharacterModel], strings: Sequence[str], after: range = SYMBOLS
+) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each text with its bits per symbol under each model, and each text's number of symbols.
+
+    Only symbols that come ``after`` one of a range add bits, so the results for ranges that divide `SYMBOLS` add up.
+    """
     grams, counts = character_grams(strings)
     encoded = pa.array(grams).dictionary_encode()
     gram_of, starts = encoded.indices.to_numpy().astype(np.intp), bounds_of(counts[counts > 0])[:-1]
     bits = np.zeros((len(strings), len(models)))
-    for column, surprisal in enumerate(-np.log2(probabilities(models, encoded.dictionary.to_numpy()))):
+    different = encoded.dictionary.to_numpy()
+    previous = (different >> _BITS) % len(SYMBOLS)
+    counted, surprisal = (previous >= after.start) & (previous < after.stop), np.zeros(len(different))
+    for column, probability in enumerate(probabilities(models, different[counted])):
+        surprisal[counted] = -np.log2(probability)
         bits[counts > 0, column] = np.add.reduceat(surprisal[gram_of], starts)
     return bits / np.maximum(counts, 1)[:, None], counts

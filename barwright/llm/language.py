@@ -11,9 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.arrays import bounds_of
-from barwright.llm.kneser_ney import CharacterModel, character_grams, cross_entropies, discounted_shares
-from barwright.llm.tasks import Columns, map_batches, map_texts, plain_text, text_chunks, texts_of
-from barwright.session import Scratch
+from barwright.llm.kneser_ney import (
+    SYMBOLS,
+    CharacterModel,
+    character_grams,
+    cross_entropies,
+    discounted_shares,
+    previous_symbol,
+)
+from barwright.llm.tasks import Columns, map_batches, map_texts, plain_text, slices, text_chunks, texts_of
+from barwright.session import Scratch, store
 
 UNDETERMINED = "und"
 
@@ -21,10 +28,47 @@ _BUFFERED_GRAMS = 1 << 22
 _TEMPERATURES = [1.5**step for step in range(12)]
 
 
+@dataclass(frozen=True)
+class ShardedModels:
+    """Models too large to broadcast at once, as a stored table of ``shares``.
+
+    All contexts of a gram but the empty one end in the same symbol. So a shard, which has the grams after a range of
+    symbols and those without a context, scores its part of a text as the whole models would.
+    """
+
+    languages: list[str]
+    shares: DataFrame
+    shards: list[range]
+
+    def measure(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``bits`` and ``symbols``. Each pass is stored, so that no task holds two shards."""
+        rows = texts.withColumns({"bits": F.array_repeat(F.lit(0.0), len(self.languages)), "symbols": F.expr("0L")})
+        scratch, stored = Scratch(texts.sparkSession), []
+        for shard in self.shards:
+            rows = self._with_shard(rows, shard, scratch)
+            scratch.release(*stored)
+            stored = [rows]
+        return rows.drop("text")
+
+    def _with_shard(self, rows: DataFrame, shard: range, scratch: Scratch) -> DataFrame:
+        own = self.shares.where((previous_symbol() == 0) | previous_symbol().between(shard[0], shard[-1]))
+        models = rows.sparkSession.sparkContext.broadcast(_by_language(own.toArrow(), self.languages))
+
+        def add_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for chunk, strings in text_chunks(batches):
+                bits, symbols = cross_entropies(models.value, strings, shard)
+                bits += chunk["bits"].flatten().to_numpy().reshape(bits.shape)
+                yield dict(zip(chunk.column_names, chunk.columns), bits=bits.tolist(), symbols=symbols)
+
+        added = scratch.store(map_batches(rows, add_bits, rows.schema))
+        models.destroy()
+        return added
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     languages: list[str]
-    models: list[CharacterModel]
+    models: list[CharacterModel] | ShardedModels
     # What the models' log-likelihoods are divided by, so that they give honest probabilities.
     temperature: float = 1.0
     # The median bits per symbol of each language's own texts, and the greatest `_excess` over it that is accepted.
@@ -76,6 +120,8 @@ class LanguageIdentifier:
             return replace(fitted, greatest_excess=limit)
 
     def _measured(self, texts: DataFrame) -> DataFrame:
+        if isinstance(self.models, ShardedModels):
+            return self.models.measure(texts)
         models = texts.sparkSession.sparkContext.broadcast(self.models)
 
         def measure(strings: list[str]) -> Columns:
@@ -119,22 +165,37 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield from flush()
 
 
-def _models(counts: DataFrame, sizes: dict[str, int], max_grams: int) -> list[CharacterModel]:
+def _by_language(table: pa.Table, languages: list[str]) -> list[CharacterModel]:
+    langs, grams, shares = (table[name].to_numpy() for name in ("lang", "gram", "share"))
+    return [CharacterModel.of(grams[langs == lang].view(np.uint64), shares[langs == lang]) for lang in languages]
+
+
+def _models(
+    counts: DataFrame, sizes: dict[str, int], max_grams: int | None, shard_grams: int
+) -> list[CharacterModel] | ShardedModels:
     shares = discounted_shares(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-    commonest = shares.orderBy((F.col("count") / size).desc(), "lang", "gram").limit(max_grams).toArrow()
-    langs, grams, shares = (commonest[name].to_numpy() for name in ("lang", "gram", "share"))
-    return [CharacterModel.of(grams[langs == lang].view(np.uint64), shares[langs == lang]) for lang in sizes]
+    if max_grams is not None:
+        size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+        shares = shares.orderBy((F.col("count") / size).desc(), "lang", "gram").limit(max_grams)
+    shares, grams_after = store(shares.drop("count")), np.zeros(len(SYMBOLS), np.int64)
+    for symbol, count in shares.groupBy(previous_symbol()).count().collect():
+        grams_after[symbol] = count
+    if grams_after.sum() <= shard_grams:
+        return _by_language(shares.toArrow(), list(sizes))
+    return ShardedModels(list(sizes), shares, [SYMBOLS[part] for part in slices(grams_after, shard_grams)])
 
 
 def fit_language_identifier(
-    docs: DataFrame, rejection_rate: float = 0.02, max_grams: int = 1_000_000
+    docs: DataFrame, rejection_rate: float = 0.02, max_grams: int | None = None, shard_grams: int = 1_000_000
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every document whose ``lang`` is not null. Repeated rows count repeatedly.
 
     A tenth of the texts, with all their exact copies, first calibrate models of the others; the final models count
-    all. They hold at most ``max_grams`` grams together, which bounds what is broadcast. Beyond that, the grams that are
-    rarest in their language leave their probability to the shorter ones.
+    all. They hold every gram. About ``shard_grams`` are collected and broadcast at once; larger models take several
+    shards and a pass over the texts for each. The grams that follow one symbol always share a shard.
+
+    To trade accuracy for smaller models, give ``max_grams``. Beyond so many, the grams that are rarest in their
+    language then leave their probability to the shorter ones.
     """
     reserved = (F.pmod(F.xxhash64("text"), 10) == 0).alias("reserved")
     examples = docs.select(F.col("lang").cast("string"), plain_text(), reserved).where("lang IS NOT NULL")
@@ -144,6 +205,6 @@ def fit_language_identifier(
         sizes = dict(sorted(counts.groupBy("lang").sum("count").collect()))
         if not sizes:
             return LanguageIdentifier([], [])
-        trial = LanguageIdentifier(list(sizes), _models(counts.where("NOT reserved"), sizes, max_grams))
+        trial = LanguageIdentifier(list(sizes), _models(counts.where("NOT reserved"), sizes, max_grams, shard_grams))
         calibrated = trial.calibrated(examples.where("reserved"), rejection_rate)
-        return replace(calibrated, models=_models(counts, sizes, max_grams))
+        return replace(calibrated, models=_models(counts, sizes, max_grams, shard_grams))

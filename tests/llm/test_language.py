@@ -46,6 +46,16 @@ def test_cross_entropy_equals_the_recursive_formula(spark):
     assert cross_entropies(models, texts)[0][:, 0] == pytest.approx(expected)
 
 
+def test_models_too_large_for_one_broadcast_score_like_whole_ones(spark):
+    rng = random.Random(4)
+    training = labelled(spark, [(prose(rng, 40, each), lang) for lang, each in LANGUAGES.items() for _ in range(40)])
+    docs = documents(spark, [None, "12", "𝐙株 zq", *(prose(rng, 30, each) for each in LANGUAGES.values())])
+    whole, sharded = fit_language_identifier(training), fit_language_identifier(training, shard_grams=1_000)
+    assert len(sharded.models.shards) > 1
+    assert sharded.greatest_excess == pytest.approx(whole.greatest_excess)
+    assert rows(sharded.identify(docs)) == [pytest.approx(row) for row in rows(whole.identify(docs))]
+
+
 @pytest.fixture(scope="module")
 def identifier(spark):
     rng = random.Random(1)
