@@ -1,10 +1,8 @@
 """Min-hashes of all passages of a text at once, by compact windows (Feng and Deng, 2021; Peng, Wang and Deng, 2023)."""
 
-from collections.abc import Iterator
-
 import numpy as np
 
-from barwright.llm.arrays import bounds_of, distinct, find, mix, run_heads, true_runs
+from barwright.llm.arrays import distinct, mix, run_heads
 from barwright.llm.text import Tokens
 
 _LOW_BITS = 0xFFFFFFFF
@@ -52,21 +50,10 @@ def signature_cells(tokens: Tokens, factors: np.ndarray, width: int) -> tuple[np
     return signatures, starts, np.minimum(following - 1 + width, tokens.bounds[tokens.owners[starts] + 1])
 
 
-def _closest_passage(passage: np.ndarray, source: np.ndarray) -> tuple[int, int, float]:
-    """The stretch of ``source``, no longer than the passage, with most of its tokens, and their Jaccard similarity."""
-    own = distinct(passage)
-    places = np.flatnonzero(find(own, source)[0])
-    after = np.searchsorted(places, places + len(passage))
-    best = np.argmax(after - np.arange(len(places)))
-    start, end = places[best], places[after[best] - 1] + 1
-    shared = len(distinct(source[places[best] : end][places[best : after[best]] - start]))
-    return start, end, shared / (len(own) + len(distinct(source[start:end])) - shared)
-
-
 def may_share_passage(shared: np.ndarray, fresh: np.ndarray, width: int, similarity: float) -> np.ndarray:
     """Whether a text could have a passage with a token that is both ``shared`` and ``fresh``, by rows of ``shared``.
 
-    Where this is false, `similar_passages` finds no such passage in a source that holds these tokens or fewer.
+    Where this is false, there is no such passage in a source that holds these tokens or fewer.
     """
     places = np.arange(shared.shape[-1])
     surplus = np.cumsum(shared, axis=-1) - similarity * places
@@ -75,32 +62,3 @@ def may_share_passage(shared: np.ndarray, fresh: np.ndarray, width: int, similar
     last_start = np.minimum(places - width + 1, last_fresh)
     gain = surplus - np.take_along_axis(least, np.maximum(last_start, 0), axis=-1) + 1 - similarity
     return (shared & (last_start >= 0) & (gain > -1e-6)).any(axis=-1)
-
-
-def similar_passages(
-    own: np.ndarray, source: np.ndarray, width: int, similarity: float
-) -> Iterator[tuple[int, int, int, int, float]]:
-    """The start and end in ``own``, those in ``source``, and the Jaccard similarity of passages that the two share.
-
-    A passage has ``width`` tokens or more, and starts and ends with shared ones. Where it is not similar enough as a
-    whole, or has half that width without a shared token, it is cut at its widest gap and the parts are tried.
-    """
-    starts, ends = true_runs(find(distinct(source), own)[0])
-    shared_before = bounds_of(ends - starts)
-    pending = [(0, len(starts))] if len(starts) else []
-    while pending:
-        first, after = pending.pop()
-        start, end = starts[first], ends[after - 1]
-        if end - start < width:
-            continue
-        gaps = starts[first + 1 : after] - ends[first : after - 1]
-        mostly_shared = shared_before[after] - shared_before[first] >= similarity * (end - start)
-        if mostly_shared and 2 * gaps.max(initial=0) < width:
-            source_start, source_end, found = _closest_passage(own[start:end], source)
-            if found >= similarity and source_end - source_start >= similarity * width:
-                yield start, end, source_start, source_end, found
-                continue
-        if len(gaps):
-            widest = np.flatnonzero(gaps == gaps.max())
-            cut = first + 1 + widest[len(widest) // 2]
-            pending += [(cut, after), (first, cut)]

@@ -9,6 +9,7 @@
 5. That first cell may also hold another version of the passage. So a cell that is still unconfirmed is verified against
    every different earlier excerpt with its signature, in tiles, until it is confirmed. Only cells that could not match
    even all earlier excerpts together are spared, which keeps a frequent short line from being compared pair by pair.
+   In a tile, an excerpt that shares too little with a cell rules out all others that share the same shingles with it.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.llm.arrays import distinct, find, odd_factors, owners_of, ranges, repeats, run_heads
-from barwright.llm.compact_windows import may_share_passage, signature_cells, similar_passages
+from barwright.llm.alignment import Excerpts
+from barwright.llm.arrays import bounds_of, distinct, find, odd_factors, owners_of, repeats, run_heads
+from barwright.llm.compact_windows import may_share_passage, signature_cells
 from barwright.llm.tasks import (
     Columns,
     broadcast_if_small,
@@ -40,7 +42,7 @@ _REPEAT_COLUMNS = ["doc_id", "start", "end", "source_doc_id", "source_start", "s
 _REPEATS = "doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, similarity double"
 _OPEN_CELLS = "signature long, doc_id long, start int, text string, fresh binary"
 _BUFFERED_CELLS = 1 << 19
-_COMPARED_SHINGLES = 1 << 14
+_VERIFIED_BYTES = 1 << 19
 _TEXT_BYTES_PER_BUCKET = 1 << 22
 
 
@@ -101,105 +103,85 @@ class PassageSearch:
         Each comes with its excerpt and a mask of the ``fresh`` shingles: those that are seen and not ``confirmed``.
         """
         for chunk, strings in text_chunks(batches):
-            texts, found = Texts(strings), []
-            shingles = self.shingles(texts)
-            unconfirmed = ~_inside(shingles, texts, chunk["confirmed"])
-            for number, doc_id in enumerate(chunk["doc_id"].to_pylist()):
-                own = shingles.of(number)
-                starts, ends = shingles.starts[own] - texts.bounds[number], shingles.ends[own] - texts.bounds[number]
-                seen, _ = find(chunk["seen"][number].values.to_numpy(), starts)
-                fresh = seen & unconfirmed[own]
-                if not (fresh.any() and may_share_passage(seen, fresh, self.width, self.similarity)):
-                    continue
-                for start, end, signature in map(dict.values, chunk["shared"][number].as_py()):
-                    cell = slice(np.searchsorted(starts, start), np.searchsorted(ends, end, "right"))
-                    if fresh[cell].any() and may_share_passage(seen[cell], fresh[cell], self.width, self.similarity):
-                        found.append((signature, doc_id, start, strings[number][start:end], fresh[cell].tobytes()))
-            if found:
-                yield dict(zip(("signature", "doc_id", "start", "text", "fresh"), zip(*found)))
-
-    def verify_tile(self, tile: pa.Table) -> Columns:
-        """The passages that confirm ``fresh`` shingles of open cells. The rows without that mask are the sources."""
-        rows = sorted(tile.to_pylist(), key=lambda row: (row["doc_id"], row["start"], row["text"]))
-        texts, found = Texts([row["text"] for row in rows]), []
-        shingles, doc_ids = self.shingles(texts), np.array([row["doc_id"] for row in rows])
-        shift = (np.array([row["start"] for row in rows]) - texts.bounds[:-1])[shingles.owners]
-        starts, ends = shingles.starts + shift, shingles.ends + shift
-        is_source = np.array([row["fresh"] is None for row in rows])
-        sources = _Sources(shingles, is_source, self)
-
-        def span(excerpt: int, start: int, end: int) -> tuple[int, int, int]:
-            return doc_ids[excerpt], starts[shingles.of(excerpt)][start], ends[shingles.of(excerpt)][end - 1]
-
-        for own in np.flatnonzero(~is_source):
-            fresh, earlier = np.frombuffer(rows[own]["fresh"], bool), np.searchsorted(doc_ids, doc_ids[own])
-            for source, start, end, source_start, source_end, score in sources.passages(own, fresh, earlier):
-                found.append((*span(own, start, end), *span(source, source_start, source_end), score))
-        return {name: [row[place] for row in found] for place, name in enumerate(_REPEAT_COLUMNS)}
+            texts, cells = Texts(strings), chunk["shared"].flatten()
+            shingles, owners = self.shingles(texts), owners_of(chunk["shared"].value_lengths().to_numpy())
+            seen = _starting_at(shingles, texts, chunk["seen"])
+            fresh = seen & ~_inside(shingles, texts, chunk["confirmed"])
+            starts, ends = (cells.field(name).to_numpy() for name in ("start", "end"))
+            first = np.searchsorted(shingles.starts, starts + texts.bounds[owners])
+            after = np.searchsorted(shingles.ends, ends + texts.bounds[owners], "right")
+            after = np.minimum(after, shingles.bounds[owners + 1])
+            chosen = np.flatnonzero(self._may_add_passage(seen, fresh, first, after))
+            yield {
+                "signature": cells.field("signature").to_numpy()[chosen],
+                "doc_id": chunk["doc_id"].to_numpy()[owners[chosen]],
+                "start": starts[chosen],
+                "text": [strings[owners[cell]][starts[cell] : ends[cell]] for cell in chosen],
+                "fresh": [fresh[first[cell] : after[cell]].tobytes() for cell in chosen],
+            }
+
+    def _may_add_passage(self, seen: np.ndarray, fresh: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """`may_share_passage` for each stretch of shingles. Those of about the same length are tested together."""
+        fresh_before, sizes = bounds_of(fresh), np.frexp(after - first)[1]
+        possible = fresh_before[after] > fresh_before[first]
+        for size in distinct(sizes[possible]):
+            cells = np.flatnonzero(possible & (sizes == size))
+            places = first[cells, None] + np.arange((after - first)[cells].max())
+            shared = seen.take(places, mode="clip") & (places < after[cells, None])
+            possible[cells] = may_share_passage(shared, fresh.take(places, mode="clip"), self.width, self.similarity)
+        return possible
+
+    def verify_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The passages that confirm ``fresh`` shingles of open cells. The rows without that mask are the sources.
+
+        Rows come in the order of ``tile`` and ``doc_id``. Most tiles are tiny, so many are verified together.
+        """
+        for rows in _whole_tiles(batches):
+            texts, heads = Texts(rows["text"].to_pylist()), run_heads(rows["tile"].to_numpy())
+            shingles, doc_ids = self.shingles(texts), rows["doc_id"].to_numpy()
+            is_open = rows["fresh"].is_valid().to_numpy()
+            fresh = np.zeros(len(shingles.hashes), bool)
+            fresh[is_open[shingles.owners]] = np.frombuffer(b"".join(rows["fresh"].drop_null().to_pylist()), bool)
+            marks = np.column_stack([heads, heads | run_heads(doc_ids)])
+            earlier = np.maximum.accumulate(marks * np.arange(len(rows))[:, None])
+            excerpts = Excerpts(shingles, earlier[:, 0], self.width, self.similarity)
+            found = excerpts.confirming_passages(np.flatnonzero(is_open), fresh, earlier[is_open])
+            yield _in_documents(found, shingles, doc_ids, rows["start"].to_numpy() - texts.bounds[:-1])
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The passages that each excerpt shares with its source's excerpt."""
         for chunk, strings in text_chunks(batches):
-            texts, found = Texts([*strings, *chunk["source_text"].to_pylist()]), []
+            texts, own = Texts([*strings, *chunk["source_text"].to_pylist()]), np.arange(len(chunk))
             shingles = self.shingles(texts)
-
-            def span(excerpt: int, offset: int, start: int, end: int) -> tuple[int, int]:
-                own, shift = shingles.of(excerpt), offset - texts.bounds[excerpt]
-                return shingles.starts[own][start] + shift, shingles.ends[own][end - 1] + shift
-
-            for own, pair in enumerate(chunk.drop_columns(["text", "source_text"]).to_pylist()):
-                source = len(chunk) + own
-                both = shingles.hashes[shingles.of(own)], shingles.hashes[shingles.of(source)]
-                for start, end, source_start, source_end, score in similar_passages(*both, self.width, self.similarity):
-                    here = span(own, pair["start"], start, end)
-                    there = span(source, pair["source_start"], source_start, source_end)
-                    found.append((pair["doc_id"], *here, pair["source_doc_id"], *there, score))
-            if found:
-                yield dict(zip(_REPEAT_COLUMNS, zip(*found)))
-
-
-class _Sources:
-    """The excerpts of a tile, with an index of the shingles of those that are sources."""
-
-    def __init__(self, shingles: Tokens, is_source: np.ndarray, search: PassageSearch) -> None:
-        self.shingles, self.limits = shingles, (search.width, search.similarity)
-        listed = np.flatnonzero(is_source[shingles.owners])
-        listed = listed[np.argsort(shingles.hashes[listed])]
-        self.hashes, self.holders = shingles.hashes[listed], shingles.owners[listed]
-
-    def passages(self, excerpt: int, fresh: np.ndarray, earlier: int) -> Iterator[tuple]:
-        """Try the sources before number ``earlier`` in order, for as long as one of them holds a fresh shingle."""
-        own, fresh = self.shingles.hashes[self.shingles.of(excerpt)], fresh.copy()
-        width, similarity = self.limits
-        alike = np.flatnonzero(self._matches(own)[:earlier] >= similarity * width)
-        pending, at_once = alike, max(1, _COMPARED_SHINGLES // len(own))
-        while len(pending):
-            block, pending = pending[:at_once], pending[at_once:]
-            shared = self._shared(own, block)
-            for row in np.flatnonzero(may_share_passage(shared, fresh, *self.limits)):
-                source, wanted = block[row], fresh & shared[row]
-                passages = similar_passages(own, self.shingles.hashes[self.shingles.of(source)], *self.limits)
-                if added := [passage for passage in passages if wanted[passage[0] : passage[1]].any()]:
-                    for passage in added:
-                        fresh[passage[0] : passage[1]] = False
-                        yield source, *passage
-                    pending = alike[(alike > source) & (self._matches(own[fresh])[alike] > 0)]
-                    break
-
-    def _matches(self, hashes: np.ndarray) -> np.ndarray:
-        """For each excerpt that is a source, how many pairs of one of its shingles and one of these are equal."""
-        different, times = np.unique(hashes, return_counts=True)
-        starts = np.searchsorted(self.hashes, different)
-        counts = np.searchsorted(self.hashes, different, "right") - starts
-        return np.bincount(self.holders[ranges(starts, counts)], np.repeat(times, counts), len(self.shingles.counts))
-
-    def _shared(self, own: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        """A row for each of the sources, which tells whether it holds each of the ``own`` shingles."""
-        different, counts = distinct(own), self.shingles.counts[sources]
-        held, places = find(different, self.shingles.hashes[ranges(self.shingles.bounds[sources], counts)])
-        shared = np.zeros((len(sources), len(different)), bool)
-        shared[owners_of(counts)[held], places] = True
-        return shared[:, np.searchsorted(different, own)]
+            doc_ids, starts = (np.append(chunk[name], chunk[f"source_{name}"]) for name in ("doc_id", "start"))
+            excerpts = Excerpts(shingles, np.tile(own, 2), self.width, self.similarity)
+            found = excerpts.similar_passages(own, own + len(own))
+            yield _in_documents(found, shingles, doc_ids, starts - texts.bounds[:-1])
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup rows that are sorted by ``tile`` into stretches of a few chunks' text that cut no tile."""
+    held = []
+    for chunk, _ in text_chunks(batches):
+        cut = np.flatnonzero(run_heads(chunk["tile"].to_numpy()))[-1]
+        if sum(part.nbytes for part in held) >= _VERIFIED_BYTES and held[-1]["tile"][-1] != chunk["tile"][-1]:
+            yield pa.Table.from_batches([*held, chunk[:cut]])
+            held, chunk = [], chunk[cut:]
+        held.append(chunk)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _in_documents(found: np.ndarray, shingles: Tokens, doc_ids: np.ndarray, shifts: np.ndarray) -> Columns:
+    """Matches as spans of characters. ``shifts`` lead from each excerpt's positions to those of its document."""
+    columns = {"similarity": found["score"].copy()}
+    for side in ("", "source_"):
+        first, last = found[f"{side}start"], found[f"{side}end"] - 1
+        owners = shingles.owners[first]
+        columns[f"{side}doc_id"] = doc_ids[owners]
+        columns[f"{side}start"] = shingles.starts[first] + shifts[owners]
+        columns[f"{side}end"] = shingles.ends[last] + shifts[owners]
+    return columns
 
 
 def _cells(
@@ -219,6 +201,12 @@ def _inside(passages: Tokens, texts: Texts, spans: pa.ListArray) -> np.ndarray:
     return reach[np.searchsorted(starts, passages.starts, "right")] >= passages.ends
 
 
+def _starting_at(shingles: Tokens, texts: Texts, starts: pa.ListArray) -> np.ndarray:
+    """Whether each shingle starts at one of its text's ``starts``, which are in order."""
+    owners, listed = owners_of(starts.value_lengths().to_numpy()), starts.flatten().to_numpy()
+    return find((listed + texts.bounds[owners])[listed < texts.lengths[owners]], shingles.starts)[0]
+
+
 def _parcels(cells: np.ndarray, buckets: int) -> Columns:
     """Deal cells into buckets by signature, as one row for each bucket.
 
@@ -333,7 +321,9 @@ def _tiles(open_cells: DataFrame, sources: DataFrame, tile_chars: int) -> DataFr
     excerpts, is_open = open_cells.unionByName(sources, allowMissingColumns=True), F.col("fresh").isNotNull()
     sides = {"row": is_open, "column": ~is_open}
     sizes = [F.ceil(F.sum(F.when(own, F.length("text"))) / tile_chars).alias(side) for side, own in sides.items()]
-    tiled = excerpts.join(lookup_table(excerpts, ["signature"], *sizes), "signature")
+    # Each of these signatures has more than a tile of text, so they are few.
+    large = excerpts.groupBy("signature").agg(*sizes).where(F.greatest(*sides) > 1)
+    tiled = excerpts.join(F.broadcast(large), "signature", "left").fillna(1, list(sides))
     for side, own in sides.items():
         one, every = F.array(F.pmod(F.xxhash64("doc_id", "start"), side)), F.sequence(F.lit(0), F.col(side) - 1)
         tiled = tiled.withColumn(side, F.explode(F.when(own, one).otherwise(every)))
@@ -347,7 +337,8 @@ def _from_other_versions(holders: DataFrame, search: PassageSearch, buckets: int
     open_cells = scratch.store(map_batches(holders.join(seen, "doc_id"), search.open_cells, _OPEN_CELLS))
     sources = scratch.store(_different_excerpts(holders, broadcast_if_small(open_cells.select("signature"))))
     tiles = _tiles(open_cells, sources, search.tile_chars)
-    pieces = scratch.store(map_groups(tiles, "tile", search.verify_tile, _REPEATS))
+    tiles = tiles.repartition("tile").sortWithinPartitions("tile", "doc_id", "start", "text")
+    pieces = scratch.store(map_batches(tiles, search.verify_tiles, _REPEATS))
     # A passage that is longer than a cell is found in pieces, and whole when their extent is verified.
     pairs = pieces.groupBy("doc_id", "source_doc_id").agg(*_extents())
     return pieces.union(map_batches(_excerpts(pairs, holders.select("doc_id", "text")), search.verify, _REPEATS))

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barwright.llm.alignment import Excerpts
 from barwright.llm.arrays import bounds_of, mix
 from barwright.llm.compact_windows import compact_windows
 from barwright.llm.passages import PassageSearch, remove_passages, repeated_passages
@@ -103,6 +104,37 @@ def test_an_earlier_version_does_not_hide_a_near_repeat(spark, options):
     assert_sound_and_complete(docs, texts, found)
 
 
+def verified_tiles(tiles: list[list[str]], monkeypatch) -> tuple[list[tuple], list[int]]:
+    """What confirms the last text of each tile, and how many pairs each step compared."""
+    steps, matches, listed = [], Excerpts._matches, []
+    monkeypatch.setattr(Excerpts, "_matches", lambda *given: steps.append(len(given[1])) or matches(*given))
+    for tile, texts in enumerate(tiles):
+        masks = [None] * (len(texts) - 1) + [b"\x01" * (len(texts[-1].split()) - 4)]
+        for text, fresh in zip(texts, masks):
+            listed.append({"tile": tile, "doc_id": len(listed), "start": 0, "text": text, "fresh": fresh})
+    found = PassageSearch().verify_tiles(iter(pa.Table.from_pylist(listed).to_batches(100)))
+    return sorted(pair for part in found for pair in zip(part["doc_id"], part["source_doc_id"])), steps
+
+
+def test_small_tiles_are_verified_together_and_kept_apart(monkeypatch):
+    # Made-up texts. Every second tile lacks the source that its neighbour has.
+    rng = random.Random(4)
+    texts = [" ".join(random_words(rng, 60)) for _ in range(601)]
+    tiles = [[source, texts[0], text] for text in texts[1:] for source in (text, texts[0])]
+    pairs, steps = verified_tiles(tiles, monkeypatch)
+    assert pairs == [(number + 2, number) for number in range(0, 3_600, 6)]
+    assert len(steps) < 20
+
+
+def test_sources_that_share_the_same_too_few_shingles_are_ruled_out_together(monkeypatch):
+    # Made-up texts, which all share a run of words that is a little too short for a passage.
+    rng = random.Random(5)
+    texts = ["again " * 45 + " ".join([f"end{number}", *random_words(rng, 9)]) for number in range(2_000)]
+    pairs, steps = verified_tiles([[*texts, texts[-1]]], monkeypatch)
+    assert pairs == [(2_000, 1_999)]
+    assert sum(steps) == 2
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_empty_and_short_documents_have_no_passages(spark, texts):
     assert rows(repeated_passages(documents(spark, texts))) == []
