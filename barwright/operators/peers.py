@@ -10,6 +10,7 @@ all chunks of the parts that they fall in.
 """
 
 import math
+import zlib
 from collections.abc import Callable
 from functools import reduce
 
@@ -18,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.prices import cents
 from barwright.operators.joins import lookup_table
 from barwright.operators.ranking import top_rows
 from barwright.operators.returns import daily_returns
@@ -27,21 +29,40 @@ from barwright.session import materialize
 # Returns are clipped to this size, so that a shared split or feed error cannot make two listings alike.
 _RETURN_LIMIT = 0.1
 _FEWEST_RETURNS = 30
+# A member is copied for every chunk that it meets, so chunks that visit each other are this many times larger.
+_VISIT_FACTOR = 4
+_COSINES_AT_ONCE = 1 << 21
 _PAIR = [*LISTING, "peer_xchange", "peer_symbol"]
 _PAIR_SCHEMA = "xchange string, symbol string, peer_xchange string, peer_symbol string, similarity double"
 
 
 def return_vectors(history: DataFrame) -> DataFrame:
-    """Each listing's clipped non-zero returns, as parallel arrays of ``days`` and ``returns``."""
-    clipped = F.greatest(F.least("daily_return", F.lit(_RETURN_LIMIT)), F.lit(-_RETURN_LIMIT))
-    entry = F.struct(F.unix_date("trade_date").alias("days"), clipped.alias("returns"))
+    """Each listing's non-zero returns as a packed ``vector``.
+
+    It holds the days and the closes in cents, as compressed differences. They give the returns exactly, in a fraction
+    of the bytes of the returns themselves, which counts because every table of buckets gets a copy.
+    """
+
+    @F.pandas_udf("binary")
+    def packed(days: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        def pack(day: np.ndarray, start: np.ndarray, end: np.ndarray) -> bytes:
+            steps = np.array([day, start, end - start], "<i4")
+            steps[:2, 1:] -= [day[:-1], end[:-1]]
+            # With the sign in the lowest bit, and bytes of equal significance together, most bytes are runs of zeros.
+            unsigned = (steps << 1 ^ steps >> 31).astype("<i4")
+            return zlib.compress(unsigned.view(np.uint8).reshape(-1, 4).T.tobytes(), wbits=-zlib.MAX_WBITS)
+
+        return pd.Series(list(map(pack, days, starts, ends)), dtype=object)
+
+    closes = cents("prev_close").alias("start"), cents("close").alias("end")
+    entry = F.struct(F.unix_date("trade_date").alias("day"), *closes)
     return (
         daily_returns(history)
         .where(F.col("daily_return") != 0)
         .groupBy("symbol", "xchange")
-        .agg(F.collect_list(entry).alias("entries"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .where(F.size("entries") >= _FEWEST_RETURNS)
-        .select(*LISTING, "entries.days", "entries.returns")
+        .select(*LISTING, packed("entries.day", "entries.start", "entries.end").alias("vector"))
     )
 
 
@@ -60,7 +81,7 @@ def correlated_peers(
     def split(rows: DataFrame, bits: int, seed: int) -> DataFrame:
         """Give rows that have a vector and a ``bucket`` their smaller bucket in each of several tables."""
         placed = rows.select("*", F.posexplode(sides(bits, _tables(bits, threshold, recall), seed)))
-        return placed.withColumn("bucket", F.xxhash64("bucket", "pos", "col")).drop("days", "returns", "pos", "col")
+        return placed.withColumn("bucket", F.xxhash64("bucket", "pos", "col")).drop("vector", "pos", "col")
 
     def pairs_in(tiles: DataFrame) -> DataFrame:
         with_vectors = tiles.join(vectors, LISTING)
@@ -83,9 +104,10 @@ def correlated_peers(
             # Each table copies every member, and so does each chunk that it would otherwise have to meet.
             pays = _tables(more_bits, threshold, recall) < 2 ** (more_bits / 2)
             parts.append(split(own.join(vectors, LISTING), more_bits, seed=1) if pays else own)
-        hosts = _chunked(materialize(reduce(DataFrame.unionByName, parts)), tile_rows)
+        visit_rows = _VISIT_FACTOR * tile_rows
+        hosts = _chunked(materialize(reduce(DataFrame.unionByName, parts)), visit_rows)
         lacking = hosts.join(found.where(F.col("position") == top), LISTING, "left_anti")
-        found = best(found.drop("position").unionByName(pairs_in(_visits(hosts, lacking, tile_rows))))
+        found = best(found.drop("position").unionByName(pairs_in(_visits(hosts, lacking, visit_rows))))
     return found.drop("position")
 
 
@@ -118,7 +140,9 @@ def _visits(hosts: DataFrame, visitors: DataFrame, tile_rows: int) -> DataFrame:
     visited = lookup_table(visitors, ["bucket"], F.max("visiting_chunks").alias("visiting_chunks"))
     seeking = _in_role(visitors.withColumn("chunk", each_of("host_chunks")), F.col("own_chunk"), True, False)
     offering = _in_role(hosts.join(visited, "bucket"), each_of("visiting_chunks"), False, True)
-    return seeking.unionByName(offering)
+    # A member with both roles in a tile needs its vector only once. Their join shares this shuffle.
+    places = seeking.unionByName(offering).repartition(*LISTING).groupBy(*LISTING, "bucket", "chunk", "visiting_chunk")
+    return places.agg(F.bool_or("seeks").alias("seeks"), F.bool_or("offers").alias("offers"))
 
 
 def _kernels(threshold: float, top: int) -> tuple[Callable[..., Column], Callable[[pd.DataFrame], pd.DataFrame]]:
@@ -127,36 +151,49 @@ def _kernels(threshold: float, top: int) -> tuple[Callable[..., Column], Callabl
     They are closures so that Spark ships them whole, and executors need not have this package.
     """
 
-    def unit_matrix(days: pd.Series, returns: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        all_days, columns = np.unique(np.concatenate(days.to_numpy()), return_inverse=True)
-        matrix = np.zeros((len(days), len(all_days)))
-        matrix[np.repeat(np.arange(len(days)), days.map(len)), columns] = np.concatenate(returns.to_numpy())
+    def unit_matrix(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        planes = [np.frombuffer(zlib.decompress(each, -zlib.MAX_WBITS), np.uint8).reshape(12, -1) for each in vectors]
+        sizes = np.array([each.shape[1] for each in planes])
+        unsigned = np.stack(np.hstack(planes).reshape(4, 3, -1), axis=-1).view("<i4")[..., 0]
+        day_steps, gaps, changes = unsigned >> 1 ^ -(unsigned & 1)
+
+        def running(steps: np.ndarray) -> np.ndarray:
+            totals, firsts = np.cumsum(steps, dtype=np.int64), np.cumsum(sizes) - sizes
+            return totals - np.repeat(totals[firsts] - steps[firsts], sizes)
+
+        columns, all_days = pd.factorize(running(day_steps), sort=True)
+        returns = np.clip(changes / (running(gaps + changes) - changes), -_RETURN_LIMIT, _RETURN_LIMIT)
+        matrix = np.zeros((len(sizes), len(all_days)))
+        matrix[np.repeat(np.arange(len(sizes)), sizes), columns] = returns
         return all_days, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
     def sides(bits: int, tables: int, seed: int) -> Column:
         @F.pandas_udf("array<bigint>")
-        def hashed(days: pd.Series, returns: pd.Series) -> pd.Series:
-            all_days, matrix = unit_matrix(days, returns)
+        def hashed(vectors: pd.Series) -> pd.Series:
+            all_days, matrix = unit_matrix(vectors)
             # Seeding by the day gives every task the same hyperplanes, whichever days it happens to see.
             generators = (np.random.default_rng([day, seed]) for day in all_days.astype("uint32"))
             planes = np.array([generator.standard_normal(tables * bits) for generator in generators])
-            return pd.Series(list((matrix @ planes > 0).reshape(len(days), tables, bits) @ (1 << np.arange(bits))))
+            return pd.Series(list((matrix @ planes > 0).reshape(len(matrix), tables, bits) @ (1 << np.arange(bits))))
 
-        return hashed("days", "returns")
+        return hashed("vector")
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        _, matrix = unit_matrix(tile["days"], tile["returns"])
+        _, matrix = unit_matrix(tile["vector"])
         seekers, offers = np.flatnonzero(tile["seeks"]), np.flatnonzero(tile["offers"])
-        cosines = matrix[seekers] @ matrix[offers].T
-        identity = tile.groupby(LISTING).ngroup().to_numpy()
-        cosines[identity[seekers, None] == identity[offers]] = -np.inf
-
-        rows = np.flatnonzero((cosines >= threshold).any(axis=1))
-        closest = np.argsort(-cosines[rows], axis=1)[:, :top]
-        rows, columns = np.repeat(rows, closest.shape[1]), closest.ravel()
+        identity, offered, found = tile.groupby(LISTING).ngroup().to_numpy(), matrix[offers].T, []
+        for some in np.array_split(seekers, 1 + len(seekers) * len(offers) // _COSINES_AT_ONCE):
+            cosines = matrix[some] @ offered
+            cosines[identity[some, None] == identity[offers]] = -np.inf
+            rows = np.flatnonzero((cosines >= threshold).any(axis=1))
+            closest = np.argsort(-cosines[rows], axis=1)[:, :top]
+            rows, columns = np.repeat(rows, closest.shape[1]), closest.ravel()
+            found.append((some[rows], offers[columns], cosines[rows, columns]))
+
+        own, other, cosines = map(np.concatenate, zip(*found))
         names = tile[LISTING].to_numpy()
-        pairs = pd.DataFrame(np.hstack([names[seekers[rows]], names[offers[columns]]]), columns=_PAIR)
-        pairs["similarity"] = np.minimum(cosines[rows, columns], 1.0)
+        pairs = pd.DataFrame(np.hstack([names[own], names[other]]), columns=_PAIR)
+        pairs["similarity"] = np.minimum(cosines, 1.0)
         return pairs[pairs["similarity"] >= threshold]
 
     return sides, compare

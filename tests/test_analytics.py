@@ -9,7 +9,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from barwright.operators.peers import correlated_peers
+from barwright.operators.peers import correlated_peers, return_vectors
 from barwright.operators.profiles import approx_active_symbols, approx_column_stats, approx_volume_quantiles
 from barwright.operators.quality import bar_repairs
 from barwright.operators.returns import clipped_outliers
@@ -90,6 +90,21 @@ def test_peers_are_true_and_nearly_complete(spark, sector_market, tile_rows):
     assert len(found) >= 0.99 * sum(min(count, 5) for count in Counter(symbol for symbol, _ in true).values())
 
 
+def test_a_vector_takes_less_than_half_the_bytes_of_its_days_and_returns(spark, sector_market):
+    vectors = rows(return_vectors(table(spark, sector_market["S0"] + sector_market["S70"])), "vector")
+    assert len(vectors) == 2 and all(len(vector) < 44 * 6 for vector, in vectors)
+
+
+def test_packed_vectors_are_exact_for_any_price_and_date(spark):
+    rng, days = random.Random(8), weekdays("1969-11-03", 120)
+    closes = [rng.choice([0.01, 0.02, 50, 51, 9_500_000, 9_999_999.99]) for _ in days]
+    market = [[bar(name, *each) for each in zip(days[:end], closes)] for name, end in (("A", 120), ("B", 110))]
+    long, short = (np.clip([*returns_of(bars).values()], -0.1, 0.1) for bars in market)
+    cosine = np.linalg.norm(short) / np.linalg.norm(long)
+    found = rows(correlated_peers(table(spark, sum(market, []))), "symbol", "peer_symbol", "similarity")
+    assert_same_rows(found, [("A", "B", cosine), ("B", "A", cosine)])
+
+
 def test_splits_are_told_from_crashes_and_errors_and_undone(spark):
     days = weekdays("2016-01-04", 60)
 
