@@ -19,6 +19,9 @@ from barwright.sources import files
 from barwright.sources.partitioned import PartitionedTable
 from barwright.sources.tables import HistoryTable, stored_days
 
+# A hash table of this many listings takes about 100 MB.
+_BROADCAST_LISTINGS = 1_000_000
+
 
 def changes_from(
     added: DataFrame, history: HistoryTable, statistics: PartitionedTable, first_dates: Mapping[str, date] | None = None
@@ -47,13 +50,19 @@ def changes_from(
     moved = [(name, end) for name, span in widen(spans_of(new_sessions), after=HORIZON).items() for end in span]
     unpublished = [(name, day) for name, day in known if day >= spans[name][0] and (name, str(day)) not in published]
     whole = spans_of(moved + unpublished)
-    reach = lookup_table(trades, LISTING, F.min("trade_date").alias("earliest"), F.max("trade_date").alias("latest"))
+    ends = F.min("trade_date").alias("earliest"), F.date_add(F.max("trade_date"), HORIZON).alias("latest")
+    reach = lookup_table(trades, LISTING, *ends).where(~(in_spans(whole, "earliest") & in_spans(whole, "latest")))
+    # Left to itself, Spark shuffles the history before it learns that the other side is small.
+    if reach.count() <= _BROADCAST_LISTINGS:
+        reach = F.broadcast(reach)
 
     def affected(rows: DataFrame, lead: int = 0) -> DataFrame:
-        by_own_bar = (F.datediff("earliest", "trade_date") <= lead) & (F.datediff("trade_date", "latest") <= HORIZON)
-        return rows.join(reach, LISTING, "left").where(by_own_bar | in_spans(widen(whole, before=lead)))
+        by_own_bar = (F.datediff("earliest", "trade_date") <= lead) & (F.col("trade_date") <= F.col("latest"))
+        return rows.join(reach, LISTING, "left").where(by_own_bar | in_spans(whole)).select(*rows.columns)
 
-    bars = affected(history.read(horizon), lead=HORIZON).select(*trades.columns).union(trades)
+    # Bars that are needed whatever their listing stay out of the join.
+    stored, needed = history.read(horizon).select(*trades.columns), in_spans(widen(whole, before=HORIZON))
+    bars = stored.where(needed).union(affected(stored.where(~needed), lead=HORIZON)).union(trades)
     calendar = [*known, *new_sessions]
     # The shorter the spans, the more of the older bars can be merged before the windows.
     up_to_newest = {name: (spans[name][0], last) for name, (_, last) in spans_of(calendar).items() if name in spans}

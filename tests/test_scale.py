@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barwright import queries
 from barwright.arguments import as_spans
+from barwright.operators import bars as bar_operators
 from barwright.operators import peers
 from barwright.operators.monthly import all_reports
 from barwright.operators.quality import unlisted_rows
@@ -146,3 +147,22 @@ def test_a_hot_symbol_is_split_when_the_lists_are_too_large_to_broadcast(spark,
     result = unlisted_rows(history, table(spark, [("NYSE", "HOT", None)] * 2, SYMBOLS))
     assert len(result.collect()) == 50
     assert "skew=true" in plan_of(result)
+
+
+def steady_market(spark, listings: int) -> DataFrame:
+    days = weekdays("2016-01-04", 10)
+    return table(spark, [row for number in range(listings) for row in walk(f"S{number}", days, [0.01] * 10)])
+
+
+def test_the_statistics_shuffle_ordinary_bars_only_once(spark, plan_of):
+    assert plan_of(rolling_statistics(steady_market(spark, 3))).count("hashpartitioning(symbol#") == 1
+
+
+def test_copies_of_a_crowded_symbol_are_merged_before_its_bars_are_gathered(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(bar_operators, "_ROWS_PER_TASK", 200)
+    copies = [bar("HOT", "2016-01-04", number % 7 or None, number % 5 or None) for number in range(100)]
+    copies += [bar("S0", "2016-01-04", None, 200), bar("HOT", None), bar(None, "2016-01-04")]
+    history = steady_market(spark, 3).union(table(spark, copies))
+    gathered = bar_operators.bars_by_listing(history)
+    assert rows(gathered) == rows(bar_operators.daily_bars(history))
+    assert re.search(r"hashpartitioning\(symbol#\d+, trade_date#", plan_of(gathered))
