@@ -22,6 +22,8 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SPECIAL = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 # Spark's readers skip names that start with an underscore.
 _REWRITES, _SUPERSEDED, _READY, _DONE = "_rewrites", "_superseded", "_READY", "_DONE"
+# Prices and volumes repeat too seldom for a dictionary to pay. Version 2 packs them into the bits that they need.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -145,7 +147,8 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         ordered = rows.select(*self.schema.names).sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        return ordered.write.format(self.file_format).partitionBy(*self.partition_by)
+        options = _PARQUET_OPTIONS if self.file_format == "parquet" else {}
+        return ordered.write.format(self.file_format).options(**options).partitionBy(*self.partition_by)
 
     def _overwrite(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         old_files = {_as_text(partition): next(self._names_in(partition), None) for partition in partitions}

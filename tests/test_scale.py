@@ -21,7 +21,7 @@ from barwright.schemas import SYMBOLS
 from barwright.sources import tables
 from barwright.sources.dataset import Dataset
 from barwright.sources.tables import HistoryTable
-from tests.support import bar, day, rows, table, walk, weekdays
+from tests.support import bar, data_files, day, rows, table, walk, weekdays
 
 # The queries whose work is all in the plan that they return.
 ANALYSES = """
@@ -166,3 +166,18 @@ def test_copies_of_a_crowded_symbol_are_merged_before_its_bars_are_gathered(spar
     gathered = bar_operators.bars_by_listing(history)
     assert rows(gathered) == rows(bar_operators.daily_bars(history))
     assert re.search(r"hashpartitioning\(symbol#\d+, trade_date#", plan_of(gathered))
+
+
+def test_stored_statistics_are_smaller_than_in_the_default_encoding(spark, tmp_path):
+    statistics = tables.statistics_table(spark, str(tmp_path / "packed"))
+    keys = {"xchange": F.lit("NYSE"), "symbol": F.col("id"), "trade_date": F.lit("2017-02-01")}
+    columns = [
+        keys.get(field.name, F.rand(seed) * 300).cast(field.dataType).alias(field.name)
+        for seed, field in enumerate(statistics.schema)
+    ]
+    figures = spark.range(0, 10_000, 1, 1).select(*columns)
+    statistics.replace(figures)
+    figures.write.parquet(str(tmp_path / "plain"))
+    packed, plain = (sum(path.stat().st_size for path in data_files(tmp_path / name)) for name in ("packed", "plain"))
+    assert packed < 0.7 * plain
+    assert rows(statistics.read()) == rows(figures)
