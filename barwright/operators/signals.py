@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.operators import rolling
-from barwright.operators.bars import LISTING_SORT, by_listing, in_date_order, traded_bars
+from barwright.operators.bars import by_listing, in_date_order, traded_bars_by_listing
 from barwright.operators.sessions import FIFTY_DAYS, THIRTY_DAYS, TWO_HUNDRED_DAYS, YEAR, sessions
 from barwright.schemas import BAR_KEY, LISTING
 
@@ -29,7 +29,7 @@ def range_breaks(bars: DataFrame) -> DataFrame:
 
 def new_highs_and_lows(history: DataFrame) -> DataFrame:
     """The bars that beat the greatest high or the least low of their listing's previous 52 weeks."""
-    bars = rolling.with_lookbacks(traded_bars(history, ["high", "low"]), sessions(history), [YEAR])
+    bars = rolling.with_lookbacks(traded_bars_by_listing(history, ["high", "low"]), sessions(history), [YEAR])
     return range_breaks(rolling.with_year_range(bars, include_own_bar=False))
 
 
@@ -39,7 +39,7 @@ def with_crossovers(history: DataFrame, values: Sequence[str] = ("close",)) -> D
     It is ``up`` or ``down`` as the 50-day average passed the 200-day average. Days on which they are equal wait.
     """
     lookbacks = [FIFTY_DAYS, TWO_HUNDRED_DAYS]
-    bars = rolling.with_lookbacks(traded_bars(history, values), sessions(history), lookbacks)
+    bars = rolling.with_lookbacks(traded_bars_by_listing(history, values), sessions(history), lookbacks)
     fast, slow, side = F.col("moving_avg_50d"), F.col("moving_avg_200d"), F.col("side")
     return (
         rolling.with_means(bars, moving_avg_50d=("close", FIFTY_DAYS), moving_avg_200d=("close", TWO_HUNDRED_DAYS))
@@ -56,7 +56,7 @@ def average_crossovers(history: DataFrame) -> DataFrame:
 
 def unusual_volumes(history: DataFrame, multiple: int = 3) -> DataFrame:
     """The bars with at least ``multiple`` times the published 30-day average volume, which includes them."""
-    bars = rolling.with_lookbacks(traded_bars(history, ["volume"]), sessions(history), [THIRTY_DAYS])
+    bars = rolling.with_lookbacks(traded_bars_by_listing(history, ["volume"]), sessions(history), [THIRTY_DAYS])
     return (
         rolling.with_means(bars, avg_volume_30d=("volume", THIRTY_DAYS))
         .where(F.expr("volume div avg_volume_30d") >= multiple)
@@ -90,9 +90,8 @@ def exponential_averages(history: DataFrame, spans: Sequence[int] = (50, 200)) -
         return F.coalesce((start + F.col(name)) * F.pow(keep, "step"), close).alias(name)
 
     return (
-        traded_bars(history, ["close"])
+        traded_bars_by_listing(history, ["close"])
         .where(F.col("close").isNotNull())
-        .repartition(*LISTING_SORT)
         .withColumn("year", F.year("trade_date"))
         .withColumns({"step": F.row_number().over(this_year), "next_date": F.lead("trade_date").over(this_year)})
         .withColumns({name: year_sum(keep) for name, keep in keeps.items()})

@@ -15,6 +15,7 @@ from barwright.operators.monthly import all_reports
 from barwright.operators.quality import unlisted_rows
 from barwright.operators.returns import clipped_outliers
 from barwright.operators.sessions import days_in
+from barwright.operators.signals import new_highs_and_lows
 from barwright.operators.statistics import daily_statistics, rolling_statistics
 from barwright.plans.publish import statistics_of_day
 from barwright.schemas import SYMBOLS
@@ -181,3 +182,19 @@ def test_stored_statistics_are_smaller_than_in_the_default_encoding(spark, tmp_p
     packed, plain = (sum(path.stat().st_size for path in data_files(tmp_path / name)) for name in ("packed", "plain"))
     assert packed < 0.7 * plain
     assert rows(statistics.read()) == rows(figures)
+
+
+@pytest.fixture
+def tasks_of(spark, plan_of, monkeypatch):
+    """Into how many tasks an analysis shuffles 800 and 2,400 bars, if a task is to get 100."""
+    monkeypatch.setattr(bar_operators, "_ROWS_PER_TASK", 100)
+
+    def count(analysis) -> list[int]:
+        plans = "".join(plan_of(analysis(steady_market(spark, listings))) for listings in (80, 240))
+        return [int(tasks) for tasks in re.findall(r"hashpartitioning\(symbol#[^)]*, (\d+)\)", plans)]
+
+    return count
+
+
+def test_the_tasks_that_find_new_highs_grow_with_the_bars(tasks_of):
+    assert tasks_of(new_highs_and_lows) == [8, 24]
