@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.dates import month_label, month_start
 from barwright.functions.prices import cents, exact_change_order, percent_change, relative_change
-from barwright.operators.bars import in_date_order, traded_bars, traded_rows
+from barwright.operators.bars import in_date_order, traded_bars, traded_bars_by_listing, traded_rows
 from barwright.operators.ranking import exact_median, top_movers
 from barwright.operators.sessions import following_previous_session, sessions
 from barwright.schemas import BAR_KEY, LISTING, SESSION
@@ -19,7 +19,8 @@ _BASIS_POINT = 1e-4
 
 def session_changes(history: DataFrame) -> DataFrame:
     """Each bar's change and opening gap, in percent, against its close on the exchange's previous session."""
-    return following_previous_session(traded_bars(history, ["open", "close"]), history, ["close"]).select(
+    bars = traded_bars_by_listing(history, ["open", "close"])
+    return following_previous_session(bars, history, ["close"]).select(
         *BAR_KEY,
         "previous_session",
         "prev_close",
@@ -33,7 +34,7 @@ def session_changes(history: DataFrame) -> DataFrame:
 def daily_returns(history: DataFrame) -> DataFrame:
     """The bars with a ``daily_return``: those with a positive close on their session and on the one before."""
     return (
-        following_previous_session(traded_bars(history, ["close", "volume"]), history, ["close", "volume"])
+        following_previous_session(traded_bars_by_listing(history, ["close", "volume"]), history, ["close", "volume"])
         .where((F.col("prev_close") > 0) & (F.col("close") > 0))
         .withColumn("daily_return", relative_change("prev_close", "close"))
     )
@@ -76,7 +77,7 @@ def market_breadth(history: DataFrame) -> DataFrame:
 
 def daily_movers(history: DataFrame, top: int = 10) -> DataFrame:
     """Each session's biggest gainers and losers against the previous close."""
-    bars = following_previous_session(traded_bars(history, ["close"]), history, ["close"])
+    bars = following_previous_session(traded_bars_by_listing(history, ["close"]), history, ["close"])
     return top_movers(bars, SESSION, "prev_close", "close", top)
 
 
@@ -108,7 +109,7 @@ def max_drawdowns(history: DataFrame) -> DataFrame:
     columns = ["peak_date", "peak_close", "trough_date", "trough_close"]
     deepest_first = [*exact_change_order("peak_close", "trough_close"), "trough_date"]
     return (
-        traded_bars(history, ["close"])
+        traded_bars_by_listing(history, ["close"])
         .where(F.col("close") > 0)
         .withColumn("peak", first_peak)
         .selectExpr(

@@ -13,7 +13,7 @@ from barwright.operators import bars as bar_operators
 from barwright.operators import peers
 from barwright.operators.monthly import all_reports
 from barwright.operators.quality import unlisted_rows
-from barwright.operators.returns import clipped_outliers
+from barwright.operators.returns import clipped_outliers, daily_movers
 from barwright.operators.sessions import days_in
 from barwright.operators.signals import new_highs_and_lows
 from barwright.operators.statistics import daily_statistics, rolling_statistics
@@ -198,3 +198,7 @@ def tasks_of(spark, plan_of, monkeypatch):
 
 def test_the_tasks_that_find_new_highs_grow_with_the_bars(tasks_of):
     assert tasks_of(new_highs_and_lows) == [8, 24]
+
+
+def test_the_tasks_that_find_movers_grow_with_the_bars(tasks_of):
+    assert tasks_of(daily_movers) == [8, 24]
