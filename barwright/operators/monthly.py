@@ -13,7 +13,15 @@ from pyspark.sql.types import DecimalType
 
 from barwright.functions.dates import month_label, month_start
 from barwright.functions.prices import exact_change_order, relative_change, rounded_percent_change
-from barwright.operators.bars import VERSION_ORDER, by_listing, daily_bars, keyed_rows, traded_bars
+from barwright.operators.bars import (
+    VERSION_ORDER,
+    bars_by_listing,
+    by_listing,
+    daily_bars,
+    keyed_rows,
+    traded_bars,
+    traded_bars_by_listing,
+)
 from barwright.operators.ranking import top_movers, top_rows, with_standing
 from barwright.operators.sessions import sessions
 from barwright.operators.symbols import listings
@@ -165,7 +173,7 @@ def volume_rollup(history: DataFrame) -> DataFrame:
     """Bars and volume per listing and month, with subtotals per exchange-month and exchange, and a total."""
     totals = ["bar_count", "traded_bar_count", "total_volume"]
     months = _per_month(
-        daily_bars(history, ["volume"]),
+        bars_by_listing(history, ["volume"]),
         F.count("*").alias("bar_count"),
         F.count_if(F.col("volume") > 0).alias("traded_bar_count"),
         F.sum("volume").alias("total_volume"),
@@ -186,7 +194,7 @@ def volume_rollup(history: DataFrame) -> DataFrame:
 
 def volume_rank_moves(history: DataFrame) -> DataFrame:
     """Rank all of an exchange's listings by traded volume each month, and compare with the month before."""
-    totals = materialize(_volumes(traded_bars(history, ["volume"])))
+    totals = materialize(_volumes(traded_bars_by_listing(history, ["volume"])))
     by_month = by_listing().orderBy("month")
     follows_on = F.lag("month").over(by_month) == F.add_months("month", -1)
     return (

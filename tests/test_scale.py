@@ -11,7 +11,7 @@ from barwright import queries
 from barwright.arguments import as_spans
 from barwright.operators import bars as bar_operators
 from barwright.operators import peers
-from barwright.operators.monthly import all_reports
+from barwright.operators.monthly import all_reports, volume_rollup
 from barwright.operators.quality import unlisted_rows
 from barwright.operators.returns import clipped_outliers, daily_movers
 from barwright.operators.sessions import days_in
@@ -202,3 +202,7 @@ def test_the_tasks_that_find_new_highs_grow_with_the_bars(tasks_of):
 
 def test_the_tasks_that_find_movers_grow_with_the_bars(tasks_of):
     assert tasks_of(daily_movers) == [8, 24]
+
+
+def test_the_tasks_that_total_months_grow_with_the_bars(tasks_of):
+    assert tasks_of(volume_rollup) == [8, 24]
