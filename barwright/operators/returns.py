@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.dates import month_label, month_start
 from barwright.functions.prices import cents, exact_change_order, percent_change, relative_change
-from barwright.operators.bars import in_date_order, traded_bars, traded_bars_by_listing, traded_rows
+from barwright.operators.bars import in_date_order, traded_bars_by_listing, traded_rows
 from barwright.operators.ranking import exact_median, top_movers
 from barwright.operators.sessions import following_previous_session, sessions
 from barwright.schemas import BAR_KEY, LISTING, SESSION
