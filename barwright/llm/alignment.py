@@ -12,8 +12,9 @@ from barwright.llm.text import Tokens
 MATCH = np.dtype([*((name, "i8") for name in ("pair", "start", "end", "source_start", "source_end")), ("score", "f8")])
 _COMPARED_TOKENS = 1 << 17
 _LISTED_HOLDERS = 1 << 19
-_SLOTS_PER_TOKEN, _NEARBY_SLOTS = 16, 1 << 12
+_SLOTS_PER_TOKEN = 16
 _EMPTY, _CROWDED = -1, -2
+_LOWER_HALF = 0xFFFFFFFF
 
 
 class Excerpts:
@@ -34,10 +35,16 @@ class Excerpts:
         self._numbers, self._previous = np.empty_like(numbers), np.empty_like(numbers)
         self._numbers[self._places] = numbers
         self._previous[self._places] = np.where(heads, -1, np.roll(self._places, 1))
-        # Most lookups need no search: a token's place is in a slot near its excerpt's, unless several tokens want it.
-        self._offsets, places = (self._keys % _NEARBY_SLOTS).astype(np.int64), np.arange(len(order))
-        slots = _SLOTS_PER_TOKEN * tokens.bounds[tokens.owners] + self._offsets
-        self._slots = np.full(_SLOTS_PER_TOKEN * len(order) + _NEARBY_SLOTS, _EMPTY, np.int32)
+        # Few tokens come again within their excerpt, so counting different tokens need only look at those.
+        self._again = np.flatnonzero(self._previous >= np.repeat(tokens.bounds[:-1], tokens.counts))
+        self._comes_again = np.zeros(len(order), bool)
+        self._comes_again[self._previous[self._again]] = True
+        # Most lookups need no search: a token's place is in one of its excerpt's slots, unless several tokens want it.
+        self._offsets, places = (self._keys >> 36).view(np.int64), np.arange(len(order))
+        self._slot_counts = _SLOTS_PER_TOKEN * tokens.counts + 1
+        self._slot_bounds = bounds_of(self._slot_counts)
+        slots = self._slot(places, np.arange(len(groups)), tokens.counts)
+        self._slots = np.full(self._slot_bounds[-1], _EMPTY, np.int32)
         self._slots[slots] = places
         self._slots[slots[self._slots[slots] != places]] = _CROWDED
 
@@ -49,7 +56,8 @@ class Excerpts:
     def confirming_passages(self, own: np.ndarray, fresh: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """A `MATCH` for each passage that is the first to share one of the ``fresh`` tokens of an ``own`` excerpt.
 
-        All other excerpts are sources. Each row of ``earlier`` has the first source to try and the end of them.
+        All other excerpts are sources. Each row of ``earlier`` has the first source to try and the end of them,
+        which is not after its excerpt.
         """
         owners, fresh, found = self.tokens.owners, fresh.copy(), [np.empty(0, MATCH)]
         is_source = np.ones(len(self.tokens.counts), bool)
@@ -59,41 +67,58 @@ class Excerpts:
         entries, holders = entries[heads := run_heads(entries)], owners[listed[heads]]
 
         places, cells = _spread(self.tokens.bounds[own], self.tokens.bounds[own + 1])
-        is_first = self._previous[places] < self.tokens.bounds[own][cells]
-        places, cells = places[is_first], cells[is_first]
+        previous = self._previous[places]
+        # Tokens count where an excerpt first has them, and only if one before it has them too.
+        counted = (previous >= 0) & (previous < self.tokens.bounds[own][cells])
+        places, cells = places[counted], cells[counted]
         lows, highs = (np.searchsorted(entries, self._numbers[places] + end[cells]) for end in earlier.T)
+        places, cells, lows, highs = (column[lows < highs] for column in (places, cells, lows, highs))
         sizes = earlier[:, 1] - earlier[:, 0]
         for part in slices(np.bincount(cells, highs - lows, len(own)).astype(np.int64) + sizes, _LISTED_HOLDERS):
             held = slice(*np.searchsorted(cells, [part.start, part.stop]))
-            rows, tokens = _spread(lows[held], highs[held])
-            shifts = bounds_of(sizes[part])[:-1] - earlier[part, 0]
-            pairs = holders[rows] + shifts[cells[held] - part.start][tokens]
+            counts, shifts = highs[held] - lows[held], bounds_of(sizes[part])[:-1] - earlier[part, 0]
+            pairs = holders.take(ranges(lows[held], counts))
+            pairs += np.repeat(shifts[cells[held] - part.start], counts)
             sources, seekers = _spread(*earlier[part].T)
-            found.extend(self._confirm(own[part][seekers], sources, places[held][tokens], pairs, fresh))
+            found.extend(self._confirm(own[part][seekers], sources, places[held], counts, pairs, fresh))
         return np.concatenate(found)
 
     def _confirm(
-        self, own: np.ndarray, sources: np.ndarray, shared: np.ndarray, pairs: np.ndarray, fresh: np.ndarray
+        self,
+        own: np.ndarray,
+        sources: np.ndarray,
+        shared: np.ndarray,
+        counts: np.ndarray,
+        pairs: np.ndarray,
+        fresh: np.ndarray,
     ) -> Iterator[np.ndarray]:
         """Try each excerpt's sources in order, ever more at a time, and clear what they confirm from ``fresh``.
 
-        ``shared`` has the first place of each token that one of the ``pairs`` shares. Which stretches are worth a
-        comparison depends on those tokens alone, so a source that offers none rules out all that share the same.
+        ``shared`` has the first place of each token, and ``pairs`` in turn the ``counts`` pairs that share each. Which
+        stretches are worth a comparison depends on those tokens alone, so a source that offers none rules out all that
+        share the same.
         """
         if not len(own):
             return
         bounds, cells = self.tokens.bounds, own[run_heads(own)]
         places, _ = _spread(bounds[cells], bounds[cells + 1])
-        firsts = self._next(places, bounds[self.tokens.owners[places]]) - bounds[cells[0]]
-        kinds = own.astype(np.uint64)
-        np.add.at(kinds, pairs, self._keys[shared])
+        firsts, homes = places - bounds[cells[0]], bounds[self.tokens.owners[places]]
+        again = np.flatnonzero(self._previous[places] >= homes)
+        firsts[again] = self._next(places[again], homes[again]) - bounds[cells[0]]
+        kinds, heads = own.astype(np.uint64), bounds_of(counts)
+        np.add.at(kinds, pairs, np.repeat(self._keys[shared], counts))
+
+        def by_pair(tokens: np.ndarray) -> np.ndarray:
+            return np.bincount(pairs.take(ranges(heads[tokens], counts[tokens])), minlength=len(own))
+
         shared = shared - bounds[cells[0]]
-        alike = np.bincount(pairs, np.bincount(firsts)[shared], len(own)) >= self.similarity * self.width
-        pending, at_once = np.flatnonzero(alike), 1
+        wanted, wanted_by_pair = np.arange(len(shared)), np.bincount(pairs, minlength=len(own))
+        overlaps = wanted_by_pair + by_pair(find(shared, firsts[again])[1])
+        pending, at_once = np.flatnonzero(overlaps >= self.similarity * self.width), 1
         while len(pending):
-            wanted = (np.bincount(firsts, fresh[places]) > 0)[shared]
-            shared, pairs = shared[wanted], pairs[wanted]
-            pending = pending[np.bincount(pairs, minlength=len(own))[pending] > 0]
+            is_wanted = np.bincount(firsts, fresh[places])[shared[wanted]] > 0
+            wanted, wanted_by_pair = wanted[is_wanted], wanted_by_pair - by_pair(wanted[~is_wanted])
+            pending = pending[wanted_by_pair[pending] > 0]
             is_next = np.ones(len(pending), bool)
             is_next[at_once:] = own[pending[at_once:]] != own[pending[:-at_once]]
             tried, pending, at_once = pending[is_next], pending[~is_next], 4 * at_once
@@ -114,25 +139,39 @@ class Excerpts:
         numbers = self._numbers[places]
         return self._index[np.searchsorted(self._index, numbers + starts)] - numbers
 
-    def _occur(self, places: np.ndarray, homes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Whether the token at each place occurs in a stretch of the excerpt that starts at its place in ``homes``."""
-        found = self._slots[_SLOTS_PER_TOKEN * homes + self._offsets[places]].astype(np.int64)
-        occur = (starts <= found) & (found < ends) & (self._keys.take(found, mode="clip") == self._keys[places])
+    def _slot(self, places: np.ndarray, excerpts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Where each excerpt would keep the tokens at the next ``counts`` places. A longer one has more slots."""
+        slots = self._offsets.take(places)
+        slots *= np.repeat(self._slot_counts[excerpts], counts)
+        slots >>= 28
+        slots += np.repeat(self._slot_bounds[excerpts], counts)
+        return slots
+
+    def _locate(self, places: np.ndarray, excerpts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Where each excerpt first has the tokens at the next ``counts`` places, or -1."""
+        found = self._slots.take(self._slot(places, excerpts, counts))
         crowded = np.flatnonzero(found == _CROWDED)
-        occur[crowded] = self._next(places[crowded], starts[crowded]) < ends[crowded]
-        return occur
+        found = (found + 1) * (self._keys.take(found, mode="clip") == self._keys.take(places)) - 1
+        homes = np.repeat(excerpts, np.diff(np.searchsorted(crowded, bounds_of(counts))))
+        searched = self._next(places[crowded], self.tokens.bounds[homes])
+        found[crowded] = np.where(searched < self.tokens.bounds[homes + 1], searched, -1)
+        return found
 
-    def _held(self, places: np.ndarray, excerpts: np.ndarray) -> np.ndarray:
-        """Whether each of the excerpts holds the token at its place."""
-        starts = self.tokens.bounds[excerpts]
-        return self._occur(places, starts, starts, self.tokens.bounds[1:][excerpts])
+    def _repeats(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places whose token came before in their stretch, and the number of that stretch."""
+        listed, owners = _spread(np.searchsorted(self._again, starts), np.searchsorted(self._again, ends))
+        places = self._again[listed]
+        return places[inside := self._previous[places] >= starts[owners]], owners[inside]
 
     def _shares(self, matches: np.ndarray, mask: np.ndarray) -> np.ndarray:
         """Whether each match has a token of the mask that its source holds."""
-        places, owners = _spread(matches["start"], matches["end"])
+        # A match starts and ends with shared tokens, which settles most of them.
+        shares = mask[matches["start"]] | mask[matches["end"] - 1]
+        places, owners = _spread(matches["start"], np.where(shares, matches["start"], matches["end"]))
         places, owners = places[marked := mask[places]], owners[marked]
-        held = self._held(places, self.tokens.owners[matches["source_start"]][owners])
-        return np.bincount(owners[held], minlength=len(matches)) > 0
+        sources, counts = self.tokens.owners[matches["source_start"]], np.bincount(owners, minlength=len(matches))
+        shares[owners[self._locate(places, sources, counts) >= 0]] = True
+        return shares
 
     def _is_passage(self, matches: np.ndarray) -> np.ndarray:
         is_long = matches["source_end"] - matches["source_start"] >= self.similarity * self.width
@@ -142,40 +181,44 @@ class Excerpts:
         """Every stretch that shares a ``wanted`` token and was worth a comparison, in the order of the pairs."""
         found = [np.empty(0, MATCH)]
         for part in slices(self.tokens.counts[own] + self.tokens.counts[sources], _COMPARED_TOKENS):
-            places, pairs = _spread(self.tokens.bounds[own[part]], self.tokens.bounds[own[part] + 1])
-            shared = self._held(places, sources[part][pairs])
-            shifts = bounds_of(self.tokens.counts[own[part]])[:-1] - self.tokens.bounds[own[part]]
-
-            def accept(tried: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-                inside, owners = _spread(starts, ends)
-                is_first = self._previous[inside] < starts[owners]
-                sizes = np.bincount(owners[is_first], minlength=len(tried))
-                held = np.bincount(owners[is_first & shared[inside + shifts[tried][owners]]], minlength=len(tried))
+            homes, counts = self.tokens.bounds[own[part]], self.tokens.counts[own[part]]
+            places, bounds = ranges(homes, counts), bounds_of(counts)
+            located, shifts = self._locate(places, sources[part], counts), bounds[:-1] - homes
+
+            def accept(tried: np.ndarray, starts: np.ndarray, ends: np.ndarray, shared: np.ndarray) -> np.ndarray:
+                starts, ends = starts - shifts[tried], ends - shifts[tried]
+                again, owners = self._repeats(starts, ends)
+                sizes = ends - starts - np.bincount(owners, minlength=len(tried))
+                held = shared - np.bincount(owners[located[again + shifts[tried][owners]] >= 0], minlength=len(tried))
                 # No stretch of the source can be more similar than the share of different tokens that it holds.
                 worth, accepted = np.flatnonzero(held / sizes >= self.similarity), np.zeros(len(tried), bool)
                 others = sources[part][tried]
-                for some in (worth[each] for each in slices(self.tokens.counts[others[worth]], _COMPARED_TOKENS)):
-                    matches = self._closest(starts[some], ends[some], sizes[some], others[some])
+                for some in (worth[each] for each in slices(self.tokens.counts[others[worth]], _LISTED_HOLDERS)):
+                    firsts = located.take(ranges(starts[some] + shifts[tried[some]], ends[some] - starts[some]))
+                    matches = self._closest(starts[some], ends[some], sizes[some], firsts[firsts >= 0], shared[some])
                     matches["pair"], accepted[some] = tried[some] + part.start, self._is_passage(matches)
                     found.append(matches)
                 return accepted
 
-            self._cut(places[shared], pairs[shared], wanted, accept)
+            self._cut(located >= 0, wanted.take(places), bounds, accept)
         matches = np.concatenate(found)
         return matches[np.lexsort((matches["start"], matches["pair"]))]
 
-    def _cut(self, places: np.ndarray, pairs: np.ndarray, wanted: np.ndarray, accept: Callable) -> None:
-        """Offer each pair's stretch of shared places to ``accept``, if one of them is ``wanted``.
+    def _cut(self, shared: np.ndarray, wanted: np.ndarray, bounds: np.ndarray, accept: Callable) -> None:
+        """Offer the stretch of ``shared`` tokens within each pair's ``bounds`` to ``accept``, if one is ``wanted``.
 
         Where it is refused, is not mostly shared, or has half the width without a shared token, it is cut at its
         widest gap and the parts are tried.
         """
-        heads = np.flatnonzero(run_heads(places - np.arange(len(places))) | run_heads(pairs))
-        shared_before, pairs = np.append(heads, len(places)), pairs[heads]
-        starts, ends = places[heads], places[heads] + np.diff(shared_before)
+        continues = np.append(False, shared)
+        continues[bounds] = False
+        starts = np.flatnonzero(shared & ~continues[:-1])
+        continues[:-1] &= shared
+        ends = np.flatnonzero(shared & ~continues[1:]) + 1
+        shared_before, pairs = bounds_of(ends - starts), np.searchsorted(bounds, starts, "right") - 1
         gaps, first = starts[1:] - ends[:-1], np.flatnonzero(run_heads(pairs))
-        after = np.append(first, len(heads))[1:]
-        wanted_before = bounds_of(wanted[places])[shared_before]
+        after = np.append(first, len(starts))[1:]
+        wanted_before = bounds_of(np.logical_or.reduceat(shared & wanted, starts))
         while True:
             is_open = (ends[after - 1] - starts[first] >= self.width) & (wanted_before[after] > wanted_before[first])
             if not is_open.any():
@@ -184,31 +227,50 @@ class Excerpts:
             start, end, widest = starts[first], ends[after - 1], np.zeros(len(first), np.int64)
             inner, owners = _spread(first, after - 1)
             np.maximum.at(widest, owners, gaps[inner])
-            mostly_shared = shared_before[after] - shared_before[first] >= self.similarity * (end - start)
-            offered = np.flatnonzero(mostly_shared & (2 * widest < self.width))
+            held = shared_before[after] - shared_before[first]
+            offered = np.flatnonzero((held >= self.similarity * (end - start)) & (2 * widest < self.width))
             is_cut = widest > 0
-            is_cut[offered[accept(pairs[first[offered]], start[offered], end[offered])]] = False
+            is_cut[offered[accept(pairs[first[offered]], start[offered], end[offered], held[offered])]] = False
 
             is_widest = gaps[inner] == widest[owners]
             ties = np.bincount(owners[is_widest], minlength=len(first))
             cuts = inner[is_widest][(bounds_of(ties)[:-1] + ties // 2)[is_cut]] + 1
             first, after = np.concatenate([first[is_cut], cuts]), np.concatenate([cuts, after[is_cut]])
 
-    def _closest(self, starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        """For stretches of ``sizes`` different tokens, that of the source, no longer, with most of their tokens."""
-        places, owners = _spread(self.tokens.bounds[sources], self.tokens.bounds[sources + 1])
-        homes = self.tokens.bounds[self.tokens.owners[starts]]
-        shared = self._occur(places, homes[owners], starts[owners], ends[owners])
-        held, holders = places[shared], owners[shared]
-        ordered = (holders << 32) + held
-        counts = np.searchsorted(ordered, ordered + (ends - starts)[holders]) - np.arange(len(held))
-        best = np.flatnonzero(counts == np.maximum.reduceat(counts, np.flatnonzero(run_heads(holders)))[holders])
-        best = best[run_heads(holders[best])]
+    def _all_places(self, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Every place in its excerpt of the tokens at ``firsts``, of which each stretch has the next ``counts``.
+
+        The result is in order, and has a stretch's number in the upper half and a place in the lower half.
+        """
+        entries = distinct(np.repeat(np.arange(len(counts)) << 32, counts) + firsts)
+        stretches, places = np.divmod(entries[self._comes_again.take(entries & _LOWER_HALF)], 1 << 32)
+        limits = places + 1, self.tokens.bounds[self.tokens.owners[places] + 1]
+        later, tokens = _spread(*(np.searchsorted(self._index, self._numbers[places] + limit) for limit in limits))
+        return np.sort(np.append(entries, (stretches[tokens] << 32) + self._places[later]), kind="stable")
+
+    def _closest(
+        self, starts: np.ndarray, ends: np.ndarray, sizes: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
+        """For stretches of ``sizes`` different tokens, that of the source, no longer, with most of their tokens.
+
+        Each has ``counts`` shared tokens, whose first places in the source are the next of ``firsts``.
+        """
+        entries = self._all_places(firsts, counts)
+        heads = np.searchsorted(entries, np.arange(len(starts) + 1) << 32)
+        low, high = heads[:-1].copy(), heads[1:].copy()
+        # Only where the shared tokens lie too far apart is there a choice among them.
+        wide = np.flatnonzero(entries[high - 1] - entries[low] >= ends - starts)
+        options, owners = _spread(low[wide], high[wide])
+        held = np.searchsorted(entries, entries[options] + (ends - starts)[wide][owners]) - options
+        best = np.flatnonzero(held == np.maximum.reduceat(held, np.flatnonzero(run_heads(owners)))[owners])
+        best = best[run_heads(owners[best])]
+        low[wide], high[wide] = options[best], options[best] + held[best]
 
         matches = np.zeros(len(starts), MATCH)
-        first, after = held[best], held[best + counts[best] - 1] + 1
-        is_first = (self._previous[places] < first[owners]) & (first[owners] <= places) & (places < after[owners])
-        both, extra = (np.bincount(owners[is_first & side], minlength=len(starts)) for side in (shared, ~shared))
+        first, after = entries[low] & _LOWER_HALF, (entries[high - 1] & _LOWER_HALF) + 1
+        again, owners = self._repeats(first, after)
+        both = high - low - np.bincount(owners[find(entries, (owners << 32) + again)[0]], minlength=len(starts))
+        extra = after - first - np.bincount(owners, minlength=len(starts)) - both
         matches["start"], matches["end"], matches["source_start"], matches["source_end"] = starts, ends, first, after
         matches["score"] = both / (sizes + extra)
         return matches

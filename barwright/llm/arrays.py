@@ -1,10 +1,13 @@
 """Numpy idioms for many short sequences that lie end to end in one array."""
 
+from functools import cache
+
 import numpy as np
 import xxhash
 
 _BASE = 0x9E3779B97F4A7C15
 _LONGEST_POLYNOMIAL = 64
+_KEPT_POWERS = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -77,18 +80,30 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, places[found]
 
 
+def _powers(count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, _BASE, np.uint64))
+
+
+@cache
+def _kept_powers() -> np.ndarray:
+    return _powers(_KEPT_POWERS)
+
+
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the unsigned values in each span, whatever its position.
 
     Short spans take two lookups in the prefix sums of a polynomial. Long ones go through XXH3, because polynomials
     modulo a power of two collide on certain long, regular sequences.
     """
-    powers = np.cumprod(np.full(len(values) + 1, _BASE, np.uint64))
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[:-1], out=sums[1:])
+    powers = _kept_powers() if len(values) < _KEPT_POWERS else _powers(len(values) + 1)
+    sums = np.empty(len(values) + 1, np.uint64)
+    sums[0] = 0
+    np.multiply(values, powers[: len(values)], out=sums[1:])
+    np.cumsum(sums, out=sums)
     shift_back = np.uint64(pow(_BASE, -len(values), 1 << 64))
     lengths = ends - starts
-    hashes = mix((sums[ends] - sums[starts]) * powers[len(values) - starts] * shift_back + lengths.astype(np.uint64))
+    hashes = (sums.take(ends) - sums.take(starts)) * powers.take(len(values) - starts)
+    hashes = mix(hashes * shift_back + lengths.astype(np.uint64))
     long = np.flatnonzero(lengths > _LONGEST_POLYNOMIAL)
     spans = zip(starts[long].tolist(), ends[long].tolist())
     hashes[long] = np.fromiter((xxhash.xxh3_64_intdigest(values[start:end]) for start, end in spans), np.uint64)

@@ -17,16 +17,17 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
     token has it as its min-hash, so a text of n tokens needs only about 2n / width rows for all of its passages.
     """
     # Ties go by scattered position, which keeps the tree of a text that repeats one token shallow.
-    places = np.arange(len(hashes) + 1, dtype=np.uint64)
-    keys = np.append(hashes, np.uint64(0)) >> 32 << 32 | places * _SCATTER & _LOW_BITS
-    spans, windows = np.column_stack([bounds[:-1], bounds[1:]]), [np.empty((0, 3), np.int64)]
-    while len(spans := spans[spans[:, 1] - spans[:, 0] >= width]):
-        least = (np.minimum.reduceat(keys, spans.ravel())[::2] * _GATHER & _LOW_BITS).astype(np.int64)
-        children = np.column_stack([spans[:, 0], least, least + 1, spans[:, 1]])
-        windows.append(children[:, [0, 1, 3]])
+    keys = np.append(hashes, np.uint64(0)).astype("<u8", copy=False)
+    keys.view("<u4")[::2] = np.arange(len(keys), dtype=np.uint32) * _SCATTER
+    spans, windows = np.column_stack([bounds[:-1], bounds[1:]]), [np.empty((0, 4), np.int64)]
+    while len(spans := spans.compress(spans[:, 1] - spans[:, 0] >= width, axis=0)):
+        least = (np.minimum.reduceat(keys, spans.ravel())[::2] * _GATHER & _LOW_BITS).view(np.int64)
+        children = np.empty((len(spans), 4), np.int64)
+        children[:, 0], children[:, 1], children[:, 2], children[:, 3] = spans[:, 0], least, least + 1, spans[:, 1]
+        windows.append(children)
         spans = children.reshape(-1, 2)
     found = np.concatenate(windows)
-    return found[np.argsort(found[:, 1])]
+    return found.take(np.argsort(found[:, 1]), axis=0)[:, [0, 1, 3]]
 
 
 def signature_cells(tokens: Tokens, factors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,7 +1,8 @@
 """Passages that repeat, exactly or nearly, from an earlier document.
 
 1. Compact windows cut each text into cells, whose passages share the min-hashes of a band of hash functions.
-2. Cells whose signature is unique in the corpus, which are most, are dropped in one compact shuffle.
+2. Cells whose signature is unique in the corpus, which are most, are dropped in one compact shuffle, which also
+   marks the first cell of every other signature.
 3. Each other cell is verified on the texts against the first cell with its signature. That takes one comparison per
    copy, however many documents share the passage.
 4. That first cell may hold only a part of the passage. So whatever is shared and still unconfirmed is compared
@@ -17,18 +18,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.alignment import Excerpts
-from barwright.llm.arrays import bounds_of, distinct, find, odd_factors, owners_of, repeats, run_heads
+from barwright.llm.arrays import bounds_of, distinct, find, mix, odd_factors, owners_of, run_heads
 from barwright.llm.compact_windows import may_share_passage, signature_cells
 from barwright.llm.tasks import (
+    CHUNK_BYTES,
     Columns,
     broadcast_if_small,
+    including,
     map_batches,
     map_groups,
     plain_text,
+    slices,
     text_chunks,
     texts_of,
 )
@@ -36,11 +41,14 @@ from barwright.llm.text import Texts, Tokens
 from barwright.operators.joins import lookup_table
 from barwright.session import Scratch, store
 
-_CELL = np.dtype([("signature", "i8"), ("doc_id", "i8"), ("start", "i4"), ("end", "i4"), ("repeated", "?")])
-_CELLS = "signature long, doc_id long, start int, end int"
+# Whether a cell is the least of its signature, is known to follow another document's, and is one of more than two.
+_MARKS = [("is_first", "?"), ("is_later", "?"), ("is_common", "?")]
+_CELL = np.dtype([("signature", "i8"), ("doc_id", "i8"), ("start", "i4"), ("end", "i4"), *_MARKS])
+_CELLS = "signature long, doc_id long, start int, end int, is_first boolean, is_later boolean, is_common boolean"
 _REPEAT_COLUMNS = ["doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "similarity"]
 _REPEATS = "doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, similarity double"
-_OPEN_CELLS = "signature long, doc_id long, start int, text string, fresh binary"
+_CELL_EXCERPTS = "signature long, doc_id long, start int, text string"
+_OPEN_CELLS = f"{_CELL_EXCERPTS}, fresh binary"
 _BUFFERED_CELLS = 1 << 19
 _VERIFIED_BYTES = 1 << 19
 _TEXT_BYTES_PER_BUCKET = 1 << 22
@@ -85,15 +93,19 @@ class PassageSearch:
 
     def exact_cells(self, chunk: pa.RecordBatch, texts: Texts) -> np.ndarray:
         """A cell for each shortest passage that lies in a ``shared`` span and in no ``confirmed`` one."""
-        passages = texts.words(lower_ascii=True).shingles(self.words)
-        chosen = _inside(passages, texts, chunk["shared"]) & ~_inside(passages, texts, chunk["confirmed"])
+        starts, ends = _spans(texts, chunk["shared"])
+        is_open = ~_inside(starts, ends, _spans(texts, chunk["confirmed"]))
+        passages = _shingles_around(texts, starts[is_open], ends[is_open], self.words)
+        chosen = _inside(passages.starts, passages.ends, (starts, ends))
+        chosen &= ~_inside(passages.starts, passages.ends, _spans(texts, chunk["confirmed"]))
         columns = passages.owners, passages.hashes, passages.starts, passages.ends
         return _cells(chunk, texts, *(column[chosen] for column in columns))
 
     def shingle_cells(self, chunk: pa.RecordBatch, texts: Texts) -> np.ndarray:
         """A cell for each shingle that lies in a ``shared`` span."""
-        shingles = self.shingles(texts)
-        chosen = _inside(shingles, texts, chunk["shared"])
+        shared = _spans(texts, chunk["shared"])
+        shingles = _shingles_around(texts, *shared, self.shingle_words)
+        chosen = _inside(shingles.starts, shingles.ends, shared)
         columns = shingles.owners, shingles.hashes, shingles.starts, shingles.ends
         return _cells(chunk, texts, *(column[chosen] for column in columns))
 
@@ -104,9 +116,10 @@ class PassageSearch:
         """
         for chunk, strings in text_chunks(batches):
             texts, cells = Texts(strings), chunk["shared"].flatten()
-            shingles, owners = self.shingles(texts), owners_of(chunk["shared"].value_lengths().to_numpy())
-            seen = _starting_at(shingles, texts, chunk["seen"])
-            fresh = seen & ~_inside(shingles, texts, chunk["confirmed"])
+            shingles = _shingles_around(texts, *_spans(texts, chunk["shared"]), self.shingle_words)
+            owners = owners_of(chunk["shared"].value_lengths().to_numpy())
+            seen = _listed(shingles, chunk["seen"])
+            fresh = seen & ~_inside(shingles.starts, shingles.ends, _spans(texts, chunk["confirmed"]))
             starts, ends = (cells.field(name).to_numpy() for name in ("start", "end"))
             first = np.searchsorted(shingles.starts, starts + texts.bounds[owners])
             after = np.searchsorted(shingles.ends, ends + texts.bounds[owners], "right")
@@ -136,7 +149,7 @@ class PassageSearch:
 
         Rows come in the order of ``tile`` and ``doc_id``. Most tiles are tiny, so many are verified together.
         """
-        for rows in _whole_tiles(batches):
+        for rows in map(_without_late_sources, _whole_tiles(batches)):
             texts, heads = Texts(rows["text"].to_pylist()), run_heads(rows["tile"].to_numpy())
             shingles, doc_ids = self.shingles(texts), rows["doc_id"].to_numpy()
             is_open = rows["fresh"].is_valid().to_numpy()
@@ -150,7 +163,26 @@ class PassageSearch:
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The passages that each excerpt shares with its source's excerpt."""
-        for chunk, strings in text_chunks(batches):
+        for batch in batches:
+            is_copy = pc.equal(batch["text"], batch["source_text"])
+            yield from self._verify_copies(batch.filter(is_copy))
+            yield from self._verify_versions(batch.filter(pc.invert(is_copy)))
+
+    def _verify_copies(self, pairs: pa.RecordBatch) -> Iterator[Columns]:
+        """Equal excerpts share one passage from their first word to their last, if they have enough words."""
+        for chunk, strings in text_chunks([pairs]):
+            chunk = chunk.filter([len(text.encode().split(maxsplit=self.words)) >= self.words for text in strings])
+            texts = chunk["text"]
+            starts = pc.utf8_length(texts).to_numpy() - pc.utf8_length(pc.ascii_ltrim_whitespace(texts)).to_numpy()
+            ends = pc.utf8_length(pc.ascii_rtrim_whitespace(texts)).to_numpy()
+            columns = {"similarity": np.ones(len(chunk))}
+            for side in ("", "source_"):
+                doc_ids, shifts = chunk[f"{side}doc_id"].to_numpy(), chunk[f"{side}start"].to_numpy()
+                columns |= {f"{side}doc_id": doc_ids, f"{side}start": starts + shifts, f"{side}end": ends + shifts}
+            yield columns
+
+    def _verify_versions(self, pairs: pa.RecordBatch) -> Iterator[Columns]:
+        for chunk, strings in text_chunks([pairs]):
             texts, own = Texts([*strings, *chunk["source_text"].to_pylist()]), np.arange(len(chunk))
             shingles = self.shingles(texts)
             doc_ids, starts = (np.append(chunk[name], chunk[f"source_{name}"]) for name in ("doc_id", "start"))
@@ -172,6 +204,14 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _without_late_sources(rows: pa.Table) -> pa.Table:
+    """Whole tiles without the sources that no open cell comes after, since only earlier documents count."""
+    heads, doc_ids = run_heads(rows["tile"].to_numpy()), rows["doc_id"].to_numpy()
+    is_open = rows["fresh"].is_valid().to_numpy()
+    last_open = np.maximum.reduceat(np.where(is_open, doc_ids, doc_ids.min()), np.flatnonzero(heads))
+    return rows.filter(is_open | (doc_ids < last_open[np.cumsum(heads) - 1]))
+
+
 def _in_documents(found: np.ndarray, shingles: Tokens, doc_ids: np.ndarray, shifts: np.ndarray) -> Columns:
     """Matches as spans of characters. ``shifts`` lead from each excerpt's positions to those of its document."""
     columns = {"similarity": found["score"].copy()}
@@ -190,49 +230,97 @@ def _cells(
     cells = np.zeros(len(owners), _CELL)
     cells["signature"], cells["doc_id"] = hashes.view(np.int64), chunk["doc_id"].to_numpy()[owners]
     cells["start"], cells["end"] = starts - texts.bounds[owners], ends - texts.bounds[owners]
+    cells["is_first"] = True
     return cells
 
 
-def _inside(passages: Tokens, texts: Texts, spans: pa.ListArray) -> np.ndarray:
-    """Whether each passage lies within one of its text's spans, which are in order."""
-    shift = np.repeat(texts.bounds[:-1], spans.value_lengths().to_numpy())
-    starts, ends = (spans.flatten().field(name).to_numpy() + shift for name in ("start", "end"))
-    reach = np.concatenate([[0], np.maximum.accumulate(ends)])
-    return reach[np.searchsorted(starts, passages.starts, "right")] >= passages.ends
+def _spans(texts: Texts, spans: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The starts and ends of each text's spans in `Texts.points`. Those of a longer text with its id are cut short."""
+    owners = owners_of(spans.value_lengths().to_numpy())
+    limits = (spans.flatten().field(name).to_numpy() for name in ("start", "end"))
+    return tuple(np.minimum(limit, texts.lengths[owners]) + texts.bounds[owners] for limit in limits)
+
+
+def _inside(starts: np.ndarray, ends: np.ndarray, spans: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Whether each stretch lies within one of the `_spans`. Both are in the order of their starts."""
+    reach = np.concatenate([[0], np.maximum.accumulate(spans[1])])
+    return np.repeat(reach, np.diff(np.searchsorted(starts, spans[0]), prepend=0, append=len(starts))) >= ends
+
+
+def _shingles_around(texts: Texts, starts: np.ndarray, ends: np.ndarray, width: int) -> Tokens:
+    """At least the shingles that lie within the `_spans`. The rest of the texts is not split into words."""
+    # With a character more on each side, a word that a span cuts does not seem to lie within it.
+    starts, ends = np.maximum(starts - 1, 0), np.maximum.accumulate(ends) + 1
+    is_apart = (starts > np.roll(ends, 1)) | run_heads(np.searchsorted(texts.bounds, ends))
+    starts, ends = starts[is_apart], ends[np.roll(is_apart, -1)]
+    parts = Texts([str(texts.points[start:end], "utf-32-le") for start, end in zip(starts.tolist(), ends.tolist())])
+    found = parts.words(lower_ascii=True).shingles(width)
+    shifts = np.repeat(starts - parts.bounds[:-1], found.counts)
+    starts, ends = found.starts + shifts, found.ends + shifts
+    return Tokens(found.hashes, starts, ends, np.searchsorted(starts, texts.bounds))
+
+
+def _listed(shingles: Tokens, hashes: pa.ListArray) -> np.ndarray:
+    """Whether each shingle is among its text's ``hashes``."""
+    listed = hashes.flatten().to_numpy().view(np.uint64)
+    salts = mix(np.arange(len(hashes)))
+    keys = np.sort(listed ^ np.repeat(salts, hashes.value_lengths().to_numpy()))
+    return find(keys, shingles.hashes ^ np.repeat(salts, shingles.counts))[0]
 
 
-def _starting_at(shingles: Tokens, texts: Texts, starts: pa.ListArray) -> np.ndarray:
-    """Whether each shingle starts at one of its text's ``starts``, which are in order."""
-    owners, listed = owners_of(starts.value_lengths().to_numpy()), starts.flatten().to_numpy()
-    return find((listed + texts.bounds[owners])[listed < texts.lengths[owners]], shingles.starts)[0]
+def _mark(cells: np.ndarray) -> np.ndarray:
+    """Add to the cells' marks what they show about each other. Return the places of those that share a signature."""
+    order = np.argsort(cells["signature"])
+    counts = np.diff(np.flatnonzero(run_heads(cells["signature"][order])), append=len(cells))
+    order, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
+    shared, heads = cells.take(order), bounds_of(counts)[:-1]
+
+    def is_least(values: np.ndarray) -> np.ndarray:
+        return values == np.repeat(np.minimum.reduceat(values, heads), counts)
+
+    is_later = shared["is_later"] | ~is_least(shared["doc_id"])
+    is_first = shared["is_first"] & ~is_later
+    for values in (shared["start"], shared["end"], order):
+        is_first &= is_least(np.where(is_first, values, np.iinfo(values.dtype).max))
+    is_common = np.repeat((counts > 2) | np.logical_or.reduceat(shared["is_common"], heads), counts)
+    cells["is_first"][order], cells["is_later"][order], cells["is_common"][order] = is_first, is_later, is_common
+    return order
 
 
 def _parcels(cells: np.ndarray, buckets: int) -> Columns:
     """Deal cells into buckets by signature, as one row for each bucket.
 
-    Only one cell of a signature need go to its bucket. The others are known to be repeated and may go anywhere, so
-    no passage is frequent enough to crowd a bucket.
+    Only the first cell of a common signature need go to its bucket. The others are known to be repeated and may go
+    anywhere, so no passage is frequent enough to crowd a bucket.
     """
-    cells["repeated"], delegate = repeats(cells["signature"])
-    bucket = np.where(delegate, cells["signature"] >> 1, np.arange(len(cells))) % buckets
-    order = np.argsort(bucket, kind="stable")
+    _mark(cells)
+    is_delegate = cells["is_first"] | ~cells["is_common"]
+    bucket = np.where(is_delegate, cells["signature"] >> 1, np.arange(len(cells))) % buckets
+    # Numpy sorts narrow integers in linear time.
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     heads = np.flatnonzero(run_heads(bucket[order]))
     # Bytes of the same significance are stored together, where they compress well.
-    rows = cells.view(np.uint8).reshape(-1, _CELL.itemsize)[order]
+    rows = cells.take(order).view(np.uint8).reshape(-1, _CELL.itemsize)
     return {"bucket": bucket[order[heads]], "cells": [part.T.tobytes() for part in np.split(rows, heads)[1:]]}
 
 
 def _repeated_in_bucket(parcels: pa.Table) -> Columns:
     planes = [np.frombuffer(parcel, np.uint8).reshape(_CELL.itemsize, -1) for parcel in parcels["cells"].to_pylist()]
-    cells = np.frombuffer(np.hstack(planes).T.tobytes(), _CELL)
-    cells = cells[cells["repeated"] | repeats(cells["signature"])[0]]
+    cells = np.hstack(planes).T.ravel().view(_CELL)
+    shared = _mark(cells)
+    is_repeated = cells["is_common"].copy()
+    is_repeated[shared] = True
+    cells = cells.compress(is_repeated)
     return {name: np.ascontiguousarray(cells[name]) for name in _CELL.names}
 
 
 def _repeated_cells(
     texts: DataFrame, cells_of: Callable[[pa.RecordBatch, Texts], np.ndarray], buckets: int
 ) -> DataFrame:
-    """The texts' cells whose signature occurs more than once."""
+    """The texts' cells whose signature occurs more than once.
+
+    If an earlier document has a signature, at least one of a document's cells with it is marked ``is_later``.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         buffer = []
@@ -249,9 +337,9 @@ def _repeated_cells(
 
 def _with_sources(cells: DataFrame) -> DataFrame:
     """Each cell whose signature an earlier document has, with the first cell that has it."""
-    first = lookup_table(cells, ["signature"], F.min(F.struct("doc_id", "start", "end")).alias("first"))
-    sources = first.select("signature", "first.*").toDF("signature", "source_doc_id", "source_start", "source_end")
-    return cells.join(sources, "signature").where("source_doc_id < doc_id")
+    first = cells.where("is_first").select("signature", "doc_id", "start", "end")
+    sources = first.toDF("signature", "source_doc_id", "source_start", "source_end")
+    return cells.where("NOT is_first").join(sources, "signature").where("source_doc_id < doc_id")
 
 
 def _extents() -> list[Column]:
@@ -297,21 +385,36 @@ def _contested(cells: DataFrame, found: DataFrame) -> DataFrame:
 
     A signature is settled if it has only two cells, which have been compared, or if all later cells are confirmed.
     """
+    cells = cells.where("is_common")
     spans = lookup_table(found, ["doc_id"], F.sort_array(F.collect_set(F.struct("start", "end"))).alias("confirmed"))
     inside = F.exists("confirmed", lambda span: (span["start"] <= F.col("start")) & (F.col("end") <= span["end"]))
     last_open = F.max(F.when(~F.coalesce(inside, F.lit(False)), F.col("doc_id"))).alias("last_open")
-    totals = F.count("*").alias("cells"), F.min("doc_id").alias("first"), last_open
+    totals = F.min("doc_id").alias("first"), last_open
     signatures = lookup_table(cells.join(spans, "doc_id", "left"), ["signature"], *totals)
-    held = cells.join(signatures.where("cells > 2 AND last_open > first"), "signature").where("doc_id <= last_open")
+    held = cells.join(signatures.where("last_open > first"), "signature").where("doc_id <= last_open")
     shared = F.sort_array(F.collect_set(F.struct("start", "end", "signature"))).alias("shared")
     listed = held.groupBy("doc_id").agg(shared).join(spans, "doc_id", "left")
     return listed.withColumn("confirmed", F.coalesce("confirmed", F.array()))
 
 
+def _cell_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The text of each ``shared`` cell. Spark's ``substring`` would go through the document anew for each of them."""
+    for chunk, strings in text_chunks(batches):
+        cells, owners = chunk["shared"].flatten(), owners_of(chunk["shared"].value_lengths().to_numpy())
+        signatures, starts, ends = (cells.field(name).to_numpy() for name in ("signature", "start", "end"))
+        for part in slices(ends - starts, CHUNK_BYTES):
+            spans = zip(owners[part].tolist(), starts[part].tolist(), ends[part].tolist())
+            yield {
+                "signature": signatures[part],
+                "doc_id": chunk["doc_id"].to_numpy()[owners[part]],
+                "start": starts[part],
+                "text": [strings[owner][start:end] for owner, start, end in spans],
+            }
+
+
 def _different_excerpts(holders: DataFrame, signatures: DataFrame) -> DataFrame:
     """The first of each set of equal excerpts that have one of the signatures."""
-    excerpt = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("text")
-    cells = holders.select("doc_id", "text", F.inline("shared")).select("signature", "doc_id", "start", excerpt)
+    cells = map_batches(holders.select("doc_id", "text", "shared"), _cell_excerpts, _CELL_EXCERPTS)
     equal = cells.join(signatures, "signature", "left_semi").groupBy("signature", "text")
     return equal.agg(F.min(F.struct("doc_id", "start")).alias("first")).select("signature", "first.*", "text")
 
@@ -332,8 +435,8 @@ def _tiles(open_cells: DataFrame, sources: DataFrame, tile_chars: int) -> DataFr
 
 def _from_other_versions(holders: DataFrame, search: PassageSearch, buckets: int, scratch: Scratch) -> DataFrame:
     """The passages that the `_contested` cells of these texts share with any earlier cell of their signature."""
-    shingles = _with_sources(scratch.store(_repeated_cells(holders, search.shingle_cells, buckets)))
-    seen = shingles.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("seen"))
+    shingles = _repeated_cells(holders, search.shingle_cells, buckets).where("is_later")
+    seen = shingles.groupBy("doc_id").agg(F.collect_list("signature").alias("seen"))
     open_cells = scratch.store(map_batches(holders.join(seen, "doc_id"), search.open_cells, _OPEN_CELLS))
     sources = scratch.store(_different_excerpts(holders, broadcast_if_small(open_cells.select("signature"))))
     tiles = _tiles(open_cells, sources, search.tile_chars)
@@ -341,7 +444,9 @@ def _from_other_versions(holders: DataFrame, search: PassageSearch, buckets: int
     pieces = scratch.store(map_batches(tiles, search.verify_tiles, _REPEATS))
     # A passage that is longer than a cell is found in pieces, and whole when their extent is verified.
     pairs = pieces.groupBy("doc_id", "source_doc_id").agg(*_extents())
-    return pieces.union(map_batches(_excerpts(pairs, holders.select("doc_id", "text")), search.verify, _REPEATS))
+    ids = pieces.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
+    texts = including(holders.select("doc_id", "text"), ids)
+    return pieces.union(map_batches(_excerpts(pairs, texts), search.verify, _REPEATS))
 
 
 def _outermost(passages: DataFrame) -> DataFrame:

@@ -109,9 +109,11 @@ class Texts:
     def words(self, lower_ascii: bool = False) -> Tokens:
         """What stands between ASCII white space, optionally with A to Z in lower case."""
         points = self.points
-        inside = (points != ord(" ")) & ((points < ord("\t")) | (points > ord("\r")))
+        # Bytes are quicker to compare, and the difference of unsigned ones tests both ends of a range.
+        codes = points.astype(np.uint8) * (points < 0x80)
+        inside = (codes != ord(" ")) & (codes - ord("\t") > ord("\r") - ord("\t"))
         if lower_ascii:
-            points = points + ((points >= ord("A")) & (points <= ord("Z"))) * np.uint8(ord("a") - ord("A"))
+            points = points + (codes - ord("A") <= ord("Z") - ord("A")) * np.uint8(ord("a") - ord("A"))
         return self._tokens(points, inside)
 
     def terms(self) -> Tokens:

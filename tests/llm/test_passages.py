@@ -12,8 +12,16 @@ from hypothesis import strategies as st
 from barwright.llm.alignment import Excerpts
 from barwright.llm.arrays import bounds_of, mix
 from barwright.llm.compact_windows import compact_windows
-from barwright.llm.passages import PassageSearch, remove_passages, repeated_passages
+from barwright.llm.passages import (
+    PassageSearch,
+    _different_excerpts,
+    _repeated_cells,
+    _with_sources,
+    remove_passages,
+    repeated_passages,
+)
 from barwright.llm.text import Texts
+from barwright.session import store
 from tests.llm.support import ODD_TEXTS, documents, random_words, shingle_set, windows, words_of
 from tests.support import rows
 
@@ -135,6 +143,96 @@ def test_sources_that_share_the_same_too_few_shingles_are_ruled_out_together(mon
     assert sum(steps) == 2
 
 
+def test_sources_that_no_open_cell_follows_are_not_read(monkeypatch):
+    read, shingles, text = [], PassageSearch.shingles, " ".join(random_words(random.Random(6), 60))
+    monkeypatch.setattr(PassageSearch, "shingles", lambda *given: read.append(len(given[1])) or shingles(*given))
+    cells = [(0, 1, None), (0, 2, None), (0, 2, b"\x01" * 56), (0, 3, None), (1, 0, None)]
+    tiles = pa.Table.from_pylist(
+        [{"tile": tile, "doc_id": doc_id, "start": 0, "text": text, "fresh": fresh} for tile, doc_id, fresh in cells]
+    )
+    for given, expected in ((tiles, [(2, 1)]), (tiles[4:], [])):
+        (found,) = PassageSearch().verify_tiles(iter(given.to_batches()))
+        assert list(zip(found["doc_id"], found["source_doc_id"])) == expected
+    assert read == [2, 0]
+
+
+def test_equal_excerpts_give_the_same_passages_as_those_that_differ_in_case():
+    texts = ["", " ", *(" \v" + "\f".join(f"wé\xa0\x1c{n}" for n in range(size)) + "\r\n" for size in (49, 50, 51))]
+
+    def verified(sources: list[str]) -> list[tuple]:
+        places = {"doc_id": range(5), "start": [3] * 5, "source_doc_id": [-1] * 5, "source_start": [8] * 5}
+        found = PassageSearch().verify(iter([pa.record_batch(places | {"text": texts, "source_text": sources})]))
+        return [row for part in found for row in zip(*(part[name] for name in sorted(part)))]
+
+    assert verified(texts) == verified([text.replace("w", "W") for text in texts])
+    assert [row[0] for row in verified(texts)] == [3, 4]
+
+
+def test_long_excerpts_are_compared_with_few_searches(monkeypatch):
+    searched, search = [], Excerpts._next
+    monkeypatch.setattr(Excerpts, "_next", lambda *given: searched.append(len(given[1])) or search(*given))
+    words = Texts([" ".join(f"word{number}" for number in range(20_000))] * 2).words()
+    found = Excerpts(words, np.zeros(2, int), 46, 0.8).similar_passages(np.array([1]), np.array([0]))
+    assert found.tolist() == [(0, 20_000, 40_000, 0, 20_000, 1.0)]
+    assert sum(searched) < 4_000
+
+
+def test_first_cells_are_found_across_tasks_without_a_second_grouping(spark):
+    # Made-up texts of frequent and rare words, some of them given twice.
+    rng = random.Random(7)
+    texts = [(n - 20, " ".join(f"{rng.randrange(rng.choice([5, 900])):03}" for _ in range(30))) for n in range(60)]
+    texts += texts[::7]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    docs = docs.selectExpr("*", "array(named_struct('start', 0, 'end', length(text))) AS shared")
+    paired = _with_sources(store(_repeated_cells(docs, PassageSearch(shingle_words=1).shingle_cells, 4)))
+
+    words = [(doc_id, 4 * place, word) for doc_id, text in texts for place, word in enumerate(text.split())]
+    first = {word: (doc_id, start) for doc_id, start, word in sorted(words, reverse=True)}
+    expected = Counter((doc_id, start, *first[word]) for doc_id, start, word in words if first[word][0] < doc_id)
+    assert Counter(rows(paired, "doc_id", "start", "source_doc_id", "source_start")) == expected
+    assert "Aggregate" not in paired._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_the_shared_parts_of_a_text_are_split_into_words(monkeypatch):
+    split, words = [], Texts.words
+    monkeypatch.setattr(Texts, "words", lambda texts, **how: split.append(len(texts.points)) or words(texts, **how))
+    texts = Texts(["one two three four five " + "more " * 1_000, "six seven", "eight nine"])
+    # The first span cuts a word at each end, and the second is longer than its text.
+    shared = [[{"start": 1, "end": 21}], [{"start": 0, "end": 99}], [{"start": 0, "end": 10}]]
+    chunk = pa.record_batch({"doc_id": [1, 2, 3], "shared": shared})
+    cells = PassageSearch(shingle_words=2).shingle_cells(chunk, texts)
+    assert cells[["doc_id", "start", "end"]].tolist() == [(1, 4, 13), (1, 8, 18), (2, 0, 9), (3, 0, 10)]
+    assert sum(split) < 100
+
+
+def test_a_word_has_the_same_hash_in_short_and_very_long_texts():
+    lengths = [0, *range((1 << 20) - 7, (1 << 20) - 3)]
+    assert len({Texts([" " * length + "word"]).words().hashes.item() for length in lengths}) == 1
+
+
+def test_a_seen_shingle_is_fresh_wherever_its_own_text_repeats_it():
+    search, text = PassageSearch(), " ".join(["again"] * 60)
+    seen = search.shingles(Texts([text])).hashes.view(np.int64)[:1].tolist()
+    shared = pa.array([[{"start": 0, "end": len(text), "signature": 1}]] * 2)
+    holders = {"doc_id": [1, 2], "text": [text] * 2, "shared": shared, "seen": [[], seen]}
+    (cells,) = search.open_cells(iter([pa.record_batch(holders | {"confirmed": pa.array([[], []], shared.type)})]))
+    assert list(zip(cells["doc_id"], cells["fresh"])) == [(2, b"\x01" * 56)]
+
+
+def test_excerpts_are_cut_by_characters_in_one_pass_over_a_text(spark):
+    holders = spark.createDataFrame(
+        [
+            (1, "añ😀 one two", [(0, 3, 7), (4, 7, 7), (8, 11, 8)]),
+            (2, "one 😀😀", [(0, 3, 7), (4, 9, 7)]),
+            (3, "", []),
+        ],
+        "doc_id long, text string, shared array<struct<start: int, end: int, signature: long>>",
+    )
+    excerpts = _different_excerpts(holders, spark.createDataFrame([(7,), (7,)], "signature long"))
+    assert rows(excerpts) == [(7, 1, 0, "añ😀"), (7, 1, 4, "one"), (7, 2, 4, "😀😀")]
+    assert "substring" not in excerpts._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_empty_and_short_documents_have_no_passages(spark, texts):
     assert rows(repeated_passages(documents(spark, texts))) == []
