@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.functions.dates import in_spans, spans_of, widen
+from barwright.functions.dates import days_outside, in_spans, spans_of, widen
 from barwright.operators.bars import keyed_rows, traded_rows
 from barwright.operators.joins import lookup_table
-from barwright.operators.sessions import HORIZON, calendar_of, days_in, newest_dates
+from barwright.operators.sessions import HORIZON, calendar_of, days_in
 from barwright.operators.statistics import rolling_statistics, statistics_changes
 from barwright.plans.load import new_bars
 from barwright.schemas import BAR_KEY, LISTING, TEXT, schema
@@ -24,13 +24,17 @@ _BROADCAST_LISTINGS = 1_000_000
 
 
 def changes_from(
-    added: DataFrame, history: HistoryTable, statistics: PartitionedTable, first_dates: Mapping[str, date] | None = None
+    added: DataFrame,
+    history: HistoryTable,
+    statistics: PartitionedTable,
+    first_dates: Mapping[str, date] | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """How the stored statistics differ from those of the history with the ``added`` bars, from ``first_dates`` on.
 
     A bar affects only its own listing, from its date for the length of the horizon. A whole exchange is computed only
     where a bar makes a new session, which moves all anchors, and on days that are not yet published, so that no day is
-    ever stored in part. ``added`` is read more than once.
+    ever stored in part. ``added`` is read more than once. The result lasts as long as ``scratch``, if one is given.
     """
     trades = traded_rows(added)
     days = days_in(trades)
@@ -52,6 +56,8 @@ def changes_from(
     whole = spans_of(moved + unpublished)
     ends = F.min("trade_date").alias("earliest"), F.date_add(F.max("trade_date"), HORIZON).alias("latest")
     reach = lookup_table(trades, LISTING, *ends).where(~(in_spans(whole, "earliest") & in_spans(whole, "latest")))
+    scratch = scratch or Scratch(history.spark)
+    reach = scratch.store(reach)
     # Left to itself, Spark shuffles the history before it learns that the other side is small.
     if reach.count() <= _BROADCAST_LISTINGS:
         reach = F.broadcast(reach)
@@ -61,8 +67,11 @@ def changes_from(
         return rows.join(reach, LISTING, "left").where(by_own_bar | in_spans(whole)).select(*rows.columns)
 
     # Bars that are needed whatever their listing stay out of the join.
-    stored, needed = history.read(horizon).select(*trades.columns), in_spans(widen(whole, before=HORIZON))
-    bars = stored.where(needed).union(affected(stored.where(~needed), lead=HORIZON)).union(trades)
+    other_days = days_outside(known, widen(whole, before=HORIZON))
+    bars = history.read(spans_of(set(known).difference(other_days))).unionByName(trades)
+    if other_days:
+        # The statistics pass over their bars up to three times, so the affected listings are picked out beforehand.
+        bars = bars.unionByName(scratch.store(affected(traded_rows(history.read_days(other_days)), lead=HORIZON)))
     calendar = [*known, *new_sessions]
     # The shorter the spans, the more of the older bars can be merged before the windows.
     up_to_newest = {name: (spans[name][0], last) for name, (_, last) in spans_of(calendar).items() if name in spans}
@@ -85,15 +94,18 @@ def restate(history: HistoryTable, statistics: PartitionedTable, landed_bars: Da
     finishes the repair, and also reports what the stopped run had changed.
     """
     history.storage.finish_interrupted_rewrite()
-    stored = history.read()
-    state = files.fingerprint(stored.inputFiles())
-    reached = {exchange: (date.min, newest) for exchange, newest in newest_dates(stored).items()}
+    state = files.fingerprint(history.read().inputFiles())
+    reached = {exchange: (date.min, newest) for exchange, newest in history.newest_dates().items()}
     with Scratch(history.spark) as scratch:
         late = scratch.store(new_bars(history, keyed_rows(landed_bars).where(in_spans(reached))))
-        changes = scratch.store(changes_from(late, history, statistics))
+        changes = scratch.store(changes_from(late, history, statistics, scratch=scratch))
         log = PartitionedTable(history.spark, log_root, StructType([*changes.schema, *schema(state=TEXT)]), ["state"])
-        unreported = log.read([(state,)]).join(changes, BAR_KEY, "left_anti")
-        log.rewrite(unreported.unionByName(changes.withColumn("state", F.lit(state))))
+        entries = changes.withColumn("state", F.lit(state))
+        if (state,) in log.partitions():
+            unreported = log.read([(state,)]).join(changes, BAR_KEY, "left_anti")
+            log.rewrite(unreported.unionByName(entries))
+        else:
+            log.append(entries)
         apply_changes(statistics, changes)
         history.append(late)
     return log.read([(state,)]).drop("state")
