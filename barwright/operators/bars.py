stream_daily_statistics: skip scans that cannot affect a batch

Symptom: Two batches over a history of 7.1 million bars read 66.4 million rows in 83 stages.
Evidence: Each batch scanned the year of every exchange again (6.3 million rows) to merge the copies of one crowded listing. The first batch also grouped, counted and picked single listings, although every day it wrote was computed for the whole exchange.
Fix: Find crowded listings by exchange and symbol, so that their scan prunes the other exchanges. Pick single listings only when a published day lies outside the days that are computed whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2050 -> 1822 s, shuffle 4.91 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 11.45 -> 6.02 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7972 -> 7635 s, shuffle 29.10 -> 27.99 GB, spill 0.00 -> 0.00 GB, read 66.79 -> 35.17 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1792 -> 1739 s, shuffle 4.03 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 6.78 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -7,6 +7,8 @@ listing has at most one row per calendar day, which bounds every window and list
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -69,16 +71,21 @@ def traded_bars(history: DataFrame, values: Sequence[str] = tuple(BAR_VALUES)) -
 def bars_by_listing(history: DataFrame, values: Sequence[str] = tuple(BAR_VALUES)) -> DataFrame:
     """`daily_bars` with each listing in one partition, so that windows and groups by listing need no further shuffle.
 
-    The rows of each symbol are counted first, at once. That sets the number of partitions: Spark would go by their
-    compressed size, of which sorted bars take many times more in memory. It also shows which symbols have so many rows
+    The rows of each listing are counted first, at once. That sets the number of partitions: Spark would go by their
+    compressed size, of which sorted bars take many times more in memory. It also shows which listings have so many rows
     that their copies must be merged beforehand. All other rows are shuffled only once.
     """
     rows, deciding, crowd = keyed_rows(history), _deciding(values), _ROWS_PER_TASK // 10
     totals = F.sum(F.least("count", F.lit(crowd))), F.collect_list(F.when(F.col("count") > crowd, F.col("symbol")))
-    size, crowded = rows.groupBy("symbol").count().agg(*totals).first()
+    exchanges = rows.groupBy(*LISTING_SORT).count().groupBy("xchange").agg(*totals).collect()
+    size = sum(count for _, count, _ in exchanges)
+    # Naming the exchange lets the scan for its crowded listings skip the partitions of the others.
+    crowded = [
+        F.col("xchange").eqNullSafe(name) & F.col("symbol").isin(symbols) for name, _, symbols in exchanges if symbols
+    ]
     rows = rows.select(*BAR_KEY, *deciding)
     if crowded:
-        is_crowded = F.col("symbol").isin(crowded)
+        is_crowded = reduce(or_, crowded)
         rows = rows.where(~is_crowded).unionByName(daily_bars(rows.where(is_crowded), deciding))
     cores = history.sparkSession.sparkContext.defaultParallelism
     tasks = min(math.ceil(size / crowd), cores * math.ceil(size / cores / _ROWS_PER_TASK)) if size else 1

@@ -54,6 +54,18 @@ def changes_from(
     moved = [(name, end) for name, span in widen(spans_of(new_sessions), after=HORIZON).items() for end in span]
     unpublished = [(name, day) for name, day in known if day >= spans[name][0] and (name, str(day)) not in published]
     whole = spans_of(moved + unpublished)
+    sessions = [*known, *new_sessions]
+    calendar = calendar_of(history.spark, sessions)
+    # The shorter the spans, the more of the older bars can be merged before the windows.
+    up_to_newest = {name: (spans[name][0], last) for name, (_, last) in spans_of(sessions).items() if name in spans}
+
+    # Bars that are needed whatever their listing stay out of the join.
+    other_days = days_outside(known, widen(whole, before=HORIZON))
+    bars = history.read(spans_of(set(known).difference(other_days))).unionByName(trades)
+    # Single listings matter only on published days that are not computed whole. A batch of new sessions has none.
+    if not days_outside([(name, date.fromisoformat(day)) for name, day in published], whole):
+        return statistics_changes(before, rolling_statistics(bars, up_to_newest, calendar))
+
     ends = F.min("trade_date").alias("earliest"), F.date_add(F.max("trade_date"), HORIZON).alias("latest")
     reach = lookup_table(trades, LISTING, *ends).where(~(in_spans(whole, "earliest") & in_spans(whole, "latest")))
     scratch = scratch or Scratch(history.spark)
@@ -66,17 +78,10 @@ def changes_from(
         by_own_bar = (F.datediff("earliest", "trade_date") <= lead) & (F.col("trade_date") <= F.col("latest"))
         return rows.join(reach, LISTING, "left").where(by_own_bar | in_spans(whole)).select(*rows.columns)
 
-    # Bars that are needed whatever their listing stay out of the join.
-    other_days = days_outside(known, widen(whole, before=HORIZON))
-    bars = history.read(spans_of(set(known).difference(other_days))).unionByName(trades)
     if other_days:
         # The statistics pass over their bars up to three times, so the affected listings are picked out beforehand.
         bars = bars.unionByName(scratch.store(affected(traded_rows(history.read_days(other_days)), lead=HORIZON)))
-    calendar = [*known, *new_sessions]
-    # The shorter the spans, the more of the older bars can be merged before the windows.
-    up_to_newest = {name: (spans[name][0], last) for name, (_, last) in spans_of(calendar).items() if name in spans}
-    after = rolling_statistics(bars, up_to_newest, calendar_of(history.spark, calendar))
-    return statistics_changes(affected(before), affected(after))
+    return statistics_changes(affected(before), affected(rolling_statistics(bars, up_to_newest, calendar)))
 
 
 def apply_changes(statistics: PartitionedTable, changes: DataFrame) -> None:

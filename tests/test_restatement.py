@@ -5,12 +5,12 @@ from pathlib import Path
 import pytest
 
 from barwright.operators.sessions import newest_dates
-from barwright.operators.statistics import rolling_statistics, statistics_changes
+from barwright.operators.statistics import daily_statistics, rolling_statistics, statistics_changes
 from barwright.plans import restatement
 from barwright.schemas import STATISTICS
 from barwright.sources import tables
 from barwright.sources.tables import HistoryTable
-from tests.support import ODD_ROWS, bar, day, in_order, landed, landed_table, rows, table
+from tests.support import ODD_ROWS, bar, day, in_order, landed, landed_table, rows, stop, table
 
 DAYS = ["2016-11-30", "2016-12-01", "2016-12-30", "2017-01-03"]
 KNOWN = [bar(symbol, each, xchange=exchange) for exchange in ("NASDAQ", "NYSE") for symbol in "AB" for each in DAYS]
@@ -73,3 +73,16 @@ def test_a_late_bar_on_a_known_session_is_computed_from_the_picked_bars_alone(sp
     changes = restatement.changes_from(table(spark, [bar("C", DAYS[1], 7)]), history, statistics)
     assert recomputed == [[]]
     assert rows(changes, "symbol", "change_type", "prev_close", "moving_avg_50d") == [("C", "added", 5, 6)]
+
+
+@pytest.mark.parametrize("late", [[], [bar("C", DAYS[-1], 7)]], ids=["on_time", "late_before_the_first_date"])
+def test_a_batch_that_affects_only_new_sessions_picks_no_listings(spark, market, monkeypatch, late):
+    history, statistics, today = market.history(), market.statistics(), day("2017-01-04")
+    known = [*KNOWN, *KNOWN[:3], *ODD_ROWS]
+    added = [bar("A", today, None), bar("B", today, volume=0), bar("C", today), bar(None, today), *late]
+    history.append(table(spark, known))
+    monkeypatch.setattr(restatement, "lookup_table", stop)
+    changes = restatement.changes_from(table(spark, added), history, statistics, {"NYSE": today})
+    expected = rows(daily_statistics(table(spark, known + added), "NYSE", today))
+    assert len(expected) == 1 + len(late)
+    assert rows(changes.drop("change_type")) == expected

@@ -169,6 +169,25 @@ def test_copies_of_a_crowded_symbol_are_merged_before_its_bars_are_gathered(spar
     assert re.search(r"hashpartitioning\(symbol#\d+, trade_date#", plan_of(gathered))
 
 
+def test_only_the_exchange_of_a_crowded_listing_is_scanned_again(spark, market, plan_of, monkeypatch):
+    monkeypatch.setattr(bar_operators, "_ROWS_PER_TASK", 200)
+    history, copies = market.history(), [bar("HOT", "2016-01-04", volume=number) for number in range(30)]
+    history.append(table(spark, copies + [bar("HOT", "2016-01-04", xchange="NASDAQ")] * 2))
+    gathered = bar_operators.bars_by_listing(history.read())
+    assert re.search(r"PartitionFilters: \[\(xchange#\d+ <=> NYSE\)\]", plan_of(gathered))
+    assert rows(gathered) == [bar("HOT", "2016-01-04", xchange="NASDAQ"), copies[-1]]
+
+
+@pytest.mark.parametrize("crowded", [[], ["NYSE"], [None], ["NYSE", "NASDAQ", None]], ids=str)
+def test_a_symbol_keeps_its_bars_on_whichever_exchanges_it_is_crowded(spark, monkeypatch, crowded):
+    monkeypatch.setattr(bar_operators, "_ROWS_PER_TASK", 200)
+    few = [bar(symbol, "2016-01-04", xchange=name) for symbol in ("HOT", None) for name in ("NYSE", "NASDAQ", None)]
+    many = [bar("HOT", "2016-01-05", None, number or None, name) for name in crowded for number in range(30)]
+    history = table(spark, few * 2 + many)
+    assert rows(bar_operators.bars_by_listing(history)) == rows(bar_operators.daily_bars(history))
+    assert rows(bar_operators.bars_by_listing(history.limit(0))) == []
+
+
 def test_stored_statistics_are_smaller_than_in_the_default_encoding(spark, tmp_path):
     statistics = tables.statistics_table(spark, str(tmp_path / "packed"))
     keys = {"xchange": F.lit("NYSE"), "symbol": F.col("id"), "trade_date": F.lit("2017-02-01")}
