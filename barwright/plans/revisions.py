@@ -1,5 +1,6 @@
 """Every version of each bar with the time in which it was current, so that past figures can be reproduced."""
 
+import dataclasses
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,7 +44,9 @@ class RevisionTable:
         """Take each bar of the history as its first version, unless the table was started before."""
         if not self.storage.partitions():
             bars = daily_bars(history).withColumns({"version": F.lit(1), "month": month_start()})
-            self.storage.rewrite(self.storage.read().unionByName(bars, allowMissingColumns=True))
+            # This moves the staged partitions in instead of writing them again. An empty table has no old ones to keep.
+            empty = dataclasses.replace(self.storage, keeps_superseded=True)
+            empty.rewrite(empty.read().unionByName(bars, allowMissingColumns=True))
 
     def add(self, landed_bars: DataFrame) -> None:
         """Start a version for each delivery that differs from the one before it, and close the superseded ones.

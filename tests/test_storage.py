@@ -233,3 +233,37 @@ def test_revisions_do_not_depend_on_how_files_are_added(spark, market):
     ]
     known = [rows(revisions.as_known_at(moment), "close") for moment in ("2000-01-01", first, third)]
     assert known == [[(2,)], [(7,)], [(2,)]]
+
+
+FIRST_VERSIONS = in_order([STORED[0], STORED[2], STORED[3], STORED[-1]])
+
+
+@pytest.mark.parametrize(
+    "stored, expected", [(STORED, FIRST_VERSIONS), (STORED[5:7], []), ([], [])], ids=["odd", "unkeyed", "empty"]
+)
+def test_revisions_are_started_in_one_write(spark, market, monkeypatch, stored, expected):
+    revisions, save, writes = RevisionTable(spark, market.path("revisions")), DataFrameWriter.save, []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda *given, **named: writes.append(save(*given, **named)))
+    revisions.start(table(spark, stored))
+    assert len(writes) == 1
+    assert rows(revisions.read(), *BARS.names, "version") == [(*row, 1) for row in expected]
+
+    revisions.add(landed_table(spark, CORRECTIONS))
+    assert rows(revisions.as_known_at("2017-01-01")) == expected
+    assert len(rows(revisions.read())) == len(expected) + 3
+    assert not Path(revisions.storage.root, "_superseded").exists()
+
+
+@pytest.mark.parametrize("moves", [0, 1, 3])
+def test_a_start_of_the_revisions_that_is_stopped_loses_nothing_and_is_completed(spark, market, monkeypatch, moves):
+    revisions, steps = RevisionTable(spark, market.path("revisions")), iter([files.move] * moves + [stop])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move", lambda *given: next(steps)(*given))
+        patch.setattr(PartitionedTable, "_register", stop)
+        revisions.start(table(spark, STORED))
+    assert rows(revisions.read(), *BARS.names) == FIRST_VERSIONS
+
+    revisions.start(table(spark, STORED))
+    revisions.add(landed_table(spark, CORRECTIONS[3:]))
+    stored = spark.read.parquet(revisions.storage.root)
+    assert rows(stored, *BARS.names) == in_order([*FIRST_VERSIONS, bar("C", "2017-02-01")])
